@@ -21,13 +21,14 @@ def test_stream_equals_batch(spark, scratch):
     for rank, (name, rows) in enumerate(FILES):
         write_landed(landing, name, rows, rank)
     store = ParquetStore(spark, f"{scratch}/store")
-    drain(reduce_landing(spark, landing, store, f"{scratch}/checkpoint", NOW))
+    drain(reduce_landing(spark, landing, store, f"{scratch}/checkpoint", NOW, preview_rows=10))
     assert sorted(store.kv().collect()) == _want(spark)
     batches = sorted(r["batch_id"] for r in store.committed().collect())
     assert batches == [0, 1, 2]
     assert sorted((r["seq"], r["reason"]) for r in store.quarantined().collect()) == [(11, "no_bracket"), (12, "null")]
     previews = store.previews()
-    assert previews.groupBy("batch_id").count().filter(F.col("count") > 10).count() == 0
+    per_batch = sorted((r["batch_id"], r["count"]) for r in previews.groupBy("batch_id").count().collect())
+    assert per_batch == [(0, 2), (1, 2), (2, 9)]
 
 
 def test_restart_reads_only_new_files(spark, scratch):

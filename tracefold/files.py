@@ -26,10 +26,15 @@ def reduce_landing(
     max_files_per_trigger: int = 1,
     on_malformed: str = "drop",
     max_file_age: str | None = None,
+    preview_rows: int = 0,
 ) -> StreamingQuery:
-    """Start the reduction of the files landing under ``landing`` into ``store``."""
+    """Start the reduction of the files landing under ``landing`` into ``store``.
+
+    ``max_files_per_trigger`` bounds the size of a micro-batch; the store's
+    content does not depend on it, only its batch numbering does.
+    """
     stream = read_directory(spark, landing, max_files_per_trigger=max_files_per_trigger, max_file_age=max_file_age)
-    return reduce_stream(stream, store, checkpoint, trigger, on_malformed=on_malformed,
+    return reduce_stream(stream, store, checkpoint, trigger, on_malformed=on_malformed, preview_rows=preview_rows,
                          raw_columns=["seq", "message", "file_name"])
 
 

@@ -63,11 +63,17 @@ def _file_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "log_files")
 
 
-def _file_entries(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
+def _file_entries(spark: SparkSession, tables_dir: str, dedupe: bool = True, keep_file: bool = False) -> DataFrame:
+    """Entries of landed messages; ``dedupe`` drops identical repeated rows (same file and seq).
+
+    Reductions and distinct-``seq`` counts do not need the deduplication,
+    because copies are identical; only per-message outputs pay its shuffle.
+    """
     rows = _file_messages(spark, tables_dir)
     if dedupe:
         rows = rows.dropDuplicates(["file_name", "seq"])
-    return messages.entries_of(rows.select("seq", "message"), "drop")
+    keep = ["file_name"] if keep_file else []
+    return messages.entries_of(rows.select("seq", "message", *keep), "drop", keep=keep)
 
 
 def _snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,8 +136,8 @@ def reduce_records_to_kv(records: DataFrame, client_factory, checkpoint: str, tr
 
 def backfill(spark: SparkSession, log_files: DataFrame, store: ParquetStore, batch_id: int = 0) -> ParquetStore:
     """Reduce all landed messages at once as one batch of ``store``."""
-    rows = log_files.dropDuplicates(["file_name", "seq"]).select("seq", "message")
-    stream_reduce.reduce_batch(rows, batch_id, store, on_malformed="drop", preview_rows=0)
+    rows = log_files.select("seq", "message")
+    stream_reduce.reduce_batch(rows, batch_id, store, on_malformed="drop", preview_rows=0, persist=False)
     return store
 
 
@@ -285,7 +291,7 @@ def orphan_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.collision_audit(_file_entries(spark, tables_dir))
+    return audits.collision_audit(_file_entries(spark, tables_dir, dedupe=False, keep_file=True))
 
 
 def overwrite_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,7 +299,7 @@ def overwrite_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reduction_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.reduction_ratio(_file_entries(spark, tables_dir))
+    return audits.reduction_ratio(_file_entries(spark, tables_dir, dedupe=False, keep_file=True))
 
 
 def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -386,7 +392,7 @@ def exception_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trace_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trace_stats.trace_size_quantiles(_file_entries(spark, tables_dir))
+    return trace_stats.trace_size_quantiles(_file_entries(spark, tables_dir, dedupe=False, keep_file=True))
 
 
 def near_duplicate_trace_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ the entries, and check the delivery layer for repeated records and files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,17 +17,26 @@ from tracefold.functions.text import utf8_length
 from tracefold.operators.reduce import reduce_to_kv
 
 
-def collision_audit(entries: DataFrame) -> DataFrame:
+def collision_audit(entries: DataFrame, message_id: Sequence[str] = ("file_name", "seq")) -> DataFrame:
     """Fingerprints shared by different bodies: ``(fingerprint, bodies, messages)``.
 
-    Two-level aggregation: first per (fingerprint, body), which partial
-    aggregation collapses map-side, then per fingerprint over that small set.
+    Distinct bodies are counted by grouping on ``(fingerprint, body)``, which
+    partial aggregation collapses map-side, so a hot trace ships one body per
+    task. Messages are counted separately over the narrow
+    ``(fingerprint, *message_id)`` projection, where identical repeated rows
+    count once. The two per-fingerprint results are joined on the few
+    fingerprints that collide.
     """
-    per_body = entries.groupBy("fingerprint", "body").agg(F.count(F.lit(1)).alias("messages"))
-    per_fp = per_body.groupBy("fingerprint").agg(
-        F.count(F.lit(1)).alias("bodies"), F.sum("messages").cast("bigint").alias("messages")
+    bodies = (
+        entries.select("fingerprint", "body").distinct()
+        .groupBy("fingerprint").agg(F.count(F.lit(1)).alias("bodies"))
+        .filter(F.col("bodies") >= 2)
+    )
+    ids = [c for c in message_id if c in entries.columns]
+    counted = entries.select("fingerprint", *ids).distinct().groupBy("fingerprint").agg(
+        F.count(F.lit(1)).alias("messages")
     )
-    return per_fp.filter(F.col("bodies") >= 2)
+    return bodies.join(counted, "fingerprint").select("fingerprint", "bodies", "messages")
 
 
 def overwrite_audit(entries: DataFrame) -> DataFrame:
@@ -49,15 +60,19 @@ def orphan_bodies(occurrences: DataFrame, dictionary: DataFrame) -> DataFrame:
     return dictionary.select("fingerprint", "body").join(pointed, "fingerprint", "left_anti")
 
 
-def reduction_ratio(entries: DataFrame) -> DataFrame:
+def reduction_ratio(entries: DataFrame, message_id: Sequence[str] = ("file_name", "seq")) -> DataFrame:
     """Bytes stored by the reduced store against the bytes of the kept input messages.
 
-    Input and store bytes are summed in one aggregation over a tagged union,
-    so the one-row result needs no join.
+    Input bytes count each message once (identical repeated rows are
+    collapsed over a narrow ``(*message_id, bytes)`` projection); the store is
+    reduced from all entries, where copies change nothing. Both sums come
+    from one aggregation over a tagged union, so the one-row result needs no
+    join.
     """
-    message_bytes = entries.select(
-        F.lit("input").alias("side"),
-        (utf8_length(F.col("date_key")) + utf8_length(F.col("body")) + F.lit(1)).alias("bytes"),
+    ids = [c for c in message_id if c in entries.columns]
+    size = utf8_length(F.col("date_key")) + utf8_length(F.col("body")) + F.lit(1)
+    message_bytes = entries.select(*ids, size.alias("bytes")).distinct().select(
+        F.lit("input").alias("side"), "bytes"
     )
     store_bytes = reduce_to_kv(entries).select(
         F.lit("stored").alias("side"),

@@ -79,14 +79,22 @@ def exception_class_counts(entries: DataFrame) -> DataFrame:
 
 
 def trace_size_quantiles(
-    entries: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 10_000
+    entries: DataFrame,
+    quantiles: Sequence[float] = (0.5, 0.9, 0.99),
+    accuracy: int = 10_000,
+    message_id: Sequence[str] = ("file_name", "seq"),
 ) -> DataFrame:
     """Approximate body-size quantiles in UTF-8 bytes, plus the exact maximum as ``q = 1.0``.
 
-    ``percentile_approx`` keeps a bounded summary per task (rank error about
-    ``1 / accuracy``) and merges the summaries, so no task sees all sizes.
+    Each message counts once: identical repeated rows are collapsed over the
+    narrow ``(*message_id, size)`` projection. ``percentile_approx`` keeps a
+    bounded summary per task (rank error about ``1 / accuracy``) and merges
+    the summaries, so no task sees all sizes.
     """
-    sizes = entries.select(utf8_length(F.col("body")).alias("size"))
+    ids = [c for c in message_id if c in entries.columns]
+    sizes = entries.select(*ids, utf8_length(F.col("body")).alias("size"))
+    if ids:
+        sizes = sizes.distinct()
     summary = sizes.agg(
         F.percentile_approx("size", list(quantiles), accuracy).alias("approx"), F.max("size").alias("max_size")
     )

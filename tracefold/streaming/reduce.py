@@ -28,22 +28,28 @@ def reduce_batch(
     on_malformed: str = "drop",
     preview_rows: int = PREVIEW_ROWS,
     raw: DataFrame | None = None,
+    persist: bool = True,
 ) -> bool:
-    """Reduce one micro-batch of ``(seq, message)`` rows into the store.
+    """Reduce one batch of ``(seq, message)`` rows into the store.
 
-    The batch is persisted because it feeds the quarantine, both store tables
-    and the preview. Returns False for a batch that was already committed.
+    A micro-batch is persisted because it feeds the quarantine, both store
+    tables and the preview; its size is bounded by the trigger. A backfill over
+    a whole table passes ``persist=False`` and reads its source once per
+    output instead of caching all of it. Returns False for a batch that was
+    already committed.
     """
     if store.is_committed(batch_id):
         return False
-    batch = batch.persist()
+    if persist:
+        batch = batch.persist()
     try:
         entries = fingerprint(split_messages(batch, on_malformed))
-        bad = quarantine_malformed(batch) if on_malformed == "drop" else None
+        bad = quarantine_malformed(batch).distinct() if on_malformed == "drop" else None
         preview = (raw if raw is not None else batch).limit(preview_rows) if preview_rows else None
         return store.write_batch(entries, batch_id, quarantine=bad, preview=preview)
     finally:
-        batch.unpersist()
+        if persist:
+            batch.unpersist()
 
 
 def reduce_stream(
