@@ -50,25 +50,30 @@ def format_24h(ts: Column) -> Column:
 
 
 def parse_lenient_12h(text: Column) -> Column:
-    """Timestamp read leniently from a 12-hour date text; null when it does not parse."""
-    matched = F.regexp_like(text, F.lit(_LENIENT_FIELDS))
+    """Timestamp read leniently from a 12-hour date text; null when it does not parse.
+
+    One anchored regex extracts the leading date (empty when the text does
+    not start with one) and one split yields its seven digit groups.
+    """
+    leading = F.regexp_extract(text, _LENIENT_FIELDS, 0)
+    parts = F.split(leading, r"[^0-9]+")
 
     def field(i: int) -> Column:
-        return F.regexp_extract(text, _LENIENT_FIELDS, i).cast("bigint")
+        return F.get(parts, i).cast("bigint")
 
-    year, month, day = field(1), field(2), field(3)
-    hour = field(4)
+    year, month, day = field(0), field(1), field(2)
+    hour = field(3)
     hour = F.when(hour == 12, F.lit(0).cast("bigint")).otherwise(hour)
     first_of_year = F.make_date(year.cast("int"), F.lit(1), F.lit(1))
     date = F.date_add(F.add_months(first_of_year, (month - 1).cast("int")), (day - 1).cast("int"))
     micros = (
         F.unix_date(date).cast("bigint") * _MICROS_PER_DAY
         + hour * _MICROS_PER_HOUR
-        + field(5) * _MICROS_PER_MINUTE
-        + field(6) * _MICROS_PER_SECOND
-        + field(7) * _MICROS_PER_MILLI
+        + field(4) * _MICROS_PER_MINUTE
+        + field(5) * _MICROS_PER_SECOND
+        + field(6) * _MICROS_PER_MILLI
     )
-    return F.when(matched, F.timestamp_micros(micros))
+    return F.when(leading != "", F.timestamp_micros(micros))
 
 
 def parse_strict_24h(text: Column) -> Column:

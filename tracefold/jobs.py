@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tracefold import session as sessions
 from tracefold.operators import audits, detect, messages, reduce, snapshot, trace_stats, windows
+from tracefold.functions.text import date_key_of
 from tracefold.plans.store import ParquetStore
 from tracefold.sources import broker, kv
 from tracefold.streaming import reduce as stream_reduce
@@ -126,7 +127,7 @@ def reduce_records_to_kv(records: DataFrame, client_factory, checkpoint: str, tr
 
     def run(batch: DataFrame, batch_id: int) -> None:
         entries = messages.entries_of(batch, on_malformed)
-        kv.write_kv(reduce.reduce_to_kv(entries), client_factory)
+        kv.write_kv(reduce.reduce_to_kv(entries), client_factory, unique_keys=True)
 
     return (
         picked.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
@@ -170,7 +171,7 @@ def export_store_to_kv(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = sessions.run_folder(spark, "export")
     store = backfill(spark, _file_messages(spark, tables_dir), ParquetStore(spark, f"{folder}/store"))
     factory = kv.FileStoreClientFactory(f"{folder}/kv")
-    kv.write_kv(store.kv(), factory)
+    kv.write_kv(store.kv(), factory, unique_keys=True)
     return kv.read_file_store(spark, f"{folder}/kv")
 
 
@@ -410,12 +411,18 @@ def approx_top_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broker records that arrived an hour or more after the time written in their message.
+
+    Each record is cut down to its date text before redelivered copies are
+    removed, so that shuffle carries no trace text.
+    """
     _ready(spark)
     records = table(spark, tables_dir, "log_records").filter(F.col("topic").isin(list(messages.LOG_TOPICS)))
-    msgs = records.dropDuplicates(list(messages.RECORD_ID)).select(
-        "topic", "partition", "offset", F.col("value").cast("string").alias("message"), F.col("timestamp").alias("ts")
+    message = F.col("value").cast("string")
+    dated = records.filter(message.isNotNull() & (F.instr(message, "]") > 0)).select(
+        "topic", "partition", "offset", date_key_of(message).alias("date_key"), F.col("timestamp").alias("ts")
     )
-    return detect.late_messages(msgs)
+    return detect.late_messages(dated.dropDuplicates(list(messages.RECORD_ID)))
 
 
 def error_spike_detection(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracefold.functions.dates import parse_lenient_12h
-from tracefold.functions.text import date_key_of
 
 # --- heavy hitters ---------------------------------------------------------
 
@@ -80,25 +79,24 @@ def approx_top_traces(
 _TWELVE_HOURS_S = 12 * 3600
 
 
-def late_messages(messages: DataFrame, min_delay_seconds: int = 3600, clock_skew_seconds: int = 60) -> DataFrame:
+def late_messages(records: DataFrame, min_delay_seconds: int = 3600, clock_skew_seconds: int = 60) -> DataFrame:
     """Records that arrived at least ``min_delay_seconds`` after the time in their message.
 
-    The message date is on a 12-hour clock with no AM/PM mark, so it reads as
-    two candidate instants twelve hours apart. The delay is measured from the
-    latest candidate that is not after the record time (allowing
-    ``clock_skew_seconds`` of skew), which is a lower bound of the true delay.
-    Messages whose date does not parse are not judged.
+    ``records`` carries ``topic, partition, offset, date_key, ts``: the date
+    text of each message and its record time. The message date is on a
+    12-hour clock with no AM/PM mark, so it reads as two candidate instants
+    twelve hours apart. The delay is measured from the latest candidate that
+    is not after the record time (allowing ``clock_skew_seconds`` of skew),
+    which is a lower bound of the true delay. Dates that do not parse are not
+    judged.
     """
-    date_key = date_key_of(F.col("message"))
-    parsed = parse_lenient_12h(F.regexp_replace(date_key, r"^\[", ""))
+    parsed = parse_lenient_12h(F.regexp_replace(F.col("date_key"), r"^\[", ""))
     record_s = F.unix_micros(F.col("ts")) / F.lit(1_000_000)
     early_s = F.unix_micros(parsed) / F.lit(1_000_000)
     late_s = early_s + _TWELVE_HOURS_S
     slack = F.lit(clock_skew_seconds)
     chosen = F.when(late_s <= record_s + slack, late_s).when(early_s <= record_s + slack, early_s)
-    judged = messages.filter(F.col("message").isNotNull() & (F.instr(F.col("message"), "]") > 0)).select(
-        "*", date_key.alias("date_key"), chosen.alias("message_s"), record_s.alias("record_s")
-    )
+    judged = records.select("*", chosen.alias("message_s"), record_s.alias("record_s"))
     delayed = judged.filter(F.col("message_s").isNotNull()).withColumn(
         "delay_seconds", (F.col("record_s") - F.col("message_s")).cast("bigint")
     )

@@ -38,8 +38,14 @@ def read_topics(
     group_id_prefix: str = "tracefold",
     min_partitions: int | None = None,
     starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Subscribe to a comma-separated topic list as a consumer group; a streaming DataFrame of records."""
+    """Subscribe to a comma-separated topic list as a consumer group; a streaming DataFrame of records.
+
+    ``min_partitions`` splits large topic partitions over more tasks (a busy
+    partition is no longer one task); ``max_offsets_per_trigger`` bounds a
+    micro-batch so that a backlog drains in batches of known size.
+    """
     topic_list = topics if isinstance(topics, str) else ",".join(topics)
     reader = (
         spark.readStream.format("kafka")
@@ -51,6 +57,8 @@ def read_topics(
     )
     if min_partitions:
         reader = reader.option("minPartitions", str(min_partitions))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load().select(*RECORD_SCHEMA.fieldNames())
 
 

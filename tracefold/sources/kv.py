@@ -112,16 +112,20 @@ class RedisClientFactory:
         return RedisClient(self.host, self.port, self.db)
 
 
-def write_kv(rows: DataFrame, client_factory, chunk_size: int = 500) -> None:
+def write_kv(rows: DataFrame, client_factory, chunk_size: int = 500, unique_keys: bool = False) -> None:
     """Upsert ``(key, value)`` rows, each key once, null values skipped, no expiry.
 
-    Keys are made unique before writing (a key listed twice is one copy), and
-    every task opens one client and sends its rows in pipelined chunks.
+    Keys are made unique before writing (a key listed twice is one copy)
+    unless the caller vouches for it with ``unique_keys``, as for store rows
+    that come out of a grouping by key. Every task opens one client and sends
+    its rows in pipelined chunks.
     """
     from tracefold.session import ship_code
 
     ship_code()
-    unique = rows.filter(F.col("value").isNotNull()).select("key", "value").dropDuplicates(["key"])
+    unique = rows.filter(F.col("value").isNotNull()).select("key", "value")
+    if not unique_keys:
+        unique = unique.dropDuplicates(["key"])
 
     def write_partition(part: Iterable) -> None:
         client = client_factory()
