@@ -57,6 +57,9 @@ CASES = {
     "fingerprint_counts": (jobs.fingerprint_counts, sql.FINGERPRINT_COUNTS),
     "fingerprint_first_last_seen": (jobs.fingerprint_first_last_seen, sql.FINGERPRINT_FIRST_LAST_SEEN),
     "top_traces": (jobs.top_traces, sql.TOP_TEN_TRACES),
+    "store_growth_per_day": (jobs.store_growth_per_day, sql.STORE_GROWTH_PER_DAY),
+    "trace_lifetimes": (jobs.trace_lifetimes, sql.TRACE_LIFETIMES),
+    "occurrence_loss_by_hour": (jobs.occurrence_loss_by_hour, sql.OCCURRENCE_LOSS_BY_HOUR),
 }
 
 FOLDERS = ["sf0.01", "odd"]

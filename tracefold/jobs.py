@@ -113,20 +113,32 @@ def reduce_broker_to_kv_store(spark: SparkSession, tables_dir: str) -> DataFrame
     folder = sessions.run_folder(spark, "reduce-kv")
     factory = kv.FileStoreClientFactory(f"{folder}/kv")
     records = _record_stream(spark, tables_dir)
-    query = reduce_records_to_kv(records, factory, f"{folder}/checkpoint", AVAILABLE_NOW, on_malformed="drop")
+    query = reduce_records_to_kv(
+        records, factory, f"{folder}/checkpoint", AVAILABLE_NOW, on_malformed="drop", preview=f"{folder}/preview"
+    )
     query.awaitTermination()
     return kv.read_file_store(spark, f"{folder}/kv")
 
 
 def reduce_records_to_kv(records: DataFrame, client_factory, checkpoint: str, trigger: dict | None = None,
-                         on_malformed: str = "fail", topics=messages.LOG_TOPICS):
-    """Start the broker-to-key-value reduction; malformed messages fail the job unless dropped."""
+                         on_malformed: str = "fail", topics=messages.LOG_TOPICS, preview: str | None = None,
+                         preview_rows: int = stream_reduce.PREVIEW_ROWS):
+    """Start the broker-to-key-value reduction; malformed messages fail the job unless dropped.
+
+    ``preview`` names a folder that receives up to ``preview_rows`` raw
+    records of every batch, one partition per batch.
+    """
     picked = records.filter(F.col("topic").isin(list(topics))).select(
-        messages.broker_seq().alias("seq"), F.col("value").cast("string").alias("message")
+        messages.broker_seq().alias("seq"), F.col("value").cast("string").alias("message"),
+        "key", "value", "topic", "partition", "offset",
     )
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        entries = messages.entries_of(batch, on_malformed)
+        if preview:
+            batch.select("key", "value", "topic", "partition", "offset").limit(preview_rows).write.mode(
+                "overwrite"
+            ).parquet(f"{preview}/batch_id={batch_id}")
+        entries = messages.entries_of(batch.select("seq", "message"), on_malformed)
         kv.write_kv(reduce.reduce_to_kv(entries), client_factory, unique_keys=True)
 
     return (
@@ -493,3 +505,23 @@ def new_fingerprints_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     query.awaitTermination()
     latest = stream_windows.read_latest(spark, f"{folder}/out", ["fingerprint"], "fingerprint int, first_ts timestamp")
     return trace_stats.new_fingerprints_per_day(latest)
+
+
+# -- store sizing ---------------------------------------------------------------
+
+def store_growth_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of record time: new dictionary entries, new occurrence keys and the bytes they add."""
+    _ready(spark)
+    return trace_stats.store_growth_per_day(_broker_entries(table(spark, tables_dir, "log_records"), keep_text=True))
+
+
+def trace_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trace: first and last record time, the hours it was active in, and its entries."""
+    _ready(spark)
+    return trace_stats.trace_lifetimes(_broker_entries(table(spark, tables_dir, "log_records")))
+
+
+def occurrence_loss_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of record time: entries against the occurrence keys they leave, the index's undercount."""
+    _ready(spark)
+    return trace_stats.occurrence_loss_by_hour(_broker_entries(table(spark, tables_dir, "log_records"), keep_text=True))

@@ -115,3 +115,59 @@ def new_fingerprints_per_day(known: DataFrame) -> DataFrame:
     return known.groupBy(F.to_date(F.col("first_ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("new_fingerprints")
     )
+
+
+def store_growth_per_day(entries: DataFrame, ts: str = "ts") -> DataFrame:
+    """``(day, new_fingerprints, new_date_keys, added_bytes)`` per UTC day of first appearance.
+
+    A dictionary entry is new on the day of its trace's first entry and an
+    occurrence key on the day of its date text's first entry. Added bytes are
+    the key and value bytes of those new rows, with the body of the first
+    entry. Each side is one grouped aggregation keyed by fingerprint or date
+    text, then a grouping by day over one row per key.
+    """
+    dic = entries.groupBy("fingerprint").agg(
+        F.min(ts).alias("first_ts"), F.min_by("body", F.struct(ts, "seq")).alias("body")
+    ).select(
+        F.to_date("first_ts").alias("day"), F.lit(1).alias("new_fingerprints"), F.lit(0).alias("new_date_keys"),
+        (F.lit(len("hashes:")) + F.length(F.col("fingerprint").cast("string")) + utf8_length(F.col("body"))).alias("bytes"),
+    )
+    occ = entries.groupBy("date_key").agg(F.min(ts).alias("first_ts"), F.min_by("fingerprint", F.struct(ts, "seq")).alias("fingerprint")).select(
+        F.to_date("first_ts").alias("day"), F.lit(0).alias("new_fingerprints"), F.lit(1).alias("new_date_keys"),
+        (F.lit(len("log:")) + utf8_length(F.col("date_key")) + F.length(F.col("fingerprint").cast("string"))).alias("bytes"),
+    )
+    return dic.unionByName(occ).groupBy("day").agg(
+        F.sum("new_fingerprints").cast("bigint").alias("new_fingerprints"),
+        F.sum("new_date_keys").cast("bigint").alias("new_date_keys"),
+        F.sum("bytes").cast("bigint").alias("added_bytes"),
+    )
+
+
+def trace_lifetimes(entries: DataFrame, ts: str = "ts") -> DataFrame:
+    """``(fingerprint, first_ts, last_ts, active_hours, entries)`` per trace.
+
+    Active hours are counted over the distinct (fingerprint, hour) pairs,
+    which partial aggregation collapses map-side for hot traces.
+    """
+    hourly = entries.groupBy("fingerprint", F.date_trunc("hour", F.col(ts)).alias("hour")).agg(
+        F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"), F.count(F.lit(1)).alias("entries")
+    )
+    return hourly.groupBy("fingerprint").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("active_hours"), F.sum("entries").cast("bigint").alias("entries"),
+    )
+
+
+def occurrence_loss_by_hour(entries: DataFrame, ts: str = "ts") -> DataFrame:
+    """``(hour, entries, date_keys, lost)`` per hour of record time.
+
+    ``date_keys`` counts distinct date texts among the hour's entries;
+    ``lost`` is the entries the occurrence index cannot show because they
+    share a date text with another entry of that hour.
+    """
+    per_key = entries.groupBy(F.date_trunc("hour", F.col(ts)).alias("hour"), "date_key").agg(
+        F.count(F.lit(1)).alias("entries")
+    )
+    return per_key.groupBy("hour").agg(
+        F.sum("entries").cast("bigint").alias("entries"), F.count(F.lit(1)).alias("date_keys")
+    ).withColumn("lost", F.col("entries") - F.col("date_keys"))

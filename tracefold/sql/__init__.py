@@ -238,3 +238,23 @@ firsts AS (SELECT seq, min((file_modified, file_name)) AS first_file FROM lines
 marked AS (SELECT l.file_name, l.seq, (l.file_modified, l.file_name) > f.first_file AS earlier FROM lines l JOIN firsts f USING (seq))
 SELECT file_name, count(DISTINCT seq) AS lines, count(DISTINCT seq) FILTER (WHERE earlier) AS repeated
 FROM marked GROUP BY file_name HAVING count(DISTINCT seq) FILTER (WHERE earlier) > 0"""
+
+STORE_GROWTH_PER_DAY = f"""WITH {BROKER_ENTRIES},
+dic AS (SELECT fingerprint, min(ts) AS first_ts, arg_min(body, (ts, seq)) AS body FROM entries GROUP BY fingerprint),
+occ AS (SELECT date_key, min(ts) AS first_ts, arg_min(fingerprint, (ts, seq)) AS fingerprint FROM entries GROUP BY date_key),
+rows_d AS (SELECT CAST(CAST(first_ts AS TIMESTAMP) AS DATE) AS day, 1 AS nf, 0 AS nd,
+    7 + length(CAST(fingerprint AS VARCHAR)) + octet_length(encode(body)) AS b FROM dic
+  UNION ALL SELECT CAST(CAST(first_ts AS TIMESTAMP) AS DATE), 0, 1,
+    4 + octet_length(encode(date_key)) + length(CAST(fingerprint AS VARCHAR)) FROM occ)
+SELECT day, CAST(sum(nf) AS BIGINT) AS new_fingerprints, CAST(sum(nd) AS BIGINT) AS new_date_keys,
+  CAST(sum(b) AS BIGINT) AS added_bytes FROM rows_d GROUP BY day"""
+
+TRACE_LIFETIMES = f"""WITH {BROKER_ENTRIES}
+SELECT fingerprint, min(ts) AS first_ts, max(ts) AS last_ts,
+  count(DISTINCT date_trunc('hour', CAST(ts AS TIMESTAMP))) AS active_hours, count(*) AS entries
+FROM entries GROUP BY fingerprint"""
+
+OCCURRENCE_LOSS_BY_HOUR = f"""WITH {BROKER_ENTRIES},
+per_key AS (SELECT date_trunc('hour', CAST(ts AS TIMESTAMP)) AS hour, date_key, count(*) AS n FROM entries GROUP BY 1, 2)
+SELECT hour, CAST(sum(n) AS BIGINT) AS entries, count(*) AS date_keys, CAST(sum(n) AS BIGINT) - count(*) AS lost
+FROM per_key GROUP BY hour"""
