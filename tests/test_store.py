@@ -40,10 +40,11 @@ def test_uncommitted_batch_is_invisible(spark, scratch):
     store = ParquetStore(spark, f"{scratch}/store")
     store.write_batch(_entries(spark, GOLDEN_MESSAGES[:1]), 0)
     before = sorted(store.kv().collect())
-    # a crash after the first table of batch 1: its occurrences exist, no marker
+    # a crash after the rows of batch 1 were written, before its marker
     entries = _entries(spark, GOLDEN_MESSAGES[1:6])
-    occ = reduce.build_occurrences(entries).select("date_key", "fingerprint", F.col("last_seq").alias("seq"))
-    occ.write.mode("overwrite").parquet(f"{scratch}/store/occurrences/batch_id=1")
+    from tracefold.plans.store import entry_rows, resolve
+
+    resolve(entry_rows(entries)).write.mode("overwrite").partitionBy("collection").parquet(f"{scratch}/store/rows/batch_id=1")
     assert sorted(store.kv().collect()) == before
     assert store.write_batch(entries, 1)
     assert len(store.kv().collect()) > len(before)
@@ -71,3 +72,24 @@ def test_compaction_keeps_the_result(spark, scratch):
         spark.createDataFrame([(20, "[x] ERROR later")], "seq bigint, message string"), "drop").first()["fingerprint"])
     assert store.compact() == 1
     assert dict(store.kv().collect()) == after
+
+
+def test_one_pass_write_matches_entry_write(spark, scratch):
+    a = ParquetStore(spark, f"{scratch}/a")
+    b = ParquetStore(spark, f"{scratch}/b")
+    msgs = golden_frame(spark)
+    a.write_messages(msgs, 0)
+    b.write_batch(messages.entries_of(msgs, "drop"), 0, quarantine=messages.quarantine_malformed(msgs))
+    assert sorted(a.kv().collect()) == sorted(b.kv().collect())
+    assert sorted(a.quarantined().collect()) == sorted(b.quarantined().collect())
+    assert sorted((r["seq"], r["reason"]) for r in a.quarantined().collect()) == [(11, "no_bracket"), (12, "null")]
+
+
+def test_fail_mode_write_fails(spark, scratch):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    store = ParquetStore(spark, f"{scratch}/store")
+    with pytest.raises(PySparkException):
+        store.write_messages(golden_frame(spark), 0, on_malformed="fail")
+    assert not store.is_committed(0)

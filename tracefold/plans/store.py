@@ -1,41 +1,48 @@
-"""The reduced store as two Parquet tables written batch by batch.
+"""The reduced store: occurrence index and trace dictionary written batch by batch.
 
 Layout under ``root``::
 
-    occurrences/batch_id=<n>/   date_key, fingerprint, seq     (one row per date text of batch n)
-    dictionary/batch_id=<n>/    fingerprint, body, seq         (one row per fingerprint of batch n)
-    quarantine/batch_id=<n>/    seq, message, reason           (rows the splitter could not use)
-    preview/batch_id=<n>/       up to ten raw records of batch n
-    _commits/batch_id=<n>/      marker written after both tables of batch n
-    _owner/                     the streaming checkpoint this store belongs to
-    base/v=<k>/                 compacted occurrences and dictionary
-    _base/v=<k>/                marker of compaction k: which batches it folded in
-
-Writes are idempotent: a batch overwrites its own partitions, then writes its
+    rows/batch_id=<n>/collection=log/         key = date_key, fingerprint, seq
+    rows/batch_id=<n>/collection=hashes/      key = fingerprint text, fingerprint, body, seq
+    rows/batch_id=<n>/collection=quarantine/  key = seq text, body = message, reason, seq
+    preview/batch_id=<n>/                     up to ten raw records of batch n
+    _commits/batch_id=<n>/                    marker written after the rows of batch n
+    _owner/                                   the streaming checkpoint this store belongs to
+    base/v=<k>/rows/collection=<c>/           compacted occurrences and dictionary
+    _base/v=<k>/                              marker of compaction k: which batches it folded in
+
+The occurrence table and the dictionary table are the ``log`` and ``hashes``
+partitions of one write. A batch is one pass over its messages: each message
+becomes its candidate rows (an occurrence and a dictionary entry, or one
+quarantine row), a single aggregation keeps the latest row per collection and
+key, and one write lays the result out by collection. A backfill over a whole
+table therefore reads it once, and a hot trace is one partial row per task.
+
+Writes are idempotent: a batch overwrites its own folder, then writes its
 marker, and a batch that already has a marker is skipped. Readers use only
-marked batches, so a failure between the two table writes shows nothing of
-that batch until the retry has finished. Readers resolve each key to the row
-with the highest ``(seq, batch_id)``, which makes the result independent of
-how messages fell into batches. A store belongs to one checkpoint, because a
-new checkpoint numbers its batches from 0 again; opening it with another one
-is refused.
+marked batches, so a batch that failed half way is invisible until its retry
+has finished. Readers resolve each key to the row with the highest
+``(seq, batch_id)``, which makes the result independent of how messages fell
+into batches. A store belongs to one checkpoint, because a new checkpoint
+numbers its batches from 0 again; opening it with another one is refused.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracefold.operators.reduce import build_dictionary, build_occurrences, to_kv
+from tracefold.functions.fingerprint import java_string_hash, xxhash64_fingerprint
+from tracefold.functions.text import body_of, date_key_of, has_bracket, malformed_reason
+from tracefold.operators.reduce import to_kv
 
-OCCURRENCES = "occurrences"
-DICTIONARY = "dictionary"
-QUARANTINE = "quarantine"
+ROWS = "rows"
 PREVIEW = "preview"
 COMMITS = "_commits"
 OWNER = "_owner"
 BASE = "base"
 BASE_MARKERS = "_base"
+LOG, HASHES, QUARANTINE = "log", "hashes", "quarantine"
 
 
 class StoreOwnershipError(RuntimeError):
@@ -49,14 +56,82 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def _row(collection: str, key: Column, fingerprint: Column, body: Column, reason: Column, fp_type: str) -> Column:
+    return F.struct(
+        F.lit(collection).alias("collection"),
+        key.cast("string").alias("key"),
+        fingerprint.cast(fp_type).alias("fingerprint"),
+        body.cast("string").alias("body"),
+        reason.cast("string").alias("reason"),
+    )
+
+
+def candidate_rows(messages: DataFrame, on_malformed: str = "drop", algo: str = "java32") -> DataFrame:
+    """Every message of ``(seq, message)`` as its candidate store rows, in one projection.
+
+    A usable message gives an occurrence row and a dictionary row; a
+    malformed one gives a quarantine row, or fails the job when
+    ``on_malformed="fail"``.
+    """
+    msg = F.col("message")
+    bad = msg.isNull() | ~has_bracket(msg)
+    date_key = date_key_of(msg)
+    if on_malformed == "fail":
+        date_key = F.when(
+            bad, F.raise_error(F.concat(F.lit("malformed log message at seq "), F.col("seq").cast("string")))
+        ).otherwise(date_key)
+    elif on_malformed != "drop":
+        raise ValueError("on_malformed must be 'fail' or 'drop'")
+    body = F.when(~bad, body_of(msg))
+    split = messages.select("seq", "message", date_key.alias("date_key"), body.alias("body"), bad.alias("bad"))
+    fp_type = "int" if algo == "java32" else "bigint"
+    hashed = java_string_hash(F.col("body")) if algo == "java32" else xxhash64_fingerprint(F.col("body"))
+    split = split.withColumn("fingerprint", hashed)
+    none = F.lit(None)
+    rows = F.when(
+        F.col("bad"),
+        F.array(_row(QUARANTINE, F.col("seq"), none, F.col("message"), malformed_reason(F.col("message")), fp_type)),
+    ).otherwise(
+        F.array(
+            _row(LOG, F.col("date_key"), F.col("fingerprint"), none, none, fp_type),
+            _row(HASHES, F.col("fingerprint"), F.col("fingerprint"), F.col("body"), none, fp_type),
+        )
+    )
+    return split.select(F.inline(rows), "seq")
+
+
+def entry_rows(entries: DataFrame, quarantine: DataFrame | None = None) -> DataFrame:
+    """Candidate store rows of an entry table, plus quarantine rows of ``(seq, message, reason)``."""
+    fp_type = entries.schema["fingerprint"].dataType.simpleString()
+    none = F.lit(None)
+    pair = F.array(
+        _row(LOG, F.col("date_key"), F.col("fingerprint"), none, none, fp_type),
+        _row(HASHES, F.col("fingerprint"), F.col("fingerprint"), F.col("body"), none, fp_type),
+    )
+    rows = entries.select(F.inline(pair), "seq")
+    if quarantine is not None:
+        bad = quarantine.select(
+            F.inline(F.array(_row(QUARANTINE, F.col("seq"), none, F.col("message"), F.col("reason"), fp_type))), "seq"
+        )
+        rows = rows.unionByName(bad)
+    return rows
+
+
+def resolve(rows: DataFrame) -> DataFrame:
+    """One row per collection and key: the candidate with the highest ``seq``."""
+    latest = rows.groupBy("collection", "key").agg(
+        F.max_by(F.struct("fingerprint", "body", "reason"), "seq").alias("v"), F.max("seq").alias("seq")
+    )
+    return latest.select("collection", "key", "v.fingerprint", "v.body", "v.reason", "seq")
+
+
 class ParquetStore:
-    """Occurrence index and trace dictionary as batch-partitioned Parquet tables."""
+    """Occurrence index and trace dictionary as batch-partitioned Parquet."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # -- paths ---------------------------------------------------------------
     def _table(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -78,27 +153,28 @@ class ParquetStore:
     def is_committed(self, batch_id: int) -> bool:
         return path_exists(self.spark, self._partition(COMMITS, batch_id) + "/_SUCCESS")
 
-    def write_batch(
-        self,
-        entries: DataFrame,
-        batch_id: int,
-        quarantine: DataFrame | None = None,
-        preview: DataFrame | None = None,
-    ) -> bool:
-        """Write batch ``batch_id`` of the entries; False when the batch was already committed."""
+    def _write(self, rows: DataFrame, batch_id: int, preview: DataFrame | None) -> bool:
         if self.is_committed(batch_id):
             return False
-        occ = build_occurrences(entries).select("date_key", "fingerprint", F.col("last_seq").alias("seq"))
-        dic = build_dictionary(entries).select("fingerprint", "body", F.col("last_seq").alias("seq"))
-        occ.write.mode("overwrite").parquet(self._partition(OCCURRENCES, batch_id))
-        dic.write.mode("overwrite").parquet(self._partition(DICTIONARY, batch_id))
-        if quarantine is not None:
-            quarantine.write.mode("overwrite").parquet(self._partition(QUARANTINE, batch_id))
+        resolve(rows).write.mode("overwrite").partitionBy("collection").parquet(self._partition(ROWS, batch_id))
         if preview is not None:
             preview.write.mode("overwrite").parquet(self._partition(PREVIEW, batch_id))
         self.commit(batch_id)
         return True
 
+    def write_messages(
+        self, messages: DataFrame, batch_id: int, on_malformed: str = "drop", preview: DataFrame | None = None,
+        algo: str = "java32",
+    ) -> bool:
+        """Reduce batch ``batch_id`` of ``(seq, message)`` rows in one pass; False when already committed."""
+        return self._write(candidate_rows(messages, on_malformed, algo), batch_id, preview)
+
+    def write_batch(
+        self, entries: DataFrame, batch_id: int, quarantine: DataFrame | None = None, preview: DataFrame | None = None
+    ) -> bool:
+        """Write batch ``batch_id`` of an entry table; False when the batch was already committed."""
+        return self._write(entry_rows(entries, quarantine), batch_id, preview)
+
     def commit(self, batch_id: int) -> None:
         marker = self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
         marker.coalesce(1).write.mode("overwrite").json(self._partition(COMMITS, batch_id))
@@ -118,36 +194,39 @@ class ParquetStore:
         rows = self.spark.read.schema("upto_batch int, v int").json(path).orderBy(F.col("v").desc()).limit(1).collect()
         return (rows[0]["v"], rows[0]["upto_batch"]) if rows else None
 
-    def _batches(self, name: str, after: int | None = None) -> DataFrame | None:
-        path = self._table(name)
+    def _batches(self, collection: str, after: int | None = None) -> DataFrame | None:
+        path = self._table(ROWS)
         if not path_exists(self.spark, path):
             return None
-        rows = self.spark.read.option("basePath", path).parquet(path)
+        rows = self.spark.read.option("basePath", path).parquet(path).filter(F.col("collection") == collection)
         rows = rows.join(self.committed(), "batch_id", "left_semi")
         if after is not None:
             rows = rows.filter(F.col("batch_id") > after)
         return rows
 
-    def _rows(self, name: str) -> DataFrame | None:
-        """Committed batch rows of a table plus the latest compacted base."""
+    def _rows(self, collection: str) -> DataFrame | None:
+        """Committed batch rows of one collection plus the latest compacted base."""
         base = self._base_version()
-        batches = self._batches(name, after=base[1] if base else None)
+        batches = self._batches(collection, after=base[1] if base else None)
         if base is None:
             return batches
-        folded = self.spark.read.parquet(f"{self.root}/{BASE}/v={base[0]}/{name}")
+        path = f"{self.root}/{BASE}/v={base[0]}/{ROWS}"
+        folded = self.spark.read.option("basePath", path).parquet(path).filter(F.col("collection") == collection)
         return folded if batches is None else folded.unionByName(batches)
 
     def occurrences(self) -> DataFrame:
         """``(date_key, fingerprint, last_seq)`` resolved over all committed batches."""
-        rows = self._rows(OCCURRENCES)
+        rows = self._rows(LOG)
         if rows is None:
             return self.spark.createDataFrame([], "date_key string, fingerprint int, last_seq bigint")
         order = F.struct("seq", "batch_id")
-        return rows.groupBy("date_key").agg(F.max_by("fingerprint", order).alias("fingerprint"), F.max("seq").alias("last_seq"))
+        return rows.groupBy(F.col("key").alias("date_key")).agg(
+            F.max_by("fingerprint", order).alias("fingerprint"), F.max("seq").alias("last_seq")
+        )
 
     def dictionary(self) -> DataFrame:
         """``(fingerprint, body, last_seq)`` resolved over all committed batches."""
-        rows = self._rows(DICTIONARY)
+        rows = self._rows(HASHES)
         if rows is None:
             return self.spark.createDataFrame([], "fingerprint int, body string, last_seq bigint")
         order = F.struct("seq", "batch_id")
@@ -159,55 +238,62 @@ class ParquetStore:
 
     def batch_rows(self) -> DataFrame:
         """``(batch_id, collection, key, value)``: what each committed batch wrote."""
-        occ = self._batches(OCCURRENCES)
-        dic = self._batches(DICTIONARY)
-        schema = "batch_id bigint, collection string, key string, value string"
+        occ, dic = self._batches(LOG), self._batches(HASHES)
         if occ is None or dic is None:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], "batch_id bigint, collection string, key string, value string")
         occ_rows = occ.select(
-            F.col("batch_id").cast("bigint"), F.lit("log").alias("collection"), F.col("date_key").alias("key"),
+            F.col("batch_id").cast("bigint"), F.lit(LOG).alias("collection"), "key",
             F.col("fingerprint").cast("string").alias("value"),
         )
         dic_rows = dic.select(
-            F.col("batch_id").cast("bigint"), F.lit("hashes").alias("collection"),
-            F.col("fingerprint").cast("string").alias("key"), F.col("body").alias("value"),
+            F.col("batch_id").cast("bigint"), F.lit(HASHES).alias("collection"), "key", F.col("body").alias("value")
         )
         return occ_rows.unionByName(dic_rows)
 
     def quarantined(self) -> DataFrame:
+        """``(seq, message, reason, batch_id)`` of the rows set aside by committed batches."""
         rows = self._batches(QUARANTINE)
         if rows is None:
             return self.spark.createDataFrame([], "seq bigint, message string, reason string, batch_id int")
-        return rows
+        return rows.select(F.col("seq"), F.col("body").alias("message"), "reason", "batch_id")
 
     def previews(self) -> DataFrame | None:
-        return self._batches(PREVIEW)
+        path = self._table(PREVIEW)
+        if not path_exists(self.spark, path):
+            return None
+        return self.spark.read.option("basePath", path).parquet(path).join(self.committed(), "batch_id", "left_semi")
 
     # -- compaction ----------------------------------------------------------
     def compact(self) -> int | None:
         """Fold all committed batches into one row per key; returns the new base version.
 
-        The folded tables are written to a new version folder and become
-        visible only when that version's marker is written, so readers see the
-        old or the new base, never a mix. Batch folders are kept; readers skip
-        the batches a base has folded in.
+        The folded rows are written to a new version folder and become visible
+        only when that version's marker is written, so readers see the old or
+        the new base, never a mix. Batch folders are kept; readers skip the
+        batches a base has folded in.
         """
-        committed = [r["batch_id"] for r in self.committed().collect()]
-        if not committed:
+        upto = self.committed().agg(F.max("batch_id").alias("upto")).first()["upto"]
+        if upto is None:
             return None
-        upto = max(committed)
         base = self._base_version()
-        version = 0 if base is None else base[0] + 1
         if base is not None and base[1] >= upto:
             return base[0]
-        target = f"{self.root}/{BASE}/v={version}"
+        version = 0 if base is None else base[0] + 1
         order = F.struct("seq", "batch_id")
-        for name, key, value in ((OCCURRENCES, "date_key", "fingerprint"), (DICTIONARY, "fingerprint", "body")):
-            rows = self._rows(name)
-            folded = rows.filter(F.col("batch_id") <= upto).groupBy(key).agg(
-                F.max_by(value, order).alias(value), F.max_by("seq", order).alias("seq")
-            ).withColumn("batch_id", F.lit(upto))
-            folded.write.mode("overwrite").parquet(f"{target}/{name}")
+        folded = []
+        for collection in (LOG, HASHES):
+            rows = self._rows(collection)
+            if rows is None:
+                continue
+            folded.append(
+                rows.filter(F.col("batch_id") <= upto).groupBy("collection", "key").agg(
+                    F.max_by(F.struct("fingerprint", "body", "reason", "seq"), order).alias("v")
+                ).select("collection", "key", "v.fingerprint", "v.body", "v.reason", "v.seq", F.lit(upto).alias("batch_id"))
+            )
+        if not folded:
+            return None
+        result = folded[0] if len(folded) == 1 else folded[0].unionByName(folded[1])
+        result.write.mode("overwrite").partitionBy("collection").parquet(f"{self.root}/{BASE}/v={version}/{ROWS}")
         marker = self.spark.createDataFrame([(upto,)], "upto_batch int")
         marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/{BASE_MARKERS}/v={version}")
         return version

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracefold.operators.messages import fingerprint, quarantine_malformed, split_messages
 from tracefold.plans.store import ParquetStore
 
 PREVIEW_ROWS = 10
@@ -28,28 +27,16 @@ def reduce_batch(
     on_malformed: str = "drop",
     preview_rows: int = PREVIEW_ROWS,
     raw: DataFrame | None = None,
-    persist: bool = True,
 ) -> bool:
-    """Reduce one batch of ``(seq, message)`` rows into the store.
+    """Reduce one batch of ``(seq, message)`` rows into the store in a single pass.
 
-    A micro-batch is persisted because it feeds the quarantine, both store
-    tables and the preview; its size is bounded by the trigger. A backfill over
-    a whole table passes ``persist=False`` and reads its source once per
-    output instead of caching all of it. Returns False for a batch that was
-    already committed.
+    The occurrences, the dictionary and the quarantine come from one scan of
+    the batch, so neither a micro-batch nor a backfill over a whole table is
+    cached. The preview reads only the first rows. Returns False for a batch
+    that was already committed.
     """
-    if store.is_committed(batch_id):
-        return False
-    if persist:
-        batch = batch.persist()
-    try:
-        entries = fingerprint(split_messages(batch, on_malformed))
-        bad = quarantine_malformed(batch).distinct() if on_malformed == "drop" else None
-        preview = (raw if raw is not None else batch).limit(preview_rows) if preview_rows else None
-        return store.write_batch(entries, batch_id, quarantine=bad, preview=preview)
-    finally:
-        if persist:
-            batch.unpersist()
+    preview = (raw if raw is not None else batch).limit(preview_rows) if preview_rows else None
+    return store.write_messages(batch, batch_id, on_malformed, preview=preview)
 
 
 def reduce_stream(
