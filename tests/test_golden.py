@@ -86,3 +86,15 @@ def test_render_round_trip(spark):
     split = messages.split_messages(spark.createDataFrame(rendered), "drop").collect()
     assert split[0]["body"] == " ERROR x\r\n\tat a.B(C.java:1)\n"
     assert messages.count_unrenderable(errors).first()["skipped"] == 2
+
+
+def test_timeline_on_a_24_hour_store(spark):
+    msgs = spark.createDataFrame(
+        [(1, "[2024-01-01 21:30:00,000] ERROR late"), (2, "[2024-01-01 09:30:00,000] ERROR early")],
+        "seq bigint, message string",
+    )
+    kv = reduce.reduce_to_kv(messages.entries_of(msgs, "drop"))
+    lines = [r["line"] for r in snapshot.timeline_report(kv, clock=24).collect()]
+    fps = {r["body"]: r["fingerprint"] for r in messages.entries_of(msgs, "drop").collect()}
+    assert lines == [f"[2024-01-01 09:30:00,000] {fps[' ERROR early']}", f"[2024-01-01 21:30:00,000] {fps[' ERROR late']}"]
+    assert snapshot.timeline_misses(kv, clock=24).count() == 0

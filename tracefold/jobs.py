@@ -88,14 +88,9 @@ def reduce_broker_to_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     _ready(spark)
     folder = sessions.run_folder(spark, "reduce-broker")
     store = ParquetStore(spark, f"{folder}/store")
-    records = _record_stream(spark, tables_dir).filter(F.col("topic").isin(list(messages.LOG_TOPICS)))
-    stream = records.select(
-        messages.broker_seq().alias("seq"), F.col("value").cast("string").alias("message"),
-        "key", "value", "topic", "partition", "offset",
-    )
-    query = stream_reduce.reduce_stream(
-        stream, store, f"{folder}/checkpoint", AVAILABLE_NOW, on_malformed="drop",
-        raw_columns=["key", "value", "topic", "partition", "offset"],
+    query = stream_reduce.reduce_records(
+        _record_stream(spark, tables_dir), store, f"{folder}/checkpoint", AVAILABLE_NOW,
+        topics=messages.LOG_TOPICS, on_malformed="drop",
     )
     query.awaitTermination()
     return store.kv()

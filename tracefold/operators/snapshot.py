@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracefold.functions.dates import format_12h, parse_lenient_12h, parse_strict_24h
+from tracefold.functions.dates import format_12h, format_24h, parse_lenient_12h, parse_strict_24h
 from tracefold.functions.fingerprint import java_string_hash
 from tracefold.functions.keys import (
     COLLECTION_PREFIXES,
@@ -60,14 +60,19 @@ def drop_unparsed(times: DataFrame) -> DataFrame:
     return times.filter(F.col("ts").isNotNull())
 
 
-def lookup_fingerprints(times: DataFrame, kv: DataFrame) -> DataFrame:
+def _canonical(ts, clock: int):
+    return format_12h(ts) if clock == 12 else format_24h(ts)
+
+
+def lookup_fingerprints(times: DataFrame, kv: DataFrame, clock: int = 12) -> DataFrame:
     """Look up the value stored under the canonical key of each parsed time.
 
     ``(key, ts, date_text, fingerprint_text)``; ``fingerprint_text`` is null on a
-    miss. The lookup side is pruned to keys under ``log:[`` before the join,
-    which the Parquet scan evaluates as a pushed-down prefix filter.
+    miss. ``clock=24`` rebuilds keys with true hours, for stores written so.
+    The lookup side is pruned to keys under ``log:[`` before the join, which
+    the Parquet scan evaluates as a pushed-down prefix filter.
     """
-    looked = times.withColumn("date_text", format_12h(F.col("ts")))
+    looked = times.withColumn("date_text", _canonical(F.col("ts"), clock))
     stored = distinct_keys(kv.filter(F.col("key").startswith(OCCURRENCE_DATE_PREFIX))).select(
         F.col("key").alias("lookup_key"), F.col("value").alias("fingerprint_text")
     )
@@ -77,9 +82,9 @@ def lookup_fingerprints(times: DataFrame, kv: DataFrame) -> DataFrame:
     return joined.select("key", "ts", "date_text", "fingerprint_text")
 
 
-def parsed_occurrence_keys(kv: DataFrame) -> DataFrame:
+def parsed_occurrence_keys(kv: DataFrame, clock: int = 12) -> DataFrame:
     """Distinct occurrence keys with their parsed time, unparsed keys dropped."""
-    return drop_unparsed(parse_times(distinct_keys(select_collection(kv, "log"))))
+    return drop_unparsed(parse_times(distinct_keys(select_collection(kv, "log")), clock))
 
 
 def sort_timeline(looked: DataFrame) -> DataFrame:
@@ -91,18 +96,22 @@ def sort_timeline(looked: DataFrame) -> DataFrame:
     return looked.select("ts", "fingerprint_text").orderBy("ts")
 
 
-def timeline_report(kv: DataFrame) -> DataFrame:
-    """``(ts, line)`` ordered by time; ``line`` is ``[<date>] <fingerprint or null>``."""
-    looked = lookup_fingerprints(parsed_occurrence_keys(kv), kv)
+def timeline_report(kv: DataFrame, clock: int = 12) -> DataFrame:
+    """``(ts, line)`` ordered by time; ``line`` is ``[<date>] <fingerprint or null>``.
+
+    ``clock=24`` reads and rebuilds keys with true hours instead of the
+    producer's 12-hour clock.
+    """
+    looked = lookup_fingerprints(parsed_occurrence_keys(kv, clock), kv, clock)
     line = F.concat(
         F.lit("["), F.col("date_text"), F.lit("] "), F.coalesce(F.col("fingerprint_text"), F.lit("null"))
     )
     return looked.select("ts", line.alias("line")).orderBy("ts")
 
 
-def timeline_misses(kv: DataFrame) -> DataFrame:
+def timeline_misses(kv: DataFrame, clock: int = 12) -> DataFrame:
     """Parsed occurrence keys whose canonical key holds no fingerprint: the timeline's ``null`` rows."""
-    looked = parsed_occurrence_keys(kv).withColumn("date_text", format_12h(F.col("ts")))
+    looked = parsed_occurrence_keys(kv, clock).withColumn("date_text", _canonical(F.col("ts"), clock))
     present = distinct_keys(
         kv.filter(F.col("key").startswith(OCCURRENCE_DATE_PREFIX) & F.col("value").isNotNull())
     ).select(F.col("key").alias("lookup_key"))

@@ -72,6 +72,32 @@ def reduce_stream(
     return writer.start()
 
 
+BROKER_PREVIEW_COLUMNS = ["key", "value", "topic", "partition", "offset"]
+
+
+def reduce_records(
+    records: DataFrame,
+    store: ParquetStore,
+    checkpoint: str,
+    trigger: dict | None = None,
+    topics=("logs", "logs-retry"),
+    on_malformed: str = "fail",
+    preview_rows: int = PREVIEW_ROWS,
+) -> StreamingQuery:
+    """Start the reduction of a broker record stream (Kafka or record files) into ``store``.
+
+    Records of the listed topics become messages ordered by
+    ``(offset, topic, partition)``; each batch previews its first raw records.
+    """
+    picked = records.filter(F.col("topic").isin(list(topics)))
+    messages = picked.select(
+        F.struct("offset", "topic", "partition").alias("seq"), F.col("value").cast("string").alias("message"),
+        *BROKER_PREVIEW_COLUMNS,
+    )
+    return reduce_stream(messages, store, checkpoint, trigger, on_malformed=on_malformed, preview_rows=preview_rows,
+                         raw_columns=BROKER_PREVIEW_COLUMNS)
+
+
 def preview_stream(records: DataFrame, rows: int = PREVIEW_ROWS, checkpoint: str | None = None) -> StreamingQuery:
     """Print up to ``rows`` raw records of every batch to the console, values whole."""
     writer = records.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false")
