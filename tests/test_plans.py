@@ -28,3 +28,39 @@ def test_store_aggregates_partially(spark, sf001):
     plan = _plan(jobs.to_kv(spark, sf001))
     assert plan.count("partial_max_by") >= 2
     assert "SinglePartition" not in plan
+
+
+def test_hot_fingerprint_join_is_split(spark):
+    """One trace owns a third of the occurrences; the final plan splits its partition."""
+    from pyspark.sql import functions as F
+
+    from tracefold.operators import reduce
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        n = 30_000
+        occ = spark.range(n).select(
+            F.format_string("[d%06d", "id").alias("date_key"),
+            F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise((F.col("id") % 997).cast("int")).alias("fingerprint"),
+        )
+        dic = spark.range(1000).select(F.col("id").cast("int").alias("fingerprint"), F.lit(" ERROR body").alias("body"))
+        restored = reduce.restore_messages(occ, dic)
+        assert len(restored.collect()) == n
+        plan = _plan(restored)
+        assert "skew=true" in plan
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
