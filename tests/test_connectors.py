@@ -39,3 +39,17 @@ def test_record_decoding_and_encoding(spark):
 
 def test_single_file_glob():
     assert broker.single_file_glob("/a/b/log_records.parquet") == "/a/b/log_records.parque[t]"
+
+
+def test_console_preview_of_a_stream(spark, scratch):
+    from tracefold.streaming.reduce import preview_stream
+
+    rows = spark.createDataFrame(
+        [(b"1", "[d] ERROR x".encode(), "logs", 0, 5)], "key binary, value binary, topic string, partition int, offset bigint"
+    )
+    rows.write.parquet(f"{scratch}/records")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{scratch}/records")
+    query = preview_stream(stream.selectExpr("topic", "offset", "cast(value as string) as message"), rows=10,
+                           checkpoint=f"{scratch}/checkpoint", trigger={"availableNow": True})
+    query.awaitTermination()
+    assert query.exception() is None

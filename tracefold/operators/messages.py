@@ -44,18 +44,6 @@ def decode_topics(records: DataFrame, topics: Sequence[str] = LOG_TOPICS, dedupe
     return to_messages(picked)
 
 
-def broker_messages(records: DataFrame, topics: Sequence[str] = LOG_TOPICS, dedupe: bool = True) -> DataFrame:
-    """``(seq, message, ts)`` of log topics, with the record time as ``ts``."""
-    picked = records.filter(F.col("topic").isin(list(topics)))
-    if dedupe:
-        picked = picked.dropDuplicates(list(RECORD_ID))
-    return picked.select(
-        broker_seq().alias("seq"),
-        F.col("value").cast("string").alias("message"),
-        F.col("timestamp").alias("ts"),
-    )
-
-
 def render_messages(
     errors: DataFrame,
     ts: str = "raised_at",
@@ -142,12 +130,6 @@ def entries_of(messages: DataFrame, on_malformed: str = "drop", keep: Sequence[s
     return fingerprint(split_messages(messages, on_malformed, keep))
 
 
-def landed_messages(log_files: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Messages of landed files; identical repeated rows (same file and seq) count once."""
-    rows = log_files.dropDuplicates(["file_name", "seq"]) if dedupe else log_files
-    return rows
-
-
 def event_messages(events: DataFrame) -> DataFrame:
     """Render application events as error messages: one message per event.
 

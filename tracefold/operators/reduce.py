@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracefold.functions.keys import DICTIONARY_PREFIX, OCCURRENCE_PREFIX
+from tracefold.functions.keys import dictionary_key, occurrence_key
 
 
 def build_occurrences(entries: DataFrame) -> DataFrame:
@@ -38,13 +38,9 @@ def build_dictionary(entries: DataFrame) -> DataFrame:
 def to_kv(occurrences: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Both collections as prefixed text rows ``(key, value)`` in one key space."""
     occ = occurrences.select(
-        F.concat(F.lit(OCCURRENCE_PREFIX), F.col("date_key")).alias("key"),
-        F.col("fingerprint").cast("string").alias("value"),
-    )
-    dic = dictionary.select(
-        F.concat(F.lit(DICTIONARY_PREFIX), F.col("fingerprint").cast("string")).alias("key"),
-        F.col("body").alias("value"),
+        occurrence_key(F.col("date_key")).alias("key"), F.col("fingerprint").cast("string").alias("value")
     )
+    dic = dictionary.select(dictionary_key(F.col("fingerprint")).alias("key"), F.col("body").alias("value"))
     return occ.unionByName(dic)
 
 
@@ -57,8 +53,8 @@ def kv_candidates(entries: DataFrame) -> DataFrame:
     """
     fp_text = F.col("fingerprint").cast("string")
     pair = F.array(
-        F.struct(F.concat(F.lit(OCCURRENCE_PREFIX), F.col("date_key")).alias("key"), fp_text.alias("value")),
-        F.struct(F.concat(F.lit(DICTIONARY_PREFIX), fp_text).alias("key"), F.col("body").alias("value")),
+        F.struct(occurrence_key(F.col("date_key")).alias("key"), fp_text.alias("value")),
+        F.struct(dictionary_key(F.col("fingerprint")).alias("key"), F.col("body").alias("value")),
     )
     return entries.select(F.inline(pair), F.col("seq"))
 

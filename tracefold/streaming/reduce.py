@@ -98,11 +98,15 @@ def reduce_records(
                          raw_columns=BROKER_PREVIEW_COLUMNS)
 
 
-def preview_stream(records: DataFrame, rows: int = PREVIEW_ROWS, checkpoint: str | None = None) -> StreamingQuery:
+def preview_stream(
+    records: DataFrame, rows: int = PREVIEW_ROWS, checkpoint: str | None = None, trigger: dict | None = None
+) -> StreamingQuery:
     """Print up to ``rows`` raw records of every batch to the console, values whole."""
     writer = records.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false")
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
     return writer.start()
 
 
