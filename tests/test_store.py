@@ -93,3 +93,11 @@ def test_fail_mode_write_fails(spark, scratch):
     with pytest.raises(PySparkException):
         store.write_messages(golden_frame(spark), 0, on_malformed="fail")
     assert not store.is_committed(0)
+
+
+def test_xxhash64_store(spark, scratch):
+    store = ParquetStore(spark, f"{scratch}/store")
+    store.write_messages(golden_frame(spark), 0, algo="xxhash64")
+    dic = store.dictionary()
+    assert dict(dic.dtypes)["fingerprint"] == "bigint"
+    assert dic.count() == 7  # the colliding 32-bit pair is two entries here

@@ -219,6 +219,7 @@ class ParquetStore:
         rows = self._rows(LOG)
         if rows is None:
             return self.spark.createDataFrame([], "date_key string, fingerprint int, last_seq bigint")
+        # fingerprints are INT for the Java hash and BIGINT for xxhash64
         order = F.struct("seq", "batch_id")
         return rows.groupBy(F.col("key").alias("date_key")).agg(
             F.max_by("fingerprint", order).alias("fingerprint"), F.max("seq").alias("last_seq")

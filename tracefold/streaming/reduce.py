@@ -27,6 +27,7 @@ def reduce_batch(
     on_malformed: str = "drop",
     preview_rows: int = PREVIEW_ROWS,
     raw: DataFrame | None = None,
+    algo: str = "java32",
 ) -> bool:
     """Reduce one batch of ``(seq, message)`` rows into the store in a single pass.
 
@@ -36,7 +37,7 @@ def reduce_batch(
     that was already committed.
     """
     preview = (raw if raw is not None else batch).limit(preview_rows) if preview_rows else None
-    return store.write_messages(batch, batch_id, on_malformed, preview=preview)
+    return store.write_messages(batch, batch_id, on_malformed, preview=preview, algo=algo)
 
 
 def reduce_stream(
@@ -48,6 +49,7 @@ def reduce_stream(
     preview_rows: int = PREVIEW_ROWS,
     raw_columns: list[str] | None = None,
     query_name: str | None = None,
+    algo: str = "java32",
 ) -> StreamingQuery:
     """Start the reduction of a message stream into ``store``.
 
@@ -55,7 +57,8 @@ def reduce_stream(
     are the record columns kept for the per-batch preview. ``trigger`` is a
     ``DataStreamWriter.trigger`` keyword set, by default a 10 second
     processing-time trigger; ``{"availableNow": True}`` drains what is there
-    and stops, for backfills and tests.
+    and stops, for backfills and tests. ``algo="xxhash64"`` stores 64-bit
+    fingerprints instead of the Java-compatible 32-bit ones.
     """
     store.claim(checkpoint)
     preview_cols = raw_columns or []
@@ -63,7 +66,7 @@ def reduce_stream(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         raw = batch.select(*preview_cols) if preview_cols else None
-        reduce_batch(batch.select("seq", "message"), batch_id, store, on_malformed, preview_rows, raw)
+        reduce_batch(batch.select("seq", "message"), batch_id, store, on_malformed, preview_rows, raw, algo)
 
     writer = selected.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if query_name:
