@@ -28,6 +28,8 @@ STREAM_WATERMARK = "1 hour"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One input table; the session gets the settings the jobs rely on first."""
+    _ready(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -36,6 +38,7 @@ def _ready(spark: SparkSession) -> SparkSession:
 
 
 def _record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _ready(spark)
     path = f"{tables_dir.rstrip('/')}/log_records.parquet"
     return broker.read_record_files(spark, broker.single_file_glob(path))
 
