@@ -129,16 +129,19 @@ def near_duplicate_groups(entries: DataFrame) -> DataFrame:
 
     ``(fingerprint, group_id, exception, group_fingerprints, group_messages)``:
     ``group_id`` is the 64-bit hash of the signature, ``exception`` its first
-    line. Fingerprints are deduplicated map-side before the group statistics
-    are computed, and the statistics are joined back on ``group_id`` between
-    two tables that each hold one row per fingerprint or per group.
+    line. The signature is computed once per distinct trace, from the body the
+    dictionary keeps for it, not once per message; message counts come from a
+    separate count of distinct ``seq`` per fingerprint. Both per-fingerprint
+    tables are small, and the group statistics are joined back on
+    ``group_id`` between tables of one row per fingerprint or per group.
     """
-    signed = entries.select(
-        "fingerprint", "seq", trace_signature(F.col("body")).alias("signature")
-    ).select("fingerprint", "seq", F.xxhash64("signature").alias("group_id"), F.substring_index("signature", "\n", 1).alias("exception"))
-    members = signed.groupBy("fingerprint").agg(
-        F.min("group_id").alias("group_id"), F.min("exception").alias("exception"), F.count_distinct("seq").alias("messages")
+    latest = entries.groupBy("fingerprint").agg(F.max_by("body", "seq").alias("body"))
+    signed = latest.select("fingerprint", trace_signature(F.col("body")).alias("signature")).select(
+        "fingerprint", F.xxhash64("signature").alias("group_id"),
+        F.substring_index("signature", "\n", 1).alias("exception"),
     )
+    counted = entries.groupBy("fingerprint").agg(F.count_distinct("seq").alias("messages"))
+    members = signed.join(counted, "fingerprint")
     groups = members.groupBy("group_id").agg(
         F.count(F.lit(1)).alias("group_fingerprints"), F.sum("messages").cast("bigint").alias("group_messages")
     )
