@@ -43,12 +43,16 @@ def _record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return broker.read_record_files(spark, broker.single_file_glob(path))
 
 
-def _broker_entries(records: DataFrame, keep_text: bool = False, streaming: bool = False) -> DataFrame:
+def _broker_entries(
+    records: DataFrame, keep_text: bool = False, streaming: bool = False, dedupe: bool = True,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """Entries of the log topics, one per distinct record, with the record time as ``ts``.
 
     Deduplication runs after the fingerprint is projected, so the shuffle that
-    removes redelivered copies carries a few fixed-width columns per record,
-    not the trace text.
+    removes redelivered copies carries a few fixed-width columns per record
+    (plus the texts in ``keep``, or both texts with ``keep_text``), not the
+    whole record. Jobs whose result copies cannot change skip it.
     """
     picked = records.filter(F.col("topic").isin(list(messages.LOG_TOPICS)))
     msgs = picked.select(
@@ -56,8 +60,10 @@ def _broker_entries(records: DataFrame, keep_text: bool = False, streaming: bool
         F.col("value").cast("string").alias("message"), F.col("timestamp").alias("ts"),
     )
     entries = messages.entries_of(msgs, "drop", keep=["topic", "partition", "offset", "ts"])
-    cols = ["topic", "partition", "offset", "seq", "ts", "fingerprint"] + (["date_key", "body"] if keep_text else [])
-    entries = entries.select(*cols)
+    texts = ["date_key", "body"] if keep_text else list(keep)
+    entries = entries.select("topic", "partition", "offset", "seq", "ts", "fingerprint", *texts)
+    if not dedupe:
+        return entries
     if streaming:
         return entries.withWatermark("ts", STREAM_WATERMARK).dropDuplicatesWithinWatermark(list(messages.RECORD_ID))
     return entries.dropDuplicates(list(messages.RECORD_ID))
@@ -510,7 +516,9 @@ def new_fingerprints_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_growth_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day of record time: new dictionary entries, new occurrence keys and the bytes they add."""
     _ready(spark)
-    return trace_stats.store_growth_per_day(_broker_entries(table(spark, tables_dir, "log_records"), keep_text=True))
+    # first appearances and per-key sizes do not change with redelivered copies
+    entries = _broker_entries(table(spark, tables_dir, "log_records"), keep_text=True, dedupe=False)
+    return trace_stats.store_growth_per_day(entries)
 
 
 def trace_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -522,4 +530,5 @@ def trace_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def occurrence_loss_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour of record time: entries against the occurrence keys they leave, the index's undercount."""
     _ready(spark)
-    return trace_stats.occurrence_loss_by_hour(_broker_entries(table(spark, tables_dir, "log_records"), keep_text=True))
+    entries = _broker_entries(table(spark, tables_dir, "log_records"), keep=("date_key",))
+    return trace_stats.occurrence_loss_by_hour(entries)
