@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tracefold import session as sessions
 from tracefold.operators import audits, detect, messages, reduce, snapshot, trace_stats, windows
-from tracefold.functions.text import date_key_of
+from tracefold.functions.text import date_key_of, malformed_reason
 from tracefold.plans.store import ParquetStore
 from tracefold.sources import broker, kv
 from tracefold.streaming import reduce as stream_reduce
@@ -236,8 +236,10 @@ def split_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _file_messages(spark, tables_dir).dropDuplicates(["file_name", "seq"])
-    return messages.quarantine_malformed(rows.select("seq", "message"))
+    """Landed messages the splitter cannot use; copies are removed after the few are picked out."""
+    rows = _file_messages(spark, tables_dir)
+    bad = rows.filter(malformed_reason(F.col("message")).isNotNull()).dropDuplicates(["file_name", "seq"])
+    return messages.quarantine_malformed(bad.select("seq", "message"))
 
 
 def fingerprint_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:

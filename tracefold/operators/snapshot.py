@@ -131,11 +131,14 @@ def dictionary_report(kv: DataFrame) -> DataFrame:
 
 
 def key_space_summary(kv: DataFrame) -> DataFrame:
-    """Distinct keys and null values per collection (``log``, ``hashes`` or ``other``)."""
-    return (
-        distinct_keys(kv)
-        .groupBy(collection_of(F.col("key")).alias("collection"))
-        .agg(F.count(F.lit(1)).alias("keys"), F.count_if(F.col("value").isNull()).alias("null_values"))
+    """Distinct keys and null values per collection (``log``, ``hashes`` or ``other``).
+
+    Listed-twice keys are removed over ``(key, value is null)``, so no body
+    crosses the shuffle; the per-collection counts aggregate map-side.
+    """
+    keys = kv.select("key", F.col("value").isNull().alias("is_null")).distinct()
+    return keys.groupBy(collection_of(F.col("key")).alias("collection")).agg(
+        F.count(F.lit(1)).alias("keys"), F.count_if(F.col("is_null")).alias("null_values")
     )
 
 
@@ -152,14 +155,18 @@ def dangling_occurrences(kv: DataFrame) -> DataFrame:
 
 
 def dictionary_hash_check(kv: DataFrame) -> DataFrame:
-    """Dictionary entries whose body does not hash to the fingerprint in their key."""
-    dic = distinct_keys(kv.filter(F.col("key").startswith(DICTIONARY_PREFIX) & F.col("value").isNotNull()))
+    """Dictionary entries whose body does not hash to the fingerprint in their key.
+
+    Bodies are hashed where they are read; listed-twice keys are removed
+    afterwards over the narrow ``(key, expected, actual)`` rows.
+    """
+    dic = kv.filter(F.col("key").startswith(DICTIONARY_PREFIX) & F.col("value").isNotNull())
     checked = dic.select(
         "key",
         F.substr(F.col("key"), F.lit(len(DICTIONARY_PREFIX) + 1)).alias("expected"),
         java_string_hash(F.col("value")).cast("string").alias("actual"),
     )
-    return checked.filter(F.col("expected") != F.col("actual"))
+    return checked.filter(F.col("expected") != F.col("actual")).distinct()
 
 
 def import_prefix(kv: DataFrame, prefix: str) -> DataFrame:
