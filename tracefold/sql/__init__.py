@@ -1,7 +1,8 @@
 """Reference SQL: what each job returns, stated in DuckDB SQL over the input tables.
 
 The tables are views named ``log_records``, ``log_files``, ``raised_errors``,
-``kv_dump``, ``events`` and ``documents``, with the session time zone UTC.
+``kv_dump``, ``events`` and ``documents``. Zoned timestamps are read in UTC
+explicitly, so the queries do not depend on the session time zone.
 Each constant is one complete query; the shared pieces below are text
 fragments that the constants are assembled from.
 """
@@ -53,7 +54,7 @@ file_split AS (SELECT seq, split_part(message, ']', 1) AS date_key, substr(messa
 entries AS (SELECT seq, date_key, body, {java_hash('body')} AS fingerprint FROM file_split)"""
 
 # Broker records of the log topics, one per (topic, partition, offset), split and fingerprinted.
-BROKER_ENTRIES = f"""recs AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" AS ts, decode(value) AS message
+BROKER_ENTRIES = f"""recs AS (SELECT DISTINCT topic, "partition", "offset", timezone('UTC', "timestamp") AS ts, decode(value) AS message
   FROM log_records WHERE topic IN ('logs', 'logs-retry')),
 broker_msgs AS (SELECT * FROM recs WHERE message IS NOT NULL AND strpos(message, ']') > 0),
 broker_split AS (SELECT topic, "partition", "offset", ts, split_part(message, ']', 1) AS date_key,
@@ -153,11 +154,11 @@ SNAPSHOT_ROWS_WRITTEN = f"WITH {KVD}\nSELECT key, value FROM kvd WHERE value IS
 # -- messages -----------------------------------------------------------------
 
 RENDERED_ERRORS_12H = (
-    "SELECT CAST(error_id AS BIGINT) AS seq, '[' || " + format_12h("CAST(raised_at AS TIMESTAMP)")
+    "SELECT CAST(error_id AS BIGINT) AS seq, '[' || " + format_12h("timezone('UTC', raised_at)")
     + " || '] ERROR ' || trace AS message FROM raised_errors WHERE raised_at IS NOT NULL AND trace IS NOT NULL"
 )
 RENDERED_ERRORS_24H = (
-    "SELECT CAST(error_id AS BIGINT) AS seq, '[' || " + format_24h("CAST(raised_at AS TIMESTAMP)")
+    "SELECT CAST(error_id AS BIGINT) AS seq, '[' || " + format_24h("timezone('UTC', raised_at)")
     + " || '] ERROR ' || trace AS message FROM raised_errors WHERE raised_at IS NOT NULL AND trace IS NOT NULL"
 )
 PUBLISHED_ERROR_RECORDS = f"SELECT CAST(seq AS VARCHAR) AS key, message AS value FROM ({RENDERED_ERRORS_12H})"
