@@ -24,6 +24,12 @@ def test_snapshot_prefix_is_pushed_to_the_scan(spark, sf001):
     assert "PushedFilters" in plan and "StringStartsWith(key,hashes)" in plan
 
 
+def test_no_single_partition_exchange(spark, sf001):
+    for job in (jobs.to_kv, jobs.timeline_report, jobs.fingerprint_counts, jobs.restore_messages, jobs.overwrite_audit,
+                jobs.collision_audit, jobs.dangling_occurrences, jobs.exception_class_counts):
+        assert "SinglePartition" not in _plan(job(spark, sf001))
+
+
 def test_store_aggregates_partially(spark, sf001):
     plan = _plan(jobs.to_kv(spark, sf001))
     assert plan.count("partial_max_by") >= 2
@@ -64,3 +70,11 @@ def test_hot_fingerprint_join_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_command_line_lists_every_job():
+    from tracefold.__main__ import available_jobs
+
+    names = set(available_jobs())
+    assert {"backfill_reduce", "timeline_report", "window_counts", "top_traces"} <= names
+    assert "reduce_records_to_kv" not in names and "backfill" not in names

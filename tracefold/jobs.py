@@ -227,10 +227,12 @@ def preview_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every broker record's value as message text with its position."""
     return messages.to_messages(table(spark, tables_dir, "log_records"))
 
 
 def split_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed message split into date text and body, malformed ones left out."""
     rows = _file_messages(spark, tables_dir).dropDuplicates(["file_name", "seq"])
     return messages.split_messages(rows.select("seq", "message"), on_malformed="drop")
 
@@ -243,26 +245,31 @@ def quarantine_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fingerprint_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed message split and fingerprinted: the entry table."""
     return _file_entries(spark, tables_dir).select("seq", "date_key", "body", "fingerprint")
 
 
 def fingerprint_xxhash64(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed message body with its 64-bit XXH64 fingerprint."""
     rows = _file_messages(spark, tables_dir).dropDuplicates(["file_name", "seq"]).select("seq", "message")
     split = messages.split_messages(rows, on_malformed="drop")
     return messages.fingerprint(split, algo="xxhash64").select("seq", "body", "fingerprint")
 
 
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Java-compatible fingerprint of every document text."""
     docs = table(spark, tables_dir, "documents")
     return messages.fingerprint(docs.select("doc_id", "text"), column="text").select("doc_id", "fingerprint")
 
 
 def render_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captured errors rendered as log messages with the producer's 12-hour date."""
     _ready(spark)
     return messages.render_messages(table(spark, tables_dir, "raised_errors"), clock=12)
 
 
 def render_messages_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captured errors rendered as log messages with a 24-hour date."""
     _ready(spark)
     return messages.render_messages(table(spark, tables_dir, "raised_errors"), clock=24)
 
@@ -287,143 +294,174 @@ def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- store tables -------------------------------------------------------------
 
 def build_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One body per fingerprint, the latest written winning, with its seq."""
     return reduce.build_dictionary(_file_entries(spark, tables_dir, dedupe=False))
 
 
 def build_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One fingerprint per date text, the latest written winning, with its seq."""
     return reduce.build_occurrences(_file_entries(spark, tables_dir, dedupe=False))
 
 
 def to_kv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The occurrence index and dictionary of landed messages as prefixed key-value rows."""
     entries = _file_entries(spark, tables_dir, dedupe=False)
     return reduce.to_kv(reduce.build_occurrences(entries), reduce.build_dictionary(entries))
 
 
 def restore_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full messages rebuilt from the store: each occurrence joined to its body."""
     entries = _file_entries(spark, tables_dir, dedupe=False)
     return reduce.restore_messages(reduce.build_occurrences(entries), reduce.build_dictionary(entries))
 
 
 def orphan_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dictionary bodies that no occurrence points to any more."""
     entries = _file_entries(spark, tables_dir, dedupe=False)
     return audits.orphan_bodies(reduce.build_occurrences(entries), reduce.build_dictionary(entries))
 
 
 def collision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints shared by different bodies, with their body and message counts."""
     return audits.collision_audit(_file_entries(spark, tables_dir, dedupe=False, keep_file=True))
 
 
 def overwrite_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date texts shared by several messages, which the occurrence index undercounts."""
     return audits.overwrite_audit(_file_entries(spark, tables_dir, dedupe=False))
 
 
 def reduction_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of the reduced store against bytes of the kept input messages."""
     return audits.reduction_ratio(_file_entries(spark, tables_dir, dedupe=False, keep_file=True))
 
 
 def resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files whose lines were already delivered under another file name."""
     return audits.resent_files(_file_messages(spark, tables_dir))
 
 
 def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records delivered more than once, per topic and partition."""
     return audits.redelivery_report(table(spark, tables_dir, "log_records"))
 
 
 # -- snapshot reports ---------------------------------------------------------
 
 def dictionary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dictionary key of a snapshot as a printable two-line report."""
     return snapshot.dictionary_report(_snapshot(spark, tables_dir))
 
 
 def timeline_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The occurrence index of a snapshot printed in time order."""
     _ready(spark)
     return snapshot.timeline_report(_snapshot(spark, tables_dir))
 
 
 def import_kv_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct key under the occurrence prefix of a snapshot, with its value."""
     return snapshot.import_prefix(_snapshot(spark, tables_dir), "log")
 
 
 def select_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The occurrence collection of a snapshot, chosen by name ignoring case."""
     return snapshot.select_collection(_snapshot(spark, tables_dir), "LOG")
 
 
 def parse_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every occurrence key of a snapshot with its time read leniently on a 12-hour clock."""
     _ready(spark)
     return snapshot.parse_times(_snapshot(spark, tables_dir))
 
 
 def parse_times_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every occurrence key of a snapshot with its time read strictly on a 24-hour clock."""
     _ready(spark)
     return snapshot.parse_times(_snapshot(spark, tables_dir), clock=24)
 
 
 def drop_unparsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrence keys of a snapshot whose time parsed, with that time."""
     _ready(spark)
     return snapshot.drop_unparsed(snapshot.parse_times(_snapshot(spark, tables_dir)))
 
 
 def lookup_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each parsed occurrence key with the fingerprint stored under its canonical key."""
     _ready(spark)
     kv_rows = _snapshot(spark, tables_dir)
     return snapshot.lookup_fingerprints(snapshot.parsed_occurrence_keys(kv_rows), kv_rows)
 
 
 def sort_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Looked-up occurrences of a snapshot in time order."""
     _ready(spark)
     kv_rows = _snapshot(spark, tables_dir)
     return snapshot.sort_timeline(snapshot.lookup_fingerprints(snapshot.parsed_occurrence_keys(kv_rows), kv_rows))
 
 
 def timeline_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed occurrence keys whose canonical key holds no fingerprint."""
     _ready(spark)
     return snapshot.timeline_misses(_snapshot(spark, tables_dir))
 
 
 def key_space_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct keys and null values per collection of a snapshot."""
     return snapshot.key_space_summary(_snapshot(spark, tables_dir))
 
 
 def dangling_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrence keys of a snapshot whose fingerprint has no dictionary key."""
     return snapshot.dangling_occurrences(_snapshot(spark, tables_dir))
 
 
 def dictionary_hash_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dictionary keys of a snapshot whose body does not hash to the fingerprint in the key."""
     return snapshot.dictionary_hash_check(_snapshot(spark, tables_dir))
 
 
 # -- trace statistics ---------------------------------------------------------
 
 def fingerprint_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct messages per trace, counted from the entries, not the lossy index."""
     return trace_stats.fingerprint_counts(_file_entries(spark, tables_dir, dedupe=False))
 
 
 def fingerprint_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last message of each trace in arrival order, with their date texts."""
     return trace_stats.first_last_seen(_file_entries(spark, tables_dir, dedupe=False))
 
 
 def top_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent traces with their counts and latest bodies."""
     return trace_stats.top_traces(_file_entries(spark, tables_dir, dedupe=False))
 
 
 def exception_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per exception class named on the first line of the trace."""
     return trace_stats.exception_class_counts(_file_entries(spark, tables_dir, dedupe=False))
 
 
 def trace_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles and the maximum of stored body sizes in bytes."""
     return trace_stats.trace_size_quantiles(_file_entries(spark, tables_dir, dedupe=False, keep_file=True))
 
 
 def near_duplicate_trace_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traces clustered by signature: line numbers, line endings and messages removed."""
     return detect.near_duplicate_groups(_file_entries(spark, tables_dir, dedupe=False))
 
 
 def hourly_fingerprint_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broker entries per trace per hour of record time."""
     _ready(spark)
     return trace_stats.hourly_counts(_broker_entries(table(spark, tables_dir, "log_records")))
 
 
 def approx_top_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heavy traces and estimated counts from mergeable per-task summaries, in one pass."""
     _ready(spark)
     return detect.approx_top_traces(_broker_entries(table(spark, tables_dir, "log_records")))
 
@@ -444,6 +482,7 @@ def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def error_spike_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-minute buckets where a trace occurs far above its usual rate of the past day."""
     _ready(spark)
     return detect.error_spikes(_broker_entries(table(spark, tables_dir, "log_records")))
 
