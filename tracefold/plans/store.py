@@ -29,6 +29,7 @@ numbers its batches from 0 again; opening it with another one is refused.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,11 +50,20 @@ class StoreOwnershipError(RuntimeError):
     """The store was written under another streaming checkpoint."""
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the file system Spark writes to."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def has_files(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """Whether ``path`` holds data files of ``fmt`` that a committed Spark write left there.
+
+    The folder is listed, not read: a missing path fails the lookup, and a
+    write that never committed leaves only hidden temporary files, which the
+    listing skips.
+    """
+    try:
+        reader = spark.read.format(fmt)
+        if fmt == "json":
+            reader = reader.schema("marker string")
+        return len(reader.load(path).inputFiles()) > 0
+    except AnalysisException:
+        return False
 
 
 def _row(collection: str, key: Column, fingerprint: Column, body: Column, reason: Column, fp_type: str) -> Column:
@@ -142,7 +152,7 @@ class ParquetStore:
     def claim(self, checkpoint: str) -> None:
         """Bind the store to ``checkpoint``; refuse a store already bound to another one."""
         owner_path = self._table(OWNER)
-        if path_exists(self.spark, owner_path):
+        if has_files(self.spark, owner_path, "json"):
             owners = [r["checkpoint"] for r in self.spark.read.schema("checkpoint string").json(owner_path).collect()]
             if owners and owners[0] != checkpoint:
                 raise StoreOwnershipError(f"store {self.root} belongs to checkpoint {owners[0]}, not {checkpoint}")
@@ -151,7 +161,7 @@ class ParquetStore:
 
     # -- writing -------------------------------------------------------------
     def is_committed(self, batch_id: int) -> bool:
-        return path_exists(self.spark, self._partition(COMMITS, batch_id) + "/_SUCCESS")
+        return has_files(self.spark, self._partition(COMMITS, batch_id), "json")
 
     def _write(self, rows: DataFrame, batch_id: int, preview: DataFrame | None) -> bool:
         if self.is_committed(batch_id):
@@ -183,20 +193,20 @@ class ParquetStore:
     def committed(self) -> DataFrame:
         """Batch ids with a commit marker."""
         path = self._table(COMMITS)
-        if not path_exists(self.spark, path):
+        if not has_files(self.spark, path, "json"):
             return self.spark.createDataFrame([], "batch_id int")
         return self.spark.read.schema("committed_at timestamp, batch_id int").json(path).select("batch_id").distinct()
 
     def _base_version(self):
         path = self._table(BASE_MARKERS)
-        if not path_exists(self.spark, path):
+        if not has_files(self.spark, path, "json"):
             return None
         rows = self.spark.read.schema("upto_batch int, v int").json(path).orderBy(F.col("v").desc()).limit(1).collect()
         return (rows[0]["v"], rows[0]["upto_batch"]) if rows else None
 
     def _batches(self, collection: str, after: int | None = None) -> DataFrame | None:
         path = self._table(ROWS)
-        if not path_exists(self.spark, path):
+        if not has_files(self.spark, path):
             return None
         rows = self.spark.read.option("basePath", path).parquet(path).filter(F.col("collection") == collection)
         rows = rows.join(self.committed(), "batch_id", "left_semi")
@@ -260,7 +270,7 @@ class ParquetStore:
 
     def previews(self) -> DataFrame | None:
         path = self._table(PREVIEW)
-        if not path_exists(self.spark, path):
+        if not has_files(self.spark, path):
             return None
         return self.spark.read.option("basePath", path).parquet(path).join(self.committed(), "batch_id", "left_semi")
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracefold.plans.store import path_exists
+from tracefold.plans.store import has_files
 
 
 def run_update(
@@ -33,8 +33,7 @@ def run_update(
     """Run an aggregating stream in update mode, writing changed rows per batch to ``target``."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        marker = f"{target}/_commits/batch_id={batch_id}/_SUCCESS"
-        if path_exists(batch.sparkSession, marker):
+        if has_files(batch.sparkSession, f"{target}/_commits/batch_id={batch_id}", "json"):
             return
         batch.write.mode("overwrite").parquet(f"{target}/rows/batch_id={batch_id}")
         batch.sparkSession.range(1).coalesce(1).write.mode("overwrite").json(f"{target}/_commits/batch_id={batch_id}")
@@ -49,7 +48,7 @@ def run_update(
 def read_latest(spark: SparkSession, target: str, keys: Sequence[str], schema: str) -> DataFrame:
     """Rows written by :func:`run_update`, the latest committed batch winning per key."""
     rows_path = f"{target}/rows"
-    if not path_exists(spark, rows_path):
+    if not has_files(spark, rows_path):
         return spark.createDataFrame([], schema)
     rows = spark.read.option("basePath", rows_path).parquet(rows_path)
     commits = spark.read.schema("id bigint, batch_id int").json(f"{target}/_commits").select("batch_id").distinct()
