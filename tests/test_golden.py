@@ -98,3 +98,9 @@ def test_timeline_on_a_24_hour_store(spark):
     fps = {r["body"]: r["fingerprint"] for r in messages.entries_of(msgs, "drop").collect()}
     assert lines == [f"[2024-01-01 09:30:00,000] {fps[' ERROR early']}", f"[2024-01-01 21:30:00,000] {fps[' ERROR late']}"]
     assert snapshot.timeline_misses(kv, clock=24).count() == 0
+
+
+def test_render_with_the_current_time(spark):
+    errors = spark.createDataFrame([(1, "x")], "error_id bigint, trace string")
+    msg = messages.render_messages(errors, ts=None).first()["message"]
+    assert msg.startswith("[20") and msg.endswith("] ERROR x")

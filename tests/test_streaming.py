@@ -56,3 +56,16 @@ def test_directory_rows_keep_multiline_messages(spark, scratch):
     drain(q)
     got = sorted((r["seq"], r["message"], r["file_name"]) for r in spark.table("landed_rows").collect())
     assert got == [(s, m, "landing/d/a.jsonl") for s, m in rows]
+
+
+def test_default_mode_fails_the_stream(spark, scratch):
+    landing = f"{scratch}/in"
+    write_landed(landing, "landing/a.jsonl", [(1, "[2024-01-01 09:30:39,835] ERROR ok"), (2, "no bracket")], 0)
+    store = ParquetStore(spark, f"{scratch}/store")
+    query = reduce_landing(spark, landing, store, f"{scratch}/checkpoint", NOW, on_malformed="fail")
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert query.exception() is not None
+    assert not store.is_committed(0)

@@ -46,7 +46,7 @@ def decode_topics(records: DataFrame, topics: Sequence[str] = LOG_TOPICS, dedupe
 
 def render_messages(
     errors: DataFrame,
-    ts: str = "raised_at",
+    ts: str | None = "raised_at",
     trace: str = "trace",
     seq: str = "error_id",
     clock: int = 12,
@@ -55,13 +55,16 @@ def render_messages(
     """Render timed errors as ``[<date>] ERROR <trace>`` messages.
 
     ``clock=12`` prints the producer's ambiguous 12-hour date text; ``clock=24``
-    prints true hours. Rows without a time or a trace are left out (see
-    :func:`count_unrenderable`). The trace is copied unchanged.
+    prints true hours. With ``ts=None`` every message is dated with the time
+    of the query, as a live producer dates what it sends. Rows without a time
+    or a trace are left out (see :func:`count_unrenderable`). The trace is
+    copied unchanged.
     """
     if clock not in (12, 24):
         raise ValueError("clock must be 12 or 24")
-    date_text = format_12h(F.col(ts)) if clock == 12 else format_24h(F.col(ts))
-    return errors.filter(F.col(ts).isNotNull() & F.col(trace).isNotNull()).select(
+    time = F.current_timestamp() if ts is None else F.col(ts)
+    date_text = format_12h(time) if clock == 12 else format_24h(time)
+    return errors.filter(time.isNotNull() & F.col(trace).isNotNull()).select(
         F.col(seq).cast("bigint").alias("seq"),
         F.concat(F.lit("["), date_text, F.lit(f"] {level} "), F.col(trace)).alias("message"),
     )
