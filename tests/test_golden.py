@@ -104,3 +104,11 @@ def test_render_with_the_current_time(spark):
     errors = spark.createDataFrame([(1, "x")], "error_id bigint, trace string")
     msg = messages.render_messages(errors, ts=None).first()["message"]
     assert msg.startswith("[20") and msg.endswith("] ERROR x")
+
+
+def test_fail_mode_survives_column_pruning(spark):
+    split = messages.split_messages(golden_frame(spark))
+    with pytest.raises(PySparkException):
+        split.select("body").collect()
+    with pytest.raises(PySparkException):
+        split.select("seq").count()

@@ -39,3 +39,15 @@ def first_line(text: Column) -> Column:
 def utf8_length(text: Column) -> Column:
     """Number of UTF-8 bytes of ``text``."""
     return F.octet_length(text).cast("bigint")
+
+
+def fail_on_malformed(message: Column, seq: Column) -> Column:
+    """A filter condition that is true for usable messages and fails the job on the first malformed one.
+
+    As a filter it is evaluated for every row whatever columns are selected
+    later, so no projection can prune the check away.
+    """
+    bad = message.isNull() | ~has_bracket(message)
+    return F.when(bad, F.raise_error(F.concat(F.lit("malformed log message at seq "), seq.cast("string")))).otherwise(
+        F.lit(True)
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tracefold.functions.dates import format_12h, format_24h
 from tracefold.functions.fingerprint import java_string_hash, xxhash64_fingerprint
-from tracefold.functions.text import body_of, date_key_of, has_bracket, malformed_reason
+from tracefold.functions.text import body_of, date_key_of, fail_on_malformed, has_bracket, malformed_reason
 
 LOG_TOPICS = ("logs", "logs-retry")
 RECORD_ID = ("topic", "partition", "offset")
@@ -99,11 +99,8 @@ def split_messages(messages: DataFrame, on_malformed: str = "fail", keep: Sequen
         good = messages.filter(message.isNotNull() & has_bracket(message))
         return good.select("seq", date_key_of(message).alias("date_key"), body_of(message).alias("body"), *extra)
     if on_malformed == "fail":
-        checked = F.when(
-            message.isNull() | ~has_bracket(message),
-            F.raise_error(F.concat(F.lit("malformed log message at seq "), F.col("seq").cast("string"))),
-        ).otherwise(date_key_of(message))
-        return messages.select("seq", checked.alias("date_key"), body_of(message).alias("body"), *extra)
+        checked = messages.filter(fail_on_malformed(message, F.col("seq")))
+        return checked.select("seq", date_key_of(message).alias("date_key"), body_of(message).alias("body"), *extra)
     raise ValueError("on_malformed must be 'fail' or 'drop'")
 
 

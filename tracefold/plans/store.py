@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracefold.functions.fingerprint import java_string_hash, xxhash64_fingerprint
-from tracefold.functions.text import body_of, date_key_of, has_bracket, malformed_reason
+from tracefold.functions.text import body_of, date_key_of, fail_on_malformed, has_bracket, malformed_reason
 from tracefold.operators.reduce import to_kv
 
 ROWS = "rows"
@@ -87,9 +87,7 @@ def candidate_rows(messages: DataFrame, on_malformed: str = "drop", algo: str =
     bad = msg.isNull() | ~has_bracket(msg)
     date_key = date_key_of(msg)
     if on_malformed == "fail":
-        date_key = F.when(
-            bad, F.raise_error(F.concat(F.lit("malformed log message at seq "), F.col("seq").cast("string")))
-        ).otherwise(date_key)
+        messages = messages.filter(fail_on_malformed(msg, F.col("seq")))
     elif on_malformed != "drop":
         raise ValueError("on_malformed must be 'fail' or 'drop'")
     body = F.when(~bad, body_of(msg))
