@@ -43,30 +43,12 @@ def _record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return broker.read_record_files(spark, broker.single_file_glob(path))
 
 
-def _broker_entries(
-    records: DataFrame, keep_text: bool = False, streaming: bool = False, dedupe: bool = True,
-    keep: tuple[str, ...] = (),
-) -> DataFrame:
-    """Entries of the log topics, one per distinct record, with the record time as ``ts``.
-
-    Deduplication runs after the fingerprint is projected, so the shuffle that
-    removes redelivered copies carries a few fixed-width columns per record
-    (plus the texts in ``keep``, or both texts with ``keep_text``), not the
-    whole record. Jobs whose result copies cannot change skip it.
-    """
-    picked = records.filter(F.col("topic").isin(list(messages.LOG_TOPICS)))
-    msgs = picked.select(
-        "topic", "partition", "offset", messages.broker_seq().alias("seq"),
-        F.col("value").cast("string").alias("message"), F.col("timestamp").alias("ts"),
+def _broker_entries(records: DataFrame, keep_text: bool = False, streaming: bool = False, dedupe: bool = True,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    texts = ("date_key", "body") if keep_text else keep
+    return messages.record_entries(
+        records, keep=texts, dedupe=dedupe, watermark=STREAM_WATERMARK if streaming else None
     )
-    entries = messages.entries_of(msgs, "drop", keep=["topic", "partition", "offset", "ts"])
-    texts = ["date_key", "body"] if keep_text else list(keep)
-    entries = entries.select("topic", "partition", "offset", "seq", "ts", "fingerprint", *texts)
-    if not dedupe:
-        return entries
-    if streaming:
-        return entries.withWatermark("ts", STREAM_WATERMARK).dropDuplicatesWithinWatermark(list(messages.RECORD_ID))
-    return entries.dropDuplicates(list(messages.RECORD_ID))
 
 
 def _file_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -491,13 +473,12 @@ def error_spike_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stream_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = sessions.run_folder(spark, "window-counts")
-    entries = _broker_entries(_record_stream(spark, tables_dir), streaming=True)
-    counted = windows.window_counts(entries)
-    query = stream_windows.run_update(counted, f"{folder}/out", f"{folder}/checkpoint", AVAILABLE_NOW)
+    query = stream_windows.record_window_counts(
+        _record_stream(spark, tables_dir), f"{folder}/out", f"{folder}/checkpoint", AVAILABLE_NOW, STREAM_WATERMARK
+    )
     query.awaitTermination()
     return stream_windows.read_latest(
-        spark, f"{folder}/out", ["window_start", "fingerprint"],
-        "window_start timestamp, fingerprint int, window_end timestamp, count bigint",
+        spark, f"{folder}/out", ["window_start", "fingerprint"], stream_windows.WINDOW_COUNT_SCHEMA
     ).select("window_start", "window_end", "fingerprint", "count")
 
 
@@ -517,13 +498,11 @@ def approx_distinct_fingerprints_per_window(spark: SparkSession, tables_dir: str
     """Distinct traces per sliding window estimated from one HLL sketch per window."""
     _ready(spark)
     folder = sessions.run_folder(spark, "window-sketches")
-    entries = _broker_entries(_record_stream(spark, tables_dir), streaming=True)
-    sketches = windows.window_fingerprint_sketches(entries)
-    query = stream_windows.run_update(sketches, f"{folder}/out", f"{folder}/checkpoint", AVAILABLE_NOW)
-    query.awaitTermination()
-    latest = stream_windows.read_latest(
-        spark, f"{folder}/out", ["window_start"], "window_start timestamp, window_end timestamp, sketch binary"
+    query = stream_windows.record_window_sketches(
+        _record_stream(spark, tables_dir), f"{folder}/out", f"{folder}/checkpoint", AVAILABLE_NOW, STREAM_WATERMARK
     )
+    query.awaitTermination()
+    latest = stream_windows.read_latest(spark, f"{folder}/out", ["window_start"], stream_windows.WINDOW_SKETCH_SCHEMA)
     return windows.estimate_window_sketches(latest)
 
 
@@ -531,9 +510,10 @@ def window_counts_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame
     """Sliding-window counts emitted in append mode: final counts of windows the watermark has closed."""
     _ready(spark)
     folder = sessions.run_folder(spark, "window-append")
-    entries = _broker_entries(_record_stream(spark, tables_dir), streaming=True)
-    counted = windows.window_counts(entries)
-    query = stream_windows.run_append(counted, f"{folder}/out", f"{folder}/checkpoint", AVAILABLE_NOW)
+    query = stream_windows.record_window_counts(
+        _record_stream(spark, tables_dir), f"{folder}/out", f"{folder}/checkpoint", AVAILABLE_NOW, STREAM_WATERMARK,
+        mode="append",
+    )
     query.awaitTermination()
     return spark.read.schema(
         "window_start timestamp, window_end timestamp, fingerprint int, count bigint"
@@ -544,11 +524,11 @@ def new_fingerprints_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traces first seen per day; the stream keeps the known traces and their first times as state."""
     _ready(spark)
     folder = sessions.run_folder(spark, "new-traces")
-    entries = _broker_entries(_record_stream(spark, tables_dir), streaming=True)
-    known = trace_stats.first_seen(entries)
-    query = stream_windows.run_update(known, f"{folder}/out", f"{folder}/checkpoint", AVAILABLE_NOW)
+    query = stream_windows.record_known_traces(
+        _record_stream(spark, tables_dir), f"{folder}/out", f"{folder}/checkpoint", AVAILABLE_NOW, STREAM_WATERMARK
+    )
     query.awaitTermination()
-    latest = stream_windows.read_latest(spark, f"{folder}/out", ["fingerprint"], "fingerprint int, first_ts timestamp")
+    latest = stream_windows.read_latest(spark, f"{folder}/out", ["fingerprint"], stream_windows.KNOWN_TRACE_SCHEMA)
     return trace_stats.new_fingerprints_per_day(latest)
 
 

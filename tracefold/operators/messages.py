@@ -44,6 +44,36 @@ def decode_topics(records: DataFrame, topics: Sequence[str] = LOG_TOPICS, dedupe
     return to_messages(picked)
 
 
+def record_entries(
+    records: DataFrame,
+    topics: Sequence[str] = LOG_TOPICS,
+    keep: Sequence[str] = (),
+    dedupe: bool = True,
+    watermark: str | None = None,
+) -> DataFrame:
+    """Entries of broker records: ``(topic, partition, offset, seq, ts, fingerprint, *keep)``.
+
+    Records of the listed topics are split and fingerprinted, malformed ones
+    dropped, with the record time as ``ts``; ``keep`` may add ``date_key``
+    and ``body``. Redelivered copies are removed after the projection, so
+    that shuffle carries a few fixed-width columns per record (plus the texts
+    in ``keep``), not the whole record. On a stream, ``watermark`` bounds the
+    deduplication state and is the watermark later window aggregations use.
+    """
+    picked = records.filter(F.col("topic").isin(list(topics)))
+    msgs = picked.select(
+        "topic", "partition", "offset", broker_seq().alias("seq"),
+        F.col("value").cast("string").alias("message"), F.col("timestamp").alias("ts"),
+    )
+    entries = entries_of(msgs, "drop", keep=["topic", "partition", "offset", "ts"])
+    entries = entries.select("topic", "partition", "offset", "seq", "ts", "fingerprint", *keep)
+    if not dedupe:
+        return entries
+    if watermark is not None:
+        return entries.withWatermark("ts", watermark).dropDuplicatesWithinWatermark(list(RECORD_ID))
+    return entries.dropDuplicates(list(RECORD_ID))
+
+
 def render_messages(
     errors: DataFrame,
     ts: str | None = "raised_at",

@@ -65,3 +65,46 @@ def run_append(aggregated: DataFrame, target: str, checkpoint: str, trigger: dic
         .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "10 seconds"}))
     )
     return writer.start()
+
+
+def record_window_counts(
+    records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None, watermark: str = "1 hour",
+    mode: str = "update",
+) -> StreamingQuery:
+    """Sliding 30 s / 10 s counts per fingerprint of a broker record stream.
+
+    ``mode="update"`` writes changed windows per batch for :func:`read_latest`;
+    ``mode="append"`` emits each window once the watermark has passed it.
+    """
+    from tracefold.operators.messages import record_entries
+    from tracefold.operators.windows import window_counts
+
+    counted = window_counts(record_entries(records, watermark=watermark))
+    if mode == "append":
+        return run_append(counted, target, checkpoint, trigger)
+    return run_update(counted, target, checkpoint, trigger)
+
+
+def record_window_sketches(
+    records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None, watermark: str = "1 hour"
+) -> StreamingQuery:
+    """One HLL sketch of the fingerprints per sliding window of a broker record stream."""
+    from tracefold.operators.messages import record_entries
+    from tracefold.operators.windows import window_fingerprint_sketches
+
+    return run_update(window_fingerprint_sketches(record_entries(records, watermark=watermark)), target, checkpoint, trigger)
+
+
+def record_known_traces(
+    records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None, watermark: str = "1 hour"
+) -> StreamingQuery:
+    """The known fingerprints of a broker record stream with their first record time, kept as state."""
+    from tracefold.operators.messages import record_entries
+    from tracefold.operators.trace_stats import first_seen
+
+    return run_update(first_seen(record_entries(records, watermark=watermark)), target, checkpoint, trigger)
+
+
+WINDOW_COUNT_SCHEMA = "window_start timestamp, fingerprint int, window_end timestamp, count bigint"
+WINDOW_SKETCH_SCHEMA = "window_start timestamp, window_end timestamp, sketch binary"
+KNOWN_TRACE_SCHEMA = "fingerprint int, first_ts timestamp"
