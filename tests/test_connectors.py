@@ -53,3 +53,15 @@ def test_console_preview_of_a_stream(spark, scratch):
                            checkpoint=f"{scratch}/checkpoint", trigger={"availableNow": True})
     query.awaitTermination()
     assert query.exception() is None
+
+
+def test_one_client_and_few_calls_per_task(spark, scratch):
+    import os
+
+    rows = spark.range(3000).selectExpr("concat('log:[', id) as key", "cast(id as string) as value").repartition(3)
+    kv.write_kv(rows, kv.FileStoreClientFactory(f"{scratch}/kv"), chunk_size=10_000, unique_keys=True)
+    calls = [n for n in os.listdir(f"{scratch}/kv") if n.endswith(".jsonl")]
+    assert len(calls) == 3  # one pipelined call per task, not one per row
+    kv.write_kv(rows, kv.FileStoreClientFactory(f"{scratch}/kv2"), chunk_size=100, unique_keys=True)
+    assert len([n for n in os.listdir(f"{scratch}/kv2") if n.endswith(".jsonl")]) == 30
+    assert kv.read_file_store(spark, f"{scratch}/kv2").count() == 3000
