@@ -16,8 +16,9 @@ def test_late_messages(spark):
         ("logs", 0, 4, None, t0),
     ]
     df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, message string, ts timestamp")
+    date_key = F.substring_index("message", "]", 1)
     df = df.filter(F.col("message").isNotNull()).select(
-        "topic", "partition", "offset", F.substring_index("message", "]", 1).alias("date_key"), "ts")
+        "topic", "partition", "offset", date_key.alias("date_key"), detect.message_time(date_key).alias("message_time"), "ts")
     late = detect.late_messages(df).collect()
     assert [(r["offset"], r["delay_seconds"]) for r in late] == [(2, 5 * 3600)]
 

@@ -457,8 +457,10 @@ def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     _ready(spark)
     records = table(spark, tables_dir, "log_records").filter(F.col("topic").isin(list(messages.LOG_TOPICS)))
     message = F.col("value").cast("string")
+    date_key = date_key_of(message)
     dated = records.filter(message.isNotNull() & (F.instr(message, "]") > 0)).select(
-        "topic", "partition", "offset", date_key_of(message).alias("date_key"), F.col("timestamp").alias("ts")
+        "topic", "partition", "offset", date_key.alias("date_key"),
+        detect.message_time(date_key).alias("message_time"), F.col("timestamp").alias("ts"),
     )
     return detect.late_messages(dated.dropDuplicates(list(messages.RECORD_ID)))
 

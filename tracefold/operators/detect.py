@@ -79,31 +79,35 @@ def approx_top_traces(
 _TWELVE_HOURS_S = 12 * 3600
 
 
+def message_time(date_key):
+    """The message's own time, read leniently from its date text (``[`` removed); null when unparsed."""
+    return parse_lenient_12h(F.regexp_replace(date_key, r"^\[", ""))
+
+
 def late_messages(records: DataFrame, min_delay_seconds: int = 3600, clock_skew_seconds: int = 60) -> DataFrame:
     """Records that arrived at least ``min_delay_seconds`` after the time in their message.
 
-    ``records`` carries ``topic, partition, offset, date_key, ts``: the date
-    text of each message and its record time. The message date is on a
-    12-hour clock with no AM/PM mark, so it reads as two candidate instants
-    twelve hours apart. The delay is measured from the latest candidate that
-    is not after the record time (allowing ``clock_skew_seconds`` of skew),
-    which is a lower bound of the true delay. Dates that do not parse are not
-    judged.
+    ``records`` carries ``topic, partition, offset, date_key, message_time,
+    ts``: the date text of each message, its lenient reading
+    (:func:`message_time`) and the record time. The date is on a 12-hour
+    clock with no AM/PM mark, so it stands for two instants twelve hours
+    apart. The delay is measured from the latest of them that is not after
+    the record time (allowing ``clock_skew_seconds`` of skew), which is a
+    lower bound of the true delay. Dates that do not parse are not judged.
+
+    Callers read the date before any shuffle, so the reading is a plain column
+    here and the filters below cannot repeat it.
     """
-    parsed = parse_lenient_12h(F.regexp_replace(F.col("date_key"), r"^\[", ""))
-    record_s = F.unix_micros(F.col("ts")) / F.lit(1_000_000)
-    early_s = F.unix_micros(parsed) / F.lit(1_000_000)
-    late_s = early_s + _TWELVE_HOURS_S
-    slack = F.lit(clock_skew_seconds)
-    chosen = F.when(late_s <= record_s + slack, late_s).when(early_s <= record_s + slack, early_s)
-    judged = records.select("*", chosen.alias("message_s"), record_s.alias("record_s"))
-    delayed = judged.filter(F.col("message_s").isNotNull()).withColumn(
-        "delay_seconds", (F.col("record_s") - F.col("message_s")).cast("bigint")
-    )
-    return delayed.filter(F.col("delay_seconds") >= min_delay_seconds).select(
+    gap = (F.unix_micros(F.col("ts")) - F.unix_micros(F.col("message_time"))) / F.lit(1_000_000)
+    slack = float(clock_skew_seconds)
+    delay = F.when(gap >= _TWELVE_HOURS_S - slack, gap - _TWELVE_HOURS_S).when(gap >= -slack, gap)
+    judged = records.filter(F.col("message_time").isNotNull()).withColumn("delay", delay)
+    late = judged.filter(F.col("delay") >= min_delay_seconds)
+    return late.select(
         "topic", "partition", "offset", "date_key",
-        F.timestamp_micros((F.col("message_s") * 1_000_000).cast("bigint")).alias("message_time"),
-        F.col("ts").alias("record_time"), "delay_seconds",
+        F.when(gap >= _TWELVE_HOURS_S - slack, F.col("message_time") + F.expr("INTERVAL 12 HOURS"))
+        .otherwise(F.col("message_time")).alias("message_time"),
+        F.col("ts").alias("record_time"), F.col("delay").cast("bigint").alias("delay_seconds"),
     )
 
 
