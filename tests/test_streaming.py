@@ -69,3 +69,58 @@ def test_default_mode_fails_the_stream(spark, scratch):
         pass
     assert query.exception() is not None
     assert not store.is_committed(0)
+
+
+def _record_files(spark, folder, name, rows):
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}")
+
+
+def test_record_stream_restart_and_redelivery(spark, scratch):
+    import datetime as dt
+
+    from tracefold.sources.broker import read_record_files
+    from tracefold.streaming.reduce import reduce_records
+
+    t0 = dt.datetime(2025, 6, 2, 9, 0, 0)
+    recs = [(str(i).encode(), m.encode() if m is not None else None, "logs", 0, i, t0 + dt.timedelta(seconds=i), 0)
+            for i, m in GOLDEN_MESSAGES]
+    audit = [(b"x", b'{"audit": true}', "app-audit", 0, 0, t0, 0)]
+    _record_files(spark, f"{scratch}/in", "b0", recs[:6] + audit)
+    store = ParquetStore(spark, f"{scratch}/store")
+    checkpoint = f"{scratch}/checkpoint"
+    drain(reduce_records(read_record_files(spark, f"{scratch}/in", 1), store, checkpoint, NOW, on_malformed="drop"))
+    _record_files(spark, f"{scratch}/in", "b1", recs[4:])  # two records delivered again
+    drain(reduce_records(read_record_files(spark, f"{scratch}/in", 1), store, checkpoint, NOW, on_malformed="drop"))
+    assert sorted(r["batch_id"] for r in store.committed().collect()) == [0, 1]
+    want = reduce.reduce_to_kv(messages.entries_of(
+        golden_frame(spark).select(F.struct(F.col("seq").alias("offset"), F.lit("logs").alias("topic"),
+                                            F.lit(0).alias("partition")).alias("seq"), "message"), "drop"))
+    assert sorted(store.kv().collect()) == sorted(want.collect())
+
+
+def test_append_windows_drop_rows_behind_the_watermark(spark, scratch):
+    import datetime as dt
+
+    from tracefold.sources.broker import read_record_files
+    from tracefold.streaming.windows import record_window_counts
+
+    t0 = dt.datetime(2025, 6, 2, 9, 0, 0)
+
+    def rec(offset, seconds):
+        return (None, b"[d] ERROR x", "logs", 0, offset, t0 + dt.timedelta(seconds=seconds), 0)
+
+    # A batch drops rows against the watermark the previous batch ended with, so the late row comes third.
+    _record_files(spark, f"{scratch}/in", "b0", [rec(0, 0), rec(1, 5000)])
+    _record_files(spark, f"{scratch}/in", "b1", [rec(2, 9000)])
+    _record_files(spark, f"{scratch}/in", "b2", [rec(3, 1), rec(4, 9500)])  # offset 3 is far behind the watermark
+    query = record_window_counts(read_record_files(spark, f"{scratch}/in", 1), f"{scratch}/out", f"{scratch}/cp",
+                                 NOW, watermark="10 minutes", mode="append")
+    drain(query)
+    dropped = sum(op.get("numRowsDroppedByWatermark", 0) for p in query.recentProgress for op in p["stateOperators"])
+    assert dropped >= 1
+    rows = spark.read.parquet(f"{scratch}/out").collect()
+    counted = {(r["window_start"], r["count"]) for r in rows}
+    # the first record's three windows are final with one entry each; the late record added nothing
+    assert (t0 - dt.timedelta(seconds=20), 1) in counted and (t0, 1) in counted
+    assert all(r["count"] == 1 for r in rows)

@@ -72,8 +72,12 @@ def single_file_glob(path: str) -> str:
 
 
 def read_record_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Broker records landed as Parquet files, read as a stream with the record schema."""
-    reader = spark.readStream.schema(RECORD_SCHEMA)
+    """Broker records landed as Parquet files under ``path`` (in any subfolder), read as a stream.
+
+    The record schema is declared, not inferred; files are taken in
+    modification order, ``max_files_per_trigger`` at a time.
+    """
+    reader = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
