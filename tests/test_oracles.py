@@ -60,6 +60,7 @@ CASES = {
     "store_growth_per_day": (jobs.store_growth_per_day, sql.STORE_GROWTH_PER_DAY),
     "trace_lifetimes": (jobs.trace_lifetimes, sql.TRACE_LIFETIMES),
     "occurrence_loss_by_hour": (jobs.occurrence_loss_by_hour, sql.OCCURRENCE_LOSS_BY_HOUR),
+    "quarantine_summary": (jobs.quarantine_summary, sql.QUARANTINE_PER_FILE_AND_REASON),
 }
 
 FOLDERS = ["sf0.01", "odd"]

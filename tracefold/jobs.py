@@ -555,3 +555,8 @@ def occurrence_loss_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     _ready(spark)
     entries = _broker_entries(table(spark, tables_dir, "log_records"), keep=("date_key",))
     return trace_stats.occurrence_loss_by_hour(entries)
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed landed messages per file and reason, to find the producers that write them."""
+    return audits.quarantine_summary(_file_messages(spark, tables_dir))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracefold.functions.text import utf8_length
+from tracefold.functions.text import malformed_reason, utf8_length
 from tracefold.operators.reduce import reduce_to_kv
 
 
@@ -112,3 +112,15 @@ def redelivery_report(records: DataFrame) -> DataFrame:
         F.sum("copies").cast("bigint").alias("records"), F.count(F.lit(1)).alias("distinct_offsets")
     )
     return per_partition.withColumn("repeated", F.col("records") - F.col("distinct_offsets"))
+
+
+def quarantine_summary(rows: DataFrame, source: Sequence[str] = ("file_name",)) -> DataFrame:
+    """Malformed messages per source and reason: ``(*source, reason, messages)``.
+
+    ``rows`` carries ``seq``, ``message`` and the ``source`` columns. Messages
+    are counted once per ``seq``; only the malformed few are shuffled.
+    """
+    bad = rows.select(*source, "seq", malformed_reason(F.col("message")).alias("reason")).filter(
+        F.col("reason").isNotNull()
+    )
+    return bad.groupBy(*source, "reason").agg(F.count_distinct("seq").alias("messages"))

@@ -259,3 +259,6 @@ OCCURRENCE_LOSS_BY_HOUR = f"""WITH {BROKER_ENTRIES},
 per_key AS (SELECT date_trunc('hour', CAST(ts AS TIMESTAMP)) AS hour, date_key, count(*) AS n FROM entries GROUP BY 1, 2)
 SELECT hour, CAST(sum(n) AS BIGINT) AS entries, count(*) AS date_keys, CAST(sum(n) AS BIGINT) - count(*) AS lost
 FROM per_key GROUP BY hour"""
+
+QUARANTINE_PER_FILE_AND_REASON = """SELECT file_name, CASE WHEN message IS NULL THEN 'null' ELSE 'no_bracket' END AS reason,
+  count(DISTINCT seq) AS messages FROM log_files WHERE message IS NULL OR strpos(message, ']') = 0 GROUP BY 1, 2"""
