@@ -49,3 +49,20 @@ def test_error_spikes(spark):
     df = spark.createDataFrame(rows, "seq bigint, ts timestamp, fingerprint int")
     spikes = detect.error_spikes(df).collect()
     assert len(spikes) == 1 and spikes[0]["count"] == 40
+
+
+def test_resent_files(spark):
+    from tracefold.operators import audits
+
+    rows = [
+        (1, "m1", "landing/a.jsonl", dt.datetime(2025, 6, 2, 10)),
+        (2, "m2", "landing/a.jsonl", dt.datetime(2025, 6, 2, 10)),
+        (2, "m2", "landing/a.jsonl", dt.datetime(2025, 6, 2, 10)),  # a line repeated inside one file
+        (2, "m2", "landing/a-resent.jsonl", dt.datetime(2025, 6, 2, 12)),
+        (1, "m1", "landing/a-resent.jsonl", dt.datetime(2025, 6, 2, 12)),
+        (3, "m3", "landing/a-resent.jsonl", dt.datetime(2025, 6, 2, 12)),
+        (4, "m4", "landing/b.jsonl", dt.datetime(2025, 6, 2, 13)),
+    ]
+    df = spark.createDataFrame(rows, "seq bigint, message string, file_name string, file_modified timestamp")
+    got = sorted(tuple(r) for r in audits.resent_files(df).collect())
+    assert got == [("landing/a-resent.jsonl", 3, 2)]

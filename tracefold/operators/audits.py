@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracefold.functions.text import malformed_reason, utf8_length
@@ -89,18 +89,18 @@ def resent_files(log_files: DataFrame) -> DataFrame:
     """Landed files whose lines were already delivered under another name: ``(file_name, lines, repeated)``.
 
     A line is a repeat when the same ``seq`` sits in a file with a smaller
-    ``(file_modified, file_name)``. The first file of each ``seq`` is found by a
-    grouped minimum and joined back on ``seq``; both sides are keyed by ``seq``,
-    which has no hot values.
+    ``(file_modified, file_name)``. The narrow ``(seq, file_name,
+    file_modified)`` rows are hash-partitioned by ``seq`` once; removing
+    copies and finding each ``seq``'s first file then need no further
+    shuffle, and the per-file counts aggregate map-side.
     """
-    lines = log_files.select("seq", "file_name", "file_modified").distinct()
-    first = lines.groupBy("seq").agg(F.min(F.struct("file_modified", "file_name")).alias("first_file"))
-    marked = lines.join(first, "seq").withColumn(
-        "earlier", F.struct("file_modified", "file_name") > F.col("first_file")
+    lines = (
+        log_files.select("seq", "file_name", "file_modified").repartition("seq").dropDuplicates(["seq", "file_name"])
     )
+    first = F.min(F.struct("file_modified", "file_name")).over(Window.partitionBy("seq"))
+    marked = lines.withColumn("earlier", F.struct("file_modified", "file_name") > first)
     per_file = marked.groupBy("file_name").agg(
-        F.count_distinct("seq").alias("lines"),
-        F.count_distinct(F.when(F.col("earlier"), F.col("seq"))).alias("repeated"),
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("earlier")).alias("repeated")
     )
     return per_file.filter(F.col("repeated") > 0)
 

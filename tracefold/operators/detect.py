@@ -135,9 +135,9 @@ def near_duplicate_groups(entries: DataFrame) -> DataFrame:
     ``group_id`` is the 64-bit hash of the signature, ``exception`` its first
     line. The signature is computed once per distinct trace, from the body the
     dictionary keeps for it, not once per message; message counts come from a
-    separate count of distinct ``seq`` per fingerprint. Both per-fingerprint
-    tables are small, and the group statistics are joined back on
-    ``group_id`` between tables of one row per fingerprint or per group.
+    separate count of distinct ``seq`` per fingerprint. Group statistics are
+    a window over ``group_id`` on those one-row-per-fingerprint rows, so a
+    group's task holds only its member fingerprints.
     """
     latest = entries.groupBy("fingerprint").agg(F.max_by("body", "seq").alias("body"))
     signed = latest.select("fingerprint", trace_signature(F.col("body")).alias("signature")).select(
@@ -145,12 +145,12 @@ def near_duplicate_groups(entries: DataFrame) -> DataFrame:
         F.substring_index("signature", "\n", 1).alias("exception"),
     )
     counted = entries.groupBy("fingerprint").agg(F.count_distinct("seq").alias("messages"))
+    group = Window.partitionBy("group_id")
     members = signed.join(counted, "fingerprint")
-    groups = members.groupBy("group_id").agg(
-        F.count(F.lit(1)).alias("group_fingerprints"), F.sum("messages").cast("bigint").alias("group_messages")
-    )
-    return members.join(groups, "group_id").select(
-        "fingerprint", "group_id", "exception", "group_fingerprints", "group_messages"
+    return members.select(
+        "fingerprint", "group_id", "exception",
+        F.count(F.lit(1)).over(group).alias("group_fingerprints"),
+        F.sum("messages").over(group).cast("bigint").alias("group_messages"),
     )
 
 
