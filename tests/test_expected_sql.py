@@ -1,4 +1,4 @@
-"""Each job against the reference SQL of what it returns, on the shared tables."""
+"""Each job against the SQL statement of what it returns, on the shared tables."""
 
 import os
 
@@ -73,7 +73,7 @@ def connections(data_root):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_root, connections, folder, name):
+def test_job_matches_expected_sql(spark, data_root, connections, folder, name):
     if folder not in connections:
         pytest.skip(f"no {folder} tables")
     job, query = CASES[name]

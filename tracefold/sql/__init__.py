@@ -1,4 +1,4 @@
-"""Reference SQL: what each job returns, stated in DuckDB SQL over the input tables.
+"""Expected-result SQL: what each job returns, stated in DuckDB SQL over the input tables.
 
 The tables are views named ``log_records``, ``log_files``, ``raised_errors``,
 ``kv_dump``, ``events`` and ``documents``. Zoned timestamps are read in UTC
