@@ -1,4 +1,7 @@
-"""Hand-written messages that exercise every splitting, hashing, overwrite and parsing rule."""
+"""Hand-written messages that exercise every splitting, hashing, overwrite and parsing rule.
+
+All messages, traces and dates here are made up for the tests; some are malformed on purpose.
+"""
 
 GOLDEN_MESSAGES = [
     (1, "[2024-01-01 09:30:39,835] ERROR boom\n"),

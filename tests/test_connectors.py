@@ -1,4 +1,4 @@
-"""Connectors against a folder-backed key-value store and broker-shaped rows."""
+"""Connectors against a folder-backed key-value store and broker-shaped rows, all made up for the tests."""
 
 from pyspark.sql import functions as F
 

@@ -1,4 +1,4 @@
-"""Detectors on rows the test builds."""
+"""Detectors on rows the test builds; the traces and records are made up for the tests."""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""Properties: the split is reversible, and results ignore partitioning and batching."""
+"""Properties: the split is reversible, and results ignore partitioning and batching (generated, made-up messages)."""
 
 from hypothesis import given, settings
 from hypothesis import strategies as st

@@ -1,4 +1,4 @@
-"""Approximate operators against brute force on rows the test builds, hot keys included."""
+"""Approximate operators against brute force on made-up rows the test builds, hot keys included."""
 
 import datetime as dt
 import random

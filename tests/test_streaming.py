@@ -1,3 +1,5 @@
+"""Streaming reductions and windows over landed files and record files made up for the tests."""
+
 from pyspark.sql import functions as F
 
 from golden import GOLDEN_MESSAGES, golden_frame
