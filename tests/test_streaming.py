@@ -126,3 +126,13 @@ def test_append_windows_drop_rows_behind_the_watermark(spark, scratch):
     # the first record's three windows are final with one entry each; the late record added nothing
     assert (t0 - dt.timedelta(seconds=20), 1) in counted and (t0, 1) in counted
     assert all(r["count"] == 1 for r in rows)
+
+
+def test_stream_compacts_as_it_goes(spark, scratch):
+    landing = f"{scratch}/in"
+    for rank, (name, rows) in enumerate(FILES):
+        write_landed(landing, name, rows, rank)
+    store = ParquetStore(spark, f"{scratch}/store")
+    drain(reduce_landing(spark, landing, store, f"{scratch}/checkpoint", NOW, compact_every=2))
+    assert store._base_version() == (0, 1)  # batches 0 and 1 folded; batch 2 read on top
+    assert sorted(store.kv().collect()) == _want(spark)

@@ -27,6 +27,7 @@ def reduce_landing(
     on_malformed: str = "drop",
     max_file_age: str | None = None,
     preview_rows: int = 0,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start the reduction of the files landing under ``landing`` into ``store``.
 
@@ -35,7 +36,7 @@ def reduce_landing(
     """
     stream = read_directory(spark, landing, max_files_per_trigger=max_files_per_trigger, max_file_age=max_file_age)
     return reduce_stream(stream, store, checkpoint, trigger, on_malformed=on_malformed, preview_rows=preview_rows,
-                         raw_columns=["seq", "message", "file_name"])
+                         raw_columns=["seq", "message", "file_name"], compact_every=compact_every)
 
 
 def drain(query: StreamingQuery) -> StreamingQuery:

@@ -50,6 +50,7 @@ def reduce_stream(
     raw_columns: list[str] | None = None,
     query_name: str | None = None,
     algo: str = "java32",
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start the reduction of a message stream into ``store``.
 
@@ -59,6 +60,9 @@ def reduce_stream(
     processing-time trigger; ``{"availableNow": True}`` drains what is there
     and stops, for backfills and tests. ``algo="xxhash64"`` stores 64-bit
     fingerprints instead of the Java-compatible 32-bit ones.
+    ``compact_every=n`` folds the store after every ``n``-th committed batch
+    (360 with a 10 s trigger is hourly): each compaction reads the previous
+    base and the batches since, so its cost follows the new data only.
     """
     store.claim(checkpoint)
     preview_cols = raw_columns or []
@@ -66,7 +70,9 @@ def reduce_stream(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         raw = batch.select(*preview_cols) if preview_cols else None
-        reduce_batch(batch.select("seq", "message"), batch_id, store, on_malformed, preview_rows, raw, algo)
+        written = reduce_batch(batch.select("seq", "message"), batch_id, store, on_malformed, preview_rows, raw, algo)
+        if written and compact_every and (batch_id + 1) % compact_every == 0:
+            store.compact()
 
     writer = selected.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if query_name:
