@@ -121,24 +121,31 @@ def store_growth_per_day(entries: DataFrame, ts: str = "ts") -> DataFrame:
     """``(day, new_fingerprints, new_date_keys, added_bytes)`` per UTC day of first appearance.
 
     A dictionary entry is new on the day of its trace's first entry and an
-    occurrence key on the day of its date text's first entry. Added bytes are
-    the key and value bytes of those new rows, with the body of the first
-    entry. Each side is one grouped aggregation keyed by fingerprint or date
-    text, then a grouping by day over one row per key.
+    occurrence key on the day of its date text's first entry; added bytes are
+    the key and value bytes of those new rows as the first entry wrote them.
+    Each entry becomes two small rows carrying only the size its key would
+    add, so one aggregation over fixed-width buffers resolves both
+    collections in a single scan and no trace text crosses the shuffle.
     """
-    dic = entries.groupBy("fingerprint").agg(
-        F.min(ts).alias("first_ts"), F.min_by("body", F.struct(ts, "seq")).alias("body")
-    ).select(
-        F.to_date("first_ts").alias("day"), F.lit(1).alias("new_fingerprints"), F.lit(0).alias("new_date_keys"),
-        (F.lit(len("hashes:")) + F.length(F.col("fingerprint").cast("string")) + utf8_length(F.col("body"))).alias("bytes"),
+    fp_text_len = F.length(F.col("fingerprint").cast("string"))
+    first = F.struct(F.col(ts), F.col("seq"))
+    pair = F.array(
+        F.struct(
+            F.lit("hashes").alias("collection"), F.col("fingerprint").cast("string").alias("key"),
+            (F.lit(len("hashes:")) + fp_text_len + utf8_length(F.col("body"))).alias("bytes"),
+        ),
+        F.struct(
+            F.lit("log").alias("collection"), F.col("date_key").alias("key"),
+            (F.lit(len("log:")) + utf8_length(F.col("date_key")) + fp_text_len).alias("bytes"),
+        ),
     )
-    occ = entries.groupBy("date_key").agg(F.min(ts).alias("first_ts"), F.min_by("fingerprint", F.struct(ts, "seq")).alias("fingerprint")).select(
-        F.to_date("first_ts").alias("day"), F.lit(0).alias("new_fingerprints"), F.lit(1).alias("new_date_keys"),
-        (F.lit(len("log:")) + utf8_length(F.col("date_key")) + F.length(F.col("fingerprint").cast("string"))).alias("bytes"),
+    rows = entries.select(F.inline(pair), first.alias("first"))
+    keys = rows.groupBy("collection", "key").agg(
+        F.min("first").alias("first"), F.min_by("bytes", "first").alias("bytes")
     )
-    return dic.unionByName(occ).groupBy("day").agg(
-        F.sum("new_fingerprints").cast("bigint").alias("new_fingerprints"),
-        F.sum("new_date_keys").cast("bigint").alias("new_date_keys"),
+    return keys.groupBy(F.to_date(F.col("first").getField(ts)).alias("day")).agg(
+        F.count_if(F.col("collection") == "hashes").alias("new_fingerprints"),
+        F.count_if(F.col("collection") == "log").alias("new_date_keys"),
         F.sum("bytes").cast("bigint").alias("added_bytes"),
     )
 
