@@ -40,15 +40,16 @@ def top_traces(entries: DataFrame, k: int = 10) -> DataFrame:
 
     Ties go to the smaller fingerprint. Counting shuffles only
     ``(fingerprint, seq)`` pairs; the top-k is a per-partition take-ordered
-    merged from ``k`` rows per partition. Bodies are fetched afterwards for the
-    ``k`` winners only: the winners (at most ``k`` rows) are broadcast as a
-    semi-join filter, and the latest body per winner is aggregated map-side.
+    merged from ``k`` rows per partition. The ``k`` winners are written once
+    (a checkpoint of at most ``k`` rows), so the count is not computed again
+    for the two uses below. Bodies are then fetched for the winners only:
+    they are broadcast as a semi-join filter, and the latest body per winner
+    is aggregated map-side.
     """
     order = [F.col("occurrences").desc(), F.col("fingerprint").asc()]
-    top = fingerprint_counts(entries).orderBy(*order).limit(k)
-    winners = top.select("fingerprint")
+    top = fingerprint_counts(entries).orderBy(*order).limit(k).checkpoint()
     bodies = (
-        entries.join(F.broadcast(winners), "fingerprint", "left_semi")
+        entries.join(F.broadcast(top.select("fingerprint")), "fingerprint", "left_semi")
         .groupBy("fingerprint")
         .agg(F.max_by("body", "seq").alias("body"))
     )
