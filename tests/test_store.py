@@ -103,3 +103,15 @@ def test_xxhash64_store(spark, scratch):
     dic = store.dictionary()
     assert dict(dic.dtypes)["fingerprint"] == "bigint"
     assert dic.count() == 7  # the colliding 32-bit pair is two entries here
+
+
+def test_dictionary_churn_counts_body_changes(spark, scratch):
+    store = ParquetStore(spark, f"{scratch}/store")
+    # made-up messages: "Aa" and "BB" share a fingerprint, so batch 1 replaces batch 0's body
+    store.write_messages(spark.createDataFrame([(1, "[a] Aa"), (2, "[b] x")], "seq bigint, message string"), 0)
+    store.write_messages(spark.createDataFrame([(3, "[c] BB"), (4, "[d] x")], "seq bigint, message string"), 1)
+    store.write_messages(spark.createDataFrame([(5, "[e] BB")], "seq bigint, message string"), 2)
+    churn = {r["fingerprint"]: (r["batches"], r["body_changes"]) for r in store.dictionary_churn().collect()}
+    fp = {r["body"]: r["fingerprint"] for r in store.dictionary().collect()}
+    assert churn[fp[" BB"]] == (3, 1)
+    assert churn[fp[" x"]] == (2, 0)

@@ -30,7 +30,7 @@ numbers its batches from 0 again; opening it with another one is refused.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracefold.functions.fingerprint import java_string_hash, xxhash64_fingerprint
@@ -259,6 +259,25 @@ class ParquetStore:
         )
         return occ_rows.unionByName(dic_rows)
 
+    def dictionary_churn(self) -> DataFrame:
+        """``(fingerprint, batches, body_changes)``: how often each fingerprint's stored body changed.
+
+        Batches are taken in ``batch_id`` order; a change is a batch whose
+        body for the fingerprint differs from the one before. Bodies are
+        compared by their 64-bit hash, so the window over one fingerprint's
+        batches holds a few fixed-width columns per batch, however hot the
+        trace. Only committed batches count.
+        """
+        rows = self._batches(HASHES)
+        if rows is None:
+            return self.spark.createDataFrame([], "fingerprint int, batches bigint, body_changes bigint")
+        per_batch = rows.select("fingerprint", "batch_id", F.xxhash64("body").alias("body_hash"))
+        previous = F.lag("body_hash").over(Window.partitionBy("fingerprint").orderBy("batch_id"))
+        changed = per_batch.withColumn("changed", previous.isNotNull() & (previous != F.col("body_hash")))
+        return changed.groupBy("fingerprint").agg(
+            F.count(F.lit(1)).alias("batches"), F.count_if(F.col("changed")).alias("body_changes")
+        )
+
     def quarantined(self) -> DataFrame:
         """``(seq, message, reason, batch_id)`` of the rows set aside by committed batches."""
         rows = self._batches(QUARANTINE)

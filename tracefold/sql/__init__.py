@@ -262,3 +262,14 @@ FROM per_key GROUP BY hour"""
 
 QUARANTINE_PER_FILE_AND_REASON = """SELECT file_name, CASE WHEN message IS NULL THEN 'null' ELSE 'no_bracket' END AS reason,
   count(DISTINCT seq) AS messages FROM log_files WHERE message IS NULL OR strpos(message, ']') = 0 GROUP BY 1, 2"""
+
+DICTIONARY_CHURN_BY_FILE_BATCH = f"""WITH files AS (SELECT file_name, min(file_modified) AS modified FROM log_files GROUP BY file_name),
+ranked AS (SELECT file_name, row_number() OVER (ORDER BY modified, file_name) - 1 AS batch_id FROM files),
+rows_b AS (SELECT DISTINCT r.batch_id, f.seq, f.message FROM log_files f JOIN ranked r USING (file_name)),
+msgs AS (SELECT * FROM rows_b WHERE message IS NOT NULL AND strpos(message, ']') > 0),
+split AS (SELECT batch_id, seq, substr(message, strpos(message, ']') + 1) AS body FROM msgs),
+entries AS (SELECT batch_id, seq, body, {java_hash('body')} AS fingerprint FROM split),
+per_batch AS (SELECT fingerprint, batch_id, arg_max(body, seq) AS body FROM entries GROUP BY fingerprint, batch_id),
+changes AS (SELECT fingerprint, body IS DISTINCT FROM lag(body) OVER (PARTITION BY fingerprint ORDER BY batch_id)
+  AND lag(body) OVER (PARTITION BY fingerprint ORDER BY batch_id) IS NOT NULL AS changed FROM per_batch)
+SELECT fingerprint, count(*) AS batches, count(*) FILTER (WHERE changed) AS body_changes FROM changes GROUP BY fingerprint"""
