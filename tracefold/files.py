@@ -28,13 +28,14 @@ def reduce_landing(
     max_file_age: str | None = None,
     preview_rows: int = 0,
     compact_every: int | None = None,
+    fmt: str = "json",
 ) -> StreamingQuery:
     """Start the reduction of the files landing under ``landing`` into ``store``.
 
     ``max_files_per_trigger`` bounds the size of a micro-batch; the store's
     content does not depend on it, only its batch numbering does.
     """
-    stream = read_directory(spark, landing, max_files_per_trigger=max_files_per_trigger, max_file_age=max_file_age)
+    stream = read_directory(spark, landing, max_files_per_trigger=max_files_per_trigger, fmt=fmt, max_file_age=max_file_age)
     return reduce_stream(stream, store, checkpoint, trigger, on_malformed=on_malformed, preview_rows=preview_rows,
                          raw_columns=["seq", "message", "file_name"], compact_every=compact_every)
 
