@@ -78,3 +78,10 @@ def test_command_line_lists_every_job():
     names = set(available_jobs())
     assert {"backfill_reduce", "timeline_report", "window_counts", "top_traces"} <= names
     assert "reduce_records_to_kv" not in names and "backfill" not in names
+
+
+def test_command_line_runs_a_job(spark, sf001, scratch):
+    from tracefold.__main__ import main
+
+    assert main(["dictionary_report", sf001, f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").columns == ["key", "report"]
