@@ -43,3 +43,30 @@ def test_strict_24h(spark):
     got = _parse(spark, texts, parse_strict_24h)
     assert got[0] == dt.datetime(2025, 6, 2, 21, 30, 39, 835000)
     assert got[1:] == [None] * 5
+
+
+def _lenient_py(y, mo, d, h, mi, s, ms):
+    """Java-style lenient reading in plain Python: fields add up from 1 January, hour 12 is 0."""
+    months = mo - 1
+    first = dt.datetime(y + months // 12, months % 12 + 1, 1)
+    hour = 0 if h == 12 else h
+    return first + dt.timedelta(days=d - 1, hours=hour, minutes=mi, seconds=s, milliseconds=ms)
+
+
+def test_lenient_matches_plain_python_rollover(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    fields = st.tuples(
+        st.integers(1000, 8000), st.integers(0, 150), st.integers(0, 400), st.integers(0, 99),
+        st.integers(0, 999), st.integers(0, 999), st.integers(0, 9999),
+    )
+
+    @settings(max_examples=20, deadline=None)
+    @given(st.lists(fields, min_size=1, max_size=25))
+    def check(rows):
+        texts = [f"{y}-{mo}-{d} {h}:{mi}:{s},{ms}" for y, mo, d, h, mi, s, ms in rows]
+        got = _parse(spark, texts, parse_lenient_12h)
+        assert got == [_lenient_py(*r) for r in rows]
+
+    check()

@@ -115,3 +115,11 @@ def test_dictionary_churn_counts_body_changes(spark, scratch):
     fp = {r["body"]: r["fingerprint"] for r in store.dictionary().collect()}
     assert churn[fp[" BB"]] == (3, 1)
     assert churn[fp[" x"]] == (2, 0)
+
+
+def test_compaction_is_idempotent(spark, scratch):
+    store = ParquetStore(spark, f"{scratch}/store")
+    store.write_messages(golden_frame(spark), 0)
+    assert store.compact() == 0
+    assert store.compact() == 0  # nothing new: the same base
+    assert store._base_version() == (0, 0)
