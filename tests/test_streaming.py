@@ -136,3 +136,34 @@ def test_stream_compacts_as_it_goes(spark, scratch):
     drain(reduce_landing(spark, landing, store, f"{scratch}/checkpoint", NOW, compact_every=2))
     assert store._base_version() == (0, 1)  # batches 0 and 1 folded; batch 2 read on top
     assert sorted(store.kv().collect()) == _want(spark)
+
+
+class _FailsOnceBeforeMarker(ParquetStore):
+    """A store whose first commit of batch 1 fails, as if the job died after writing the rows."""
+
+    failed = False
+
+    def commit(self, batch_id):
+        if batch_id == 1 and not _FailsOnceBeforeMarker.failed:
+            _FailsOnceBeforeMarker.failed = True
+            raise RuntimeError("made-up failure between the rows and the marker")
+        super().commit(batch_id)
+
+
+def test_failure_before_the_marker_recovers_on_restart(spark, scratch):
+    landing = f"{scratch}/in"
+    for rank, (name, rows) in enumerate(FILES):
+        write_landed(landing, name, rows, rank)
+    checkpoint = f"{scratch}/checkpoint"
+    flaky = _FailsOnceBeforeMarker(spark, f"{scratch}/store")
+    query = reduce_landing(spark, landing, flaky, checkpoint, NOW)
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert query.exception() is not None
+    store = ParquetStore(spark, f"{scratch}/store")
+    assert sorted(r["batch_id"] for r in store.committed().collect()) == [0]
+    drain(reduce_landing(spark, landing, store, checkpoint, NOW))
+    assert sorted(r["batch_id"] for r in store.committed().collect()) == [0, 1, 2]
+    assert sorted(store.kv().collect()) == _want(spark)
