@@ -111,8 +111,14 @@ def reduce_records_to_kv(records: DataFrame, client_factory, checkpoint: str, tr
                          preview_rows: int = stream_reduce.PREVIEW_ROWS):
     """Start the broker-to-key-value reduction; malformed messages fail the job unless dropped.
 
-    ``preview`` names a folder that receives up to ``preview_rows`` raw
-    records of every batch, one partition per batch.
+    Within a micro-batch every key resolves to its highest
+    ``(offset, topic, partition)`` before it is written. Across batches the
+    store keeps the last write, as plain SETs do: a later batch overwrites a
+    key even when an earlier batch held a higher offset of another
+    partition. The Parquet store of :func:`tracefold.streaming.reduce.reduce_records`
+    resolves by position across batches instead. ``preview`` names a folder
+    that receives up to ``preview_rows`` raw records of every batch, one
+    partition per batch.
     """
     picked = records.filter(F.col("topic").isin(list(topics))).select(
         messages.broker_seq().alias("seq"), F.col("value").cast("string").alias("message"),
