@@ -102,3 +102,26 @@ def test_near_duplicate_groups_cover_every_trace(spark, tables):
     assert groups.count() == counts.count()
     assert groups.select("group_id").distinct().count() <= counts.count()
     assert groups.filter(F.col("group_fingerprints") < 1).count() == 0
+
+
+def test_delay_by_partition_against_brute_force(spark, tables):
+    from pyspark.sql import functions as F
+
+    from tracefold.operators import detect
+
+    dated = jobs._dated_records(spark, tables)
+    late = detect.late_messages(dated, min_delay_seconds=-10**9).select("topic", "partition", "delay_seconds").collect()
+    exact = {}
+    for r in late:
+        exact.setdefault((r["topic"], r["partition"]), []).append(r["delay_seconds"])
+    got = {(r["topic"], r["partition"]): r for r in jobs.delay_by_partition(spark, tables).collect()}
+    assert got.keys() == exact.keys()
+    for key, delays in exact.items():
+        row = got[key]
+        delays.sort()
+        n = len(delays)
+        assert row["records"] == n and row["max_delay_s"] == delays[-1]
+        for q, col in ((0.5, "p50_delay_s"), (0.9, "p90_delay_s"), (0.99, "p99_delay_s")):
+            below = sum(1 for d in delays if d < row[col])
+            at_most = sum(1 for d in delays if d <= row[col] + 1)
+            assert below - 0.01 * n - 1 <= q * n <= at_most + 0.01 * n + 1

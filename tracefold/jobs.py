@@ -454,13 +454,12 @@ def approx_top_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detect.approx_top_traces(_broker_entries(table(spark, tables_dir, "log_records")))
 
 
-def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Broker records that arrived an hour or more after the time written in their message.
+def _dated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-topic records cut to their date text and its reading, one per distinct record.
 
-    Each record is cut down to its date text before redelivered copies are
-    removed, so that shuffle carries no trace text.
+    The date is read before redelivered copies are removed, so the shuffle
+    carries no trace text and later filters see the reading as a column.
     """
-    _ready(spark)
     records = table(spark, tables_dir, "log_records").filter(F.col("topic").isin(list(messages.LOG_TOPICS)))
     message = F.col("value").cast("string")
     date_key = date_key_of(message)
@@ -468,7 +467,17 @@ def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "topic", "partition", "offset", date_key.alias("date_key"),
         detect.message_time(date_key).alias("message_time"), F.col("timestamp").alias("ts"),
     )
-    return detect.late_messages(dated.dropDuplicates(list(messages.RECORD_ID)))
+    return dated.dropDuplicates(list(messages.RECORD_ID))
+
+
+def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broker records that arrived an hour or more after the time written in their message."""
+    return detect.late_messages(_dated_records(spark, tables_dir))
+
+
+def delay_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and partition, quantiles and maximum of arrival delay after the message's own time."""
+    return detect.delay_by_partition(_dated_records(spark, tables_dir))
 
 
 def error_spike_detection(spark: SparkSession, tables_dir: str) -> DataFrame:

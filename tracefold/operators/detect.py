@@ -84,6 +84,35 @@ def message_time(date_key):
     return parse_lenient_12h(F.regexp_replace(date_key, r"^\[", ""))
 
 
+def _delay_seconds(clock_skew_seconds: int):
+    """Smallest delay from the message's time to its record time allowed by the 12-hour reading."""
+    gap = (F.unix_micros(F.col("ts")) - F.unix_micros(F.col("message_time"))) / F.lit(1_000_000)
+    slack = float(clock_skew_seconds)
+    return gap, F.when(gap >= _TWELVE_HOURS_S - slack, gap - _TWELVE_HOURS_S).when(gap >= -slack, gap)
+
+
+def delay_by_partition(
+    records: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10_000, clock_skew_seconds: int = 60
+) -> DataFrame:
+    """Per topic and partition: records judged, delay quantiles and the maximum delay, in seconds.
+
+    ``records`` is shaped as for :func:`late_messages`. Quantiles come from
+    ``percentile_approx`` (bounded summaries per task, rank error about
+    ``1 / accuracy``); the maximum is exact. A busy partition is one group,
+    but both aggregates are partial, so it costs one summary per task.
+    """
+    _, delay = _delay_seconds(clock_skew_seconds)
+    judged = records.filter(F.col("message_time").isNotNull()).select("topic", "partition", delay.alias("delay"))
+    judged = judged.filter(F.col("delay").isNotNull())
+    summary = judged.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.percentile_approx("delay", list(quantiles), accuracy).alias("q"),
+        F.max("delay").alias("max_delay"),
+    )
+    named = [F.col("q")[i].cast("bigint").alias(f"p{int(round(q * 100))}_delay_s") for i, q in enumerate(quantiles)]
+    return summary.select("topic", "partition", "records", *named, F.col("max_delay").cast("bigint").alias("max_delay_s"))
+
+
 def late_messages(records: DataFrame, min_delay_seconds: int = 3600, clock_skew_seconds: int = 60) -> DataFrame:
     """Records that arrived at least ``min_delay_seconds`` after the time in their message.
 
@@ -98,9 +127,8 @@ def late_messages(records: DataFrame, min_delay_seconds: int = 3600, clock_skew_
     Callers read the date before any shuffle, so the reading is a plain column
     here and the filters below cannot repeat it.
     """
-    gap = (F.unix_micros(F.col("ts")) - F.unix_micros(F.col("message_time"))) / F.lit(1_000_000)
+    gap, delay = _delay_seconds(clock_skew_seconds)
     slack = float(clock_skew_seconds)
-    delay = F.when(gap >= _TWELVE_HOURS_S - slack, gap - _TWELVE_HOURS_S).when(gap >= -slack, gap)
     judged = records.filter(F.col("message_time").isNotNull()).withColumn("delay", delay)
     late = judged.filter(F.col("delay") >= min_delay_seconds)
     return late.select(
