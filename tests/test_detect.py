@@ -66,3 +66,16 @@ def test_resent_files(spark):
     df = spark.createDataFrame(rows, "seq bigint, message string, file_name string, file_modified timestamp")
     got = sorted(tuple(r) for r in audits.resent_files(df).collect())
     assert got == [("landing/a-resent.jsonl", 3, 2)]
+
+
+def test_new_variants_per_day(spark):
+    base = dt.datetime(2025, 6, 2, 10, 0, 0)
+    bodies = [
+        (base, " ERROR java.lang.IllegalStateException: a\n\tat x.Y.z(Y.java:10)\n"),
+        (base + dt.timedelta(days=1), " ERROR java.lang.IllegalStateException: b\n\tat x.Y.z(Y.java:11)\n"),  # variant
+        (base + dt.timedelta(days=1), " ERROR java.io.IOException: disk\n\tat x.Y.w(Y.java:3)\n"),  # new error
+    ]
+    rows = [(i, ts, b, i + 100) for i, (ts, b) in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "seq bigint, ts timestamp, body string, fingerprint int")
+    got = sorted(tuple(r) for r in detect.new_variants_per_day(df).collect())
+    assert got == [(dt.date(2025, 6, 2), 1, 1, 0), (dt.date(2025, 6, 3), 2, 1, 1)]

@@ -480,6 +480,13 @@ def delay_by_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detect.delay_by_partition(_dated_records(spark, tables_dir))
 
 
+def new_variants_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traces first seen per day of record time, split into new errors and new variants of known ones."""
+    # first times and latest bodies do not change with redelivered copies
+    entries = _broker_entries(table(spark, tables_dir, "log_records"), keep_text=True, dedupe=False)
+    return detect.new_variants_per_day(entries)
+
+
 def error_spike_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten-minute buckets where a trace occurs far above its usual rate of the past day."""
     _ready(spark)

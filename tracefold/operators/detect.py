@@ -182,6 +182,28 @@ def near_duplicate_groups(entries: DataFrame) -> DataFrame:
     )
 
 
+def new_variants_per_day(entries: DataFrame, ts: str = "ts") -> DataFrame:
+    """Per UTC day: traces first seen that day, split into new errors and new variants of old ones.
+
+    ``(day, new_fingerprints, new_errors, new_variants)``. A variant is a
+    fingerprint whose near-duplicate signature already belonged to a
+    fingerprint first seen earlier: the same error after a change of line
+    numbers, line endings or message values. Each trace is reduced to one row
+    (first time, latest body) before its signature is computed, and the
+    earliest first time per signature is a window over those rows.
+    """
+    per_fp = entries.groupBy("fingerprint").agg(F.min(ts).alias("first_ts"), F.max_by("body", "seq").alias("body"))
+    signed = per_fp.select("fingerprint", "first_ts", F.xxhash64(trace_signature(F.col("body"))).alias("group_id"))
+    group_first = F.min("first_ts").over(Window.partitionBy("group_id"))
+    marked = signed.withColumn("variant", F.col("first_ts") > group_first)
+    per_day = marked.groupBy(F.to_date("first_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("new_fingerprints"), F.count_if(F.col("variant")).alias("new_variants")
+    )
+    return per_day.select(
+        "day", "new_fingerprints", (F.col("new_fingerprints") - F.col("new_variants")).alias("new_errors"), "new_variants"
+    )
+
+
 # --- spikes ----------------------------------------------------------------
 
 def error_spikes(
