@@ -1,6 +1,5 @@
 """Connectors against a folder-backed key-value store and broker-shaped rows, all made up for the tests."""
 
-from pyspark.sql import functions as F
 
 from tracefold.operators import messages
 from tracefold.sources import broker, kv

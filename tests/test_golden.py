@@ -1,6 +1,5 @@
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from golden import GOLDEN_DICTIONARY, GOLDEN_TIMELINE, golden_frame
 from tracefold.operators import messages, reduce, snapshot

@@ -2,7 +2,6 @@
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from golden import GOLDEN_MESSAGES, golden_frame
 from landing_files import write_landed

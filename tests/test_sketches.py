@@ -3,7 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from tracefold.operators import detect, trace_stats, windows
 

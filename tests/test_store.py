@@ -1,7 +1,6 @@
 """The Parquet store: batch writes, replays, crashes, ownership and compaction, on made-up messages."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from golden import GOLDEN_MESSAGES, golden_frame
 from tracefold.operators import messages, reduce
