@@ -45,7 +45,7 @@ def test_uncommitted_batch_is_invisible(spark, scratch):
     entries = _entries(spark, GOLDEN_MESSAGES[1:6])
     from tracefold.plans.store import entry_rows, resolve
 
-    resolve(entry_rows(entries)).write.mode("overwrite").partitionBy("collection").parquet(f"{scratch}/store/rows/batch_id=1")
+    resolve(entry_rows(entries)).write.mode("overwrite").partitionBy("collection").parquet(f"{scratch}/store/rows/gen=0/batch_id=1")
     assert sorted(store.kv().collect()) == before
     assert store.write_batch(entries, 1)
     assert len(store.kv().collect()) > len(before)
@@ -122,3 +122,22 @@ def test_compaction_is_idempotent(spark, scratch):
     assert store.compact() == 0
     assert store.compact() == 0  # nothing new: the same base
     assert store._base_version() == (0, 0)
+
+
+def test_reads_list_only_the_current_generation(spark, scratch):
+    import os
+
+    store = ParquetStore(spark, f"{scratch}/store")
+    good = [r for r in GOLDEN_MESSAGES if r[1] is not None and "]" in r[1]]
+    for n in range(4):
+        store.write_batch(_entries(spark, good[n : n + 1]), n)
+    store.compact()
+    for n in range(4, len(good)):
+        store.write_batch(_entries(spark, good[n : n + 1]), n)
+    assert sorted(os.listdir(f"{scratch}/store/rows")) == ["gen=0", "gen=1"]
+    assert store._generation() == 1
+    assert store.is_committed(2)  # folded into the base
+    assert store.write_batch(_entries(spark, good[:1]), 2) is False
+    want = reduce.reduce_to_kv(messages.entries_of(golden_frame(spark), "drop"))
+    assert sorted(store.kv().collect()) == sorted(want.collect())
+    assert sorted(r["batch_id"] for r in store.committed().collect()) == list(range(len(good)))

@@ -143,11 +143,11 @@ class _FailsOnceBeforeMarker(ParquetStore):
 
     failed = False
 
-    def commit(self, batch_id):
+    def commit(self, batch_id, generation=None):
         if batch_id == 1 and not _FailsOnceBeforeMarker.failed:
             _FailsOnceBeforeMarker.failed = True
             raise RuntimeError("made-up failure between the rows and the marker")
-        super().commit(batch_id)
+        super().commit(batch_id, generation)
 
 
 def test_failure_before_the_marker_recovers_on_restart(spark, scratch):

@@ -2,11 +2,11 @@
 
 Layout under ``root``::
 
-    rows/batch_id=<n>/collection=log/         key = date_key, fingerprint, seq
-    rows/batch_id=<n>/collection=hashes/      key = fingerprint text, fingerprint, body, seq
-    rows/batch_id=<n>/collection=quarantine/  key = seq text, body = message, reason, seq
-    preview/batch_id=<n>/                     up to ten raw records of batch n
-    _commits/batch_id=<n>/                    marker written after the rows of batch n
+    rows/gen=<g>/batch_id=<n>/collection=log/         key = date_key, fingerprint, seq
+    rows/gen=<g>/batch_id=<n>/collection=hashes/      key = fingerprint text, fingerprint, body, seq
+    rows/gen=<g>/batch_id=<n>/collection=quarantine/  key = seq text, body = message, reason, seq
+    preview/gen=<g>/batch_id=<n>/                     up to ten raw records of batch n
+    _commits/gen=<g>/batch_id=<n>/                    marker written after the rows of batch n
     _owner/                                   the streaming checkpoint this store belongs to
     base/v=<k>/rows/collection=<c>/           compacted occurrences and dictionary
     _base/v=<k>/                              marker of compaction k: which batches it folded in
@@ -18,6 +18,10 @@ quarantine row), a single aggregation keeps the latest row per collection and
 key, and one write lays the result out by collection. A backfill over a whole
 table therefore reads it once, and a hot trace is one partial row per task.
 
+Batches written after compaction ``k`` go to generation ``k + 1``. Readers list
+only the current generation and the latest base, so folded batches cost nothing
+to read however many there are; the per-batch reports read every generation.
+
 Writes are idempotent: a batch overwrites its own folder, then writes its
 marker, and a batch that already has a marker is skipped. Readers use only
 marked batches, so a batch that failed half way is invisible until its retry
@@ -143,8 +147,14 @@ class ParquetStore:
     def _table(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _partition(self, name: str, batch_id: int) -> str:
-        return f"{self.root}/{name}/batch_id={batch_id}"
+    def _generation(self) -> int:
+        """Batches written after compaction ``k`` go to generation ``k + 1``; before any, to 0."""
+        base = self._base_version()
+        return 0 if base is None else base[0] + 1
+
+    def _partition(self, name: str, batch_id: int, generation: int | None = None) -> str:
+        gen = self._generation() if generation is None else generation
+        return f"{self.root}/{name}/gen={gen}/batch_id={batch_id}"
 
     # -- ownership -----------------------------------------------------------
     def claim(self, checkpoint: str) -> None:
@@ -159,15 +169,20 @@ class ParquetStore:
 
     # -- writing -------------------------------------------------------------
     def is_committed(self, batch_id: int) -> bool:
+        """Whether batch ``batch_id`` is folded into the base or has its marker in the current generation."""
+        base = self._base_version()
+        if base is not None and batch_id <= base[1]:
+            return True
         return has_files(self.spark, self._partition(COMMITS, batch_id), "json")
 
     def _write(self, rows: DataFrame, batch_id: int, preview: DataFrame | None) -> bool:
         if self.is_committed(batch_id):
             return False
-        resolve(rows).write.mode("overwrite").partitionBy("collection").parquet(self._partition(ROWS, batch_id))
+        gen = self._generation()
+        resolve(rows).write.mode("overwrite").partitionBy("collection").parquet(self._partition(ROWS, batch_id, gen))
         if preview is not None:
-            preview.write.mode("overwrite").parquet(self._partition(PREVIEW, batch_id))
-        self.commit(batch_id)
+            preview.write.mode("overwrite").parquet(self._partition(PREVIEW, batch_id, gen))
+        self.commit(batch_id, gen)
         return True
 
     def write_messages(
@@ -183,17 +198,25 @@ class ParquetStore:
         """Write batch ``batch_id`` of an entry table; False when the batch was already committed."""
         return self._write(entry_rows(entries, quarantine), batch_id, preview)
 
-    def commit(self, batch_id: int) -> None:
+    def commit(self, batch_id: int, generation: int | None = None) -> None:
         marker = self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
-        marker.coalesce(1).write.mode("overwrite").json(self._partition(COMMITS, batch_id))
+        marker.coalesce(1).write.mode("overwrite").json(self._partition(COMMITS, batch_id, generation))
 
     # -- reading -------------------------------------------------------------
-    def committed(self) -> DataFrame:
-        """Batch ids with a commit marker."""
-        path = self._table(COMMITS)
+    def _committed_in(self, generation: int | None) -> DataFrame:
+        """``(gen, batch_id)`` with a commit marker, in one generation or (``None``) in all."""
+        path = self._table(COMMITS) if generation is None else f"{self._table(COMMITS)}/gen={generation}"
         if not has_files(self.spark, path, "json"):
-            return self.spark.createDataFrame([], "batch_id int")
-        return self.spark.read.schema("committed_at timestamp, batch_id int").json(path).select("batch_id").distinct()
+            return self.spark.createDataFrame([], "gen int, batch_id int")
+        if generation is None:
+            markers = self.spark.read.schema("committed_at timestamp, gen int, batch_id int").json(path)
+            return markers.select("gen", "batch_id").distinct()
+        markers = self.spark.read.schema("committed_at timestamp, batch_id int").json(path)
+        return markers.select(F.lit(generation).alias("gen"), "batch_id").distinct()
+
+    def committed(self) -> DataFrame:
+        """Batch ids with a commit marker, in every generation."""
+        return self._committed_in(None).select("batch_id").distinct()
 
     def _base_version(self):
         path = self._table(BASE_MARKERS)
@@ -202,18 +225,31 @@ class ParquetStore:
         rows = self.spark.read.schema("upto_batch int, v int").json(path).orderBy(F.col("v").desc()).limit(1).collect()
         return (rows[0]["v"], rows[0]["upto_batch"]) if rows else None
 
-    def _batches(self, collection: str, after: int | None = None) -> DataFrame | None:
-        path = self._table(ROWS)
-        if not has_files(self.spark, path):
-            return None
-        rows = self.spark.read.option("basePath", path).parquet(path).filter(F.col("collection") == collection)
-        rows = rows.join(self.committed(), "batch_id", "left_semi")
+    def _batches(self, collection: str, after: int | None = None, all_generations: bool = False) -> DataFrame | None:
+        """Committed batch rows of one collection: the current generation, or every generation.
+
+        Reading one generation lists only its folders, so folded generations
+        cost nothing however many batches they hold.
+        """
+        if all_generations:
+            path = self._table(ROWS)
+            if not has_files(self.spark, path):
+                return None
+            rows = self.spark.read.option("basePath", path).parquet(path).filter(F.col("collection") == collection)
+            rows = rows.join(self._committed_in(None), ["gen", "batch_id"], "left_semi").drop("gen")
+        else:
+            gen = self._generation()
+            path = f"{self._table(ROWS)}/gen={gen}"
+            if not has_files(self.spark, path):
+                return None
+            rows = self.spark.read.option("basePath", path).parquet(path).filter(F.col("collection") == collection)
+            rows = rows.join(self._committed_in(gen).select("batch_id"), "batch_id", "left_semi")
         if after is not None:
             rows = rows.filter(F.col("batch_id") > after)
         return rows
 
     def _rows(self, collection: str) -> DataFrame | None:
-        """Committed batch rows of one collection plus the latest compacted base."""
+        """The latest compacted base plus the committed batches written since."""
         base = self._base_version()
         batches = self._batches(collection, after=base[1] if base else None)
         if base is None:
@@ -247,7 +283,7 @@ class ParquetStore:
 
     def batch_rows(self) -> DataFrame:
         """``(batch_id, collection, key, value)``: what each committed batch wrote."""
-        occ, dic = self._batches(LOG), self._batches(HASHES)
+        occ, dic = self._batches(LOG, all_generations=True), self._batches(HASHES, all_generations=True)
         if occ is None or dic is None:
             return self.spark.createDataFrame([], "batch_id bigint, collection string, key string, value string")
         occ_rows = occ.select(
@@ -268,7 +304,7 @@ class ParquetStore:
         batches holds a few fixed-width columns per batch, however hot the
         trace. Only committed batches count.
         """
-        rows = self._batches(HASHES)
+        rows = self._batches(HASHES, all_generations=True)
         if rows is None:
             return self.spark.createDataFrame([], "fingerprint int, batches bigint, body_changes bigint")
         per_batch = rows.select("fingerprint", "batch_id", F.xxhash64("body").alias("body_hash"))
@@ -280,7 +316,7 @@ class ParquetStore:
 
     def quarantined(self) -> DataFrame:
         """``(seq, message, reason, batch_id)`` of the rows set aside by committed batches."""
-        rows = self._batches(QUARANTINE)
+        rows = self._batches(QUARANTINE, all_generations=True)
         if rows is None:
             return self.spark.createDataFrame([], "seq bigint, message string, reason string, batch_id int")
         return rows.select(F.col("seq"), F.col("body").alias("message"), "reason", "batch_id")
@@ -289,24 +325,27 @@ class ParquetStore:
         path = self._table(PREVIEW)
         if not has_files(self.spark, path):
             return None
-        return self.spark.read.option("basePath", path).parquet(path).join(self.committed(), "batch_id", "left_semi")
+        rows = self.spark.read.option("basePath", path).parquet(path)
+        return rows.join(self._committed_in(None), ["gen", "batch_id"], "left_semi").drop("gen")
 
     # -- compaction ----------------------------------------------------------
     def compact(self) -> int | None:
-        """Fold all committed batches into one row per key; returns the new base version.
+        """Fold the base and the current generation into a new base; returns its version.
 
         The folded rows are written to a new version folder and become visible
         only when that version's marker is written, so readers see the old or
-        the new base, never a mix. Batch folders are kept; readers skip the
-        batches a base has folded in.
+        the new base, never a mix. Batches written afterwards go to a new
+        generation folder, so readers stop listing the folded ones. Folders are
+        kept; nothing is deleted. Run it from the stream (``compact_every``) or
+        while the stream is stopped, so that no batch commits during a fold.
         """
-        upto = self.committed().agg(F.max("batch_id").alias("upto")).first()["upto"]
-        if upto is None:
-            return None
         base = self._base_version()
-        if base is not None and base[1] >= upto:
-            return base[0]
-        version = 0 if base is None else base[0] + 1
+        gen = self._generation()
+        newest = self._committed_in(gen).agg(F.max("batch_id").alias("upto")).first()["upto"]
+        if newest is None:
+            return None if base is None else base[0]
+        upto = newest if base is None else max(newest, base[1])
+        version = gen
         order = F.struct("seq", "batch_id")
         folded = []
         for collection in (LOG, HASHES):
@@ -319,7 +358,7 @@ class ParquetStore:
                 ).select("collection", "key", "v.fingerprint", "v.body", "v.reason", "v.seq", F.lit(upto).alias("batch_id"))
             )
         if not folded:
-            return None
+            return None if base is None else base[0]
         result = folded[0] if len(folded) == 1 else folded[0].unionByName(folded[1])
         result.write.mode("overwrite").partitionBy("collection").parquet(f"{self.root}/{BASE}/v={version}/{ROWS}")
         marker = self.spark.createDataFrame([(upto,)], "upto_batch int")
