@@ -168,17 +168,19 @@ class ParquetStore:
         self.spark.createDataFrame([(checkpoint,)], "checkpoint string").coalesce(1).write.mode("overwrite").json(owner_path)
 
     # -- writing -------------------------------------------------------------
-    def is_committed(self, batch_id: int) -> bool:
+    def is_committed(self, batch_id: int, base: tuple | None = None) -> bool:
         """Whether batch ``batch_id`` is folded into the base or has its marker in the current generation."""
-        base = self._base_version()
+        base = self._base_version() if base is None else base
         if base is not None and batch_id <= base[1]:
             return True
-        return has_files(self.spark, self._partition(COMMITS, batch_id), "json")
+        gen = 0 if base is None else base[0] + 1
+        return has_files(self.spark, self._partition(COMMITS, batch_id, gen), "json")
 
     def _write(self, rows: DataFrame, batch_id: int, preview: DataFrame | None) -> bool:
-        if self.is_committed(batch_id):
+        base = self._base_version()
+        if self.is_committed(batch_id, base):
             return False
-        gen = self._generation()
+        gen = 0 if base is None else base[0] + 1
         resolve(rows).write.mode("overwrite").partitionBy("collection").parquet(self._partition(ROWS, batch_id, gen))
         if preview is not None:
             preview.write.mode("overwrite").parquet(self._partition(PREVIEW, batch_id, gen))
