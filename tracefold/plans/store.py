@@ -227,7 +227,9 @@ class ParquetStore:
         rows = self.spark.read.schema("upto_batch int, v int").json(path).orderBy(F.col("v").desc()).limit(1).collect()
         return (rows[0]["v"], rows[0]["upto_batch"]) if rows else None
 
-    def _batches(self, collection: str, after: int | None = None, all_generations: bool = False) -> DataFrame | None:
+    def _batches(
+        self, collection: str, after: int | None = None, all_generations: bool = False, generation: int | None = None
+    ) -> DataFrame | None:
         """Committed batch rows of one collection: the current generation, or every generation.
 
         Reading one generation lists only its folders, so folded generations
@@ -240,7 +242,7 @@ class ParquetStore:
             rows = self.spark.read.option("basePath", path).parquet(path).filter(F.col("collection") == collection)
             rows = rows.join(self._committed_in(None), ["gen", "batch_id"], "left_semi").drop("gen")
         else:
-            gen = self._generation()
+            gen = self._generation() if generation is None else generation
             path = f"{self._table(ROWS)}/gen={gen}"
             if not has_files(self.spark, path):
                 return None
@@ -250,19 +252,25 @@ class ParquetStore:
             rows = rows.filter(F.col("batch_id") > after)
         return rows
 
-    def _rows(self, collection: str) -> DataFrame | None:
-        """The latest compacted base plus the committed batches written since."""
-        base = self._base_version()
-        batches = self._batches(collection, after=base[1] if base else None)
+    def _rows(self, collection: str, base=False) -> DataFrame | None:
+        """The latest compacted base plus the committed batches written since.
+
+        ``base`` is the base version already looked up for this read, if any,
+        so one read looks it up once.
+        """
+        if base is False:
+            base = self._base_version()
+        gen = 0 if base is None else base[0] + 1
+        batches = self._batches(collection, after=base[1] if base else None, generation=gen)
         if base is None:
             return batches
         path = f"{self.root}/{BASE}/v={base[0]}/{ROWS}"
         folded = self.spark.read.option("basePath", path).parquet(path).filter(F.col("collection") == collection)
         return folded if batches is None else folded.unionByName(batches)
 
-    def occurrences(self) -> DataFrame:
+    def occurrences(self, base=False) -> DataFrame:
         """``(date_key, fingerprint, last_seq)`` resolved over all committed batches."""
-        rows = self._rows(LOG)
+        rows = self._rows(LOG, base)
         if rows is None:
             return self.spark.createDataFrame([], "date_key string, fingerprint int, last_seq bigint")
         # fingerprints are INT for the Java hash and BIGINT for xxhash64
@@ -271,9 +279,9 @@ class ParquetStore:
             F.max_by("fingerprint", order).alias("fingerprint"), F.max("seq").alias("last_seq")
         )
 
-    def dictionary(self) -> DataFrame:
+    def dictionary(self, base=False) -> DataFrame:
         """``(fingerprint, body, last_seq)`` resolved over all committed batches."""
-        rows = self._rows(HASHES)
+        rows = self._rows(HASHES, base)
         if rows is None:
             return self.spark.createDataFrame([], "fingerprint int, body string, last_seq bigint")
         order = F.struct("seq", "batch_id")
@@ -281,7 +289,8 @@ class ParquetStore:
 
     def kv(self) -> DataFrame:
         """The store as prefixed ``(key, value)`` rows."""
-        return to_kv(self.occurrences(), self.dictionary())
+        base = self._base_version()
+        return to_kv(self.occurrences(base), self.dictionary(base))
 
     def batch_rows(self) -> DataFrame:
         """``(batch_id, collection, key, value)``: what each committed batch wrote."""
@@ -351,7 +360,7 @@ class ParquetStore:
         order = F.struct("seq", "batch_id")
         folded = []
         for collection in (LOG, HASHES):
-            rows = self._rows(collection)
+            rows = self._rows(collection, base)
             if rows is None:
                 continue
             folded.append(
