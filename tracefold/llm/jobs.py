@@ -6,10 +6,12 @@ Each job takes a session and the folder of the input tables (``documents``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracefold.llm import language_id, ngram_counts, quality_rules, tables
+from tracefold.llm import language_id, line_dedup, ngram_counts, ordinal_grades, quality_rules, simhash_dedup, tables, warc_archives
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,3 +29,54 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     known, table = language_id.learn(docs.where(~held_out))
     return language_id.predict(docs, known, table).withColumn("held_out", held_out)
+
+
+# Toxic documents are worst, then poor ones; a null mark is no complaint.
+RATING = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+GOOD = 2
+
+
+def document_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grade each document as toxic (0), poor (1) or good (2), learned from the rated ones, and select the good."""
+    docs = tables.read(spark, tables_dir, "documents")
+    model = ordinal_grades.learn(docs, tables.read(spark, tables_dir, "labels"), RATING, GOOD)
+    return ordinal_grades.grade_documents(docs, model, GOOD)
+
+
+REPEATED = 10  # documents that hold a line before it counts as boilerplate
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop lines found in ten documents or more; what stays of each text is given by its SHA-256."""
+    docs = tables.read(spark, tables_dir, "documents")
+    kept = line_dedup.drop_repeated_lines(docs, REPEATED)
+    text = F.coalesce("doc.text", F.lit("")).cast("binary")
+    return kept.select("doc.doc_id", "n_lines", "n_dropped", F.sha2(text, 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint each document and name its group of near duplicates."""
+    return simhash_dedup.near_duplicates(tables.read(spark, tables_dir, "documents"), shingle=3, distance=3)
+
+
+PAGE_URN = "urn:x-page:"
+
+
+def _urn(page_id: str) -> Column:
+    return F.concat(F.lit(PAGE_URN), F.col(page_id).cast("string"))
+
+
+def _page(urn: str) -> Column:
+    return F.replace(F.col(urn), F.lit(PAGE_URN), F.lit("")).cast("bigint")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page, equal payloads once, then read the archives back and report each record."""
+    pages = tables.read(spark, tables_dir, "pages")
+    folder = tables.new_folder(spark, "web-archives")
+    marked = warc_archives.mark_revisits(pages, "page_id", "html")
+    records = marked.select(_urn("id").alias("record_id"), F.col("page.url").alias("uri"), "payload", _urn("refers_to").alias("refers_to"))
+    dictionary = warc_archives.train_dictionary(pages, "html")
+    warc_archives.write_archives(records, folder, dictionary, datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    read = warc_archives.read_archives(spark, folder, with_payload=False)
+    return read.select(_page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", _page("refers_to").alias("refers_to"), "target_uri", "problem")

@@ -54,9 +54,9 @@ def starts_of(offsets: np.ndarray, size: int) -> np.ndarray:
     return offsets[:-1][offsets[:-1] < size]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each word, and for each text the number of its first word (one more entry at the end)."""
-    solid = ~WHITE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each run without ``gaps``, and for each text the number of its first one (one more entry at the end)."""
+    solid = ~gaps[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     cut = starts_of(offsets, len(data))
@@ -69,6 +69,28 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, offsets)
 
 
+def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each line, without its line feed, and for each text the number of its first line.
+
+    A text has one line more than line feeds, so an empty one has an empty line.
+    """
+    breaks = np.flatnonzero(data == 10)
+    text = np.searchsorted(offsets, breaks, "right") - 1
+    before = np.arange(len(breaks)) + text  # lines that end before or at each line feed, less one
+    first = np.searchsorted(breaks, offsets) + np.arange(len(offsets))
+    starts, ends = np.zeros(first[-1], np.int64), np.zeros(first[-1], np.int64)
+    starts[first[:-1]], ends[first[1:] - 1] = offsets[:-1], offsets[1:]
+    starts[before + 1], ends[before] = breaks + 1, breaks
+    return starts, ends, first
+
+
+def stripped(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spans without white space at either end; one of white space only becomes empty."""
+    solid = np.append(np.flatnonzero(~WHITE[data]), len(data))
+    low, high = np.searchsorted(solid, starts), np.searchsorted(solid, ends)
+    return np.where(low < high, solid[low], starts), np.where(low < high, solid[high - 1] + 1, starts)
+
+
 def byte_codes(fold_case: bool) -> np.ndarray:
     """A random 64-bit code for each byte; A to Z share those of a to z if case is folded."""
     codes = np.random.default_rng(20210).integers(1, 1 << 63, 256, np.uint64)
