@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracefold.llm import language_id, line_dedup, ngram_counts, ordinal_grades, quality_rules, simhash_dedup, tables, warc_archives
+from tracefold.llm import decontamination, language_id, line_dedup, ngram_counts, ordinal_grades, packing, quality_rules, simhash_dedup, tables, warc_archives
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,3 +80,18 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     warc_archives.write_archives(records, folder, dictionary, datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
     read = warc_archives.read_archives(spark, folder, with_payload=False)
     return read.select(_page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", _page("refers_to").alias("refers_to"), "target_uri", "problem")
+
+
+SEQUENCE_TOKENS = 1024
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack the tokens of all documents into training sequences; each piece is given by the CRC-32 of its ids."""
+    pieces = packing.cut_documents(tables.read(spark, tables_dir, "documents"), SEQUENCE_TOKENS)
+    digests = pieces.select("id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.pack(tables.keep(digests, "document-pieces"), SEQUENCE_TOKENS).withColumnRenamed("id", "doc_id")
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the documents that hold benchmark items, word for word or edited."""
+    return decontamination.contaminated(tables.read(spark, tables_dir, "documents"), tables.read(spark, tables_dir, "benchmark"))
