@@ -22,8 +22,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that many documents hold; a document left without text goes."""
-    kept = line_dedup.drop_repeated_lines(docs, jobs.REPEATED).where("n_dropped = 0 OR trim(doc.text) <> ''").select("doc.*")
+    """Drop the lines that many documents hold, except from whole copies, which the next stage handles."""
+    kept = line_dedup.drop_repeated_lines(docs, jobs.REPEATED, least_left=0.2).select("doc.*")
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
