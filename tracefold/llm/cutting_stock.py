@@ -2,8 +2,8 @@
 
 A pattern says how many pieces of each size go into one bin. A linear program
 over few patterns gives prices to the sizes. A knapsack over these prices finds
-the pattern that would help most, which joins the program, until none helps by
-more than a small share.
+the pattern that would help most, which joins the program, until the plan is within
+a small share of a lower bound.
 """
 
 from __future__ import annotations
@@ -34,18 +34,34 @@ def best_pattern(values: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
 
 
 def solve_program(demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns (rows) and how often each is used, as fractions, so that all pieces are placed in fewest bins."""
+    """Patterns (rows) and how often each is used, as fractions, so that all pieces are placed in fewest bins.
+
+    The first patterns come from filling bins greedily: each is used until one
+    of its sizes runs out, and stands for that size from then on.
+    """
     sizes = np.flatnonzero(demand)
     count = len(sizes)
     patterns = np.zeros((count, capacity + 1), np.int64)
     patterns[np.arange(count), sizes] = capacity // sizes
-    inverse = np.diag(1.0 / (capacity // sizes))
+    left = demand.astype(float)
+    while left.any():
+        pattern = fill_bin(np.ceil(left).astype(np.int64), capacity)
+        fits = np.flatnonzero(pattern)
+        times = left[fits] / pattern[fits]
+        out = fits[times.argmin()]
+        left[fits] -= times.min() * pattern[fits]
+        left[out] = 0
+        left[left < 1e-6] = 0
+        patterns[np.searchsorted(sizes, out)] = pattern
+    inverse = np.linalg.inv(patterns[:, sizes].T.astype(float))
     used = inverse @ demand[sizes]
     values = np.full(capacity + 1, -np.inf)
+    fewest = demand @ np.arange(capacity + 1) / capacity  # no plan has fewer bins than full ones would be
     for _ in range(50 * count):
         values[sizes] = inverse.sum(axis=0)
         value, pattern = best_pattern(values, capacity)
-        if value <= 1 + TOLERANCE:
+        fewest = max(fewest, used.sum() / value)  # prices over the best value are a bound, too
+        if used.sum() <= (1 + TOLERANCE) * fewest:
             break
         column = inverse @ pattern[sizes]
         falls = column > 1e-9
