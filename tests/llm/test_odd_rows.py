@@ -45,7 +45,7 @@ def test_language(docs):
 
 def test_grades(docs):
     ratings = docs.select("doc_id", F.lit(1).alias("quality"), F.lit("x").alias("text"))
-    model = ordinal_grades.learn(docs, ratings, F.col("quality"), 2)
+    model = ordinal_grades.learn(docs, ratings, "quality", 2)
     assert ids(ordinal_grades.grade_documents(docs, model, 2)) == expected(docs)
     assert ordinal_grades.accepted(docs, model, 1, 0.0).columns == docs.columns
 

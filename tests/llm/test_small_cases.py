@@ -144,7 +144,7 @@ def test_held_out_languages_and_grades(spark):
     learned, held_out = docs.where("doc_id < 300"), docs.where("doc_id >= 300")
     found = language_id.predict(held_out, *language_id.learn(learned)).join(docs, "doc_id")
     assert found.where("lang <> lang_pred").count() == 0
-    model = ordinal_grades.learn(docs, learned.select("doc_id", "grade"), F.col("grade"), 1)
+    model = ordinal_grades.learn(docs, learned.select("doc_id", "grade"), "grade", 1)
     graded = ordinal_grades.grade_documents(held_out, model, 1).join(docs, "doc_id")
     assert graded.where("selected <> (grade = 1)").count() == 0
 

@@ -32,7 +32,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Toxic documents are worst, then poor ones; a null mark is no complaint.
-RATING = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+RATING = "CASE WHEN toxic = 1 THEN 0 WHEN quality = 0 THEN 1 WHEN quality = 1 THEN 2 END"
 GOOD = 2
 
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracefold.llm.textbytes import SpanHasher, chunks, per_text, word_spans
@@ -102,9 +102,9 @@ def fit_grades(found: np.ndarray, first: np.ndarray, grades: np.ndarray, top: in
     return GradeModel(known[used], weights, thresholds)
 
 
-def learn(docs: DataFrame, ratings: DataFrame, grade: Column, top: int, id_col: str = "doc_id", text_col: str = "text") -> GradeModel:
-    """A model of ``grade``, a whole number from 0 (worst) to ``top`` over the columns of ``ratings``, or null for no rating."""
-    rated = ratings.select(F.col(id_col).alias("id"), grade.cast("int").alias("grade")).where("id IS NOT NULL AND grade IS NOT NULL")
+def learn(docs: DataFrame, ratings: DataFrame, grade: str, top: int, id_col: str = "doc_id", text_col: str = "text") -> GradeModel:
+    """A model of ``grade``: SQL over the columns of ``ratings``, from 0 (worst) to ``top``, or null for no rating."""
+    rated = ratings.select(F.col(id_col).alias("id"), F.expr(grade).cast("int").alias("grade")).where("id IS NOT NULL AND grade IS NOT NULL")
     rated = rated.groupBy("id").agg(F.min("grade").alias("grade")).orderBy(F.xxhash64("id"), "id").limit(MAX_RATED)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(rated), "id")
 
