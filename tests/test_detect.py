@@ -14,13 +14,14 @@ def test_late_messages(spark):
         ("logs", 0, 2, "[2025-06-03 09:00:00,000] ERROR late", t0),  # five hours late
         ("logs", 0, 3, "[junk] ERROR unparsed", t0),
         ("logs", 0, 4, None, t0),
+        ("logs", 0, 5, "[2025-06-03 13:00:00,000] ERROR half a day", t0 + dt.timedelta(seconds=41_400)),  # 12.5 hours later
     ]
     df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, message string, ts timestamp")
     date_key = F.substring_index("message", "]", 1)
     df = df.filter(F.col("message").isNotNull()).select(
         "topic", "partition", "offset", date_key.alias("date_key"), detect.message_time(date_key).alias("message_time"), "ts")
     late = detect.late_messages(df).collect()
-    assert [(r["offset"], r["delay_seconds"]) for r in late] == [(2, 5 * 3600)]
+    assert sorted((r["offset"], r["delay_seconds"]) for r in late) == [(2, 5 * 3600), (5, 45_000)]
 
 
 def test_near_duplicate_groups(spark):
@@ -51,6 +52,13 @@ def test_error_spikes(spark):
     assert len(spikes) == 1 and spikes[0]["count"] == 40
 
 
+def test_a_steady_trace_has_no_spikes(spark):
+    begin = dt.datetime(2025, 6, 2)
+    entries = spark.range(3 * 144 * 10).select(
+        F.col("id").alias("seq"), (F.lit(begin) + F.make_dt_interval(mins="id")).alias("ts"), F.lit(7).alias("fingerprint"))
+    assert detect.error_spikes(entries).count() == 0
+
+
 def test_resent_files(spark):
     from tracefold.operators import audits
 

@@ -2,75 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tracefold.functions.dates import parse_lenient_12h
 
 # --- heavy hitters ---------------------------------------------------------
 
-_SUMMARY_SCHEMA = T.StructType(
-    [T.StructField("fingerprint", T.IntegerType()), T.StructField("est", T.LongType()), T.StructField("n", T.LongType())]
-)
-
-
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary with at most ``counters`` counters.
-
-    Each Arrow batch is counted exactly with pandas, merged into the running
-    summary and pruned by subtracting the (counters+1)-th largest count. An
-    estimate undercounts by at most ``n / (counters + 1)`` for ``n`` rows seen,
-    and summaries stay mergeable by plain addition. The partition's row count
-    is emitted as a row with a null fingerprint.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            fps = batch["fingerprint"]
-            seen += len(fps)
-            summary = summary.add(fps.value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"fingerprint": summary.index.astype("int32"), "est": summary.values.astype("int64")})
-        out["n"] = 0
-        yield pd.concat(
-            [out, pd.DataFrame({"fingerprint": pd.array([None], dtype="Int32"), "est": [0], "n": [seen]})],
-            ignore_index=True,
-        )
-
-    return run
-
-
-def approx_top_traces(
-    entries: DataFrame, report_share: float = 0.0075, counters: int = 2000
-) -> DataFrame:
+def approx_top_traces(entries: DataFrame, report_share: float = 0.0075, tracked: int = 10_000) -> DataFrame:
     """Heavy traces and estimated counts in one pass with bounded memory.
 
-    Every task keeps a Misra-Gries summary of ``counters`` counters; summaries
-    are merged by adding counts per fingerprint, which is an ordinary grouped
-    sum over at most ``counters`` rows per task. Each estimate undercounts by
-    at most ``N / (counters + 1)``. A trace is reported when its estimate
-    reaches ``report_share`` of ``N``: with the defaults, every trace with at
-    least 1% of the entries is reported and none under 0.5% is.
+    Spark's ``approx_top_k`` keeps at most ``tracked`` counters a task and
+    merges them; the total comes from the same aggregation. A trace is
+    reported when its estimate reaches ``report_share`` of the total: with the
+    defaults, every trace with at least 1% of the entries is reported and none
+    under 0.5% is.
     """
-    summaries = entries.select("fingerprint").mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
-    # The merged summary holds at most ``counters`` rows per task; it is
-    # written once so that the total and the filter read the same result.
-    merged = (
-        summaries.groupBy("fingerprint").agg(F.sum("est").alias("est"), F.sum("n").alias("n")).checkpoint()
-    )
-    total_row = merged.filter(F.col("fingerprint").isNull()).select("n").first()
-    total = int(total_row["n"]) if total_row is not None and total_row["n"] is not None else 0
-    heavy = merged.filter(F.col("fingerprint").isNotNull() & (F.col("est") > 0))
-    return heavy.filter(F.col("est") >= F.lit(total * report_share)).select(
-        "fingerprint", F.col("est").cast("bigint").alias("est_count")
+    most = int(1 / report_share) + 1  # no more traces can reach the share
+    summary = entries.agg(F.expr(f"approx_top_k(fingerprint, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    heavy = summary.select(F.explode("top").alias("trace"), "total")
+    return heavy.where(F.col("trace.count") >= F.col("total") * report_share).select(
+        F.col("trace.item").alias("fingerprint"), F.col("trace.count").cast("bigint").alias("est_count")
     )
 
 
@@ -85,10 +37,16 @@ def message_time(date_key):
 
 
 def _delay_seconds(clock_skew_seconds: int):
-    """Smallest delay from the message's time to its record time allowed by the 12-hour reading."""
+    """Whether the afternoon reading of the message's date applies, and the delay from it to the record time.
+
+    Hours 1 to 12 stand for two instants, twelve hours apart; the later one
+    applies unless it is after the record time. Other hours have one reading.
+    """
     gap = (F.unix_micros(F.col("ts")) - F.unix_micros(F.col("message_time"))) / F.lit(1_000_000)
+    hour = F.try_to_number(F.regexp_extract("date_key", r"^\[?\d+-\d+-\d+ (\d{1,6})", 1), F.lit("999999"))
     slack = float(clock_skew_seconds)
-    return gap, F.when(gap >= _TWELVE_HOURS_S - slack, gap - _TWELVE_HOURS_S).when(gap >= -slack, gap)
+    later = F.coalesce(hour.between(1, 12), F.lit(False)) & (gap >= _TWELVE_HOURS_S - slack)
+    return later, F.when(later, gap - _TWELVE_HOURS_S).when(gap >= -slack, gap)
 
 
 def delay_by_partition(
@@ -119,21 +77,20 @@ def late_messages(records: DataFrame, min_delay_seconds: int = 3600, clock_skew_
     ``records`` carries ``topic, partition, offset, date_key, message_time,
     ts``: the date text of each message, its lenient reading
     (:func:`message_time`) and the record time. The date is on a 12-hour
-    clock with no AM/PM mark, so it stands for two instants twelve hours
-    apart. The delay is measured from the latest of them that is not after
-    the record time (allowing ``clock_skew_seconds`` of skew), which is a
-    lower bound of the true delay. Dates that do not parse are not judged.
+    clock with no AM/PM mark, so hours 1 to 12 stand for two instants twelve
+    hours apart. The delay is measured from the latest of them that is not
+    after the record time (allowing ``clock_skew_seconds`` of skew), which is
+    a lower bound of the true delay. Dates that do not parse are not judged.
 
     Callers read the date before any shuffle, so the reading is a plain column
     here and the filters below cannot repeat it.
     """
-    gap, delay = _delay_seconds(clock_skew_seconds)
-    slack = float(clock_skew_seconds)
+    later, delay = _delay_seconds(clock_skew_seconds)
     judged = records.filter(F.col("message_time").isNotNull()).withColumn("delay", delay)
     late = judged.filter(F.col("delay") >= min_delay_seconds)
     return late.select(
         "topic", "partition", "offset", "date_key",
-        F.when(gap >= _TWELVE_HOURS_S - slack, F.col("message_time") + F.expr("INTERVAL 12 HOURS"))
+        F.when(later, F.col("message_time") + F.expr("INTERVAL 12 HOURS"))
         .otherwise(F.col("message_time")).alias("message_time"),
         F.col("ts").alias("record_time"), F.col("delay").cast("bigint").alias("delay_seconds"),
     )
@@ -163,9 +120,8 @@ def near_duplicate_groups(entries: DataFrame) -> DataFrame:
     ``group_id`` is the 64-bit hash of the signature, ``exception`` its first
     line. The signature is computed once per distinct trace, from the body the
     dictionary keeps for it, not once per message; message counts come from a
-    separate count of distinct ``seq`` per fingerprint. Group statistics are
-    a window over ``group_id`` on those one-row-per-fingerprint rows, so a
-    group's task holds only its member fingerprints.
+    separate count of distinct ``seq`` per fingerprint. Groups are counted in
+    an aggregation and joined back, so no task holds all traces of a group.
     """
     latest = entries.groupBy("fingerprint").agg(F.max_by("body", "seq").alias("body"))
     signed = latest.select("fingerprint", trace_signature(F.col("body")).alias("signature")).select(
@@ -173,13 +129,21 @@ def near_duplicate_groups(entries: DataFrame) -> DataFrame:
         F.substring_index("signature", "\n", 1).alias("exception"),
     )
     counted = entries.groupBy("fingerprint").agg(F.count_distinct("seq").alias("messages"))
-    group = Window.partitionBy("group_id")
     members = signed.join(counted, "fingerprint")
-    return members.select(
-        "fingerprint", "group_id", "exception",
-        F.count(F.lit(1)).over(group).alias("group_fingerprints"),
-        F.sum("messages").over(group).cast("bigint").alias("group_messages"),
+    groups = members.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("group_fingerprints"), F.sum("messages").cast("bigint").alias("group_messages")
     )
+    return _with_group(members, groups).select("fingerprint", "group_id", "exception", "group_fingerprints", "group_messages")
+
+
+def _with_group(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each member with the columns of its group.
+
+    The join is on the group as text, so that both sides are shuffled and
+    adaptive execution can split a group that most traces belong to.
+    """
+    groups = groups.withColumn("of", F.col("group_id").cast("string")).drop("group_id")
+    return members.withColumn("of", F.col("group_id").cast("string")).join(groups, "of").drop("of")
 
 
 def new_variants_per_day(entries: DataFrame, ts: str = "ts") -> DataFrame:
@@ -189,13 +153,12 @@ def new_variants_per_day(entries: DataFrame, ts: str = "ts") -> DataFrame:
     fingerprint whose near-duplicate signature already belonged to a
     fingerprint first seen earlier: the same error after a change of line
     numbers, line endings or message values. Each trace is reduced to one row
-    (first time, latest body) before its signature is computed, and the
-    earliest first time per signature is a window over those rows.
+    (first time, latest body) before its signature is computed.
     """
     per_fp = entries.groupBy("fingerprint").agg(F.min(ts).alias("first_ts"), F.max_by("body", "seq").alias("body"))
     signed = per_fp.select("fingerprint", "first_ts", F.xxhash64(trace_signature(F.col("body"))).alias("group_id"))
-    group_first = F.min("first_ts").over(Window.partitionBy("group_id"))
-    marked = signed.withColumn("variant", F.col("first_ts") > group_first)
+    groups = signed.groupBy("group_id").agg(F.min("first_ts").alias("group_first"))
+    marked = _with_group(signed, groups).withColumn("variant", F.col("first_ts") > F.col("group_first"))
     per_day = marked.groupBy(F.to_date("first_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("new_fingerprints"), F.count_if(F.col("variant")).alias("new_variants")
     )
@@ -213,26 +176,29 @@ def error_spikes(
     history_seconds: int = 86_400,
     factor: float = 4.0,
     min_count: int = 5,
+    min_history_seconds: int = 21_600,
 ) -> DataFrame:
     """Buckets where a trace occurs far more often than its learned usual rate.
 
     Entries are counted per (fingerprint, bucket). The usual rate is the
     trace's mean count per bucket over the preceding ``history_seconds``
-    (buckets without entries count as zero); a bucket is flagged when its
-    count reaches ``min_count`` and ``factor`` times that rate. The history
+    (buckets without entries count as zero, but only since the first entry of
+    any trace); a bucket is flagged when its count reaches ``min_count`` and
+    ``factor`` times that rate. Nothing is flagged in the first
+    ``min_history_seconds``, when no rate is known yet. The history
     window is a range frame over one trace's buckets, so a task holds at most
     the buckets of one trace, a number bounded by the time span, not by rows.
     """
     bucket = F.floor(F.unix_seconds(F.col(ts)) / bucket_seconds) * bucket_seconds
     counts = entries.groupBy("fingerprint", bucket.alias("bucket_s")).agg(F.count(F.lit(1)).alias("count"))
     history = Window.partitionBy("fingerprint").orderBy("bucket_s").rangeBetween(-history_seconds, -1)
-    buckets_in_history = history_seconds / bucket_seconds
-    rated = counts.withColumn(
-        "expected", F.coalesce(F.sum("count").over(history), F.lit(0)) / F.lit(buckets_in_history)
-    )
-    flagged = rated.filter(
-        (F.col("count") >= min_count) & (F.col("count") >= F.lit(factor) * F.greatest(F.col("expected"), F.lit(1.0 / buckets_in_history)))
-    )
+    begin = counts.select(F.min("bucket_s")).scalar()
+    seen = F.least(F.lit(history_seconds), F.col("bucket_s") - begin) / bucket_seconds
+    rated = counts.withColumn("before", F.coalesce(F.sum("count").over(history), F.lit(0))).withColumn("buckets", seen)
+    rated = rated.where(F.col("buckets") >= min_history_seconds / bucket_seconds)
+    rated = rated.withColumn("expected", F.col("before") / F.col("buckets"))
+    usual = F.greatest("expected", 1 / F.col("buckets"))
+    flagged = rated.where((F.col("count") >= min_count) & (F.col("count") >= factor * usual))
     return flagged.select(
         F.timestamp_seconds("bucket_s").alias("window_start"),
         F.timestamp_seconds(F.col("bucket_s") + bucket_seconds).alias("window_end"),

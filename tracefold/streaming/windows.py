@@ -1,110 +1,113 @@
-"""Windowed statistics of a record stream.
-
-Window state is bounded by a watermark on the record time: once the watermark
-passes a window's end its state is dropped, and rows older than the watermark
-are ignored. Results leave the query in one of two ways:
-
-* ``update`` mode into a batch-partitioned table (:func:`run_update`), where
-  every micro-batch writes the windows it changed and a reader keeps each
-  window's latest row. Nothing is withheld, so the table is complete after the
-  last batch.
-* ``append`` mode (:func:`run_append`), which emits a window once, when the
-  watermark has passed it, and drops later rows: final counts only, at the
-  price of waiting for the watermark.
+"""Statistics of a record stream.
+
+Records arrive in any order, and some very late. So a stream's results are kept
+as one small table for each micro-batch (:func:`write_batches`), and a reader
+puts the batches together (:func:`read_batches`): it drops records delivered
+twice, takes the earliest of first times, and merges sketches. This needs no
+state in Spark and no watermark, so nothing is lost however records fall into
+batches.
+
+:func:`record_window_counts` instead emits each window's final count once, when
+a watermark has passed it, and drops later records. Its state lies in RocksDB on
+disk and is bounded by the watermark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tracefold.operators.messages import RECORD_ID, decode_topics, record_entries
+from tracefold.operators.windows import window_counts, window_fingerprint_sketches
 from tracefold.plans.store import has_files
 
+EVERY_10_SECONDS = {"processingTime": "10 seconds"}
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def run_update(
-    aggregated: DataFrame,
-    target: str,
-    checkpoint: str,
-    trigger: dict | None = None,
+MESSAGE_SCHEMA = "topic string, partition int, offset bigint, message string"
+ENTRY_SCHEMA = "topic string, partition int, offset bigint, ts timestamp, fingerprint int"
+SKETCH_SCHEMA = "window_start timestamp, window_end timestamp, sketch binary"
+FIRST_TIME_SCHEMA = "fingerprint int, first_ts timestamp"
+
+
+def write_batches(
+    stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], target: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Run an aggregating stream in update mode, writing changed rows per batch to ``target``."""
+    """Start a stream that writes ``reduce(batch)`` of every micro-batch to a partition of its own under ``target``.
+
+    A batch counts once its marker is written; one that already has a marker is skipped.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         if has_files(batch.sparkSession, f"{target}/_commits/batch_id={batch_id}", "json"):
             return
-        batch.write.mode("overwrite").parquet(f"{target}/rows/batch_id={batch_id}")
+        reduce(batch).write.mode("overwrite").parquet(f"{target}/rows/batch_id={batch_id}")
         batch.sparkSession.range(1).coalesce(1).write.mode("overwrite").json(f"{target}/_commits/batch_id={batch_id}")
 
-    writer = (
-        aggregated.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": "10 seconds"}))
-    )
-    return writer.start()
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or EVERY_10_SECONDS)).start()
 
 
-def read_latest(spark: SparkSession, target: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Rows written by :func:`run_update`, the latest committed batch winning per key."""
-    rows_path = f"{target}/rows"
-    if not has_files(spark, rows_path):
+def read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """The rows of all finished batches of :func:`write_batches`."""
+    path = f"{target}/rows"
+    if not has_files(spark, path):
         return spark.createDataFrame([], schema)
-    rows = spark.read.option("basePath", rows_path).parquet(rows_path)
-    commits = spark.read.schema("id bigint, batch_id int").json(f"{target}/_commits").select("batch_id").distinct()
-    rows = rows.join(commits, "batch_id", "left_semi")
-    values = [c for c in rows.columns if c not in set(keys) | {"batch_id"}]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
-
-
-def run_append(aggregated: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Run an aggregating stream in append mode into a Parquet folder."""
-    writer = (
-        aggregated.writeStream.outputMode("append").format("parquet").option("path", target)
-        .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "10 seconds"}))
-    )
-    return writer.start()
+    rows = spark.read.schema(f"{schema}, batch_id int").option("basePath", path).parquet(path)
+    finished = spark.read.schema("id bigint, batch_id int").json(f"{target}/_commits").select("batch_id").distinct()
+    return rows.join(finished, "batch_id", "left_semi").drop("batch_id")
 
 
-def record_window_counts(
-    records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None, watermark: str = "1 hour",
-    mode: str = "update",
-) -> StreamingQuery:
-    """Sliding 30 s / 10 s counts per fingerprint of a broker record stream.
+def record_messages(records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write the decoded messages of a record stream; read them with :func:`distinct_records`."""
+    return write_batches(records, decode_topics, target, checkpoint, trigger)
 
-    ``mode="update"`` writes changed windows per batch for :func:`read_latest`;
-    ``mode="append"`` emits each window once the watermark has passed it.
-    """
-    from tracefold.operators.messages import record_entries
-    from tracefold.operators.windows import window_counts
 
-    counted = window_counts(record_entries(records, watermark=watermark))
-    if mode == "append":
-        return run_append(counted, target, checkpoint, trigger)
-    return run_update(counted, target, checkpoint, trigger)
+def record_log(records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write each entry's record id, time and fingerprint; read them with :func:`distinct_records`."""
+    return write_batches(records, lambda batch: record_entries(batch).drop("seq"), target, checkpoint, trigger)
 
 
-def record_window_sketches(
-    records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None, watermark: str = "1 hour"
-) -> StreamingQuery:
-    """One HLL sketch of the fingerprints per sliding window of a broker record stream."""
-    from tracefold.operators.messages import record_entries
-    from tracefold.operators.windows import window_fingerprint_sketches
+def distinct_records(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """One row per record, also for records delivered again in a later batch."""
+    return read_batches(spark, target, schema).dropDuplicates(list(RECORD_ID))
 
-    return run_update(window_fingerprint_sketches(record_entries(records, watermark=watermark)), target, checkpoint, trigger)
 
+def record_sketches(records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write one sketch of the fingerprints per sliding window and batch; copies of a record do not change it."""
+    return write_batches(records, lambda batch: window_fingerprint_sketches(record_entries(batch, dedupe=False)), target, checkpoint, trigger)
+
+
+def merged_sketches(spark: SparkSession, target: str) -> DataFrame:
+    """One sketch per window over all batches."""
+    rows = read_batches(spark, target, SKETCH_SCHEMA)
+    return rows.groupBy("window_start", "window_end").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+def record_first_times(records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write the fingerprints of every batch with their earliest record time."""
+    return write_batches(
+        records, lambda batch: record_entries(batch, dedupe=False).groupBy("fingerprint").agg(F.min("ts").alias("first_ts")), target, checkpoint, trigger
+    )
 
-def record_known_traces(
-    records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None, watermark: str = "1 hour"
-) -> StreamingQuery:
-    """The known fingerprints of a broker record stream with their first record time, kept as state."""
-    from tracefold.operators.messages import record_entries
-    from tracefold.operators.trace_stats import first_seen
 
-    return run_update(first_seen(record_entries(records, watermark=watermark)), target, checkpoint, trigger)
+def known_traces(spark: SparkSession, target: str) -> DataFrame:
+    """The fingerprints known so far, with the earliest record time of each."""
+    return read_batches(spark, target, FIRST_TIME_SCHEMA).groupBy("fingerprint").agg(F.min("first_ts").alias("first_ts"))
 
 
-WINDOW_COUNT_SCHEMA = "window_start timestamp, fingerprint int, window_end timestamp, count bigint"
-WINDOW_SKETCH_SCHEMA = "window_start timestamp, window_end timestamp, sketch binary"
-KNOWN_TRACE_SCHEMA = "fingerprint int, first_ts timestamp"
+def record_window_counts(
+    records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None, watermark: str = "7 days"
+) -> StreamingQuery:
+    """Sliding 30 s / 10 s counts per fingerprint, each emitted once to a Parquet folder when it is final.
+
+    Records more than ``watermark`` older than the newest one are dropped.
+    """
+    records.sparkSession.conf.set(STATE_STORE, ROCKSDB)
+    counted = window_counts(record_entries(records, watermark=watermark))
+    writer = counted.writeStream.outputMode("append").format("parquet").option("path", target)
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or EVERY_10_SECONDS)).start()
