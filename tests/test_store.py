@@ -121,7 +121,7 @@ def test_compaction_is_idempotent(spark, scratch):
     store.write_messages(golden_frame(spark), 0)
     assert store.compact() == 0
     assert store.compact() == 0  # nothing new: the same base
-    assert store._base_version() == (0, 0)
+    assert [run[:2] for run in store._runs()] == [(0, 0)]
 
 
 def test_reads_list_only_the_current_generation(spark, scratch):
@@ -141,3 +141,19 @@ def test_reads_list_only_the_current_generation(spark, scratch):
     want = reduce.reduce_to_kv(messages.entries_of(golden_frame(spark), "drop"))
     assert sorted(store.kv().collect()) == sorted(want.collect())
     assert sorted(r["batch_id"] for r in store.committed().collect()) == list(range(len(good)))
+
+
+def test_a_fold_leaves_older_runs_alone_until_a_level_is_full(spark, scratch):
+    import os
+
+    store = ParquetStore(spark, f"{scratch}/store")
+    files = lambda: {os.path.join(d, name) for d, _, names in os.walk(f"{scratch}/store/base") for name in names}
+    good = [r for r in GOLDEN_MESSAGES if r[1] is not None and "]" in r[1]]
+    for n in range(5):
+        old = files()
+        store.write_batch(_entries(spark, good[n : n + 1] if n < 4 else good[4:]), n)
+        store.compact()
+        assert old <= files()
+        assert len(store._runs()) == (1, 2, 3, 1, 2)[n]  # the fourth fold merges the three before it
+    want = reduce.reduce_to_kv(messages.entries_of(golden_frame(spark), "drop"))
+    assert sorted(store.kv().collect()) == sorted(want.collect())

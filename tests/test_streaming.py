@@ -117,7 +117,7 @@ def test_append_windows_drop_rows_behind_the_watermark(spark, scratch):
     _record_files(spark, f"{scratch}/in", "b1", [rec(2, 9000)])
     _record_files(spark, f"{scratch}/in", "b2", [rec(3, 1), rec(4, 9500)])  # offset 3 is far behind the watermark
     query = record_window_counts(read_record_files(spark, f"{scratch}/in", 1), f"{scratch}/out", f"{scratch}/cp",
-                                 NOW, watermark="10 minutes", mode="append")
+                                 NOW, watermark="10 minutes")
     drain(query)
     dropped = sum(op.get("numRowsDroppedByWatermark", 0) for p in query.recentProgress for op in p["stateOperators"])
     assert dropped >= 1
@@ -134,7 +134,7 @@ def test_stream_compacts_as_it_goes(spark, scratch):
         write_landed(landing, name, rows, rank)
     store = ParquetStore(spark, f"{scratch}/store")
     drain(reduce_landing(spark, landing, store, f"{scratch}/checkpoint", NOW, compact_every=2))
-    assert store._base_version() == (0, 1)  # batches 0 and 1 folded; batch 2 read on top
+    assert [run[:2] for run in store._runs()] == [(0, 1)]  # batches 0 and 1 folded; batch 2 read on top
     assert sorted(store.kv().collect()) == _want(spark)
 
 

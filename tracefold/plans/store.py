@@ -8,8 +8,8 @@ Layout under ``root``::
     preview/gen=<g>/batch_id=<n>/                     up to ten raw records of batch n
     _commits/gen=<g>/batch_id=<n>/                    marker written after the rows of batch n
     _owner/                                   the streaming checkpoint this store belongs to
-    base/v=<k>/rows/collection=<c>/           compacted occurrences and dictionary
-    _base/v=<k>/                              marker of compaction k: which batches it folded in
+    base/v=<k>/collection=<c>/                run k: the occurrences and dictionary of folded batches
+    _base/v=<k>/                              marker of run k: which batches and older runs it holds
 
 The occurrence table and the dictionary table are the ``log`` and ``hashes``
 partitions of one write. A batch is one pass over its messages: each message
@@ -18,9 +18,12 @@ quarantine row), a single aggregation keeps the latest row per collection and
 key, and one write lays the result out by collection. A backfill over a whole
 table therefore reads it once, and a hot trace is one partial row per task.
 
-Batches written after compaction ``k`` go to generation ``k + 1``. Readers list
-only the current generation and the latest base, so folded batches cost nothing
-to read however many there are; the per-batch reports read every generation.
+Batches written after compaction ``k`` go to generation ``k + 1``. A compaction
+folds one generation into a run. Only when ``RUNS_PER_LEVEL`` runs of one level
+have gathered are they merged into one of the next, so a fold rewrites little and
+old runs stay untouched most of the time. Readers list the current generation
+and the runs in use, a number that grows with the logarithm of the batches; the
+per-batch reports read every generation.
 
 Writes are idempotent: a batch overwrites its own folder, then writes its
 marker, and a batch that already has a marker is skipped. Readers use only
@@ -33,8 +36,10 @@ numbers its batches from 0 again; opening it with another one is refused.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracefold.functions.fingerprint import java_string_hash, xxhash64_fingerprint
@@ -47,9 +52,19 @@ COMMITS = "_commits"
 OWNER = "_owner"
 BASE = "base"
 BASE_MARKERS = "_base"
+RUNS_PER_LEVEL = 4
 LOG, HASHES, QUARANTINE = "log", "hashes", "quarantine"
 
 
+class Run(NamedTuple):
+    """Folded batches: run ``v`` holds the batches up to ``upto_batch``, and replaces all runs from ``oldest`` on."""
+
+    v: int
+    upto_batch: int
+    oldest: int
+    level: int
+
+
 class StoreOwnershipError(RuntimeError):
     """The store was written under another streaming checkpoint."""
 
@@ -80,8 +95,8 @@ def _row(collection: str, key: Column, fingerprint: Column, body: Column, reason
     )
 
 
-def candidate_rows(messages: DataFrame, on_malformed: str = "drop", algo: str = "java32") -> DataFrame:
-    """Every message of ``(seq, message)`` as its candidate store rows, in one projection.
+def candidate_rows(messages: DataFrame, on_malformed: str = "drop", algo: str = "java32", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every message of ``(seq, message, *keep)`` as its candidate store rows, in one projection.
 
     A usable message gives an occurrence row and a dictionary row; a
     malformed one gives a quarantine row, or fails the job when
@@ -95,7 +110,7 @@ def candidate_rows(messages: DataFrame, on_malformed: str = "drop", algo: str =
     elif on_malformed != "drop":
         raise ValueError("on_malformed must be 'fail' or 'drop'")
     body = F.when(~bad, body_of(msg))
-    split = messages.select("seq", "message", date_key.alias("date_key"), body.alias("body"), bad.alias("bad"))
+    split = messages.select("seq", "message", date_key.alias("date_key"), body.alias("body"), bad.alias("bad"), *keep)
     fp_type = "int" if algo == "java32" else "bigint"
     hashed = java_string_hash(F.col("body")) if algo == "java32" else xxhash64_fingerprint(F.col("body"))
     split = split.withColumn("fingerprint", hashed)
@@ -109,7 +124,7 @@ def candidate_rows(messages: DataFrame, on_malformed: str = "drop", algo: str =
             _row(HASHES, F.col("fingerprint"), F.col("fingerprint"), F.col("body"), none, fp_type),
         )
     )
-    return split.select(F.inline(rows), "seq")
+    return split.select(F.inline(rows), "seq", *keep)
 
 
 def entry_rows(entries: DataFrame, quarantine: DataFrame | None = None) -> DataFrame:
@@ -129,12 +144,12 @@ def entry_rows(entries: DataFrame, quarantine: DataFrame | None = None) -> DataF
     return rows
 
 
-def resolve(rows: DataFrame) -> DataFrame:
-    """One row per collection and key: the candidate with the highest ``seq``."""
-    latest = rows.groupBy("collection", "key").agg(
+def resolve(rows: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """One row per collection and key (and value of ``within``): the candidate with the highest ``seq``."""
+    latest = rows.groupBy(*within, "collection", "key").agg(
         F.max_by(F.struct("fingerprint", "body", "reason"), "seq").alias("v"), F.max("seq").alias("seq")
     )
-    return latest.select("collection", "key", "v.fingerprint", "v.body", "v.reason", "seq")
+    return latest.select(*within, "collection", "key", "v.fingerprint", "v.body", "v.reason", "seq")
 
 
 class ParquetStore:
@@ -148,9 +163,7 @@ class ParquetStore:
         return f"{self.root}/{name}"
 
     def _generation(self) -> int:
-        """Batches written after compaction ``k`` go to generation ``k + 1``; before any, to 0."""
-        base = self._base_version()
-        return 0 if base is None else base[0] + 1
+        return _next_generation(self._runs())
 
     def _partition(self, name: str, batch_id: int, generation: int | None = None) -> str:
         gen = self._generation() if generation is None else generation
@@ -168,19 +181,18 @@ class ParquetStore:
         self.spark.createDataFrame([(checkpoint,)], "checkpoint string").coalesce(1).write.mode("overwrite").json(owner_path)
 
     # -- writing -------------------------------------------------------------
-    def is_committed(self, batch_id: int, base: tuple | None = None) -> bool:
-        """Whether batch ``batch_id`` is folded into the base or has its marker in the current generation."""
-        base = self._base_version() if base is None else base
-        if base is not None and batch_id <= base[1]:
+    def is_committed(self, batch_id: int, runs: list[Run] | None = None) -> bool:
+        """Whether batch ``batch_id`` is folded into a run or has its marker in the current generation."""
+        runs = self._runs() if runs is None else runs
+        if runs and batch_id <= runs[0].upto_batch:
             return True
-        gen = 0 if base is None else base[0] + 1
-        return has_files(self.spark, self._partition(COMMITS, batch_id, gen), "json")
+        return has_files(self.spark, self._partition(COMMITS, batch_id, _next_generation(runs)), "json")
 
     def _write(self, rows: DataFrame, batch_id: int, preview: DataFrame | None) -> bool:
-        base = self._base_version()
-        if self.is_committed(batch_id, base):
+        runs = self._runs()
+        if self.is_committed(batch_id, runs):
             return False
-        gen = 0 if base is None else base[0] + 1
+        gen = _next_generation(runs)
         resolve(rows).write.mode("overwrite").partitionBy("collection").parquet(self._partition(ROWS, batch_id, gen))
         if preview is not None:
             preview.write.mode("overwrite").parquet(self._partition(PREVIEW, batch_id, gen))
@@ -194,6 +206,22 @@ class ParquetStore:
         """Reduce batch ``batch_id`` of ``(seq, message)`` rows in one pass; False when already committed."""
         return self._write(candidate_rows(messages, on_malformed, algo), batch_id, preview)
 
+    def write_batches(self, messages: DataFrame, on_malformed: str = "drop") -> None:
+        """Write many batches of ``(batch_id, seq, message)`` rows at once, each to its own partition.
+
+        Batches that are already committed are skipped. The markers follow
+        once all rows are written.
+        """
+        runs = self._runs()
+        generation = _next_generation(runs)
+        new = messages.join(self._committed_in(generation), "batch_id", "left_anti")
+        if runs:
+            new = new.where(F.col("batch_id") > runs[0].upto_batch)
+        rows = resolve(candidate_rows(new, on_malformed, keep=("batch_id",)), ("batch_id",)).repartition("batch_id", "collection")
+        _replace(rows, "batch_id", "collection").parquet(f"{self._table(ROWS)}/gen={generation}")
+        markers = new.select("batch_id").distinct().withColumn("committed_at", F.current_timestamp())
+        _replace(markers, "batch_id").json(f"{self._table(COMMITS)}/gen={generation}")
+
     def write_batch(
         self, entries: DataFrame, batch_id: int, quarantine: DataFrame | None = None, preview: DataFrame | None = None
     ) -> bool:
@@ -220,12 +248,17 @@ class ParquetStore:
         """Batch ids with a commit marker, in every generation."""
         return self._committed_in(None).select("batch_id").distinct()
 
-    def _base_version(self):
+    def _runs(self) -> list[Run]:
+        """The runs in use, newest first."""
         path = self._table(BASE_MARKERS)
         if not has_files(self.spark, path, "json"):
-            return None
-        rows = self.spark.read.schema("upto_batch int, v int").json(path).orderBy(F.col("v").desc()).limit(1).collect()
-        return (rows[0]["v"], rows[0]["upto_batch"]) if rows else None
+            return []
+        markers = self.spark.read.schema("upto_batch int, oldest int, level int, v int").json(path)
+        runs: list[Run] = []
+        for row in markers.orderBy(F.desc("v")).collect():  # one marker for each fold
+            if not runs or row["v"] < runs[-1].oldest:
+                runs.append(Run(row["v"], row["upto_batch"], row["oldest"], row["level"]))
+        return runs
 
     def _batches(
         self, collection: str, after: int | None = None, all_generations: bool = False, generation: int | None = None
@@ -252,25 +285,29 @@ class ParquetStore:
             rows = rows.filter(F.col("batch_id") > after)
         return rows
 
-    def _rows(self, collection: str, base=False) -> DataFrame | None:
-        """The latest compacted base plus the committed batches written since.
+    def _run_rows(self, runs: list[Run], collection: str) -> DataFrame | None:
+        if not runs:
+            return None
+        path = f"{self.root}/{BASE}"
+        rows = self.spark.read.option("basePath", path).parquet(*(f"{path}/v={run.v}" for run in runs))
+        return rows.filter(F.col("collection") == collection).drop("v")
+
+    def _rows(self, collection: str, runs: list[Run] | None = None) -> DataFrame | None:
+        """The runs in use and the committed batches written since.
 
-        ``base`` is the base version already looked up for this read, if any,
-        so one read looks it up once.
+        ``runs`` are the runs already looked up for this read, if any, so that
+        one read looks them up once.
         """
-        if base is False:
-            base = self._base_version()
-        gen = 0 if base is None else base[0] + 1
-        batches = self._batches(collection, after=base[1] if base else None, generation=gen)
-        if base is None:
-            return batches
-        path = f"{self.root}/{BASE}/v={base[0]}/{ROWS}"
-        folded = self.spark.read.option("basePath", path).parquet(path).filter(F.col("collection") == collection)
-        return folded if batches is None else folded.unionByName(batches)
-
-    def occurrences(self, base=False) -> DataFrame:
+        runs = self._runs() if runs is None else runs
+        batches = self._batches(collection, after=runs[0].upto_batch if runs else None, generation=_next_generation(runs))
+        folded = self._run_rows(runs, collection)
+        if folded is None or batches is None:
+            return batches if folded is None else folded
+        return folded.unionByName(batches)
+
+    def occurrences(self, runs: list[Run] | None = None) -> DataFrame:
         """``(date_key, fingerprint, last_seq)`` resolved over all committed batches."""
-        rows = self._rows(LOG, base)
+        rows = self._rows(LOG, runs)
         if rows is None:
             return self.spark.createDataFrame([], "date_key string, fingerprint int, last_seq bigint")
         # fingerprints are INT for the Java hash and BIGINT for xxhash64
@@ -279,9 +316,9 @@ class ParquetStore:
             F.max_by("fingerprint", order).alias("fingerprint"), F.max("seq").alias("last_seq")
         )
 
-    def dictionary(self, base=False) -> DataFrame:
+    def dictionary(self, runs: list[Run] | None = None) -> DataFrame:
         """``(fingerprint, body, last_seq)`` resolved over all committed batches."""
-        rows = self._rows(HASHES, base)
+        rows = self._rows(HASHES, runs)
         if rows is None:
             return self.spark.createDataFrame([], "fingerprint int, body string, last_seq bigint")
         order = F.struct("seq", "batch_id")
@@ -289,8 +326,8 @@ class ParquetStore:
 
     def kv(self) -> DataFrame:
         """The store as prefixed ``(key, value)`` rows."""
-        base = self._base_version()
-        return to_kv(self.occurrences(base), self.dictionary(base))
+        runs = self._runs()
+        return to_kv(self.occurrences(runs), self.dictionary(runs))
 
     def batch_rows(self) -> DataFrame:
         """``(batch_id, collection, key, value)``: what each committed batch wrote."""
@@ -341,37 +378,44 @@ class ParquetStore:
 
     # -- compaction ----------------------------------------------------------
     def compact(self) -> int | None:
-        """Fold the base and the current generation into a new base; returns its version.
+        """Fold the current generation into a new run; returns the newest run's number.
 
-        The folded rows are written to a new version folder and become visible
-        only when that version's marker is written, so readers see the old or
-        the new base, never a mix. Batches written afterwards go to a new
-        generation folder, so readers stop listing the folded ones. Folders are
-        kept; nothing is deleted. Run it from the stream (``compact_every``) or
+        If the newest level is full, its runs are folded in as well, and so on
+        up the levels. The new run becomes visible only when its marker is
+        written, so readers see the old or the new state, never a mix. Batches
+        written afterwards go to a new generation folder. Folders are kept;
+        nothing is deleted. Run it from the stream (``compact_every``) or
         while the stream is stopped, so that no batch commits during a fold.
         """
-        base = self._base_version()
-        gen = self._generation()
-        newest = self._committed_in(gen).agg(F.max("batch_id").alias("upto")).first()["upto"]
-        if newest is None:
-            return None if base is None else base[0]
-        upto = newest if base is None else max(newest, base[1])
-        version = gen
+        runs = self._runs()
+        version = _next_generation(runs)
+        upto = self._committed_in(version).agg(F.max("batch_id").alias("upto")).first()["upto"]
+        if upto is None:
+            return runs[0].v if runs else None
+        level, merged = 0, []
+        while len(same := [run for run in runs if run.level == level]) >= RUNS_PER_LEVEL - 1:
+            merged += same
+            level += 1
+        oldest = min((run.oldest for run in merged), default=version)
         order = F.struct("seq", "batch_id")
-        folded = []
+        folded = None
         for collection in (LOG, HASHES):
-            rows = self._rows(collection, base)
-            if rows is None:
-                continue
-            folded.append(
-                rows.filter(F.col("batch_id") <= upto).groupBy("collection", "key").agg(
-                    F.max_by(F.struct("fingerprint", "body", "reason", "seq"), order).alias("v")
-                ).select("collection", "key", "v.fingerprint", "v.body", "v.reason", "v.seq", F.lit(upto).alias("batch_id"))
-            )
-        if not folded:
-            return None if base is None else base[0]
-        result = folded[0] if len(folded) == 1 else folded[0].unionByName(folded[1])
-        result.write.mode("overwrite").partitionBy("collection").parquet(f"{self.root}/{BASE}/v={version}/{ROWS}")
-        marker = self.spark.createDataFrame([(upto,)], "upto_batch int")
+            for rows in (self._batches(collection, generation=version), self._run_rows(merged, collection)):
+                if rows is not None:
+                    folded = rows if folded is None else folded.unionByName(rows)
+        latest = folded.groupBy("collection", "key").agg(F.max_by(F.struct("fingerprint", "body", "reason", "seq", "batch_id"), order).alias("row"))
+        result = latest.select("collection", "key", "row.*")
+        result.write.mode("overwrite").partitionBy("collection").parquet(f"{self.root}/{BASE}/v={version}")
+        marker = self.spark.createDataFrame([(upto, oldest, level)], "upto_batch int, oldest int, level int")
         marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/{BASE_MARKERS}/v={version}")
         return version
+
+
+def _replace(rows: DataFrame, *partitions: str) -> DataFrameWriter:
+    """A writer that replaces only the partitions that ``rows`` has."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
+
+
+def _next_generation(runs: list[Run]) -> int:
+    """Batches written after run ``k`` go to generation ``k + 1``; before any, to 0."""
+    return runs[0].v + 1 if runs else 0

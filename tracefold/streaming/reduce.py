@@ -61,8 +61,8 @@ def reduce_stream(
     and stops, for backfills and tests. ``algo="xxhash64"`` stores 64-bit
     fingerprints instead of the Java-compatible 32-bit ones.
     ``compact_every=n`` folds the store after every ``n``-th committed batch
-    (360 with a 10 s trigger is hourly): each compaction reads the previous
-    base and the batches since, so its cost follows the new data only.
+    (360 with a 10 s trigger is hourly). A fold reads the batches since the
+    last one; now and then it also merges older folds.
     """
     store.claim(checkpoint)
     preview_cols = raw_columns or []
@@ -92,6 +92,7 @@ def reduce_records(
     topics=("logs", "logs-retry"),
     on_malformed: str = "fail",
     preview_rows: int = PREVIEW_ROWS,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start the reduction of a broker record stream (Kafka or record files) into ``store``.
 
@@ -104,7 +105,7 @@ def reduce_records(
         *BROKER_PREVIEW_COLUMNS,
     )
     return reduce_stream(messages, store, checkpoint, trigger, on_malformed=on_malformed, preview_rows=preview_rows,
-                         raw_columns=BROKER_PREVIEW_COLUMNS)
+                         raw_columns=BROKER_PREVIEW_COLUMNS, compact_every=compact_every)
 
 
 def preview_stream(
