@@ -36,11 +36,11 @@ def test_store_aggregates_partially(spark, sf001):
     assert "SinglePartition" not in plan
 
 
-def test_hot_fingerprint_join_is_split(spark):
-    """One trace owns a third of the occurrences; the final plan splits its partition."""
+def test_hot_keys_are_split_in_joins(spark):
+    """One trace owns a third of the rows; the final plans split it, with the other side aggregated as in the jobs."""
     from pyspark.sql import functions as F
 
-    from tracefold.operators import reduce
+    from tracefold.operators import detect, reduce, snapshot
 
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -54,16 +54,21 @@ def test_hot_fingerprint_join_is_split(spark):
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
-        n = 30_000
-        occ = spark.range(n).select(
-            F.format_string("[d%06d", "id").alias("date_key"),
-            F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise((F.col("id") % 997).cast("int")).alias("fingerprint"),
-        )
-        dic = spark.range(1000).select(F.col("id").cast("int").alias("fingerprint"), F.lit(" ERROR body").alias("body"))
-        restored = reduce.restore_messages(occ, dic)
-        assert len(restored.collect()) == n
-        plan = _plan(restored)
-        assert "skew=true" in plan
+        hot = F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise((F.col("id") % 997).cast("int"))
+        entries = spark.range(30_000).select(
+            F.col("id").alias("seq"), F.format_string("[d%06d", "id").alias("date_key"), hot.alias("fingerprint"),
+            F.concat(F.lit(" ERROR body "), hot).alias("body"),
+        ).repartition(16)
+        occurrences, dictionary = reduce.build_occurrences(entries), reduce.build_dictionary(entries)
+        restored = reduce.restore_messages(occurrences, dictionary)
+        dangling = snapshot.dangling_occurrences(reduce.to_kv(occurrences, dictionary.where("fingerprint <> 7")))
+        # every fingerprint differs, but all differ only in the message: one group
+        variants = entries.select("seq", F.col("seq").cast("int").alias("fingerprint"), F.concat(F.lit(" ERROR a.B: "), "seq").alias("body"))
+        groups = detect.near_duplicate_groups(variants)
+        for frame, rows in ((restored, 30_000), (dangling, 10_000 + 20), (groups, 30_000)):
+            assert abs(len(frame.collect()) - rows) <= 20
+            plan = _plan(frame)
+            assert "skew=true" in plan and "Window" not in plan
     finally:
         for k, v in old.items():
             if v is None:

@@ -9,8 +9,13 @@ folder under the session's shared state folder and return what they wrote.
 
 from __future__ import annotations
 
+import functools
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tracefold import session as sessions
 from tracefold.operators import audits, detect, messages, reduce, snapshot, trace_stats, windows
@@ -20,11 +25,12 @@ from tracefold.sources import broker, kv
 from tracefold.streaming import reduce as stream_reduce
 from tracefold.streaming import windows as stream_windows
 
+logger = logging.getLogger(__name__)
+
 AVAILABLE_NOW = {"availableNow": True}
-# Streams keep state this long past the newest record time: redelivered
-# copies are recognised within it, and a window's state is dropped once the
-# watermark passes its end. Records older than the watermark are ignored.
-STREAM_WATERMARK = "1 hour"
+FILES_PER_TRIGGER = 64  # record files in a micro-batch, so that a backlog drains in batches of known size
+KV_NODES = 2  # nodes that a snapshot is spread over
+FINAL_AFTER = "1 hour"  # how far behind the newest record a window's end must be before its count is final
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,15 +46,19 @@ def _ready(spark: SparkSession) -> SparkSession:
 def _record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     _ready(spark)
     path = f"{tables_dir.rstrip('/')}/log_records.parquet"
-    return broker.read_record_files(spark, broker.single_file_glob(path))
+    return broker.read_record_files(spark, broker.single_file_glob(path), FILES_PER_TRIGGER)
 
 
-def _broker_entries(records: DataFrame, keep_text: bool = False, streaming: bool = False, dedupe: bool = True,
-                    keep: tuple[str, ...] = ()) -> DataFrame:
-    texts = ("date_key", "body") if keep_text else keep
-    return messages.record_entries(
-        records, keep=texts, dedupe=dedupe, watermark=STREAM_WATERMARK if streaming else None
-    )
+def _drained(spark: SparkSession, tables_dir: str, name: str, start: Callable[..., StreamingQuery]) -> str:
+    """Run a record stream over all records there are; the folder it wrote to."""
+    _ready(spark)
+    folder = sessions.run_folder(spark, name)
+    start(_record_stream(spark, tables_dir), f"{folder}/out", f"{folder}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    return f"{folder}/out"
+
+
+def _broker_entries(records: DataFrame, keep_text: bool = False, dedupe: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    return messages.record_entries(records, keep=("date_key", "body") if keep_text else keep, dedupe=dedupe)
 
 
 def _file_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,24 +109,23 @@ def reduce_broker_to_kv_store(spark: SparkSession, tables_dir: str) -> DataFrame
     folder = sessions.run_folder(spark, "reduce-kv")
     factory = kv.FileStoreClientFactory(f"{folder}/kv")
     records = _record_stream(spark, tables_dir)
+    positions = kv.FileStoreClientFactory(f"{folder}/positions")
     query = reduce_records_to_kv(
-        records, factory, f"{folder}/checkpoint", AVAILABLE_NOW, on_malformed="drop", preview=f"{folder}/preview"
+        records, factory, positions, f"{folder}/checkpoint", AVAILABLE_NOW, on_malformed="drop", preview=f"{folder}/preview"
     )
     query.awaitTermination()
     return kv.read_file_store(spark, f"{folder}/kv")
 
 
-def reduce_records_to_kv(records: DataFrame, client_factory, checkpoint: str, trigger: dict | None = None,
+def reduce_records_to_kv(records: DataFrame, client_factory, positions_factory, checkpoint: str, trigger: dict | None = None,
                          on_malformed: str = "fail", topics=messages.LOG_TOPICS, preview: str | None = None,
                          preview_rows: int = stream_reduce.PREVIEW_ROWS):
     """Start the broker-to-key-value reduction; malformed messages fail the job unless dropped.
 
-    Within a micro-batch every key resolves to its highest
-    ``(offset, topic, partition)`` before it is written. Across batches the
-    store keeps the last write, as plain SETs do: a later batch overwrites a
-    key even when an earlier batch held a higher offset of another
-    partition. The Parquet store of :func:`tracefold.streaming.reduce.reduce_records`
-    resolves by position across batches instead. ``preview`` names a folder
+    Every key keeps the value of its highest ``(offset, topic, partition)``,
+    in whichever batch that came. ``positions_factory`` makes clients of a
+    second store (for Redis, another database) that holds these positions;
+    only the keys of a batch are looked up there. ``preview`` names a folder
     that receives up to ``preview_rows`` raw records of every batch, one
     partition per batch.
     """
@@ -131,7 +140,7 @@ def reduce_records_to_kv(records: DataFrame, client_factory, checkpoint: str, tr
                 "overwrite"
             ).parquet(f"{preview}/batch_id={batch_id}")
         entries = messages.entries_of(batch.select("seq", "message"), on_malformed)
-        kv.write_kv(reduce.reduce_to_kv(entries), client_factory, unique_keys=True)
+        kv.write_kv(reduce.reduce_to_positioned_kv(entries), client_factory, unique_keys=True, order=batch_id, positions=positions_factory)
 
     return (
         picked.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
@@ -192,20 +201,8 @@ def write_kv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode records of the log topics as a stream into ``(topic, partition, offset, message)``."""
-    _ready(spark)
-    folder = sessions.run_folder(spark, "read-topics")
-    records = _record_stream(spark, tables_dir).filter(F.col("topic").isin(list(messages.LOG_TOPICS)))
-    decoded = (
-        records.withWatermark("timestamp", STREAM_WATERMARK)
-        .dropDuplicatesWithinWatermark(list(messages.RECORD_ID))
-        .select("topic", "partition", "offset", F.col("value").cast("string").alias("message"))
-    )
-    query = (
-        decoded.writeStream.format("parquet").option("path", f"{folder}/messages")
-        .option("checkpointLocation", f"{folder}/checkpoint").trigger(**AVAILABLE_NOW).start()
-    )
-    query.awaitTermination()
-    return spark.read.schema("topic string, partition int, offset bigint, message string").parquet(f"{folder}/messages")
+    out = _drained(spark, tables_dir, "read-topics", stream_windows.record_messages)
+    return stream_windows.distinct_records(spark, out, stream_windows.MESSAGE_SCHEMA)
 
 
 def preview_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,10 +223,12 @@ def split_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed messages the splitter cannot use; copies are removed after the few are picked out."""
+    """Landed messages the splitter cannot use, set aside in a table of their own."""
     rows = _file_messages(spark, tables_dir)
     bad = rows.filter(malformed_reason(F.col("message")).isNotNull()).dropDuplicates(["file_name", "seq"])
-    return messages.quarantine_malformed(bad.select("seq", "message"))
+    folder = sessions.run_folder(spark, "quarantine")
+    messages.quarantine_malformed(bad.select("seq", "message")).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def fingerprint_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,13 +264,13 @@ def render_messages_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_raised_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records that publishing captured errors sends: key = error id, value = rendered message.
 
-    Hand the result to :func:`tracefold.sources.broker.publish` to send it;
-    :func:`tracefold.operators.messages.count_unrenderable` reports the rows
-    skipped for a null time or trace.
+    Hand the result to :func:`tracefold.sources.broker.publish` to send it.
+    The log tells how many rows are skipped for a null time or trace.
     """
-    _ready(spark)
-    rendered = messages.render_messages(table(spark, tables_dir, "raised_errors"), clock=12)
-    return messages.to_records(rendered)
+    errors = table(spark, tables_dir, "raised_errors")
+    skipped = messages.count_unrenderable(errors).first()
+    logger.info("%d of %d errors skipped for a null time or trace", skipped["skipped"], skipped["rows"])
+    return messages.to_records(messages.render_messages(errors, clock=12))
 
 
 def publish_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,8 +347,13 @@ def timeline_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def import_kv_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct key under the occurrence prefix of a snapshot, with its value."""
-    return snapshot.import_prefix(_snapshot(spark, tables_dir), "log")
+    """Every distinct key under the occurrence prefix of a snapshot, read from store nodes that share its keys."""
+    rows = _snapshot(spark, tables_dir).withColumn("node", F.pmod(F.xxhash64("key"), F.lit(KV_NODES)))
+    folder = sessions.run_folder(spark, "import-kv")
+    nodes = [f"{folder}/node-{number}" for number in range(KV_NODES)]
+    for number, node in enumerate(nodes):
+        kv.write_kv(rows.where(F.col("node") == number), kv.FileStoreClientFactory(node), expired=True)
+    return kv.read_kv(spark, nodes, "log", backend="files")
 
 
 def select_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -495,65 +499,37 @@ def error_spike_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- streaming statistics -----------------------------------------------------
 
-def _stream_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = sessions.run_folder(spark, "window-counts")
-    query = stream_windows.record_window_counts(
-        _record_stream(spark, tables_dir), f"{folder}/out", f"{folder}/checkpoint", AVAILABLE_NOW, STREAM_WATERMARK
-    )
-    query.awaitTermination()
-    return stream_windows.read_latest(
-        spark, f"{folder}/out", ["window_start", "fingerprint"], stream_windows.WINDOW_COUNT_SCHEMA
-    ).select("window_start", "window_end", "fingerprint", "count")
+def _streamed_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _drained(spark, tables_dir, "record-log", stream_windows.record_log)
+    return windows.window_counts(stream_windows.distinct_records(spark, out, stream_windows.ENTRY_SCHEMA))
 
 
 def window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries per fingerprint in sliding 30 s windows every 10 s, from the record stream."""
-    _ready(spark)
-    return _stream_window_counts(spark, tables_dir)
+    return _streamed_window_counts(spark, tables_dir)
 
 
 def window_distinct_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Entries and distinct traces per sliding window, from the streamed per-trace window counts."""
-    _ready(spark)
-    return windows.window_distinct_fingerprints(_stream_window_counts(spark, tables_dir))
+    """Entries and distinct traces per sliding window, from the record stream."""
+    return windows.window_distinct_fingerprints(_streamed_window_counts(spark, tables_dir))
 
 
 def approx_distinct_fingerprints_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct traces per sliding window estimated from one HLL sketch per window."""
-    _ready(spark)
-    folder = sessions.run_folder(spark, "window-sketches")
-    query = stream_windows.record_window_sketches(
-        _record_stream(spark, tables_dir), f"{folder}/out", f"{folder}/checkpoint", AVAILABLE_NOW, STREAM_WATERMARK
-    )
-    query.awaitTermination()
-    latest = stream_windows.read_latest(spark, f"{folder}/out", ["window_start"], stream_windows.WINDOW_SKETCH_SCHEMA)
-    return windows.estimate_window_sketches(latest)
+    out = _drained(spark, tables_dir, "window-sketches", stream_windows.record_sketches)
+    return windows.estimate_window_sketches(stream_windows.merged_sketches(spark, out))
 
 
 def window_counts_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding-window counts emitted in append mode: final counts of windows the watermark has closed."""
-    _ready(spark)
-    folder = sessions.run_folder(spark, "window-append")
-    query = stream_windows.record_window_counts(
-        _record_stream(spark, tables_dir), f"{folder}/out", f"{folder}/checkpoint", AVAILABLE_NOW, STREAM_WATERMARK,
-        mode="append",
-    )
-    query.awaitTermination()
-    return spark.read.schema(
-        "window_start timestamp, window_end timestamp, fingerprint int, count bigint"
-    ).parquet(f"{folder}/out")
+    out = _drained(spark, tables_dir, "window-append", functools.partial(stream_windows.record_window_counts, watermark=FINAL_AFTER))
+    return spark.read.schema("window_start timestamp, window_end timestamp, fingerprint int, count bigint").parquet(out)
 
 
 def new_fingerprints_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Traces first seen per day; the stream keeps the known traces and their first times as state."""
-    _ready(spark)
-    folder = sessions.run_folder(spark, "new-traces")
-    query = stream_windows.record_known_traces(
-        _record_stream(spark, tables_dir), f"{folder}/out", f"{folder}/checkpoint", AVAILABLE_NOW, STREAM_WATERMARK
-    )
-    query.awaitTermination()
-    latest = stream_windows.read_latest(spark, f"{folder}/out", ["fingerprint"], stream_windows.KNOWN_TRACE_SCHEMA)
-    return trace_stats.new_fingerprints_per_day(latest)
+    """Traces first seen per day; the stream keeps the known traces and their first times."""
+    out = _drained(spark, tables_dir, "new-traces", stream_windows.record_first_times)
+    return trace_stats.new_fingerprints_per_day(stream_windows.known_traces(spark, out))
 
 
 # -- store sizing ---------------------------------------------------------------

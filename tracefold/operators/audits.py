@@ -82,7 +82,7 @@ def reduction_ratio(entries: DataFrame, message_id: Sequence[str] = ("file_name"
         F.coalesce(F.sum(F.when(F.col("side") == "input", F.col("bytes"))), F.lit(0)).cast("bigint").alias("input_bytes"),
         F.coalesce(F.sum(F.when(F.col("side") == "stored", F.col("bytes"))), F.lit(0)).cast("bigint").alias("stored_bytes"),
     )
-    return sums.withColumn("ratio", F.col("stored_bytes") / F.col("input_bytes"))
+    return sums.withColumn("ratio", F.try_divide("stored_bytes", "input_bytes"))
 
 
 def resent_files(log_files: DataFrame) -> DataFrame:

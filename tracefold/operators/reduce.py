@@ -64,17 +64,24 @@ def reduce_to_kv(entries: DataFrame) -> DataFrame:
     return kv_candidates(entries).groupBy("key").agg(F.max_by("value", "seq").alias("value"))
 
 
+def reduce_to_positioned_kv(entries: DataFrame) -> DataFrame:
+    """``(key, value, position)`` of broker entries; positions are text that sorts like ``(offset, topic, partition)``."""
+    latest = kv_candidates(entries).groupBy("key").agg(F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq"))
+    position = F.format_string("%020d %s %010d", "seq.offset", "seq.topic", "seq.partition")
+    return latest.select("key", "value", position.alias("position"))
+
+
 def restore_messages(occurrences: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Rebuild ``date_key + "]" + body`` for each occurrence from its dictionary body.
 
-    The join key is the fingerprint, and one trace may own a large share of all
-    occurrences. The dictionary side is unique per fingerprint, so Spark's
-    adaptive execution either broadcasts it (when its measured size is under
-    the broadcast threshold) or splits the hot partition of the occurrence side.
+    One trace may own a large share of all occurrences. The join is therefore
+    on the fingerprint as text: the dictionary, which is grouped by the
+    fingerprint itself, is then shuffled like the occurrences, and adaptive
+    execution can split the hot partition (or broadcast a dictionary whose
+    measured size is small).
     """
-    joined = occurrences.select("date_key", "fingerprint").join(
-        dictionary.select("fingerprint", "body"), "fingerprint", "left"
-    )
+    bodies = dictionary.select(F.col("fingerprint").cast("string").alias("of"), "body")
+    joined = occurrences.withColumn("of", F.col("fingerprint").cast("string")).join(bodies, "of", "left")
     return joined.select(
         "date_key", "fingerprint", F.concat(F.col("date_key"), F.lit("]"), F.col("body")).alias("message")
     )

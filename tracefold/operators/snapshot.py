@@ -145,13 +145,15 @@ def key_space_summary(kv: DataFrame) -> DataFrame:
 def dangling_occurrences(kv: DataFrame) -> DataFrame:
     """Occurrence rows whose fingerprint has no dictionary key.
 
-    The dictionary side of the anti join is projected to its keys, and many
-    occurrences may point to one hot fingerprint; adaptive execution splits
-    that partition when it is skewed.
+    Many occurrences may point to one hot fingerprint. The anti join is on the
+    fingerprint cut from the dictionary keys, not on the keys that made them
+    distinct, so both sides are shuffled and adaptive execution can split the
+    hot partition.
     """
     occ = distinct_keys(kv.filter(F.col("key").startswith(OCCURRENCE_PREFIX) & F.col("value").isNotNull()))
     dic = kv.filter(F.col("key").startswith(DICTIONARY_PREFIX)).select(F.col("key").alias("dict_key")).distinct()
-    return occ.join(dic, F.concat(F.lit(DICTIONARY_PREFIX), occ["value"]) == dic["dict_key"], "left_anti")
+    known = F.substr(dic["dict_key"], F.lit(len(DICTIONARY_PREFIX) + 1))
+    return occ.join(dic, occ["value"] == known, "left_anti")
 
 
 def dictionary_hash_check(kv: DataFrame) -> DataFrame:

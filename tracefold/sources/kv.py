@@ -10,14 +10,19 @@ Two backends:
 * ``RedisClientFactory`` for a Redis deployment; it needs the ``redis`` Python
   package on the executors.
 * ``FileStoreClientFactory``, a folder-backed store with the same interface,
-  for tests and for exchanging snapshots as files. Each write call appends one
-  JSON Lines file; the latest write of a key wins.
+  for tests and for exchanging snapshots as files. The folder may lie in any
+  filesystem that its address names. Each write call adds one JSON Lines file;
+  of a key's writes that with the highest order wins. The order is given by the
+  job, not by the clocks of the machines that write.
+
+A stream whose batches overlap can keep the position of every key's latest write
+in a second store (``positions``); a write then counts only if it is newer.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
-import os
 import time
 import uuid
 from collections.abc import Iterable, Iterator
@@ -28,37 +33,57 @@ from pyspark.sql import functions as F
 
 class FileStoreClient:
     def __init__(self, root: str):
-        self.root = root
-        os.makedirs(root, exist_ok=True)
+        from pyarrow import fs
+
+        local = "://" not in root and not root.startswith("file:")
+        self.files, self.root = (fs.LocalFileSystem(), root) if local else fs.FileSystem.from_uri(_full_address(root))
+        self.files.create_dir(self.root, recursive=True)
+        self.held: dict[str, tuple[int, str | None]] | None = None
 
-    def set_many(self, pairs: list[tuple[str, str]]) -> None:
-        stamp = time.time_ns()
-        name = os.path.join(self.root, f"w-{stamp:020d}-{uuid.uuid4().hex}.jsonl")
-        tmp = name + ".tmp"
-        with open(tmp, "w", encoding="utf-8") as out:
+    def set_many(self, pairs: list[tuple[str, str | None]], order: int = 0) -> None:
+        name = f"{self.root}/w-{order:020d}-{uuid.uuid4().hex}.jsonl"
+        with self.files.open_output_stream(name + ".tmp") as out:
             for key, value in pairs:
-                out.write(json.dumps({"key": key, "value": value, "written": stamp}, ensure_ascii=False) + "\n")
-        os.replace(tmp, name)
+                out.write((json.dumps({"key": key, "value": value, "written": order}, ensure_ascii=False) + "\n").encode())
+        self.files.move(name + ".tmp", name)
+        if self.held is not None:
+            self.held.update({key: (order, value) for key, value in pairs})
+
+    def _latest(self) -> dict[str, tuple[int, str | None]]:
+        """The latest write of every key; this store is for small contents."""
+        from pyarrow import fs
 
-    def scan(self, prefix: str) -> Iterator[tuple[str, str | None]]:
         latest: dict[str, tuple[int, str | None]] = {}
-        for name in sorted(os.listdir(self.root)):
-            if not name.endswith(".jsonl"):
+        for info in self.files.get_file_info(fs.FileSelector(self.root)):
+            if not info.path.endswith(".jsonl"):
                 continue
-            with open(os.path.join(self.root, name), encoding="utf-8") as src:
-                for line in src:
-                    row = json.loads(line)
-                    if row["key"].startswith(prefix):
-                        seen = latest.get(row["key"])
-                        if seen is None or row["written"] >= seen[0]:
-                            latest[row["key"]] = (row["written"], row["value"])
-        for key, (_, value) in latest.items():
-            yield key, value
+            with self.files.open_input_stream(info.path) as source:
+                rows = source.read().decode().split("\n")
+            for row in map(json.loads, filter(None, rows)):
+                seen = latest.get(row["key"])
+                if seen is None or row["written"] >= seen[0]:
+                    latest[row["key"]] = (row["written"], row["value"])
+        return latest
+
+    def get_many(self, keys: list[str]) -> list[str | None]:
+        if self.held is None:
+            self.held = self._latest()
+        return [self.held.get(key, (0, None))[1] for key in keys]
+
+    def scan(self, prefix: str) -> Iterator[tuple[str, str | None]]:
+        for key, (_, value) in self._latest().items():
+            if key.startswith(prefix):
+                yield key, value
 
     def close(self) -> None:
         return None
 
 
+def _full_address(root: str) -> str:
+    """``file:/x``, as Hadoop writes it, as ``file:///x``."""
+    return "file:///" + root[len("file:"):].lstrip("/") if root.startswith("file:") else root
+
+
 class FileStoreClientFactory:
     """Picklable factory of :class:`FileStoreClient` for one folder."""
 
@@ -77,7 +102,10 @@ class RedisClient:
             raise ImportError("the redis package is needed to talk to a Redis store") from exc
         self._redis = redis.Redis(host=host, port=port, db=db)
 
-    def set_many(self, pairs: list[tuple[str, str]]) -> None:
+    def get_many(self, keys: list[str]) -> list[str | None]:
+        return [None if value is None else value.decode("utf-8") for value in self._redis.mget(keys)]
+
+    def set_many(self, pairs: list[tuple[str, str]], order: int = 0) -> None:
         pipe = self._redis.pipeline(transaction=False)
         for key, value in pairs:
             pipe.set(key, value)
@@ -112,34 +140,47 @@ class RedisClientFactory:
         return RedisClient(self.host, self.port, self.db)
 
 
-def write_kv(rows: DataFrame, client_factory, chunk_size: int = 500, unique_keys: bool = False) -> None:
+def write_kv(
+    rows: DataFrame, client_factory, chunk_size: int = 500, unique_keys: bool = False, order: int | None = None, positions=None,
+    expired: bool = False,
+) -> None:
     """Upsert ``(key, value)`` rows, each key once, null values skipped, no expiry.
 
     Keys are made unique before writing (a key listed twice is one copy)
     unless the caller vouches for it with ``unique_keys``, as for store rows
     that come out of a grouping by key. Every task opens one client and sends
     its rows in pipelined chunks.
+
+    ``order`` numbers this call among all writes (by default the driver's
+    clock). ``positions`` is the factory of a second store with the position of
+    each key's latest write; rows then have a ``position``, text that sorts, and
+    are skipped unless it is higher than the stored one. ``expired`` also writes
+    null values, which stand for keys that expired, where the store allows it.
     """
     from tracefold.session import ship_code
 
     ship_code()
-    unique = rows.filter(F.col("value").isNotNull()).select("key", "value")
+    wanted = rows if expired else rows.filter(F.col("value").isNotNull())
+    unique = wanted.select("key", "value", *(["position"] if positions else []))
     if not unique_keys:
         unique = unique.dropDuplicates(["key"])
+    order = time.time_ns() if order is None else order
 
     def write_partition(part: Iterable) -> None:
-        client = client_factory()
+        client, known = client_factory(), positions() if positions else None
         try:
-            chunk: list[tuple[str, str]] = []
-            for row in part:
-                chunk.append((row["key"], row["value"]))
-                if len(chunk) >= chunk_size:
-                    client.set_many(chunk)
-                    chunk = []
-            if chunk:
-                client.set_many(chunk)
+            while chunk := list(itertools.islice(part, chunk_size)):
+                if known:
+                    held = known.get_many([row["key"] for row in chunk])
+                    chunk = [row for row, position in zip(chunk, held) if position is None or row["position"] > position]
+                if chunk:
+                    client.set_many([(row["key"], row["value"]) for row in chunk], order)
+                if chunk and known:
+                    known.set_many([(row["key"], row["position"]) for row in chunk], order)
         finally:
             client.close()
+            if known:
+                known.close()
 
     unique.foreachPartition(write_partition)
 

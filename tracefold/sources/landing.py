@@ -21,14 +21,19 @@ def read_directory(
     max_files_per_trigger: int | None = 1,
     fmt: str = "json",
     max_file_age: str | None = None,
+    named_folders: bool = False,
 ) -> DataFrame:
     """Stream ``(seq, message, file_name)`` from files landing under ``path``.
 
-    ``file_name`` is the file's path relative to ``path``. ``max_file_age``
+    ``file_name`` is the file's path relative to ``path``; or, with
+    ``named_folders``, the name of the folder ``file_name=<name>`` it lies in. ``max_file_age``
     widens the window of files considered (Spark's default is a week), which a
     backfill over old files needs.
     """
-    reader = spark.readStream.schema(LANDED_SCHEMA).option("recursiveFileLookup", "true")
+    if named_folders:
+        reader = spark.readStream.schema(T.StructType([*LANDED_SCHEMA, T.StructField("file_name", T.StringType())]))
+    else:
+        reader = spark.readStream.schema(LANDED_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if max_file_age:
@@ -39,6 +44,8 @@ def read_directory(
         stream = reader.parquet(path)
     else:
         raise ValueError("fmt must be 'json' or 'parquet'")
+    if named_folders:
+        return stream.select("seq", "message", "file_name")
     root = path.rstrip("/")
     relative = F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + _escape(root) + "/", "")
     return stream.select("seq", "message", relative.alias("file_name"))
