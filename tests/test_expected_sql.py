@@ -5,12 +5,19 @@ import os
 import pytest
 
 import tracefold.jobs as jobs
+import tracefold.landed_jobs as landed
 import tracefold.sql as sql
 from tracefold.sql.compare import differences, duckdb_over
 
 CASES = {
     "reduce_broker_to_tables": (jobs.reduce_broker_to_tables, sql.STORE_FROM_BROKER_RECORDS),
     "reduce_broker_to_kv_store": (jobs.reduce_broker_to_kv_store, sql.STORE_FROM_BROKER_RECORDS),
+    "reduce_files_to_store": (landed.reduce_files_to_store, sql.STORE_FROM_LANDED_FILES),
+    "resume_stream": (landed.resume_stream, sql.STORE_FROM_LANDED_FILES),
+    "compact_store": (landed.compact_store, sql.STORE_FROM_LANDED_FILES),
+    "write_batch": (landed.write_batch, sql.BATCH_ROWS_BY_FILE),
+    "read_directory": (landed.read_directory, sql.LANDED_DIRECTORY_ROWS),
+    "dictionary_churn": (landed.dictionary_churn, sql.DICTIONARY_CHURN_BY_FILE_BATCH),
     "backfill_reduce": (jobs.backfill_reduce, sql.STORE_FROM_LANDED_FILES),
     "export_store_to_kv": (jobs.export_store_to_kv, sql.STORE_FROM_LANDED_FILES),
     "to_kv": (jobs.to_kv, sql.STORE_FROM_LANDED_FILES),

@@ -1,7 +1,9 @@
-"""Run one job over a folder of tables and write its result as Parquet.
+"""Run one job over a folder of tables, or reduce a stream until it is stopped.
 
-    spark-submit -m tracefold <job> <tables_dir> <output_dir> [--mode overwrite]
     python -m tracefold --list
+    python -m tracefold <job> <tables_dir> <output_dir> [--mode overwrite]
+    python -m tracefold reduce <state_dir> --servers kafka:9092 --topics logs,logs-retry
+    python -m tracefold reduce <state_dir> --landing /data/landing
 """
 
 from __future__ import annotations
@@ -10,23 +12,68 @@ import argparse
 import inspect
 import sys
 
-from tracefold import jobs
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tracefold import jobs, landed_jobs
+
+FOLD_EVERY = 360  # batches between folds of the store: an hour of 10 s batches
 
 
 def available_jobs() -> dict:
-    """Public functions of ``tracefold.jobs`` that take ``(spark, tables_dir)``."""
+    """Public functions of the job modules that take ``(spark, tables_dir)``."""
     found = {}
-    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
-        if name.startswith("_") or fn.__module__ != jobs.__name__:
-            continue
-        if list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]:
-            found[name] = fn
+    for module in (jobs, landed_jobs):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            own = fn.__module__ == module.__name__ and not name.startswith("_")
+            if own and list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]:
+                found[name] = fn
     return found
 
 
+def start_reduction(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
+    """Start the endless reduction of a topic list or a landing folder into ``<state_dir>/store``."""
+    from tracefold.files import reduce_landing
+    from tracefold.plans.store import ParquetStore
+    from tracefold.sources.broker import read_topics
+    from tracefold.streaming.reduce import reduce_records
+
+    store = ParquetStore(spark, f"{args.state_dir}/store")
+    checkpoint = f"{args.state_dir}/checkpoint"
+    trigger = {"processingTime": args.every}
+    if args.landing:
+        return reduce_landing(spark, args.landing, store, checkpoint, trigger, max_files_per_trigger=args.files_per_batch, compact_every=args.fold_every)
+    records = read_topics(spark, args.servers, args.topics, max_offsets_per_trigger=args.offsets_per_batch)
+    return reduce_records(records, store, checkpoint, trigger, args.topics.split(","), "drop", compact_every=args.fold_every)
+
+
+def reduce_command(argv: list[str]) -> argparse.Namespace:
+    parser = argparse.ArgumentParser(prog="tracefold reduce", description="Reduce log messages as they arrive, until stopped; malformed ones are quarantined.")
+    parser.add_argument("state_dir", help="shared folder for the store and the stream's progress")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--topics", help="comma-separated broker topics; needs --servers")
+    source.add_argument("--landing", help="folder in which JSON Lines files land")
+    parser.add_argument("--servers", help="broker addresses")
+    parser.add_argument("--every", default="10 seconds", help="time between batches")
+    parser.add_argument("--fold-every", type=int, default=FOLD_EVERY, help="batches between folds of the store")
+    parser.add_argument("--files-per-batch", type=int, default=1000)
+    parser.add_argument("--offsets-per-batch", type=int, default=5_000_000)
+    args = parser.parse_args(argv)
+    if args.topics and not args.servers:
+        parser.error("--topics needs --servers")
+    return args
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    from tracefold.session import build_session
+
+    if argv[:1] == ["reduce"]:
+        args = reduce_command(argv[1:])
+        start_reduction(build_session(app_name="tracefold-reduce"), args).awaitTermination()
+        return 0
     parser = argparse.ArgumentParser(prog="tracefold", description=__doc__.splitlines()[0])
-    parser.add_argument("job", nargs="?", help="job name; see --list")
+    parser.add_argument("job", nargs="?", help="job name, see --list; or reduce, see reduce --help")
     parser.add_argument("tables_dir", nargs="?", help="folder holding the input tables")
     parser.add_argument("output_dir", nargs="?", help="where the result is written as Parquet")
     parser.add_argument("--mode", default="errorifexists", help="DataFrameWriter save mode")
@@ -42,8 +89,6 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, tables_dir and output_dir are required")
     if args.job not in found:
         parser.error(f"unknown job {args.job!r}; see --list")
-    from tracefold.session import build_session
-
     spark = build_session(app_name=f"tracefold-{args.job}")
     found[args.job](spark, args.tables_dir).write.mode(args.mode).parquet(args.output_dir)
     return 0
