@@ -7,6 +7,7 @@ import pytest
 import tracefold.jobs as jobs
 import tracefold.landed_jobs as landed
 import tracefold.sql as sql
+import tracefold.upkeep_jobs as upkeep
 from tracefold.sql.compare import differences, duckdb_over
 
 CASES = {
@@ -18,6 +19,13 @@ CASES = {
     "write_batch": (landed.write_batch, sql.BATCH_ROWS_BY_FILE),
     "read_directory": (landed.read_directory, sql.LANDED_DIRECTORY_ROWS),
     "dictionary_churn": (landed.dictionary_churn, sql.DICTIONARY_CHURN_BY_FILE_BATCH),
+    "continuous_reduction": (upkeep.continuous_reduction, sql.STORE_FROM_BROKER_RECORDS),
+    "report_live_store": (upkeep.report_live_store, sql.PRINTED_STORE),
+    "seed_store_from_snapshot": (upkeep.seed_store_from_snapshot, sql.SEEDED_STORE),
+    "expire_store": (upkeep.expire_store, sql.UNEXPIRED_KEYS),
+    "lossless_archive": (upkeep.lossless_archive, sql.ARCHIVED_BODIES),
+    "event_time_timeline": (jobs.event_time_timeline, sql.EVENT_TIMES),
+    "code_location_counts": (jobs.code_location_counts, sql.CODE_LOCATIONS),
     "backfill_reduce": (jobs.backfill_reduce, sql.STORE_FROM_LANDED_FILES),
     "export_store_to_kv": (jobs.export_store_to_kv, sql.STORE_FROM_LANDED_FILES),
     "to_kv": (jobs.to_kv, sql.STORE_FROM_LANDED_FILES),

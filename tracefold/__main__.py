@@ -15,7 +15,7 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tracefold import jobs, landed_jobs
+from tracefold import jobs, landed_jobs, upkeep_jobs
 
 FOLD_EVERY = 360  # batches between folds of the store: an hour of 10 s batches
 
@@ -23,7 +23,7 @@ FOLD_EVERY = 360  # batches between folds of the store: an hour of 10 s batches
 def available_jobs() -> dict:
     """Public functions of the job modules that take ``(spark, tables_dir)``."""
     found = {}
-    for module in (jobs, landed_jobs):
+    for module in (jobs, landed_jobs, upkeep_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             own = fn.__module__ == module.__name__ and not name.startswith("_")
             if own and list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]:

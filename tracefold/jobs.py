@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracefold import session as sessions
-from tracefold.operators import audits, detect, messages, reduce, snapshot, trace_stats, windows
+from tracefold.operators import audits, detect, locations, messages, reduce, snapshot, trace_stats, windows
 from tracefold.functions.text import date_key_of, malformed_reason
 from tracefold.plans.store import ParquetStore
 from tracefold.sources import broker, kv
@@ -43,17 +43,18 @@ def _ready(spark: SparkSession) -> SparkSession:
     return sessions.prepare(spark)
 
 
-def _record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def record_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """The table of broker records as a stream."""
     _ready(spark)
     path = f"{tables_dir.rstrip('/')}/log_records.parquet"
-    return broker.read_record_files(spark, broker.single_file_glob(path), FILES_PER_TRIGGER)
+    return broker.read_record_files(spark, broker.single_file_glob(path), files_per_trigger)
 
 
 def _drained(spark: SparkSession, tables_dir: str, name: str, start: Callable[..., StreamingQuery]) -> str:
     """Run a record stream over all records there are; the folder it wrote to."""
     _ready(spark)
     folder = sessions.run_folder(spark, name)
-    start(_record_stream(spark, tables_dir), f"{folder}/out", f"{folder}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    start(record_stream(spark, tables_dir), f"{folder}/out", f"{folder}/checkpoint", AVAILABLE_NOW).awaitTermination()
     return f"{folder}/out"
 
 
@@ -90,7 +91,7 @@ def reduce_broker_to_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = sessions.run_folder(spark, "reduce-broker")
     store = ParquetStore(spark, f"{folder}/store")
     query = stream_reduce.reduce_records(
-        _record_stream(spark, tables_dir), store, f"{folder}/checkpoint", AVAILABLE_NOW,
+        record_stream(spark, tables_dir), store, f"{folder}/checkpoint", AVAILABLE_NOW,
         topics=messages.LOG_TOPICS, on_malformed="drop",
     )
     query.awaitTermination()
@@ -105,16 +106,21 @@ def reduce_broker_to_kv_store(spark: SparkSession, tables_dir: str) -> DataFrame
     The store here is the folder-backed client; pass a Redis factory to
     :func:`reduce_records_to_kv` for a live store.
     """
+    return kv.read_file_store(spark, fill_kv_store(spark, tables_dir))
+
+
+def fill_kv_store(spark: SparkSession, tables_dir: str) -> str:
+    """Reduce the record stream into a new folder-backed key-value store; its folder."""
     _ready(spark)
     folder = sessions.run_folder(spark, "reduce-kv")
     factory = kv.FileStoreClientFactory(f"{folder}/kv")
-    records = _record_stream(spark, tables_dir)
+    records = record_stream(spark, tables_dir)
     positions = kv.FileStoreClientFactory(f"{folder}/positions")
     query = reduce_records_to_kv(
         records, factory, positions, f"{folder}/checkpoint", AVAILABLE_NOW, on_malformed="drop", preview=f"{folder}/preview"
     )
     query.awaitTermination()
-    return kv.read_file_store(spark, f"{folder}/kv")
+    return f"{folder}/kv"
 
 
 def reduce_records_to_kv(records: DataFrame, client_factory, positions_factory, checkpoint: str, trigger: dict | None = None,
@@ -436,6 +442,11 @@ def exception_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trace_stats.exception_class_counts(_file_entries(spark, tables_dir, dedupe=False))
 
 
+def code_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many errors pass through each method of the stack traces, and how many start there."""
+    return locations.code_locations(_file_entries(spark, tables_dir, dedupe=False).dropDuplicates(["seq"]))
+
+
 def trace_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quantiles and the maximum of stored body sizes in bytes."""
     return trace_stats.trace_size_quantiles(_file_entries(spark, tables_dir, dedupe=False, keep_file=True))
@@ -474,6 +485,13 @@ def _dated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dated.dropDuplicates(list(messages.RECORD_ID))
 
 
+def event_time_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged error at the time it happened; its arrival tells morning from afternoon."""
+    entries = _broker_entries(table(spark, tables_dir, "log_records"), keep=("date_key",))
+    timed = entries.withColumn("event_time", detect.event_time(F.col("date_key"), F.col("ts"))).where("event_time IS NOT NULL")
+    return timed.select("event_time", "fingerprint", "topic", "partition", "offset").orderBy("event_time")
+
+
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Broker records that arrived an hour or more after the time written in their message."""
     return detect.late_messages(_dated_records(spark, tables_dir))

@@ -36,6 +36,23 @@ def message_time(date_key):
     return parse_lenient_12h(F.regexp_replace(date_key, r"^\[", ""))
 
 
+def _two_readings(date_key):
+    """Whether the hour of a date text stands for morning and afternoon: 1 to 12."""
+    hour = F.try_to_number(F.regexp_extract(date_key, r"^\[?\d+-\d+-\d+ (\d{1,6})", 1), F.lit("999999"))
+    return F.coalesce(hour.between(1, 12), F.lit(False))
+
+
+def event_time(date_key, ts):
+    """When a message was logged: the latest reading of its date that is not after the record time ``ts``.
+
+    If both readings are after it, the earlier one. Null for a text that does
+    not start with ``[`` and a date.
+    """
+    morning = F.when(date_key.startswith("["), message_time(date_key))
+    afternoon = morning + F.expr("INTERVAL 12 HOURS")
+    return F.when(_two_readings(date_key) & (afternoon <= ts), afternoon).otherwise(morning)
+
+
 def _delay_seconds(clock_skew_seconds: int):
     """Whether the afternoon reading of the message's date applies, and the delay from it to the record time.
 
@@ -43,9 +60,8 @@ def _delay_seconds(clock_skew_seconds: int):
     applies unless it is after the record time. Other hours have one reading.
     """
     gap = (F.unix_micros(F.col("ts")) - F.unix_micros(F.col("message_time"))) / F.lit(1_000_000)
-    hour = F.try_to_number(F.regexp_extract("date_key", r"^\[?\d+-\d+-\d+ (\d{1,6})", 1), F.lit("999999"))
     slack = float(clock_skew_seconds)
-    later = F.coalesce(hour.between(1, 12), F.lit(False)) & (gap >= _TWELVE_HOURS_S - slack)
+    later = _two_readings(F.col("date_key")) & (gap >= _TWELVE_HOURS_S - slack)
     return later, F.when(later, gap - _TWELVE_HOURS_S).when(gap >= -slack, gap)
 
 

@@ -13,6 +13,8 @@ and never carries the row's own value through.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -156,6 +158,19 @@ def dangling_occurrences(kv: DataFrame) -> DataFrame:
     return occ.join(dic, occ["value"] == known, "left_anti")
 
 
+def expired_keys(kv: DataFrame, keep_from: datetime) -> DataFrame:
+    """``key`` of each occurrence before ``keep_from``, and of each body that only such occurrences used.
+
+    Occurrences whose date does not parse stay, and so do bodies that none used.
+    """
+    rows = distinct_keys(kv.filter(F.col("key").startswith(OCCURRENCE_PREFIX)))
+    old = F.coalesce(parse_lenient_12h(_date_text_of_key(F.col("key"))) < F.lit(keep_from), F.lit(False))
+    rows = rows.withColumn("old", old)
+    unused = rows.groupBy("value").agg(F.bool_and("old").alias("all_old")).where("all_old AND value IS NOT NULL")
+    bodies = unused.select(F.concat(F.lit(DICTIONARY_PREFIX), "value").alias("key"))
+    return rows.where("old").select("key").unionByName(bodies)
+
+
 def dictionary_hash_check(kv: DataFrame) -> DataFrame:
     """Dictionary entries whose body does not hash to the fingerprint in their key.
 

@@ -43,6 +43,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracefold.functions.fingerprint import java_string_hash, xxhash64_fingerprint
+from tracefold.functions.keys import DICTIONARY_PREFIX, OCCURRENCE_PREFIX
 from tracefold.functions.text import body_of, date_key_of, fail_on_malformed, has_bracket, malformed_reason
 from tracefold.operators.reduce import to_kv
 
@@ -53,6 +54,7 @@ OWNER = "_owner"
 BASE = "base"
 BASE_MARKERS = "_base"
 RUNS_PER_LEVEL = 4
+BEFORE_ALL = -(1 << 63)  # the arrival position of loaded entries
 LOG, HASHES, QUARANTINE = "log", "hashes", "quarantine"
 
 
@@ -222,6 +224,27 @@ class ParquetStore:
         markers = new.select("batch_id").distinct().withColumn("committed_at", F.current_timestamp())
         _replace(markers, "batch_id").json(f"{self._table(COMMITS)}/gen={generation}")
 
+    def load_snapshot(self, kv: DataFrame, batch_id: int) -> int:
+        """Write the entries of a key-value snapshot as batch ``batch_id``; returns how many keys were skipped.
+
+        Any message reduced later replaces what was loaded. Keys outside both
+        collections, null values and fingerprints that are not 32-bit numbers
+        in plain decimal are skipped.
+        """
+        rows = kv.select("key", "value").distinct()
+        occurrence = F.col("key").startswith(OCCURRENCE_PREFIX)
+        date_key = F.substr(F.col("key"), F.lit(len(OCCURRENCE_PREFIX) + 1))
+        text = F.when(occurrence, F.col("value")).when(
+            F.col("key").startswith(DICTIONARY_PREFIX), F.substr(F.col("key"), F.lit(len(DICTIONARY_PREFIX) + 1)))
+        fingerprint = text.try_cast("int")
+        usable = F.col("value").isNotNull() & F.coalesce(fingerprint.cast("string") == text, F.lit(False))
+        none = F.lit(None)
+        row = F.when(occurrence, _row(LOG, date_key, fingerprint, none, none, "int")).otherwise(
+            _row(HASHES, fingerprint, fingerprint, F.col("value"), none, "int"))
+        loaded = rows.where(usable).select(row.alias("row")).select("row.*", F.lit(BEFORE_ALL).alias("seq"))
+        self._write(loaded, batch_id, None)
+        return rows.where(~usable).count()
+
     def write_batch(
         self, entries: DataFrame, batch_id: int, quarantine: DataFrame | None = None, preview: DataFrame | None = None
     ) -> bool:

@@ -41,29 +41,39 @@ class FileStoreClient:
         self.held: dict[str, tuple[int, str | None]] | None = None
 
     def set_many(self, pairs: list[tuple[str, str | None]], order: int = 0) -> None:
+        self._write([{"key": key, "value": value, "written": order} for key, value in pairs], order)
+
+    def delete_many(self, keys: list[str], order: int = 0) -> None:
+        self._write([{"key": key, "value": None, "written": order, "deleted": True} for key in keys], order)
+
+    def _write(self, rows: list[dict], order: int) -> None:
         name = f"{self.root}/w-{order:020d}-{uuid.uuid4().hex}.jsonl"
         with self.files.open_output_stream(name + ".tmp") as out:
-            for key, value in pairs:
-                out.write((json.dumps({"key": key, "value": value, "written": order}, ensure_ascii=False) + "\n").encode())
+            for row in rows:
+                out.write((json.dumps(row, ensure_ascii=False) + "\n").encode())
         self.files.move(name + ".tmp", name)
         if self.held is not None:
-            self.held.update({key: (order, value) for key, value in pairs})
+            self.held.update({row["key"]: (order, row["value"]) for row in rows})
 
     def _latest(self) -> dict[str, tuple[int, str | None]]:
         """The latest write of every key; this store is for small contents."""
         from pyarrow import fs
 
         latest: dict[str, tuple[int, str | None]] = {}
+        deleted: dict[str, int] = {}
         for info in self.files.get_file_info(fs.FileSelector(self.root)):
             if not info.path.endswith(".jsonl"):
                 continue
             with self.files.open_input_stream(info.path) as source:
                 rows = source.read().decode().split("\n")
             for row in map(json.loads, filter(None, rows)):
+                if row.get("deleted"):
+                    deleted[row["key"]] = max(row["written"], deleted.get(row["key"], 0))
+                    continue
                 seen = latest.get(row["key"])
                 if seen is None or row["written"] >= seen[0]:
                     latest[row["key"]] = (row["written"], row["value"])
-        return latest
+        return {key: write for key, write in latest.items() if write[0] >= deleted.get(key, write[0])}
 
     def get_many(self, keys: list[str]) -> list[str | None]:
         if self.held is None:
@@ -111,6 +121,9 @@ class RedisClient:
             pipe.set(key, value)
         pipe.execute()
 
+    def delete_many(self, keys: list[str], order: int = 0) -> None:
+        self._redis.delete(*keys)
+
     def scan(self, prefix: str, count: int = 1000) -> Iterator[tuple[str, str | None]]:
         pattern = "".join("\\" + c if c in "*?[]\\" else c for c in prefix) + "*"
         chunk: list[bytes] = []
@@ -185,10 +198,29 @@ def write_kv(
     unique.foreachPartition(write_partition)
 
 
+def delete_keys(keys: DataFrame, client_factory, chunk_size: int = 500, order: int | None = None) -> None:
+    """Delete every ``key`` from a store; keys that it does not hold are ignored."""
+    from tracefold.session import ship_code
+
+    ship_code()
+    order = time.time_ns() if order is None else order
+
+    def delete_partition(part: Iterable) -> None:
+        client = client_factory()
+        try:
+            while chunk := list(itertools.islice(part, chunk_size)):
+                client.delete_many([row["key"] for row in chunk], order)
+        finally:
+            client.close()
+
+    keys.select("key").foreachPartition(delete_partition)
+
+
 def read_file_store(spark: SparkSession, root: str) -> DataFrame:
     """Current contents of a folder-backed store, read by Spark: the latest write of each key."""
-    rows = spark.read.schema("key string, value string, written bigint").json(root)
-    return rows.groupBy("key").agg(F.max_by("value", "written").alias("value"))
+    rows = spark.read.schema("key string, value string, written bigint, deleted boolean").json(root)
+    latest = rows.groupBy("key").agg(F.max_by(F.struct("value", "deleted"), "written").alias("row"))
+    return latest.where("row.deleted IS NULL").select("key", "row.value")
 
 
 def _data_source_class():

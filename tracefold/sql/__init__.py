@@ -273,3 +273,48 @@ per_batch AS (SELECT fingerprint, batch_id, arg_max(body, seq) AS body FROM entr
 changes AS (SELECT fingerprint, body IS DISTINCT FROM lag(body) OVER (PARTITION BY fingerprint ORDER BY batch_id)
   AND lag(body) OVER (PARTITION BY fingerprint ORDER BY batch_id) IS NOT NULL AS changed FROM per_batch)
 SELECT fingerprint, count(*) AS batches, count(*) FILTER (WHERE changed) AS body_changes FROM changes GROUP BY fingerprint"""
+
+# For each location in the stack traces of landed messages: messages through it, messages thrown there, distinct traces.
+CODE_LOCATIONS = f"""WITH {FILE_ENTRIES},
+framed AS (SELECT DISTINCT seq, body, regexp_extract_all(body, '(?:^|[\\r\\n])\\tat ([^(\\r\\n]*)', 1) AS frames FROM entries),
+passed AS (SELECT seq, body, frames[1] AS first, unnest(list_distinct(frames)) AS location FROM framed)
+SELECT location, count(*) AS entries, CAST(sum(CASE WHEN location = first THEN 1 ELSE 0 END) AS BIGINT) AS thrown,
+  count(DISTINCT body) AS bodies FROM passed GROUP BY location"""
+
+_DATE = "substr(date_key, 2)"
+_HOUR = f"TRY_CAST(regexp_extract({_DATE}, '^\\d+-\\d+-\\d+ (\\d{{1,6}})', 1) AS BIGINT)"
+
+# Every record at the latest reading of its date that is not after its arrival.
+EVENT_TIMES = f"""WITH {BROKER_ENTRIES},
+dated AS (SELECT *, {parse_lenient_12h(_DATE)} AS morning, coalesce({_HOUR} BETWEEN 1 AND 12, false) AS two FROM entries WHERE date_key LIKE '[%')
+SELECT timezone('UTC', CASE WHEN two AND morning + INTERVAL 12 HOUR <= ts THEN morning + INTERVAL 12 HOUR ELSE morning END) AS event_time,
+  fingerprint, seq[2] AS topic, seq[3] AS "partition", seq[1] AS "offset" FROM dated WHERE morning IS NOT NULL"""
+
+_KEY_DATE = "replace(key, 'log:[', '')"
+
+# The store built from broker records, printed key by key.
+PRINTED_STORE = f"""WITH {BROKER_ENTRIES},
+{STORE_ROWS},
+timed AS (SELECT key, {parse_lenient_12h(_KEY_DATE)} AS t FROM store WHERE key LIKE 'log%')
+SELECT 'hashes' AS collection, key, CAST(NULL AS TIMESTAMPTZ) AS ts, 'key: ' || key || ' ' || chr(10) || 'value:' || value AS line FROM store WHERE key LIKE 'hashes%'
+UNION ALL SELECT 'log', timed.key, timezone('UTC', t), '[' || {format_12h('t')} || '] ' || coalesce(looked.value, 'null')
+FROM timed LEFT JOIN store looked ON looked.key = 'log:[' || {format_12h('t')} WHERE t IS NOT NULL"""
+
+# A snapshot's entries, replaced by those of landed messages.
+SEEDED_STORE = f"""WITH {FILE_ENTRIES},
+{STORE_ROWS},
+listed AS (SELECT DISTINCT key, value, CASE WHEN key LIKE 'log:%' THEN value WHEN key LIKE 'hashes:%' THEN substr(key, 8) END AS number FROM kv_dump WHERE value IS NOT NULL),
+loaded AS (SELECT key, value FROM listed WHERE CAST(TRY_CAST(number AS INTEGER) AS VARCHAR) = number)
+SELECT key, value FROM store UNION ALL SELECT key, value FROM loaded WHERE key NOT IN (SELECT key FROM store)"""
+
+# A snapshot without occurrences before 9 June 2025 and the bodies that only they used.
+UNEXPIRED_KEYS = f"""WITH listed AS (SELECT DISTINCT key, value FROM kv_dump),
+occ AS (SELECT key, value, coalesce({parse_lenient_12h(_KEY_DATE)} < TIMESTAMP '2025-06-09', false) AS old FROM listed WHERE key LIKE 'log:%'),
+unused AS (SELECT 'hashes:' || value AS key FROM occ WHERE value IS NOT NULL GROUP BY value HAVING bool_and(old))
+SELECT key, value FROM listed WHERE key NOT IN (SELECT key FROM occ WHERE old) AND key NOT IN (SELECT key FROM unused)"""
+
+# Every distinct trace body of the relayed messages, numbered among those that share its fingerprint.
+ARCHIVED_BODIES = f"""WITH msgs AS (SELECT DISTINCT seq, message FROM relay_files WHERE message IS NOT NULL AND strpos(message, ']') > 0),
+split AS (SELECT seq, substr(message, strpos(message, ']') + 1) AS body FROM msgs),
+bodies AS (SELECT {java_hash('body')} AS fingerprint, body, min(seq) AS first, count(*) AS messages FROM split GROUP BY body)
+SELECT fingerprint, CAST(row_number() OVER (PARTITION BY fingerprint ORDER BY first, encode(body)) - 1 AS INTEGER) AS variant, body, messages FROM bodies"""
