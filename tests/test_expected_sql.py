@@ -22,6 +22,7 @@ CASES = {
     "continuous_reduction": (upkeep.continuous_reduction, sql.STORE_FROM_BROKER_RECORDS),
     "report_live_store": (upkeep.report_live_store, sql.PRINTED_STORE),
     "seed_store_from_snapshot": (upkeep.seed_store_from_snapshot, sql.SEEDED_STORE),
+    "alert_new_errors": (upkeep.alert_new_errors, sql.FIRST_MESSAGES_OF_NEW_ERRORS),
     "expire_store": (upkeep.expire_store, sql.UNEXPIRED_KEYS),
     "lossless_archive": (upkeep.lossless_archive, sql.ARCHIVED_BODIES),
     "event_time_timeline": (jobs.event_time_timeline, sql.EVENT_TIMES),

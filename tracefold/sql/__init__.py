@@ -318,3 +318,10 @@ ARCHIVED_BODIES = f"""WITH msgs AS (SELECT DISTINCT seq, message FROM relay_file
 split AS (SELECT seq, substr(message, strpos(message, ']') + 1) AS body FROM msgs),
 bodies AS (SELECT {java_hash('body')} AS fingerprint, body, min(seq) AS first, count(*) AS messages FROM split GROUP BY body)
 SELECT fingerprint, CAST(row_number() OVER (PARTITION BY fingerprint ORDER BY first, encode(body)) - 1 AS INTEGER) AS variant, body, messages FROM bodies"""
+
+# The first message of each error that the snapshot does not know, by file and arrival position.
+FIRST_MESSAGES_OF_NEW_ERRORS = f"""WITH msgs AS (SELECT seq, message, file_name, file_modified, substr(message, strpos(message, ']') + 1) AS body
+  FROM log_files WHERE message IS NOT NULL AND strpos(message, ']') > 0),
+hashed AS (SELECT *, CAST({java_hash('body')} AS VARCHAR) AS key FROM msgs)
+SELECT key, arg_min(message, (file_modified, file_name, seq)) AS value FROM hashed
+WHERE 'hashes:' || key NOT IN (SELECT key FROM kv_dump) GROUP BY key"""

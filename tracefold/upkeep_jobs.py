@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 
 from tracefold import jobs
 from tracefold import session as sessions
+from tracefold.landed_jobs import ranked
 from tracefold.operators import archive, messages, snapshot
 from tracefold.plans.store import ParquetStore
 from tracefold.sources import kv
+from tracefold.streaming import alerts
 from tracefold.streaming.reduce import reduce_records
+from tracefold.streaming.windows import read_batches
 
 logger = logging.getLogger(__name__)
 
 FOLD_EVERY = 10  # batches
+LANDING_TURNS = 4
 KEEP_FROM = dt.datetime(2025, 6, 9, tzinfo=dt.timezone.utc)
 
 
@@ -91,3 +95,20 @@ def lossless_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     if lost:
         raise RuntimeError(f"{lost} messages differ between the input and the archive in {folder}")
     return dictionary
+
+
+def alert_new_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert for each error that a snapshot does not know, from files that land in a few turns."""
+    folder = sessions.run_folder(spark, "alerts")
+    fingerprint = F.substring_index("key", ":", -1).try_cast("int")
+    known = jobs.table(spark, tables_dir, "kv_dump").where(F.col("key").startswith("hashes:")).select(fingerprint.alias("fingerprint")).distinct()
+    lines = ranked(jobs.table(spark, tables_dir, "log_files"))
+    files = (lines.agg(F.max("batch_id")).first()[0] or 0) + 1
+    turn = F.floor(F.col("batch_id") * LANDING_TURNS / files)
+    schema = "seq bigint, message string, file_name string, file_modified timestamp"
+    for number in range(LANDING_TURNS):
+        landed = lines.where(turn == number).select("seq", "message", "file_name", "file_modified")
+        landed.write.mode("append").parquet(f"{folder}/landing")
+        stream = spark.readStream.schema(schema).parquet(f"{folder}/landing")
+        alerts.alert_new_errors(stream, known, f"{folder}/alerts", f"{folder}/checkpoint", jobs.AVAILABLE_NOW).awaitTermination()
+    return read_batches(spark, f"{folder}/alerts", alerts.ALERT_SCHEMA)
