@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import struct
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tracefold.llm import (cutting_stock, decontamination, language_id, line_dedup, ngram_model, ordinal_grades, secret_scan,
+from tracefold.llm import (cutting_stock, decontamination, language_id, line_dedup, ngram_model, ordinal_grades, quality_rules, secret_scan,
                            simhash_dedup, tables, textbytes, tokens, warc_archives)
 from tracefold.llm.components import connected_components
 
@@ -26,6 +27,26 @@ def test_words_and_lines_stay_within_their_text():
     assert [lines[a:b] for a, b in zip(first, first[1:])] == [(text or "").split("\n") for text in ODD_TEXTS]
 
 
+def _plain_measures(text):
+    """The counts of the quality rules, word by word."""
+    split = lambda part: [word for word in re.split("[\x20\x09-\x0D]+", part) if word]
+    words, lines = split(text), text.split("\n")
+    windows = [tuple(words[k : k + 8]) for k in range(len(words) - 7)]
+    again = {k + j for k, window in enumerate(windows) if windows.count(window) > 1 for j in range(8)}
+    repeats = sum(bool(split(line)) and line in lines[:k] for k, line in enumerate(lines))
+    return [len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), repeats, len(again)]
+
+
+def test_quality_counts_match_plain_python():
+    rng = random.Random(9)
+    texts = ["\n".join(" ".join(rng.choices(["a", "b#", "é中", "\t", "$ x"], k=rng.randrange(9))) for _ in range(rng.randrange(12))) for _ in range(200)]
+    texts += ODD_TEXTS + ["a b c d e f g h " * 3, "x\n\nx\n \n \nx"]
+    data, offsets = textbytes.text_bytes(pa.array(texts))
+    found = quality_rules.count_measures(data, offsets, textbytes.SpanHasher())
+    for k, text in enumerate(texts):
+        assert [int(found[name][k]) for name in quality_rules.MEASURES] == _plain_measures(text or ""), repr(text)
+
+
 def test_ngram_probabilities_sum_to_one():
     rng = np.random.default_rng(3)
     keys, counts = np.unique(rng.integers(0, 5, (4000, 4)) @ (64 ** np.arange(3, -1, -1)), return_counts=True)
