@@ -2,8 +2,10 @@
 
 One weight for each feature gives a document's score; ordered thresholds cut
 the scores into grades: ``P(grade <= k) = sigmoid(threshold[k] - score)``. The
-features are the words (letters only, case folded) and the last bytes of each
-written word, which show stray punctuation. Each counts once in a document.
+features are the words (letters only, case folded), how they begin, the last
+bytes of each written word, which show stray punctuation, and the classes of
+length and repetition that the text belongs to. Each counts once in a document.
+Most weights are zero, so that a long text is not judged by its many plain words.
 
 A null text is an empty text and has no features. Columns other than those
 named take no part, and pass unchanged through ``accepted``.
@@ -19,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracefold.llm.textbytes import SpanHasher, chunks, per_text, word_spans
+from tracefold.llm.textbytes import SpanHasher, chunks, per_text, scramble, word_spans
 
-MAX_RATED = 20_000  # ratings that the model learns from: those whose id has the smallest hashes
-MIN_RATED = 5  # ratings in which a feature must occur
-TAIL = 2  # bytes at the end of a written word
-EPOCHS = 200
-PENALTY = 0.5  # on squared weights, in ratings
+MAX_RATED = 10_000  # ratings that the model learns from: those whose id has the smallest hashes
+MIN_RATED = 10  # ratings in which a feature must occur
+HEAD, TAIL = 4, 2  # bytes at the start of a word, and at the end of a written one
+EPOCHS, SETTLED = 300, 20
+PENALTY = 2.0  # on the size of weights: a feature must explain more ratings than this
 
 NOT_LETTERS = np.ones(256, bool)
 NOT_LETTERS[65:91] = NOT_LETTERS[97:123] = NOT_LETTERS[128:] = False
@@ -33,13 +35,25 @@ NOT_LETTERS[65:91] = NOT_LETTERS[97:123] = NOT_LETTERS[128:] = False
 
 def features(data: np.ndarray, offsets: np.ndarray, plain: SpanHasher, folded: SpanHasher) -> tuple[np.ndarray, np.ndarray]:
     """The distinct 32-bit features of each text, one text after the other, and where each text's begin."""
+    text = np.arange(len(offsets) - 1, dtype=np.uint64) << np.uint64(32)
     starts, ends, first = word_spans(data, offsets, NOT_LETTERS)
-    words = folded(data, starts, ends) >> np.uint64(32)
+    of_word = np.repeat(text, np.diff(first))
+    words = np.unique(_feature(0, folded(data, starts, ends)) | of_word)
+    heads = _feature(1, folded(data, starts, np.minimum(ends, starts + HEAD))) | of_word
     starts, ends, first_written = word_spans(data, offsets)
-    tails = plain(data, np.maximum(starts, ends - TAIL), ends) >> np.uint64(32)
-    text = np.arange(len(offsets) - 1, dtype=np.uint64) << np.uint64(32)
-    both = np.unique(np.concatenate([words | np.repeat(text, np.diff(first)), tails | np.repeat(text, np.diff(first_written))]))
-    return both.astype(np.uint32), np.searchsorted(both, np.append(text, np.uint64(len(text)) << np.uint64(32)))
+    tails = _feature(2, plain(data, np.maximum(starts, ends - TAIL), ends)) | np.repeat(text, np.diff(first_written))
+
+    limits = np.append(text, np.uint64(len(text)) << np.uint64(32))
+    count, distinct = np.diff(first), np.diff(np.searchsorted(words, limits))
+    length = _feature(3, np.log2(count + 1).astype(np.uint64)) | text
+    repetition = _feature(4, (8 * distinct // np.maximum(count, 1)).astype(np.uint64)) | text
+    found = np.unique(np.concatenate([words, heads, tails, length, repetition]))
+    return found.astype(np.uint32), np.searchsorted(found, limits)
+
+
+def _feature(kind: int, value: np.ndarray) -> np.ndarray:
+    """32 bits for a value of one kind of feature."""
+    return scramble(value + np.uint64(kind)) >> np.uint64(32)
 
 
 @dataclass
@@ -65,25 +79,31 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def _only(used: np.ndarray, known: np.ndarray, column: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features in use, and the texts' columns and bounds without the others."""
+    keep = used[column]
+    kept = np.concatenate([[0], np.cumsum(keep)])
+    return known[used], (np.cumsum(used) - 1)[column[keep]].astype(np.int32), kept[bounds]
+
+
 def fit_grades(found: np.ndarray, first: np.ndarray, grades: np.ndarray, top: int) -> GradeModel:
-    """Maximum likelihood with a penalty on large weights, by gradient steps scaled for each weight.
+    """Maximum likelihood with a penalty on the size of weights, by gradient steps scaled for each weight.
 
     ``top`` is the best grade. Without ratings every document gets the same
     grades with even chances.
     """
     known, at, n = np.unique(found, return_inverse=True, return_counts=True)
-    used = n >= MIN_RATED
-    number = np.cumsum(used) - 1
-    keep = used[at]
-    column = number[at[keep]]
-    bounds = np.concatenate([[0], np.cumsum(keep)])[first]
-    sizes = np.diff(bounds)
-    weights, w_steps = np.zeros(int(used.sum())), np.full(int(used.sum()), 1e-8)
+    known, column, bounds = _only(n >= MIN_RATED, known, at, first)
+    weights, w_steps = np.zeros(len(known)), np.full(len(known), 1e-8)
     shares = np.array([(grades <= k).mean() if len(grades) else 0.5 for k in range(top)])
     cuts = np.log(np.clip(shares, 0.001, 0.999) / np.clip(1 - shares, 0.001, 0.999))
     free = np.concatenate([cuts[:1], np.log(np.maximum(np.diff(cuts), 1e-3))])  # the first cut, then the logs of the gaps
     f_steps = np.full(top, 1e-8)
-    for _ in range(EPOCHS if len(grades) else 0):
+    for epoch in range(EPOCHS if len(grades) else 0):
+        if epoch and epoch % SETTLED == 0:  # most weights are zero by now, and stay so
+            used = weights != 0
+            known, column, bounds = _only(used, known, column, bounds)
+            weights, w_steps = weights[used], w_steps[used]
         thresholds = free[0] + np.concatenate([[0], np.cumsum(np.exp(free[1:]))])
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         scores = per_text(weights[column], bounds)
@@ -91,15 +111,17 @@ def fit_grades(found: np.ndarray, first: np.ndarray, grades: np.ndarray, top: in
         lower = np.where(grades == 0, 0.0, _sigmoid(edges[grades] - scores))
         p = np.maximum(upper - lower, 1e-9)
         by_text = upper + lower - 1
-        slope = np.bincount(column, np.repeat(by_text, sizes), len(weights)) - PENALTY * weights
+        slope = np.bincount(column, np.repeat(by_text, np.diff(bounds)), len(weights))
         by_cut = np.bincount(grades, upper * (1 - upper) / p, top + 1)[:top] - np.bincount(grades, lower * (1 - lower) / p, top + 1)[1:]
         by_free = np.concatenate([[by_cut.sum()], [np.exp(free[k]) * by_cut[k:].sum() for k in range(1, top)]])
         w_steps += slope**2
         f_steps += by_free**2
-        weights += 0.3 * slope / np.sqrt(w_steps)
+        step = 0.3 / np.sqrt(w_steps)
+        moved = weights + step * slope
+        weights = np.sign(moved) * np.maximum(np.abs(moved) - step * PENALTY, 0)
         free += 0.1 * by_free / np.sqrt(f_steps)
     thresholds = free[0] + np.concatenate([[0], np.cumsum(np.exp(free[1:]))])
-    return GradeModel(known[used], weights, thresholds)
+    return GradeModel(known[weights != 0], weights[weights != 0], thresholds)
 
 
 def learn(docs: DataFrame, ratings: DataFrame, grade: str, top: int, id_col: str = "doc_id", text_col: str = "text") -> GradeModel:
@@ -107,6 +129,7 @@ def learn(docs: DataFrame, ratings: DataFrame, grade: str, top: int, id_col: str
     rated = ratings.select(F.col(id_col).alias("id"), F.expr(grade).cast("int").alias("grade")).where("id IS NOT NULL AND grade IS NOT NULL")
     rated = rated.groupBy("id").agg(F.min("grade").alias("grade")).orderBy(F.xxhash64("id"), "id").limit(MAX_RATED)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(rated), "id")
+    texts = texts.withColumn("same", F.xxhash64("text")).dropDuplicates(["same"])  # copies count as one rating
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plain, folded = SpanHasher(), SpanHasher(fold_case=True)
