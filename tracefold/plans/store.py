@@ -38,7 +38,6 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,20 +70,23 @@ class StoreOwnershipError(RuntimeError):
     """The store was written under another streaming checkpoint."""
 
 
-def has_files(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """Whether ``path`` holds data files of ``fmt`` that a committed Spark write left there.
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds data files that a committed Spark write left there.
 
-    The folder is listed, not read: a missing path fails the lookup, and a
-    write that never committed leaves only hidden temporary files, which the
-    listing skips.
+    The listing stops at the first such file. Hidden files, which an
+    unfinished write leaves, do not count.
     """
-    try:
-        reader = spark.read.format(fmt)
-        if fmt == "json":
-            reader = reader.schema("marker string")
-        return len(reader.load(path).inputFiles()) > 0
-    except AnalysisException:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
         return False
+    above = len(files.makeQualified(folder).toString())
+    listed = files.listFiles(folder, True)
+    while listed.hasNext():
+        steps = listed.next().getPath().toString()[above:].strip("/").split("/")
+        if not any(step.startswith(("_", ".")) for step in steps):
+            return True
+    return False
 
 
 def _row(collection: str, key: Column, fingerprint: Column, body: Column, reason: Column, fp_type: str) -> Column:
@@ -175,7 +177,7 @@ class ParquetStore:
     def claim(self, checkpoint: str) -> None:
         """Bind the store to ``checkpoint``; refuse a store already bound to another one."""
         owner_path = self._table(OWNER)
-        if has_files(self.spark, owner_path, "json"):
+        if has_files(self.spark, owner_path):
             owners = [r["checkpoint"] for r in self.spark.read.schema("checkpoint string").json(owner_path).collect()]
             if owners and owners[0] != checkpoint:
                 raise StoreOwnershipError(f"store {self.root} belongs to checkpoint {owners[0]}, not {checkpoint}")
@@ -188,7 +190,7 @@ class ParquetStore:
         runs = self._runs() if runs is None else runs
         if runs and batch_id <= runs[0].upto_batch:
             return True
-        return has_files(self.spark, self._partition(COMMITS, batch_id, _next_generation(runs)), "json")
+        return has_files(self.spark, self._partition(COMMITS, batch_id, _next_generation(runs)))
 
     def _write(self, rows: DataFrame, batch_id: int, preview: DataFrame | None) -> bool:
         runs = self._runs()
@@ -259,7 +261,7 @@ class ParquetStore:
     def _committed_in(self, generation: int | None) -> DataFrame:
         """``(gen, batch_id)`` with a commit marker, in one generation or (``None``) in all."""
         path = self._table(COMMITS) if generation is None else f"{self._table(COMMITS)}/gen={generation}"
-        if not has_files(self.spark, path, "json"):
+        if not has_files(self.spark, path):
             return self.spark.createDataFrame([], "gen int, batch_id int")
         if generation is None:
             markers = self.spark.read.schema("committed_at timestamp, gen int, batch_id int").json(path)
@@ -274,7 +276,7 @@ class ParquetStore:
     def _runs(self) -> list[Run]:
         """The runs in use, newest first."""
         path = self._table(BASE_MARKERS)
-        if not has_files(self.spark, path, "json"):
+        if not has_files(self.spark, path):
             return []
         markers = self.spark.read.schema("upto_batch int, oldest int, level int, v int").json(path)
         runs: list[Run] = []

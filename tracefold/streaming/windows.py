@@ -43,7 +43,7 @@ def write_batches(
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        if has_files(batch.sparkSession, f"{target}/_commits/batch_id={batch_id}", "json"):
+        if has_files(batch.sparkSession, f"{target}/_commits/batch_id={batch_id}"):
             return
         reduce(batch).write.mode("overwrite").parquet(f"{target}/rows/batch_id={batch_id}")
         batch.sparkSession.range(1).coalesce(1).write.mode("overwrite").json(f"{target}/_commits/batch_id={batch_id}")
