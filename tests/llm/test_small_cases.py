@@ -117,6 +117,16 @@ def test_edited_items_are_found(spark):
     assert scores[0] == 1 and 0.8 < scores[1] < 1 and 2 not in scores
 
 
+def test_edited_items_are_found_with_and_without_a_whole_copy(spark):
+    item = [f"w{k}" for k in range(30)]
+    edited = ["changed" if k % 5 == 4 else word for k, word in enumerate(item)]
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id int, text string")
+    for texts in ([edited], [edited, item], [edited, item[:12], item[10:22], item[18:]]):
+        docs = spark.createDataFrame([(k, " ".join(["before", *text, "after"])) for k, text in enumerate(texts)], "doc_id int, text string")
+        scores = {row["doc_id"]: row["score"] for row in decontamination.contaminated(docs, items).collect()}
+        assert 0.6 < scores[0] < 0.8
+
+
 def test_archives_round_trip_and_damage_is_reported(spark):
     # The damaged archives are made up for the test.
     payloads = [b"<p>" + str(k % 7).encode() * 50 for k in range(20)] + [b""]

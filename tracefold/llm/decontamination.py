@@ -1,10 +1,11 @@
 """Find documents that hold benchmark items, also in edited form.
 
-Items are cut into runs of three words. Of every few runs in a row, the one
-found in fewest documents is a seed. So each part of an item has a seed,
-and common phrases are none. Documents that hold a seed give the passage around
-it, which is aligned with the item word by word (Smith-Waterman). The score is
-what share of a perfect match the best alignment reaches.
+Items are cut into runs of three words. Documents that hold any run of an item
+give the passage around it. If the passage holds enough of the item's words to
+reach the least score, both are aligned word by word (Smith-Waterman). The score
+is what share of a perfect match the best alignment reaches.
+
+Every run counts, also a common one: an edited copy may have no other left.
 
 Words are letters and digits only, with A to Z in lower case. Tasks get a bit
 table of fixed size that tells which runs may matter; joins settle the rest.
@@ -16,14 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracefold.llm import tables
 from tracefold.llm.textbytes import SpanHasher, chunks, window_hashes, word_spans
 
-RUN = 3  # words in a seed
-SPACING = 4  # runs in a row of which the rarest is a seed
+RUN = 3  # words in a row that lead from a document to an item
 BITS = 24  # the bit table has 2**BITS bits, 2 MB
 MATCH, MISMATCH, GAP = 2, -1, -1
 CELLS = 4_000_000  # cells of alignment tables held at once
@@ -75,38 +75,8 @@ def _short(words: np.ndarray) -> np.ndarray:
     return np.maximum(words >> np.uint64(33), 2).astype(np.int32)
 
 
-def count_runs(docs: DataFrame, bits: np.ndarray, text_col: str) -> DataFrame:
-    """``run`` and ``docs``: in how many documents each run of the bit table occurs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = SpanHasher(fold_case=True)
-        for batch in batches:
-            found = []
-            for _, _, data, offsets in chunks(batch.column(0)):
-                _, first, runs, at = _runs(data, offsets, hasher)
-                hit = _in_table(runs, bits)
-                text = np.searchsorted(first, at[hit], "right")
-                order = np.lexsort((runs[hit], text))
-                runs, text = runs[hit][order], text[order]
-                new = np.ones(len(runs), bool)
-                new[1:] = (runs[1:] != runs[:-1]) | (text[1:] != text[:-1])
-                found.append(runs[new])
-            runs, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n.astype(np.int64))], ["run", "docs"])
-
-    return docs.select(text_col).mapInArrow(count, "run bigint, docs bigint").groupBy("run").agg(F.sum("docs").alias("docs"))
-
-
-def choose_seeds(items: DataFrame, counted: DataFrame) -> DataFrame:
-    """``item`` and ``run``: the rarest of every ``SPACING`` runs in a row; the smaller hash if several are."""
-    runs = items.select("item", F.posexplode("runs").alias("at", "run")).join(counted, "run", "left")
-    ahead = Window.partitionBy("item").orderBy("at").rowsBetween(0, SPACING - 1)
-    rarest = F.min(F.struct(F.coalesce("docs", F.lit(0)).alias("docs"), "run")).over(ahead)
-    return runs.select("item", rarest.getField("run").alias("run")).distinct()
-
-
 def passages(docs: DataFrame, bits: np.ndarray, reach: int, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``first_word``, ``words`` and ``runs``: each passage of up to ``reach`` words on either side of possible seeds."""
+    """``id``, ``first_word``, ``words`` and ``runs``: each passage of up to ``reach`` words on either side of runs in the bit table."""
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,20 +142,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5
     """
     items = tables.keep(item_words(benchmark, item_id_col, item_text_col), "benchmark-items")
     longest = items.where(F.size("runs") > 0).agg(F.max(F.size("words"))).first()[0]
-    runs = items.select(F.explode("runs").alias("run"))
-    counted = count_runs(docs, _bit_table(runs), text_col)
-    seeds = tables.keep(choose_seeds(items, counted), "benchmark-seeds")
-    found = passages(docs, _bit_table(seeds.select("run")), longest or 0, id_col, text_col)
+    runs = items.select("item", F.explode("runs").alias("run")).distinct()
+    found = passages(docs, _bit_table(runs.select("run")), longest or 0, id_col, text_col)
     found = tables.keep(found, "benchmark-passages")
-    pairs = found.withColumn("run", F.explode("runs")).join(seeds, "run").select("id", "first_word", "words", "item").distinct()
+    pairs = found.withColumn("run", F.explode("runs")).join(runs, "run").select("id", "first_word", "words", "item").distinct()
     pairs = pairs.join(items.select("item", F.col("words").alias("item_words")), "item")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             item = [np.asarray(x.values) for x in batch.column(3)]
             text = [np.asarray(x.values) for x in batch.column(2)]
-            order = np.argsort([len(x) for x in text])
-            best, end = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
+            best, end = np.zeros(len(item), np.int64), np.zeros(len(item), np.int64)
+            # No alignment matches more words of an item than the passage holds.
+            possible = np.flatnonzero([np.isin(a, b).sum() >= least_score * len(a) for a, b in zip(item, text)])
+            order = possible[np.argsort([len(text[k]) for k in possible])] if len(possible) else possible
             at = 0
             while at < len(order):
                 some = order[at : at + max(1, CELLS // (8 * len(text[order[min(at + 500, len(order) - 1)]]) + 1))][:500]
