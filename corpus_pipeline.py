@@ -21,9 +21,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return ordinal_grades.accepted(docs, model, jobs.GOOD)
 
 
+def _with_copies(texts: DataFrame) -> DataFrame:
+    """``doc`` of the texts that have a near duplicate among the others."""
+    groups = tables.keep(simhash_dedup.near_duplicates(texts, shingle=3, distance=3, id_col="doc"), "copied-texts")
+    shared = groups.groupBy("component_id").count().where("count > 1")
+    return groups.join(shared, "component_id").select("doc").distinct()
+
+
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that many documents hold, except from whole copies, which the next stage handles."""
-    kept = line_dedup.drop_repeated_lines(docs, jobs.REPEATED, least_left=0.2).select("doc.*")
+    """Drop the lines that many documents hold, except from whole copies, of which the next stage keeps one."""
+    kept = line_dedup.drop_repeated_lines(docs, jobs.REPEATED, least_left=0.2, copies=_with_copies).select("doc.*")
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

@@ -12,7 +12,7 @@ at either end and with A to Z in lower case. Empty keys are never dropped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -112,7 +112,7 @@ def lines_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     return named.mapInArrow(split, "doc bigint, key bigint")
 
 
-def _without(texts: pa.Array, dropped: pa.Array, least_left: float) -> pa.Array:
+def _without(texts: pa.Array, dropped: pa.Array) -> pa.Array:
     """Each text without the lines whose keys are listed for it, and how many lines it had and lost."""
     hasher = SpanHasher(fold_case=True)
     kept, n_lines, n_dropped = [], [], []
@@ -126,22 +126,22 @@ def _without(texts: pa.Array, dropped: pa.Array, least_left: float) -> pa.Array:
                 n_dropped.append(0)
                 continue
             stay = ~np.isin(keys[first[k - row] : first[k - row + 1]], np.asarray(gone))
-            rest = "\n".join(line for line, s in zip(text.split("\n"), stay) if s)
-            whole = len(rest) < least_left * len(text)
-            kept.append(text if whole else rest)
-            n_dropped.append(0 if whole else int((~stay).sum()))
+            kept.append("\n".join(line for line, s in zip(text.split("\n"), stay) if s))
+            n_dropped.append(int((~stay).sum()))
     counts = np.concatenate(n_lines) if n_lines else np.zeros(0, np.int64)
     return pa.StructArray.from_arrays(
         [pa.array(kept, pa.string()), pa.array(counts, pa.int64()), pa.array(n_dropped, pa.int64())], ["text", "n_lines", "n_dropped"]
     )
 
 
-def drop_repeated_lines(docs: DataFrame, least_docs: int, least_left: float = 0.0, batches: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, least_docs: int, least_left: float = 0.0, copies: Callable[[DataFrame], DataFrame] | None = None,
+                        batches: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc`` (the input row, its text without the repeated lines), ``n_lines`` (before) and ``n_dropped``.
 
     A line goes from every document if at least ``least_docs`` rows hold it.
-    But a text of which less than the share ``least_left`` would stay is left
-    whole: it is a copy of a document, not a page with boilerplate.
+    But copies of a document repeat all its lines. So the texts of which less
+    than the share ``least_left`` would stay go to ``copies`` (``doc``, ``text``),
+    and those whose ``doc`` it returns are left whole.
     A null text stays null and counts as one empty line; a text that loses all
     its lines becomes empty. ``doc`` is a struct of the input's columns, so
     their names cannot clash.
@@ -157,9 +157,12 @@ def drop_repeated_lines(docs: DataFrame, least_docs: int, least_left: float = 0.
     dropped = lines.join(repeated, "key").groupBy("doc").agg(F.collect_set("key").alias("dropped"))
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(id_col, text_col).alias("doc"))
 
-    @F.arrow_udf("text string, n_lines bigint, n_dropped bigint")
-    def changed(texts: pa.Array, dropped: pa.Array) -> pa.Array:
-        return _without(texts, dropped, least_left)
-
-    joined = rows.join(dropped, "doc", "left").withColumn("new", changed(F.col("row").getField(text_col), "dropped"))
+    changed = F.arrow_udf(_without, "text string, n_lines bigint, n_dropped bigint")
+    text = F.col("row").getField(text_col)
+    if copies:
+        dropped = tables.keep(dropped, "dropped-lines")
+        short = rows.join(dropped, "doc").withColumn("new", changed(text, "dropped")).where(F.length("new.text") < least_left * F.length(text))
+        whole = copies(tables.keep(short.select("doc", text.alias("text")), "mostly-repeated-texts"))
+        dropped = dropped.join(whole, "doc", "left_anti")
+    joined = rows.join(dropped, "doc", "left").withColumn("new", changed(text, "dropped"))
     return joined.select(F.col("row").withField(f"`{text_col}`", F.col("new.text")).alias("doc"), "new.n_lines", "new.n_dropped")
