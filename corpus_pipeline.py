@@ -35,23 +35,32 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
-    groups = simhash_dedup.near_duplicates(docs, shingle=3, distance=3)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the least id of each group of near duplicates; one without an id only if none has one.
+
+    Ids can be missing or repeated, so rows are told apart by a number that is stored with them.
+    """
+    numbered = tables.keep(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash_dedup.near_duplicates(numbered, shingle=3, distance=3, id_col="row_number")
+    named = tables.keep(groups.join(numbered.select("row_number", "doc_id"), "row_number"), "document-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")).alias("first")
+    kept = named.groupBy("component_id").agg(first).select("first.row_number")
+    copies = named.select("row_number").join(kept, "row_number", "left_anti")
+    return numbered.join(copies, "row_number", "left_anti").select(docs.columns)
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    leaks = decontamination.contaminated(docs, tables.read(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop the documents that hold a benchmark item; they are known by their text, as ids can be missing or repeated."""
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    leaks = decontamination.contaminated(hashed, tables.read(spark, sf_dir, "benchmark"), id_col="text_hash").select("text_hash").distinct()
+    return hashed.join(leaks, "text_hash", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the token ids of all documents into training sequences."""
-    pieces = tables.keep(packing.cut_documents(docs, jobs.SEQUENCE_TOKENS), "document-pieces")
-    placed = packing.pack(pieces.select("id", "start", "length"), jobs.SEQUENCE_TOKENS)
-    return pieces.join(placed.drop("length"), ["id", "start"]).withColumnRenamed("id", "doc_id")
+    cut = packing.cut_documents(docs, jobs.SEQUENCE_TOKENS).withColumn("piece", F.monotonically_increasing_id())
+    pieces = tables.keep(cut, "document-pieces")
+    placed = packing.pack(pieces.select("piece", "id", "start", "length"), jobs.SEQUENCE_TOKENS)
+    return pieces.join(placed.select("piece", "sequence_id", "offset"), "piece").drop("piece").withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
