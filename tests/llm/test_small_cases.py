@@ -180,6 +180,14 @@ def test_held_out_languages_and_grades(spark):
     assert graded.where("selected <> (grade = 1)").count() == 0
 
 
+def test_assigned_values_are_candidates(spark):
+    # The passwords are made up for the test.
+    text = "password=abc!d.e, then PWD: hunter and secret = \"three short words\" (token='x@1'). The key is here; id 0123456789abcdef."
+    docs = spark.createDataFrame([(1, text, "src")], "doc_id int, text string, source string")
+    found = [row["candidate"] for row in secret_scan.find_candidates(docs).orderBy("place").collect()]
+    assert found == ["abc!d.e", "hunter", "three short words", "x@1", "0123456789abcdef"]
+
+
 def test_secrets_are_told_from_other_strings(spark):
     # The keys and numbers are made up for the test.
     rng = random.Random(4)
