@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracefold.llm import decontamination, language_id, line_dedup, ngram_counts, ordinal_grades, packing, quality_rules, simhash_dedup, tables, warc_archives
+from tracefold.llm import decontamination, language_id, line_dedup, ngram_counts, ordinal_grades, packing, quality_rules, simhash_dedup, substring_dedup, tables, warc_archives
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,3 +95,10 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the documents that hold benchmark items, word for word or edited."""
     return decontamination.contaminated(tables.read(spark, tables_dir, "documents"), tables.read(spark, tables_dir, "benchmark"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every run of 35 words that occurs twice; what stays of each text is given by its SHA-256."""
+    kept = substring_dedup.drop_repeated_passages(tables.read(spark, tables_dir, "documents"))
+    text = F.coalesce("doc.text", F.lit("")).cast("binary")
+    return kept.select("doc.doc_id", "n_words", "n_removed", F.sha2(text, 256).alias("kept_sha256"))

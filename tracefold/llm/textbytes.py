@@ -124,9 +124,13 @@ class SpanHasher:
             self.down = np.cumprod(factors)
 
     def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        self._powers(len(data))
-        running = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(self.codes[data] * self.up[: len(data)], out=running[1:])
+        return self.runs(self.codes[data], starts, ends)
+
+    def runs(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of runs of 64-bit values, such as the hashes of words."""
+        self._powers(len(values))
+        running = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * self.up[: len(values)], out=running[1:])
         return scramble((running[ends] - running[starts]) * self.down[starts])
 
 
