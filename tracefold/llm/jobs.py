@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracefold.llm import decontamination, language_id, line_dedup, ngram_counts, ordinal_grades, packing, quality_rules, simhash_dedup, substring_dedup, tables, warc_archives
+from tracefold.llm import decontamination, language_id, line_dedup, ngram_counts, ordinal_grades, packing, quality_rules, simhash_dedup, substring_dedup, tables, target_resampling, vector_codes, warc_archives
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,3 +102,17 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     kept = substring_dedup.drop_repeated_passages(tables.read(spark, tables_dir, "documents"))
     text = F.coalesce("doc.text", F.lit("")).cast("binary")
     return kept.select("doc.doc_id", "n_words", "n_removed", F.sha2(text, 256).alias("kept_sha256"))
+
+
+def documents_like_the_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those whose words are like the benchmark's most often."""
+    docs, target = (tables.read(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return target_resampling.resample(docs, target, percent=10, seed=2024)
+
+
+def compressed_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compress each embedding to sixteen bytes, and report what that loses, also by label."""
+    codes, codebooks = vector_codes.compress(tables.read(spark, tables_dir, "embeddings"))
+    errors = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
+    joined = codes.join(errors, F.col("label").eqNullSafe(F.col("of")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256"))
