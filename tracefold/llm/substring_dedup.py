@@ -6,8 +6,9 @@ whose words also start anywhere else is removed, in all places.
 Each window has an anchor: the least of the hashes of its short word runs.
 Equal windows have equal anchors. So documents are cut into passages of
 windows that share an anchor, and the anchor names the shard that a passage is
-sent to. Passages that are equal within a task are sent once. Each shard holds
-an FM-index of its passages, through which they are streamed.
+sent to. Passages that are equal within a task are sent once. A passage whose
+anchor no other one has can match nothing. Of the rest each shard makes an
+FM-index, through which the passages are streamed.
 
 Word runs that are very frequent come last in the choice of anchors. Only
 windows made of nothing else then have such an anchor, and these are copies of
@@ -27,17 +28,17 @@ from pyspark.sql import functions as F
 
 from tracefold.llm import tables
 from tracefold.llm.textbytes import SpanHasher, chunks, scramble, window_hashes, word_spans
-from tracefold.llm.word_index import LONGEST, WordIndex
+from tracefold.llm.word_index import WordIndex
 
 WINDOW = 35
-ANCHOR = 5  # words in the runs that anchors are chosen from
+ANCHOR = 8  # words in the runs that anchors are chosen from
 SLOT_BITS = 20  # frequencies of word runs are counted in this many bits of their hashes
 SHORT_CODES = 1 << 15  # words that travel as two bytes
 SHARD_WORDS = 2_000_000  # words that a shard's index holds, about
 TASK_WORDS = 4_000_000  # words that a task cuts before it sends the passages
 
-PASSAGES = "shard bigint, doc binary, start binary, windows binary, low binary, high binary"
-_KEPT_LAST = np.uint64(1 << 63)
+PASSAGES = "shard bigint, doc binary, start binary, windows binary, anchor binary, low binary, high binary"
+_KEPT_LAST = np.uint64(1 << 31)
 
 
 def frequencies(texts: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
@@ -75,28 +76,28 @@ def frequencies(texts: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     return total, np.sort(words.to_numpy(np.int64).view(np.uint64)), frequent
 
 
-def anchors(words: np.ndarray, first: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word and anchor of each window."""
+def anchors(words: np.ndarray, first: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First window and number of windows of each passage, neighbours whose anchor is the same word run in the same place; and the anchors.
+
+    If a window's least run occurs in it twice, the first place counts. So a
+    window that comes again within a few words never lies in the same passage.
+    """
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     windows = np.flatnonzero(text[: len(text) - WINDOW + 1] == text[WINDOW - 1 :]) if len(text) >= WINDOW else np.zeros(0, np.int64)
+    if not len(windows):
+        return windows, windows, words[:0]
     runs, at = window_hashes(words, first, ANCHOR)
+    last = frequent[(runs >> np.uint64(64 - SLOT_BITS)).view(np.int64)]
     least = np.full(len(words), ~np.uint64(0))
-    least[at] = (runs >> np.uint64(1)) | np.where(frequent[(runs >> np.uint64(64 - SLOT_BITS)).view(np.int64)], _KEPT_LAST, np.uint64(0))
+    least[at] = (((runs >> np.uint64(33)) | np.where(last, _KEPT_LAST, np.uint64(0))) << np.uint64(32)) | at.astype(np.uint64)
     width = 1
     while width < WINDOW - ANCHOR + 1:
         step = min(width, WINDOW - ANCHOR + 1 - width)
         least[: len(least) - step] = np.minimum(least[: len(least) - step], least[step:])
         width += step
-    return windows, least[windows]
-
-
-def cut_passages(windows: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-    """Number of the first window of each passage: neighbours that share an anchor, as many as fit the index's patterns."""
-    new = np.ones(len(windows), bool)
-    new[1:] = (anchor[1:] != anchor[:-1]) | (np.diff(windows) != 1)
-    number = np.arange(len(windows))
-    begun = np.maximum.accumulate(np.where(new, number, 0))
-    return np.flatnonzero((number - begun) % (LONGEST - WINDOW + 1) == 0)
+    place = (least[windows] & np.uint64(0xFFFFFFFF)).view(np.int64)
+    begun = np.flatnonzero(np.append(True, np.diff(place) != 0))
+    return windows[begun], np.diff(np.append(begun, len(windows))), runs[np.searchsorted(at, place[begun])]
 
 
 def _gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -111,9 +112,12 @@ def _blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
 
 
-def _sent(shards: int, shard: np.ndarray, digest: np.ndarray, doc: np.ndarray, start: np.ndarray, windows: np.ndarray, first: np.ndarray,
+def _sent(shards: int, anchor: np.ndarray, digest: np.ndarray, doc: np.ndarray, start: np.ndarray, windows: np.ndarray, first: np.ndarray,
           codes: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The passages of a task by shard. Copies within the task are known to be repeated, so only one of them brings its words."""
+    anchor = scramble(anchor)
+    shard = (anchor % np.uint64(shards)).view(np.int64)
+    names = [column.split()[0] for column in PASSAGES.split(", ")]
     order = np.lexsort((digest, shard))
     new = np.ones(len(order), bool)
     new[1:] = (np.diff(digest[order]) != 0) | (np.diff(shard[order]) != 0)
@@ -122,11 +126,8 @@ def _sent(shards: int, shard: np.ndarray, digest: np.ndarray, doc: np.ndarray, s
     if len(copied):
         spread = np.append(np.arange(0, len(copied), 4096), len(copied))
         target = (scramble(digest[copied[spread[:-1]]]) % np.uint64(shards)).view(np.int64)
-        none = pa.nulls(len(target), pa.binary())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(target), _blobs(doc[copied], spread), _blobs(start[copied], spread), _blobs(windows[copied], spread), none, none],
-            ["shard", "doc", "start", "windows", "low", "high"],
-        )
+        places = [_blobs(column[copied], spread) for column in (doc, start, windows)]
+        yield pa.RecordBatch.from_arrays([pa.array(target), *places, *[pa.nulls(len(target), pa.binary())] * 3], names)
     kept, again = order[new], size > 1
     sizes = windows[kept].astype(np.int64) + WINDOW - 1
     words = codes[_gather(first[kept], sizes)]
@@ -140,10 +141,11 @@ def _sent(shards: int, shard: np.ndarray, digest: np.ndarray, doc: np.ndarray, s
             _blobs(doc[kept], bounds),
             _blobs(np.where(again, -1, start[kept]).astype(np.int32), bounds),
             _blobs(windows[kept], bounds),
+            _blobs((anchor[kept] >> np.uint64(32)).astype(np.uint32), bounds),
             _blobs(words.astype(np.uint16), word_bounds),
             _blobs((words[rare] >> 16).astype(np.uint16), rare_bounds),
         ],
-        ["shard", "doc", "start", "windows", "low", "high"],
+        names,
     )
 
 
@@ -157,19 +159,15 @@ def passages(texts: DataFrame, shards: int, common: np.ndarray, frequent: np.nda
             for row, _, data, offsets in chunks(batch.column(1)):
                 starts, ends, first = word_spans(data, offsets)
                 words = hasher(data, starts, ends)
-                windows, anchor = anchors(words, first, frequent)
-                if not len(windows):
+                at, count, anchor = anchors(words, first, frequent)
+                if not len(at):
                     continue
-                begun = cut_passages(windows, anchor)
-                count = np.diff(np.append(begun, len(windows)))
-                at = windows[begun]
                 text = np.searchsorted(first, at, "right") - 1
                 place = np.minimum(np.searchsorted(common, words), max(len(common) - 1, 0))
                 known = common[place] == words if len(common) else np.zeros(len(words), bool)
                 codes = np.where(known, place, SHORT_CODES | (words >> np.uint64(32)).view(np.int64)).astype(np.uint32)
-                shard = (scramble(anchor[begun]) % np.uint64(shards)).view(np.int64)
                 digest = hasher.runs(words, at, at + count + WINDOW - 1)
-                held.append([shard, digest, ids[row + text], (at - first[text]).astype(np.int32), count.astype(np.uint8), at + size, codes])
+                held.append([anchor, digest, ids[row + text], (at - first[text]).astype(np.int32), count.astype(np.uint8), at + size, codes])
                 size += len(codes)
                 if size >= TASK_WORDS:
                     yield from _sent(shards, *map(np.concatenate, zip(*held)))
@@ -211,26 +209,32 @@ def repeated_windows(index: WordIndex, text: np.ndarray, first: np.ndarray, wind
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
 
 
-def _search(doc: np.ndarray, start: np.ndarray, windows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _search(doc: np.ndarray, start: np.ndarray, windows: np.ndarray, anchor: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Repeated stretches of one shard's passages: document, first word, and number of words."""
     sizes = windows.astype(np.int64) + WINDOW - 1
     first = np.cumsum(sizes) - sizes
+    _, group, count = np.unique(anchor, return_inverse=True, return_counts=True)
+    met = np.flatnonzero(count[group] > 1)
+    doc, start, windows, sizes, first = doc[met], start[met], windows[met], sizes[met], first[met]
+    codes = codes[_gather(first, sizes)]
+    first = np.cumsum(sizes) - sizes
     digest = SpanHasher().runs(scramble(codes.astype(np.uint64)), first, first + sizes)
     order = np.argsort(digest, kind="stable")
-    new = np.append(True, np.diff(digest[order]) != 0)
+    new = np.ones(len(order), bool)
+    new[1:] = np.diff(digest[order]) != 0
     size = np.diff(np.append(np.flatnonzero(new), len(order)))
-    known = start < 0
-    copied = np.repeat((size > 1) | np.logical_or.reduceat(known[order], np.flatnonzero(new)), size)
-    whole = order[copied & ~known[order]]
-    kept = order[new]
-    sizes = sizes[kept]
-    text = np.zeros(sizes.sum() + len(kept) + 1, np.int64)
-    begins = np.cumsum(sizes + 1) - sizes
-    symbols = np.unique(codes, return_inverse=True)[1] + 1
-    text[_gather(begins, sizes)] = symbols[_gather(first[kept], sizes)]
-    alone = ~copied[new]
-    passage, low, high = repeated_windows(WordIndex(text), text, begins[alone], windows[kept][alone])
-    found = kept[alone][passage]
+    known = start[order] < 0
+    copied = np.repeat((size > 1) | np.logical_or.reduceat(known, np.flatnonzero(new)), size) if len(order) else known
+    whole = order[copied & ~known]
+    kept, alone = order[new], ~copied[new]
+    found = passage = low = high = np.zeros(0, np.int64)
+    if alone.any():
+        sizes = sizes[kept]
+        text = np.zeros(sizes.sum() + len(kept) + 1, np.int64)
+        begins = np.cumsum(sizes + 1) - sizes
+        text[_gather(begins, sizes)] = np.unique(codes[_gather(first[kept], sizes)], return_inverse=True)[1] + 1
+        passage, low, high = repeated_windows(WordIndex(text), text, begins[alone], windows[kept][alone])
+        found = kept[alone][passage]
     return (
         np.concatenate([doc[whole], doc[found]]),
         np.concatenate([start[whole], start[found] + low]),
@@ -266,7 +270,7 @@ def repeats(sent: DataFrame) -> DataFrame:
                 else:
                     codes = join(part, "low", np.uint16).astype(np.uint32)
                     codes[codes >= SHORT_CODES] |= join(part, "high", np.uint16).astype(np.uint32) << 16
-                    found = _search(doc, start, windows, codes)
+                    found = _search(doc, start, windows, join(part, "anchor", np.uint32), codes)
                 yield pa.RecordBatch.from_arrays([pa.array(x.astype(t)) for x, t in zip(found, (np.int64, np.int32, np.int32))], ["doc", "start", "length"])
 
     return sent.repartition("shard").sortWithinPartitions("shard").mapInArrow(search, "doc bigint, start int, length int")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-LONGEST = 64  # symbols by which suffixes are sorted, and so the longest pattern
+LONGEST = 64  # symbols by which suffixes are sorted at least, and so the longest pattern
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
