@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from golden import GOLDEN_MESSAGES, golden_frame
 from landing_files import write_landed
-from tracefold import jobs
 from tracefold.files import drain
 from tracefold.operators import messages, reduce, snapshot, trace_stats, windows
 from tracefold.plans.store import ParquetStore
 from tracefold.sources import broker, kv
+from tracefold.streaming import alerts, live
 from tracefold.streaming import reduce as stream_reduce
 from tracefold.streaming import windows as streams
 
@@ -47,12 +47,12 @@ def _sorted(frame):
 
 
 STATISTICS = {
-    "messages": (streams.record_messages, lambda s, out: streams.distinct_records(s, out, streams.MESSAGE_SCHEMA)),
-    "window counts": (streams.record_log, lambda s, out: windows.window_counts(streams.distinct_records(s, out, streams.ENTRY_SCHEMA))),
-    "distinct traces": (streams.record_log, lambda s, out: windows.window_distinct_fingerprints(
-        windows.window_counts(streams.distinct_records(s, out, streams.ENTRY_SCHEMA)))),
-    "estimated traces": (streams.record_sketches, lambda s, out: windows.estimate_window_sketches(streams.merged_sketches(s, out))),
-    "new traces": (streams.record_first_times, lambda s, out: trace_stats.new_fingerprints_per_day(streams.known_traces(s, out))),
+    "messages": (streams.record_messages, lambda s, out: streams.message_table(s, out).read()),
+    "window counts": (streams.record_counts, streams.counted_windows),
+    "distinct traces": (streams.record_counts, lambda s, out: windows.window_distinct_fingerprints(streams.counted_windows(s, out))),
+    "estimated traces": (streams.record_sketches, lambda s, out: windows.estimate_window_sketches(streams.sketch_table(s, out).read())),
+    "new traces": (streams.record_first_times, lambda s, out: trace_stats.new_fingerprints_per_day(streams.first_time_table(s, out).read())),
+    "incidents": (functools.partial(alerts.record_incidents, send=lambda records: None), lambda s, out: alerts.incident_table(s, out).read()),
 }
 
 
@@ -62,21 +62,37 @@ def test_statistics_do_not_depend_on_batches(spark, record_folders, scratch, nam
     results = []
     for count, folder in record_folders.items():
         out = f"{scratch}/{count}"
-        drain(start(broker.read_record_files(spark, folder, 1), f"{out}/rows", f"{out}/checkpoint", NOW))
+        drain(start(broker.read_record_files(spark, folder, 1), f"{out}/rows", f"{out}/checkpoint", trigger=NOW))
         results.append(_sorted(read(spark, f"{out}/rows")))
     assert results[0] and results[0] == results[1] == results[2]
 
 
 def test_key_value_store_equals_the_tables_over_many_batches(spark, record_folders, scratch):
-    factory, positions = kv.FileStoreClientFactory(f"{scratch}/kv"), kv.FileStoreClientFactory(f"{scratch}/positions")
     records = functools.partial(broker.read_record_files, spark, record_folders[20], 1)
-    drain(jobs.reduce_records_to_kv(records(), factory, positions, f"{scratch}/kv-checkpoint", NOW, "drop"))
+    live_store = kv.FolderStore(spark, f"{scratch}/kv")
+    live_store.upsert(spark.createDataFrame([("session:1", "kept"), ("log:[2025-06-02 01:00:01,000", "replaced")], "key string, value string"))
+    drain(live.reduce_records_to_kv(records(), live_store, f"{scratch}/kv-checkpoint", NOW, on_malformed="drop"))
     store = ParquetStore(spark, f"{scratch}/store")
     drain(stream_reduce.reduce_records(records(), store, f"{scratch}/checkpoint", NOW, on_malformed="drop", compact_every=3))
-    assert _sorted(kv.read_file_store(spark, f"{scratch}/kv")) == _sorted(store.kv())
+    assert _sorted(live_store.read()) == sorted([*_sorted(store.kv()), ("session:1", "kept")])
     assert store._runs() and store._runs()[0].upto_batch == 17  # folded while the stream ran
-    live = kv.read_kv(spark, [f"{scratch}/kv"], "", backend="files")
-    assert _sorted(snapshot.timeline_report(live)) == _sorted(snapshot.timeline_report(store.kv()))
+    assert _sorted(snapshot.timeline_report(live_store.read())) == _sorted(snapshot.timeline_report(store.kv()))
+
+
+def test_live_reduction_goes_on_after_a_stop(spark, scratch):
+    """Older messages that come after a restart do not replace newer ones."""
+    store = kv.FolderStore(spark, f"{scratch}/kv")
+    for offset, text in ((9, "[a] new"), (3, "[a] old"), (4, "no bracket")):
+        row = [(None, text.encode(), "logs", 0, offset, dt.datetime(2025, 6, 2), 0)]
+        spark.createDataFrame(row, broker.RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/records")
+        records = broker.read_record_files(spark, f"{scratch}/records")
+        drain(live.reduce_records_to_kv(records, store, f"{scratch}/checkpoint", NOW, on_malformed="drop"))
+        drain(live.inspect_records(records, f"{scratch}/inspected", f"{scratch}/inspected-checkpoint", NOW))
+    found = dict(store.read().collect())
+    assert found[f"hashes:{found['log:[a']}"] == " new" and len(found) == 3
+    quarantined = spark.read.parquet(f"{scratch}/inspected/quarantine")
+    assert [row["message"] for row in quarantined.collect()] == ["no bracket"]
+    assert spark.read.parquet(f"{scratch}/inspected/preview").count() == 3
 
 
 def test_service_reduces_what_lands_until_it_is_stopped(spark, scratch):

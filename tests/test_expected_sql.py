@@ -77,6 +77,12 @@ CASES = {
     "trace_lifetimes": (jobs.trace_lifetimes, sql.TRACE_LIFETIMES),
     "occurrence_loss_by_hour": (jobs.occurrence_loss_by_hour, sql.OCCURRENCE_LOSS_BY_HOUR),
     "quarantine_summary": (jobs.quarantine_summary, sql.QUARANTINE_PER_FILE_AND_REASON),
+    "last_day_timeline": (upkeep.last_day_timeline, sql.LAST_DAY_OF_LANDED_FILES),
+    "daily_error_report": (upkeep.daily_error_report, sql.ERRORS_PER_DAY),
+    "continuous_kv_reduction": (upkeep.continuous_kv_reduction, sql.SNAPSHOT_REPLACED_BY_BROKER_RECORDS),
+    "error_incidents": (upkeep.error_incidents, sql.INCIDENTS_OF_ERRORS),
+    "rolling_store": (upkeep.rolling_store, sql.STORE_OF_SEVEN_DAYS),
+    "triage_raised_errors": (upkeep.triage_raised_errors, sql.ERRORS_KNOWN_BEFORE),
 }
 
 FOLDERS = ["sf0.01", "odd"]

@@ -4,11 +4,13 @@
     python -m tracefold <job> <tables_dir> <output_dir> [--mode overwrite]
     python -m tracefold reduce <state_dir> --servers kafka:9092 --topics logs,logs-retry
     python -m tracefold reduce <state_dir> --landing /data/landing
+    python -m tracefold reduce <state_dir> --servers kafka:9092 --topics logs --redis cache:6379
 """
 
 from __future__ import annotations
 
 import argparse
+import functools
 import inspect
 import sys
 
@@ -32,12 +34,20 @@ def available_jobs() -> dict:
 
 
 def start_reduction(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
-    """Start the endless reduction of a topic list or a landing folder into ``<state_dir>/store``."""
+    """Start the endless reduction of a topic list or a landing folder into ``<state_dir>/store``, or of topics into a Redis store."""
     from tracefold.files import reduce_landing
     from tracefold.plans.store import ParquetStore
     from tracefold.sources.broker import read_topics
+    from tracefold.sources.kv import RedisStore
+    from tracefold.streaming import live
     from tracefold.streaming.reduce import reduce_records
 
+    if args.redis:
+        nodes, topics = args.redis.split(","), args.topics.split(",")
+        read = functools.partial(read_topics, spark, args.servers, args.topics, max_offsets_per_trigger=args.offsets_per_batch)
+        live.inspect_records(read(), f"{args.state_dir}/inspected", f"{args.state_dir}/inspected-checkpoint", {"processingTime": args.every}, topics)
+        store = RedisStore(spark, nodes, cluster=len(nodes) > 1)
+        return live.reduce_records_to_kv(read(), store, f"{args.state_dir}/live-checkpoint", {"processingTime": args.every}, topics, "drop")
     store = ParquetStore(spark, f"{args.state_dir}/store")
     checkpoint = f"{args.state_dir}/checkpoint"
     trigger = {"processingTime": args.every}
@@ -54,6 +64,7 @@ def reduce_command(argv: list[str]) -> argparse.Namespace:
     source.add_argument("--topics", help="comma-separated broker topics; needs --servers")
     source.add_argument("--landing", help="folder in which JSON Lines files land")
     parser.add_argument("--servers", help="broker addresses")
+    parser.add_argument("--redis", help="address of a Redis server, or of all nodes of a cluster, to fill instead of the table store; needs --topics")
     parser.add_argument("--every", default="10 seconds", help="time between batches")
     parser.add_argument("--fold-every", type=int, default=FOLD_EVERY, help="batches between folds of the store")
     parser.add_argument("--files-per-batch", type=int, default=1000)
@@ -61,6 +72,8 @@ def reduce_command(argv: list[str]) -> argparse.Namespace:
     args = parser.parse_args(argv)
     if args.topics and not args.servers:
         parser.error("--topics needs --servers")
+    if args.redis and not args.topics:
+        parser.error("--redis needs --topics")
     return args
 
 
@@ -70,7 +83,9 @@ def main(argv: list[str] | None = None) -> int:
 
     if argv[:1] == ["reduce"]:
         args = reduce_command(argv[1:])
-        start_reduction(build_session(app_name="tracefold-reduce"), args).awaitTermination()
+        spark = build_session(app_name="tracefold-reduce")
+        start_reduction(spark, args)
+        spark.streams.awaitAnyTermination()
         return 0
     parser = argparse.ArgumentParser(prog="tracefold", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name, see --list; or reduce, see reduce --help")

@@ -38,3 +38,8 @@ def occurrence_key(date_key: Column) -> Column:
 
 def dictionary_key(fingerprint: Column) -> Column:
     return F.concat(F.lit(DICTIONARY_PREFIX), fingerprint.cast("string"))
+
+
+def key_date_text(key: Column) -> Column:
+    """The date text that the timeline reads from an occurrence's store key."""
+    return F.replace(key, F.lit(OCCURRENCE_DATE_PREFIX), F.lit(""))

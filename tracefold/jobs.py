@@ -22,6 +22,7 @@ from tracefold.operators import audits, detect, locations, messages, reduce, sna
 from tracefold.functions.text import date_key_of, malformed_reason
 from tracefold.plans.store import ParquetStore
 from tracefold.sources import broker, kv
+from tracefold.streaming import live
 from tracefold.streaming import reduce as stream_reduce
 from tracefold.streaming import windows as stream_windows
 
@@ -29,7 +30,6 @@ logger = logging.getLogger(__name__)
 
 AVAILABLE_NOW = {"availableNow": True}
 FILES_PER_TRIGGER = 64  # record files in a micro-batch, so that a backlog drains in batches of known size
-KV_NODES = 2  # nodes that a snapshot is spread over
 FINAL_AFTER = "1 hour"  # how far behind the newest record a window's end must be before its count is final
 
 
@@ -101,57 +101,22 @@ def reduce_broker_to_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reduce_broker_to_kv_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The original job: broker records upserted as prefixed keys into a key-value store.
 
-    Each micro-batch is reduced to one row per key before it is written, so a
-    key is written at most once per batch, by one task with one connection.
-    The store here is the folder-backed client; pass a Redis factory to
-    :func:`reduce_records_to_kv` for a live store.
+    The store here is a folder; pass a :class:`tracefold.sources.kv.RedisStore`
+    to :func:`tracefold.streaming.live.reduce_records_to_kv` for a live one.
     """
-    return kv.read_file_store(spark, fill_kv_store(spark, tables_dir))
+    return fill_kv_store(record_stream(spark, tables_dir)).read()
 
 
-def fill_kv_store(spark: SparkSession, tables_dir: str) -> str:
-    """Reduce the record stream into a new folder-backed key-value store; its folder."""
-    _ready(spark)
+def fill_kv_store(records: DataFrame, start: DataFrame | None = None) -> kv.FolderStore:
+    """Reduce what a record stream holds into a new key-value store, which may ``start`` with some rows."""
+    spark = _ready(records.sparkSession)
     folder = sessions.run_folder(spark, "reduce-kv")
-    factory = kv.FileStoreClientFactory(f"{folder}/kv")
-    records = record_stream(spark, tables_dir)
-    positions = kv.FileStoreClientFactory(f"{folder}/positions")
-    query = reduce_records_to_kv(
-        records, factory, positions, f"{folder}/checkpoint", AVAILABLE_NOW, on_malformed="drop", preview=f"{folder}/preview"
-    )
-    query.awaitTermination()
-    return f"{folder}/kv"
-
-
-def reduce_records_to_kv(records: DataFrame, client_factory, positions_factory, checkpoint: str, trigger: dict | None = None,
-                         on_malformed: str = "fail", topics=messages.LOG_TOPICS, preview: str | None = None,
-                         preview_rows: int = stream_reduce.PREVIEW_ROWS):
-    """Start the broker-to-key-value reduction; malformed messages fail the job unless dropped.
-
-    Every key keeps the value of its highest ``(offset, topic, partition)``,
-    in whichever batch that came. ``positions_factory`` makes clients of a
-    second store (for Redis, another database) that holds these positions;
-    only the keys of a batch are looked up there. ``preview`` names a folder
-    that receives up to ``preview_rows`` raw records of every batch, one
-    partition per batch.
-    """
-    picked = records.filter(F.col("topic").isin(list(topics))).select(
-        messages.broker_seq().alias("seq"), F.col("value").cast("string").alias("message"),
-        "key", "value", "topic", "partition", "offset",
-    )
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if preview:
-            batch.select("key", "value", "topic", "partition", "offset").limit(preview_rows).write.mode(
-                "overwrite"
-            ).parquet(f"{preview}/batch_id={batch_id}")
-        entries = messages.entries_of(batch.select("seq", "message"), on_malformed)
-        kv.write_kv(reduce.reduce_to_positioned_kv(entries), client_factory, unique_keys=True, order=batch_id, positions=positions_factory)
-
-    return (
-        picked.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": "10 seconds"})).start()
-    )
+    store = kv.FolderStore(spark, f"{folder}/kv")
+    if start is not None:
+        store.upsert(start)
+    live.inspect_records(records, f"{folder}/inspected", f"{folder}/inspected-checkpoint", AVAILABLE_NOW).awaitTermination()
+    live.reduce_records_to_kv(records, store, f"{folder}/checkpoint", AVAILABLE_NOW, on_malformed="drop").awaitTermination()
+    return store
 
 
 def backfill(spark: SparkSession, log_files: DataFrame, store: ParquetStore, batch_id: int = 0) -> ParquetStore:
@@ -189,18 +154,17 @@ def export_store_to_kv(spark: SparkSession, tables_dir: str) -> DataFrame:
     _ready(spark)
     folder = sessions.run_folder(spark, "export")
     store = backfill(spark, _file_messages(spark, tables_dir), ParquetStore(spark, f"{folder}/store"))
-    factory = kv.FileStoreClientFactory(f"{folder}/kv")
-    kv.write_kv(store.kv(), factory, unique_keys=True)
-    return kv.read_file_store(spark, f"{folder}/kv")
+    target = kv.FolderStore(spark, f"{folder}/kv")
+    target.upsert(store.kv())
+    return target.read()
 
 
 def write_kv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the rows of a snapshot into a key-value store; the store afterwards."""
     _ready(spark)
-    folder = sessions.run_folder(spark, "write-kv")
-    factory = kv.FileStoreClientFactory(f"{folder}/kv")
-    kv.write_kv(_snapshot(spark, tables_dir), factory)
-    return kv.read_file_store(spark, f"{folder}/kv")
+    store = kv.FolderStore(spark, sessions.run_folder(spark, "write-kv"))
+    store.upsert(_snapshot(spark, tables_dir))
+    return store.read()
 
 
 # -- records and messages -----------------------------------------------------
@@ -208,7 +172,7 @@ def write_kv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode records of the log topics as a stream into ``(topic, partition, offset, message)``."""
     out = _drained(spark, tables_dir, "read-topics", stream_windows.record_messages)
-    return stream_windows.distinct_records(spark, out, stream_windows.MESSAGE_SCHEMA)
+    return stream_windows.message_table(spark, out).read()
 
 
 def preview_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -353,13 +317,10 @@ def timeline_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def import_kv_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct key under the occurrence prefix of a snapshot, read from store nodes that share its keys."""
-    rows = _snapshot(spark, tables_dir).withColumn("node", F.pmod(F.xxhash64("key"), F.lit(KV_NODES)))
-    folder = sessions.run_folder(spark, "import-kv")
-    nodes = [f"{folder}/node-{number}" for number in range(KV_NODES)]
-    for number, node in enumerate(nodes):
-        kv.write_kv(rows.where(F.col("node") == number), kv.FileStoreClientFactory(node), expired=True)
-    return kv.read_kv(spark, nodes, "log", backend="files")
+    """Every key under the occurrence prefix of a key-value store that holds a snapshot, read back from the store."""
+    store = kv.FolderStore(spark, sessions.run_folder(spark, "import-kv"))
+    store.upsert(_snapshot(spark, tables_dir), expired=True)
+    return store.read("log")
 
 
 def select_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -518,8 +479,7 @@ def error_spike_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- streaming statistics -----------------------------------------------------
 
 def _streamed_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = _drained(spark, tables_dir, "record-log", stream_windows.record_log)
-    return windows.window_counts(stream_windows.distinct_records(spark, out, stream_windows.ENTRY_SCHEMA))
+    return stream_windows.counted_windows(spark, _drained(spark, tables_dir, "record-counts", stream_windows.record_counts))
 
 
 def window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -535,7 +495,7 @@ def window_distinct_fingerprints(spark: SparkSession, tables_dir: str) -> DataFr
 def approx_distinct_fingerprints_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct traces per sliding window estimated from one HLL sketch per window."""
     out = _drained(spark, tables_dir, "window-sketches", stream_windows.record_sketches)
-    return windows.estimate_window_sketches(stream_windows.merged_sketches(spark, out))
+    return windows.estimate_window_sketches(stream_windows.sketch_table(spark, out).read())
 
 
 def window_counts_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -547,7 +507,7 @@ def window_counts_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame
 def new_fingerprints_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traces first seen per day; the stream keeps the known traces and their first times."""
     out = _drained(spark, tables_dir, "new-traces", stream_windows.record_first_times)
-    return trace_stats.new_fingerprints_per_day(stream_windows.known_traces(spark, out))
+    return trace_stats.new_fingerprints_per_day(stream_windows.first_time_table(spark, out).read())
 
 
 # -- store sizing ---------------------------------------------------------------

@@ -64,13 +64,6 @@ def reduce_to_kv(entries: DataFrame) -> DataFrame:
     return kv_candidates(entries).groupBy("key").agg(F.max_by("value", "seq").alias("value"))
 
 
-def reduce_to_positioned_kv(entries: DataFrame) -> DataFrame:
-    """``(key, value, position)`` of broker entries; positions are text that sorts like ``(offset, topic, partition)``."""
-    latest = kv_candidates(entries).groupBy("key").agg(F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq"))
-    position = F.format_string("%020d %s %010d", "seq.offset", "seq.topic", "seq.partition")
-    return latest.select("key", "value", position.alias("position"))
-
-
 def restore_messages(occurrences: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Rebuild ``date_key + "]" + body`` for each occurrence from its dictionary body.
 

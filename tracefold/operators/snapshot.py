@@ -26,6 +26,7 @@ from tracefold.functions.keys import (
     OCCURRENCE_DATE_PREFIX,
     OCCURRENCE_PREFIX,
     collection_of,
+    key_date_text,
 )
 
 
@@ -42,17 +43,13 @@ def select_collection(kv: DataFrame, name: str) -> DataFrame:
     return kv.select("key", "value").filter(F.col("key").startswith(prefix))
 
 
-def _date_text_of_key(key):
-    return F.replace(key, F.lit(OCCURRENCE_DATE_PREFIX), F.lit(""))
-
-
 def parse_times(kv: DataFrame, clock: int = 12) -> DataFrame:
     """``(key, ts)`` for every occurrence-collection row, ``ts`` null when the key does not parse.
 
     ``clock=12`` reads leniently like the original report; ``clock=24`` accepts
     only exact ``yyyy-MM-dd HH:mm:ss,SSS`` texts with true hours.
     """
-    text = _date_text_of_key(F.col("key"))
+    text = key_date_text(F.col("key"))
     ts = parse_lenient_12h(text) if clock == 12 else parse_strict_24h(text)
     return select_collection(kv, "log").select("key", ts.alias("ts"))
 
@@ -164,7 +161,7 @@ def expired_keys(kv: DataFrame, keep_from: datetime) -> DataFrame:
     Occurrences whose date does not parse stay, and so do bodies that none used.
     """
     rows = distinct_keys(kv.filter(F.col("key").startswith(OCCURRENCE_PREFIX)))
-    old = F.coalesce(parse_lenient_12h(_date_text_of_key(F.col("key"))) < F.lit(keep_from), F.lit(False))
+    old = F.coalesce(parse_lenient_12h(key_date_text(F.col("key"))) < F.lit(keep_from), F.lit(False))
     rows = rows.withColumn("old", old)
     unused = rows.groupBy("value").agg(F.bool_and("old").alias("all_old")).where("all_old AND value IS NOT NULL")
     bodies = unused.select(F.concat(F.lit(DICTIONARY_PREFIX), "value").alias("key"))

@@ -9,7 +9,7 @@ run on batch and streaming DataFrames; streams add a watermark first (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_LENGTH = "30 seconds"
@@ -23,12 +23,16 @@ def _window(ts: str, length: str, slide: str):
     return F.window(F.col(ts), length, slide)
 
 
-def window_counts(entries: DataFrame, ts: str = "ts", length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE) -> DataFrame:
-    """``(window_start, window_end, fingerprint, count)`` for windows with at least one entry."""
-    counted = entries.groupBy(_window(ts, length, slide).alias("w"), "fingerprint").agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    return counted.select(
+def window_counts(
+    entries: DataFrame, ts: str = "ts", length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE, counted: Column | None = None
+) -> DataFrame:
+    """``(window_start, window_end, fingerprint, count)`` for windows with at least one entry.
+
+    ``counted`` is the aggregate to report where a row stands for several entries.
+    """
+    count = F.count(F.lit(1)) if counted is None else counted
+    grouped = entries.groupBy(_window(ts, length, slide).alias("w"), "fingerprint").agg(count.alias("count"))
+    return grouped.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "fingerprint", "count"
     )
 

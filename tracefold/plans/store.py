@@ -8,8 +8,10 @@ Layout under ``root``::
     preview/gen=<g>/batch_id=<n>/                     up to ten raw records of batch n
     _commits/gen=<g>/batch_id=<n>/                    marker written after the rows of batch n
     _owner/                                   the streaming checkpoint this store belongs to
-    base/v=<k>/collection=<c>/                run k: the occurrences and dictionary of folded batches
+    base/v=<k>/collection=<c>/day=<d>/        run k: the occurrences (by parsed day) and dictionary of folded batches
     _base/v=<k>/                              marker of run k: which batches and older runs it holds
+    loaded/v=<k>/collection=<c>/              entries of the k-th snapshot that was loaded from elsewhere
+    _loaded/v=<k>/                            marker written after them
 
 The occurrence table and the dictionary table are the ``log`` and ``hashes``
 partitions of one write. A batch is one pass over its messages: each message
@@ -25,6 +27,10 @@ old runs stay untouched most of the time. Readers list the current generation
 and the runs in use, a number that grows with the logarithm of the batches; the
 per-batch reports read every generation.
 
+Runs are sorted by key, occurrences within the day of their parsed date, and have
+Bloom filters of their keys. So a report of one day opens that day's files, and a
+lookup of some keys skips the parts of files that do not hold them.
+
 Writes are idempotent: a batch overwrites its own folder, then writes its
 marker, and a batch that already has a marker is skipped. Readers use only
 marked batches, so a batch that failed half way is invisible until its retry
@@ -32,19 +38,28 @@ has finished. Readers resolve each key to the row with the highest
 ``(seq, batch_id)``, which makes the result independent of how messages fell
 into batches. A store belongs to one checkpoint, because a new checkpoint
 numbers its batches from 0 again; opening it with another one is refused.
+
+Loaded snapshots are not batches: they take no batch numbers and have no arrival
+position. A key keeps its loaded value until a message brings another one,
+whatever stream the messages come from.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tracefold.functions.dates import parse_lenient_12h
 from tracefold.functions.fingerprint import java_string_hash, xxhash64_fingerprint
-from tracefold.functions.keys import DICTIONARY_PREFIX, OCCURRENCE_PREFIX
+from tracefold.functions.keys import DICTIONARY_PREFIX, OCCURRENCE_PREFIX, key_date_text
 from tracefold.functions.text import body_of, date_key_of, fail_on_malformed, has_bracket, malformed_reason
 from tracefold.operators.reduce import to_kv
+from tracefold.operators.snapshot import timeline_report
 
 ROWS = "rows"
 PREVIEW = "preview"
@@ -53,7 +68,8 @@ OWNER = "_owner"
 BASE = "base"
 BASE_MARKERS = "_base"
 RUNS_PER_LEVEL = 4
-BEFORE_ALL = -(1 << 63)  # the arrival position of loaded entries
+LOADED = "loaded"
+LOADED_MARKERS = "_loaded"
 LOG, HASHES, QUARANTINE = "log", "hashes", "quarantine"
 
 
@@ -226,12 +242,13 @@ class ParquetStore:
         markers = new.select("batch_id").distinct().withColumn("committed_at", F.current_timestamp())
         _replace(markers, "batch_id").json(f"{self._table(COMMITS)}/gen={generation}")
 
-    def load_snapshot(self, kv: DataFrame, batch_id: int) -> int:
-        """Write the entries of a key-value snapshot as batch ``batch_id``; returns how many keys were skipped.
+    def load_snapshot(self, kv: DataFrame) -> int:
+        """Load the entries of a key-value snapshot; returns how many keys were skipped.
 
-        Any message reduced later replaces what was loaded. Keys outside both
-        collections, null values and fingerprints that are not 32-bit numbers
-        in plain decimal are skipped.
+        Messages replace what was loaded, whether they are reduced before or
+        after. A later snapshot replaces the values of an earlier one. Keys
+        outside both collections, null values and fingerprints that are not
+        32-bit numbers in plain decimal are skipped. Load while no stream runs.
         """
         rows = kv.select("key", "value").distinct()
         occurrence = F.col("key").startswith(OCCURRENCE_PREFIX)
@@ -243,10 +260,31 @@ class ParquetStore:
         none = F.lit(None)
         row = F.when(occurrence, _row(LOG, date_key, fingerprint, none, none, "int")).otherwise(
             _row(HASHES, fingerprint, fingerprint, F.col("value"), none, "int"))
-        loaded = rows.where(usable).select(row.alias("row")).select("row.*", F.lit(BEFORE_ALL).alias("seq"))
-        self._write(loaded, batch_id, None)
+        number = len(self._snapshots())
+        loaded = rows.where(usable).select(row.alias("row")).select("row.*")
+        loaded.write.mode("overwrite").partitionBy("collection").parquet(f"{self._table(LOADED)}/v={number}")
+        self._mark(f"{self._table(LOADED_MARKERS)}/v={number}")
         return rows.where(~usable).count()
 
+    def _snapshots(self) -> list[str]:
+        """Folders of the snapshots that were loaded completely, oldest first."""
+        number = 0
+        while has_files(self.spark, f"{self._table(LOADED_MARKERS)}/v={number}"):
+            number += 1
+        return [f"{self._table(LOADED)}/v={k}" for k in range(number)]
+
+    def _loaded_rows(self, collection: str, like: DataFrame | None) -> DataFrame | None:
+        """Loaded entries as rows that come before all others; ``like`` has the columns they are put together with."""
+        loaded = None
+        for number, folder in enumerate(folders := self._snapshots()):
+            rows = self.spark.read.schema("key string, fingerprint int, body string, reason string, collection string").parquet(folder)
+            rows = rows.where(F.col("collection") == collection).withColumn("batch_id", F.lit(number - len(folders)))
+            loaded = rows if loaded is None else loaded.unionByName(rows)
+        if loaded is None:
+            return None
+        position = like.schema["seq"].dataType if like is not None else "bigint"
+        return loaded.withColumn("seq", F.lit(None).cast(position))
+
     def write_batch(
         self, entries: DataFrame, batch_id: int, quarantine: DataFrame | None = None, preview: DataFrame | None = None
     ) -> bool:
@@ -254,8 +292,11 @@ class ParquetStore:
         return self._write(entry_rows(entries, quarantine), batch_id, preview)
 
     def commit(self, batch_id: int, generation: int | None = None) -> None:
+        self._mark(self._partition(COMMITS, batch_id, generation))
+
+    def _mark(self, folder: str) -> None:
         marker = self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
-        marker.coalesce(1).write.mode("overwrite").json(self._partition(COMMITS, batch_id, generation))
+        marker.coalesce(1).write.mode("overwrite").json(folder)
 
     # -- reading -------------------------------------------------------------
     def _committed_in(self, generation: int | None) -> DataFrame:
@@ -310,14 +351,15 @@ class ParquetStore:
             rows = rows.filter(F.col("batch_id") > after)
         return rows
 
-    def _run_rows(self, runs: list[Run], collection: str) -> DataFrame | None:
+    def _run_rows(self, runs: list[Run], collection: str, day: dt.date | None = None) -> DataFrame | None:
         if not runs:
             return None
         path = f"{self.root}/{BASE}"
         rows = self.spark.read.option("basePath", path).parquet(*(f"{path}/v={run.v}" for run in runs))
-        return rows.filter(F.col("collection") == collection).drop("v")
+        rows = rows.filter(F.col("collection") == collection)
+        return (rows if day is None else rows.filter(F.col("day") == F.lit(day))).drop("v", "day")
 
-    def _rows(self, collection: str, runs: list[Run] | None = None) -> DataFrame | None:
+    def _rows(self, collection: str, runs: list[Run] | None = None, day: dt.date | None = None) -> DataFrame | None:
         """The runs in use and the committed batches written since.
 
         ``runs`` are the runs already looked up for this read, if any, so that
@@ -325,14 +367,15 @@ class ParquetStore:
         """
         runs = self._runs() if runs is None else runs
         batches = self._batches(collection, after=runs[0].upto_batch if runs else None, generation=_next_generation(runs))
-        folded = self._run_rows(runs, collection)
-        if folded is None or batches is None:
-            return batches if folded is None else folded
-        return folded.unionByName(batches)
-
-    def occurrences(self, runs: list[Run] | None = None) -> DataFrame:
-        """``(date_key, fingerprint, last_seq)`` resolved over all committed batches."""
-        rows = self._rows(LOG, runs)
+        folded = self._run_rows(runs, collection, day)
+        parts = [self._loaded_rows(collection, folded if batches is None else batches), folded, batches]
+        if day is not None:
+            parts = [rows if rows is None else rows.filter(_day_of(F.col("key")) == F.lit(day)) for rows in parts]
+        return functools.reduce(DataFrame.unionByName, [rows for rows in parts if rows is not None]) if any(rows is not None for rows in parts) else None
+
+    def occurrences(self, runs: list[Run] | None = None, day: dt.date | None = None) -> DataFrame:
+        """``(date_key, fingerprint, last_seq)`` resolved over all committed batches, or only those whose date parses to ``day``."""
+        rows = self._rows(LOG, runs, day)
         if rows is None:
             return self.spark.createDataFrame([], "date_key string, fingerprint int, last_seq bigint")
         # fingerprints are INT for the Java hash and BIGINT for xxhash64
@@ -346,14 +389,38 @@ class ParquetStore:
         rows = self._rows(HASHES, runs)
         if rows is None:
             return self.spark.createDataFrame([], "fingerprint int, body string, last_seq bigint")
-        order = F.struct("seq", "batch_id")
-        return rows.groupBy("fingerprint").agg(F.max_by("body", order).alias("body"), F.max("seq").alias("last_seq"))
+        return _latest_bodies(rows)
 
     def kv(self) -> DataFrame:
         """The store as prefixed ``(key, value)`` rows."""
         runs = self._runs()
         return to_kv(self.occurrences(runs), self.dictionary(runs))
 
+    def last_day(self) -> dt.date | None:
+        """The last day that folded occurrences have a date on, read from the names of the folders."""
+        if not (runs := self._runs()):
+            return None
+        path = f"{self.root}/{BASE}"
+        rows = self.spark.read.option("basePath", path).parquet(*(f"{path}/v={run.v}" for run in runs))
+        return rows.agg(F.max("day")).first()[0]
+
+    def timeline(self, day: dt.date) -> DataFrame:
+        """``(ts, line)``: the printed timeline of one day, in time order. A fingerprint is looked up under a key of the same day."""
+        occurrences = self.occurrences(day=day)
+        return timeline_report(to_kv(occurrences, self.spark.createDataFrame([], "fingerprint int, body string")))
+
+    def lookup(self, date_keys: Sequence[str] = (), fingerprints: Sequence[int] = ()) -> DataFrame:
+        """``(key, value)`` of some occurrences and bodies; those that the store does not hold are left out.
+
+        Each key is a condition of its own, because Parquet tests a long list
+        of values only by its least and greatest.
+        """
+        same = lambda name, wanted: functools.reduce(Column.__or__, (F.col(name) == value for value in wanted), F.lit(False))
+        runs = self._runs()
+        dictionary = self._rows(HASHES, runs)
+        bodies = self.dictionary(runs) if dictionary is None else _latest_bodies(dictionary.where(same("key", map(str, fingerprints))))
+        return to_kv(self.occurrences(runs).where(same("date_key", date_keys)), bodies)
+
     def batch_rows(self) -> DataFrame:
         """``(batch_id, collection, key, value)``: what each committed batch wrote."""
         occ, dic = self._batches(LOG, all_generations=True), self._batches(HASHES, all_generations=True)
@@ -429,13 +496,25 @@ class ParquetStore:
                 if rows is not None:
                     folded = rows if folded is None else folded.unionByName(rows)
         latest = folded.groupBy("collection", "key").agg(F.max_by(F.struct("fingerprint", "body", "reason", "seq", "batch_id"), order).alias("row"))
-        result = latest.select("collection", "key", "row.*")
-        result.write.mode("overwrite").partitionBy("collection").parquet(f"{self.root}/{BASE}/v={version}")
+        result = latest.select("collection", "key", "row.*", F.when(F.col("collection") == LOG, _day_of(F.col("key"))).alias("day"))
+        layout = ["collection", "day", "key"]
+        writer = result.repartitionByRange(*layout).sortWithinPartitions(*layout).write.mode("overwrite").partitionBy("collection", "day")
+        writer.option("parquet.bloom.filter.enabled#key", "true").parquet(f"{self.root}/{BASE}/v={version}")
         marker = self.spark.createDataFrame([(upto, oldest, level)], "upto_batch int, oldest int, level int")
         marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/{BASE_MARKERS}/v={version}")
         return version
 
 
+def _latest_bodies(rows: DataFrame) -> DataFrame:
+    order = F.struct("seq", "batch_id")
+    return rows.groupBy("fingerprint").agg(F.max_by("body", order).alias("body"), F.max("seq").alias("last_seq"))
+
+
+def _day_of(date_key: Column) -> Column:
+    """The day of an occurrence's date, read as the timeline reads it; null when it does not parse."""
+    return F.to_date(parse_lenient_12h(key_date_text(F.concat(F.lit(OCCURRENCE_PREFIX), date_key))))
+
+
 def _replace(rows: DataFrame, *partitions: str) -> DataFrameWriter:
     """A writer that replaces only the partitions that ``rows`` has."""
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)

@@ -1,276 +1,170 @@
-"""Key-value store connector: upsert ``(key, value)`` rows and load keys by prefix.
+"""Key-value stores: upsert ``(key, value)`` rows, delete keys, and load keys by prefix.
 
-Writing runs in the executors with one client per task; rows are sent in
-pipelined chunks, each key once, with no expiry. Reading is a Python data
-source with one partition per store node, each scanning its node's keys under
-a prefix with a cursor.
+Both kinds of store have the same three methods:
 
-Two backends:
+* :class:`RedisStore`, a Redis server or cluster. It needs the ``redis`` Python
+  package on the executors. Every writing task opens one connection and sends
+  its rows in pipelined chunks. Readers stream Arrow batches; the nodes of a
+  cluster are split by hash slots, so many tasks share a node.
+* :class:`FolderStore`, a folder in any filesystem that Spark knows. Every
+  write adds a table to it, and Spark finds the latest write of each key. It
+  exchanges snapshots and stands in where there is no server.
 
-* ``RedisClientFactory`` for a Redis deployment; it needs the ``redis`` Python
-  package on the executors.
-* ``FileStoreClientFactory``, a folder-backed store with the same interface,
-  for tests and for exchanging snapshots as files. The folder may lie in any
-  filesystem that its address names. Each write call adds one JSON Lines file;
-  of a key's writes that with the highest order wins. The order is given by the
-  job, not by the clocks of the machines that write.
-
-A stream whose batches overlap can keep the position of every key's latest write
-in a second store (``positions``); a write then counts only if it is newer.
+No write sets an expiry.
 """
 
 from __future__ import annotations
 
 import itertools
-import json
 import time
-import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracefold.session import ship_code
+
+HASH_SLOTS = 16384  # of a Redis cluster
+ROW_SCHEMA = "key string, value string"
+
+
+class FolderStore:
+    """Keys and values in a folder; each write is a table of its own, numbered by the driver's clock."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def upsert(self, rows: DataFrame, expired: bool = False) -> None:
+        """Write ``(key, value)`` rows. Null values are skipped, or kept as the mark of an expired key."""
+        rows = rows.select("key", "value")
+        self._add((rows if expired else rows.where("value IS NOT NULL")).withColumn("deleted", F.lit(False)))
+
+    def delete(self, keys: DataFrame) -> None:
+        """Delete every ``key``; others are ignored."""
+        self._add(keys.select("key", F.lit(None).cast("string").alias("value"), F.lit(True).alias("deleted")))
+
+    def _add(self, rows: DataFrame) -> None:
+        rows.write.parquet(f"{self.root}/written={time.time_ns()}")
+
+    def read(self, prefix: str = "") -> DataFrame:
+        """``(key, value)`` of every key that starts with ``prefix``, each once."""
+        rows = self.spark.read.schema(f"{ROW_SCHEMA}, deleted boolean, written bigint").parquet(self.root)
+        latest = rows.where(F.col("key").startswith(prefix)).groupBy("key").agg(F.max_by(F.struct("value", "deleted"), "written").alias("row"))
+        return latest.where("NOT row.deleted").select("key", "row.value")
+
+
+def _connect(node: str, db: int):
+    try:
+        import redis
+    except ImportError as exc:
+        raise ImportError("the redis package is needed to talk to a Redis store") from exc
+    host, _, port = node.partition(":")
+    return redis.Redis(host=host, port=int(port or 6379), db=db)
+
+
+def _connect_cluster(node: str):
+    from redis.cluster import RedisCluster
+
+    host, _, port = node.partition(":")
+    return RedisCluster(host=host, port=int(port or 6379))
+
 
-class FileStoreClient:
-    def __init__(self, root: str):
-        from pyarrow import fs
-
-        local = "://" not in root and not root.startswith("file:")
-        self.files, self.root = (fs.LocalFileSystem(), root) if local else fs.FileSystem.from_uri(_full_address(root))
-        self.files.create_dir(self.root, recursive=True)
-        self.held: dict[str, tuple[int, str | None]] | None = None
-
-    def set_many(self, pairs: list[tuple[str, str | None]], order: int = 0) -> None:
-        self._write([{"key": key, "value": value, "written": order} for key, value in pairs], order)
-
-    def delete_many(self, keys: list[str], order: int = 0) -> None:
-        self._write([{"key": key, "value": None, "written": order, "deleted": True} for key in keys], order)
-
-    def _write(self, rows: list[dict], order: int) -> None:
-        name = f"{self.root}/w-{order:020d}-{uuid.uuid4().hex}.jsonl"
-        with self.files.open_output_stream(name + ".tmp") as out:
-            for row in rows:
-                out.write((json.dumps(row, ensure_ascii=False) + "\n").encode())
-        self.files.move(name + ".tmp", name)
-        if self.held is not None:
-            self.held.update({row["key"]: (order, row["value"]) for row in rows})
-
-    def _latest(self) -> dict[str, tuple[int, str | None]]:
-        """The latest write of every key; this store is for small contents."""
-        from pyarrow import fs
-
-        latest: dict[str, tuple[int, str | None]] = {}
-        deleted: dict[str, int] = {}
-        for info in self.files.get_file_info(fs.FileSelector(self.root)):
-            if not info.path.endswith(".jsonl"):
-                continue
-            with self.files.open_input_stream(info.path) as source:
-                rows = source.read().decode().split("\n")
-            for row in map(json.loads, filter(None, rows)):
-                if row.get("deleted"):
-                    deleted[row["key"]] = max(row["written"], deleted.get(row["key"], 0))
-                    continue
-                seen = latest.get(row["key"])
-                if seen is None or row["written"] >= seen[0]:
-                    latest[row["key"]] = (row["written"], row["value"])
-        return {key: write for key, write in latest.items() if write[0] >= deleted.get(key, write[0])}
-
-    def get_many(self, keys: list[str]) -> list[str | None]:
-        if self.held is None:
-            self.held = self._latest()
-        return [self.held.get(key, (0, None))[1] for key in keys]
-
-    def scan(self, prefix: str) -> Iterator[tuple[str, str | None]]:
-        for key, (_, value) in self._latest().items():
-            if key.startswith(prefix):
-                yield key, value
-
-    def close(self) -> None:
-        return None
-
-
-def _full_address(root: str) -> str:
-    """``file:/x``, as Hadoop writes it, as ``file:///x``."""
-    return "file:///" + root[len("file:"):].lstrip("/") if root.startswith("file:") else root
-
-
-class FileStoreClientFactory:
-    """Picklable factory of :class:`FileStoreClient` for one folder."""
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def __call__(self) -> FileStoreClient:
-        return FileStoreClient(self.root)
-
-
-class RedisClient:
-    def __init__(self, host: str, port: int, db: int):
-        try:
-            import redis
-        except ImportError as exc:
-            raise ImportError("the redis package is needed to talk to a Redis store") from exc
-        self._redis = redis.Redis(host=host, port=port, db=db)
-
-    def get_many(self, keys: list[str]) -> list[str | None]:
-        return [None if value is None else value.decode("utf-8") for value in self._redis.mget(keys)]
-
-    def set_many(self, pairs: list[tuple[str, str]], order: int = 0) -> None:
-        pipe = self._redis.pipeline(transaction=False)
-        for key, value in pairs:
-            pipe.set(key, value)
-        pipe.execute()
-
-    def delete_many(self, keys: list[str], order: int = 0) -> None:
-        self._redis.delete(*keys)
-
-    def scan(self, prefix: str, count: int = 1000) -> Iterator[tuple[str, str | None]]:
+class RedisStore:
+    """A Redis server (``nodes`` has one address) or, with ``cluster``, the nodes that hold a cluster's keys."""
+
+    def __init__(self, spark: SparkSession, nodes: Sequence[str], db: int = 0, cluster: bool = False, splits: int = 16, chunk_size: int = 500):
+        if len(nodes) != 1 and not cluster:
+            raise ValueError("several nodes need cluster=True")
+        self.spark, self.nodes, self.db, self.cluster, self.splits, self.chunk_size = spark, list(nodes), db, cluster, splits, chunk_size
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Write ``(key, value)`` rows; null values are skipped."""
+        self._send(rows.where("value IS NOT NULL").select("key", "value"), lambda pipe, row: pipe.set(row["key"], row["value"]))
+
+    def delete(self, keys: DataFrame) -> None:
+        """Delete every ``key``; others are ignored."""
+        self._send(keys.select("key"), lambda pipe, row: pipe.delete(row["key"]))
+
+    def _send(self, rows: DataFrame, command) -> None:
+        ship_code()
+        node, db, cluster, chunk_size = self.nodes[0], self.db, self.cluster, self.chunk_size
+
+        def send(part: Iterable) -> None:
+            client = _connect_cluster(node) if cluster else _connect(node, db)
+            try:
+                while chunk := list(itertools.islice(part, chunk_size)):
+                    pipe = client.pipeline() if cluster else client.pipeline(transaction=False)
+                    for row in chunk:
+                        command(pipe, row)
+                    pipe.execute()
+            finally:
+                client.close()
+
+        rows.foreachPartition(send)
+
+    def read(self, prefix: str = "") -> DataFrame:
+        """``(key, value)`` of every key that starts with ``prefix``, each once."""
+        ship_code()
+        self.spark.dataSource.register(_data_source_class())
+        options = {"nodes": ",".join(self.nodes), "db": self.db, "cluster": self.cluster, "splits": self.splits, "prefix": prefix, "chunk": self.chunk_size}
+        # A scan may list a key twice while the server resizes its table.
+        return self.spark.read.format("tracefold_redis").options(**options).load().dropDuplicates(["key"])
+
+
+def _listed_keys(client, prefix: str, slots: range | None, count: int) -> Iterator[list[bytes]]:
+    """Chunks of a node's keys under ``prefix``: those of some hash slots, or all."""
+    if slots is None:
         pattern = "".join("\\" + c if c in "*?[]\\" else c for c in prefix) + "*"
-        chunk: list[bytes] = []
-        for key in self._redis.scan_iter(match=pattern, count=count):
-            chunk.append(key)
-            if len(chunk) >= count:
-                yield from self._values(chunk)
-                chunk = []
-        if chunk:
-            yield from self._values(chunk)
-
-    def _values(self, keys: list[bytes]) -> Iterator[tuple[str, str | None]]:
-        for key, value in zip(keys, self._redis.mget(keys)):
-            yield key.decode("utf-8"), None if value is None else value.decode("utf-8")
-
-    def close(self) -> None:
-        self._redis.close()
-
-
-class RedisClientFactory:
-    """Picklable factory of Redis clients for one node."""
-
-    def __init__(self, host: str, port: int = 6379, db: int = 0):
-        self.host, self.port, self.db = host, port, db
-
-    def __call__(self) -> RedisClient:
-        return RedisClient(self.host, self.port, self.db)
-
-
-def write_kv(
-    rows: DataFrame, client_factory, chunk_size: int = 500, unique_keys: bool = False, order: int | None = None, positions=None,
-    expired: bool = False,
-) -> None:
-    """Upsert ``(key, value)`` rows, each key once, null values skipped, no expiry.
-
-    Keys are made unique before writing (a key listed twice is one copy)
-    unless the caller vouches for it with ``unique_keys``, as for store rows
-    that come out of a grouping by key. Every task opens one client and sends
-    its rows in pipelined chunks.
-
-    ``order`` numbers this call among all writes (by default the driver's
-    clock). ``positions`` is the factory of a second store with the position of
-    each key's latest write; rows then have a ``position``, text that sorts, and
-    are skipped unless it is higher than the stored one. ``expired`` also writes
-    null values, which stand for keys that expired, where the store allows it.
-    """
-    from tracefold.session import ship_code
-
-    ship_code()
-    wanted = rows if expired else rows.filter(F.col("value").isNotNull())
-    unique = wanted.select("key", "value", *(["position"] if positions else []))
-    if not unique_keys:
-        unique = unique.dropDuplicates(["key"])
-    order = time.time_ns() if order is None else order
-
-    def write_partition(part: Iterable) -> None:
-        client, known = client_factory(), positions() if positions else None
-        try:
-            while chunk := list(itertools.islice(part, chunk_size)):
-                if known:
-                    held = known.get_many([row["key"] for row in chunk])
-                    chunk = [row for row, position in zip(chunk, held) if position is None or row["position"] > position]
-                if chunk:
-                    client.set_many([(row["key"], row["value"]) for row in chunk], order)
-                if chunk and known:
-                    known.set_many([(row["key"], row["position"]) for row in chunk], order)
-        finally:
-            client.close()
-            if known:
-                known.close()
-
-    unique.foreachPartition(write_partition)
-
-
-def delete_keys(keys: DataFrame, client_factory, chunk_size: int = 500, order: int | None = None) -> None:
-    """Delete every ``key`` from a store; keys that it does not hold are ignored."""
-    from tracefold.session import ship_code
-
-    ship_code()
-    order = time.time_ns() if order is None else order
-
-    def delete_partition(part: Iterable) -> None:
-        client = client_factory()
-        try:
-            while chunk := list(itertools.islice(part, chunk_size)):
-                client.delete_many([row["key"] for row in chunk], order)
-        finally:
-            client.close()
-
-    keys.select("key").foreachPartition(delete_partition)
-
-
-def read_file_store(spark: SparkSession, root: str) -> DataFrame:
-    """Current contents of a folder-backed store, read by Spark: the latest write of each key."""
-    rows = spark.read.schema("key string, value string, written bigint, deleted boolean").json(root)
-    latest = rows.groupBy("key").agg(F.max_by(F.struct("value", "deleted"), "written").alias("row"))
-    return latest.where("row.deleted IS NULL").select("key", "row.value")
+        keys = client.scan_iter(match=pattern, count=count)
+    else:
+        listed = (client.execute_command("CLUSTER GETKEYSINSLOT", slot, client.execute_command("CLUSTER COUNTKEYSINSLOT", slot)) for slot in slots)
+        keys = (key for slot in listed for key in slot if key.startswith(prefix.encode()))
+    while chunk := list(itertools.islice(keys, count)):
+        yield chunk
 
 
 def _data_source_class():
+    import pyarrow as pa
     from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-    class _NodePartition(InputPartition):
-        def __init__(self, node: str):
-            super().__init__(node)
-            self.node = node
+    class KeyRange(InputPartition):
+        def __init__(self, node: str, slots: range | None):
+            super().__init__((node, slots))
+            self.node, self.slots = node, slots
 
-    class _Reader(DataSourceReader):
+    class Reader(DataSourceReader):
         def __init__(self, options: dict):
             self.options = options
 
         def partitions(self):
-            return [_NodePartition(n) for n in self.options["nodes"].split(",") if n]
+            nodes = self.options["nodes"].split(",")
+            if self.options["cluster"].lower() != "true":
+                return [KeyRange(node, None) for node in nodes]
+            step = -(-HASH_SLOTS // int(self.options["splits"]))
+            return [KeyRange(node, range(slot, min(slot + step, HASH_SLOTS))) for node in nodes for slot in range(0, HASH_SLOTS, step)]
 
         def read(self, partition):
-            backend = self.options.get("backend", "redis")
-            if backend == "files":
-                client = FileStoreClient(partition.node)
-            else:
-                host, _, port = partition.node.partition(":")
-                client = RedisClient(host, int(port or 6379), int(self.options.get("db", "0")))
+            client = _connect(partition.node, int(self.options["db"]))
             try:
-                yield from client.scan(self.options.get("prefix", ""))
+                for keys in _listed_keys(client, self.options["prefix"], partition.slots, int(self.options["chunk"])):
+                    pipe = client.pipeline(transaction=False)
+                    for key in keys:
+                        pipe.get(key)
+                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()).cast(pa.string()) for x in (keys, pipe.execute())], ["key", "value"])
             finally:
                 client.close()
 
-    class KeyValueDataSource(DataSource):
-        """``spark.read.format("tracefold_kv")``: options ``nodes``, ``prefix``, ``backend``."""
+    class RedisSource(DataSource):
+        """``spark.read.format("tracefold_redis")``; the options are the arguments of :class:`RedisStore`."""
 
         @classmethod
         def name(cls):
-            return "tracefold_kv"
+            return "tracefold_redis"
 
         def schema(self):
-            return "key string, value string"
+            return ROW_SCHEMA
 
         def reader(self, schema):
-            return _Reader(self.options)
-
-    return KeyValueDataSource
-
+            return Reader(self.options)
 
-def read_kv(spark: SparkSession, nodes: list[str], prefix: str, backend: str = "redis") -> DataFrame:
-    """Load every key under ``prefix`` from all nodes, one partition per node; each key once."""
-    spark.dataSource.register(_data_source_class())
-    loaded = (
-        spark.read.format("tracefold_kv").option("nodes", ",".join(nodes)).option("prefix", prefix)
-        .option("backend", backend).load()
-    )
-    return loaded.dropDuplicates(["key"])
+    return RedisSource

@@ -325,3 +325,41 @@ FIRST_MESSAGES_OF_NEW_ERRORS = f"""WITH msgs AS (SELECT seq, message, file_name,
 hashed AS (SELECT *, CAST({java_hash('body')} AS VARCHAR) AS key FROM msgs)
 SELECT key, arg_min(message, (file_modified, file_name, seq)) AS value FROM hashed
 WHERE 'hashes:' || key NOT IN (SELECT key FROM kv_dump) GROUP BY key"""
+
+# A live store that started with the snapshot's keys, after all broker records.
+SNAPSHOT_REPLACED_BY_BROKER_RECORDS = f"""WITH {BROKER_ENTRIES},
+{STORE_ROWS}
+SELECT key, value FROM store
+UNION ALL SELECT DISTINCT key, value FROM kv_dump WHERE value IS NOT NULL AND key NOT IN (SELECT key FROM store)"""
+
+# The repeats of each error with at most 30 minutes between them, as one row.
+INCIDENTS_OF_ERRORS = f"""WITH {BROKER_ENTRIES},
+marked AS (SELECT *, coalesce(ts - lag(ts) OVER w > INTERVAL 30 MINUTES, true) AS starts FROM entries WINDOW w AS (PARTITION BY fingerprint ORDER BY ts, seq)),
+numbered AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY fingerprint ORDER BY ts, seq) AS number FROM marked)
+SELECT fingerprint, timezone('UTC', min(ts)) AS started, timezone('UTC', max(ts)) AS ended, count(*) AS entries, arg_min(date_key || ']' || body, (ts, seq)) AS message
+FROM numbered GROUP BY fingerprint, number"""
+
+# The store of messages that are at most seven days older than the newest one, by record time.
+STORE_OF_SEVEN_DAYS = f"""WITH {BROKER_ENTRIES},
+recent AS (SELECT *, (ts, seq) AS place FROM entries WHERE ts >= (SELECT max(ts) FROM entries) - INTERVAL 7 DAYS)
+SELECT 'log:' || date_key AS key, CAST(arg_max(fingerprint, place) AS VARCHAR) AS value FROM recent GROUP BY date_key
+UNION ALL SELECT 'hashes:' || CAST(fingerprint AS VARCHAR), arg_max(body, place) FROM recent GROUP BY fingerprint"""
+
+# For each captured error, the earlier log messages with the same trace.
+ERRORS_KNOWN_BEFORE = f"""WITH {BROKER_ENTRIES},
+errors AS (SELECT DISTINCT error_id, timezone('UTC', CAST(raised_at AS TIMESTAMPTZ)) AS raised, ' ERROR ' || trace AS body FROM raised_errors WHERE raised_at IS NOT NULL AND trace IS NOT NULL)
+SELECT error_id, timezone('UTC', raised) AS raised_at, count(ts) AS seen, timezone('UTC', min(ts)) AS first_seen, timezone('UTC', max(ts)) AS last_seen
+FROM errors LEFT JOIN entries ON entries.body = errors.body AND ts < raised GROUP BY error_id, raised"""
+
+# The timeline's last day.
+LAST_DAY_OF_LANDED_FILES = f"""WITH timeline AS ({TIMELINE_OF_LANDED_FILES})
+SELECT * FROM timeline WHERE date_trunc('day', ts) = (SELECT max(date_trunc('day', ts)) FROM timeline)"""
+
+# Per day of the messages' own dates and per error: its entries, those of the day before, and whether it is new.
+ERRORS_PER_DAY = f"""WITH {FILE_ENTRIES},
+messages AS (SELECT DISTINCT seq, date_key, body, fingerprint FROM entries WHERE date_key LIKE '[%'),
+dated AS (SELECT CAST({parse_lenient_12h('substr(date_key, 2)')} AS DATE) AS day, fingerprint FROM messages),
+counts AS (SELECT day, fingerprint, count(*) AS entries FROM dated WHERE day IS NOT NULL GROUP BY day, fingerprint)
+SELECT c.day, c.fingerprint, c.entries, coalesce(p.entries, 0) AS previous,
+  NOT EXISTS (SELECT 1 FROM counts e WHERE e.fingerprint = c.fingerprint AND e.day < c.day) AS is_new
+FROM counts c LEFT JOIN counts p ON p.fingerprint = c.fingerprint AND p.day = c.day - 1"""

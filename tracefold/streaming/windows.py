@@ -1,11 +1,11 @@
 """Statistics of a record stream.
 
-Records arrive in any order, and some very late. So a stream's results are kept
-as one small table for each micro-batch (:func:`write_batches`), and a reader
-puts the batches together (:func:`read_batches`): it drops records delivered
-twice, takes the earliest of first times, and merges sketches. This needs no
-state in Spark and no watermark, so nothing is lost however records fall into
-batches.
+Records arrive in any order, some very late and some twice. So results are kept
+in tables that every micro-batch adds to (:class:`tracefold.plans.folded.FoldedTable`):
+counts are added up, of first times the earliest stays, sketches are merged.
+Records that an earlier batch held are left out by their offsets. This needs no
+watermark, so nothing is lost however records fall into batches, and what is
+kept grows with the results, not with the records.
 
 :func:`record_window_counts` instead emits each window's final count once, when
 a watermark has passed it, and drops later records. Its state lies in RocksDB on
@@ -14,90 +14,82 @@ disk and is bounded by the watermark.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracefold.operators.messages import RECORD_ID, decode_topics, record_entries
-from tracefold.operators.windows import window_counts, window_fingerprint_sketches
-from tracefold.plans.store import has_files
+from tracefold.operators.messages import LOG_TOPICS, decode_topics, record_entries
+from tracefold.operators.windows import WINDOW_SLIDE, window_counts, window_fingerprint_sketches
+from tracefold.plans.folded import FoldedTable
 
 EVERY_10_SECONDS = {"processingTime": "10 seconds"}
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-MESSAGE_SCHEMA = "topic string, partition int, offset bigint, message string"
-ENTRY_SCHEMA = "topic string, partition int, offset bigint, ts timestamp, fingerprint int"
-SKETCH_SCHEMA = "window_start timestamp, window_end timestamp, sketch binary"
-FIRST_TIME_SCHEMA = "fingerprint int, first_ts timestamp"
 
+def add_stream(records: DataFrame, table: FoldedTable, reduce: Callable[[DataFrame], DataFrame], checkpoint: str, trigger: dict | None = None,
+               topics: Sequence[str] = LOG_TOPICS) -> StreamingQuery:
+    """Start a stream that adds ``reduce`` of every batch's new records to ``table``."""
+    picked = records.where(F.col("topic").isin(list(topics)))
+    writer = picked.writeStream.foreachBatch(lambda batch, batch_id: table.add_records(batch, batch_id, reduce) and None)
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or EVERY_10_SECONDS)).start()
 
-def write_batches(
-    stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], target: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Start a stream that writes ``reduce(batch)`` of every micro-batch to a partition of its own under ``target``.
 
-    A batch counts once its marker is written; one that already has a marker is skipped.
-    """
+def message_table(spark: SparkSession, root: str) -> FoldedTable:
+    """Decoded messages, each record once."""
+    return FoldedTable(spark, root, "topic string, partition int, offset bigint, message string")
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if has_files(batch.sparkSession, f"{target}/_commits/batch_id={batch_id}"):
-            return
-        reduce(batch).write.mode("overwrite").parquet(f"{target}/rows/batch_id={batch_id}")
-        batch.sparkSession.range(1).coalesce(1).write.mode("overwrite").json(f"{target}/_commits/batch_id={batch_id}")
 
-    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or EVERY_10_SECONDS)).start()
+def record_messages(records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Add the messages of a record stream to :func:`message_table`."""
+    return add_stream(records, message_table(records.sparkSession, target), lambda batch: decode_topics(batch, dedupe=False), checkpoint, trigger)
 
 
-def read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    """The rows of all finished batches of :func:`write_batches`."""
-    path = f"{target}/rows"
-    if not has_files(spark, path):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(f"{schema}, batch_id int").option("basePath", path).parquet(path)
-    finished = spark.read.schema("id bigint, batch_id int").json(f"{target}/_commits").select("batch_id").distinct()
-    return rows.join(finished, "batch_id", "left_semi").drop("batch_id")
+def count_table(spark: SparkSession, root: str) -> FoldedTable:
+    """Entries per fingerprint in each stretch of ``WINDOW_SLIDE``, of which all sliding windows are made."""
+    merge = lambda rows: rows.groupBy("slot", "fingerprint").agg(F.sum("n").alias("n"))
+    return FoldedTable(spark, root, "slot timestamp, fingerprint int, n bigint", merge)
 
 
-def record_messages(records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Write the decoded messages of a record stream; read them with :func:`distinct_records`."""
-    return write_batches(records, decode_topics, target, checkpoint, trigger)
+def record_counts(records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Add the entries of a record stream to :func:`count_table`."""
 
+    def count(batch: DataFrame) -> DataFrame:
+        slot = F.window("ts", WINDOW_SLIDE).getField("start").alias("slot")
+        return record_entries(batch, dedupe=False).groupBy(slot, "fingerprint").agg(F.count("*").alias("n"))
 
-def record_log(records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Write each entry's record id, time and fingerprint; read them with :func:`distinct_records`."""
-    return write_batches(records, lambda batch: record_entries(batch).drop("seq"), target, checkpoint, trigger)
+    return add_stream(records, count_table(records.sparkSession, target), count, checkpoint, trigger)
 
 
-def distinct_records(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    """One row per record, also for records delivered again in a later batch."""
-    return read_batches(spark, target, schema).dropDuplicates(list(RECORD_ID))
+def counted_windows(spark: SparkSession, target: str) -> DataFrame:
+    """Entries per fingerprint and sliding window, over all batches of :func:`record_counts`."""
+    return window_counts(count_table(spark, target).read(), ts="slot", counted=F.sum("n"))
 
 
-def record_sketches(records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Write one sketch of the fingerprints per sliding window and batch; copies of a record do not change it."""
-    return write_batches(records, lambda batch: window_fingerprint_sketches(record_entries(batch, dedupe=False)), target, checkpoint, trigger)
+def sketch_table(spark: SparkSession, root: str) -> FoldedTable:
+    """One sketch of the fingerprints per sliding window."""
+    merge = lambda rows: rows.groupBy("window_start", "window_end").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return FoldedTable(spark, root, "window_start timestamp, window_end timestamp, sketch binary", merge)
 
 
-def merged_sketches(spark: SparkSession, target: str) -> DataFrame:
-    """One sketch per window over all batches."""
-    rows = read_batches(spark, target, SKETCH_SCHEMA)
-    return rows.groupBy("window_start", "window_end").agg(F.hll_union_agg("sketch").alias("sketch"))
+def record_sketches(records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Add the fingerprints of a record stream to :func:`sketch_table`."""
+    sketch = lambda batch: window_fingerprint_sketches(record_entries(batch, dedupe=False))
+    return add_stream(records, sketch_table(records.sparkSession, target), sketch, checkpoint, trigger)
 
 
-def record_first_times(records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Write the fingerprints of every batch with their earliest record time."""
-    return write_batches(
-        records, lambda batch: record_entries(batch, dedupe=False).groupBy("fingerprint").agg(F.min("ts").alias("first_ts")), target, checkpoint, trigger
-    )
+def first_time_table(spark: SparkSession, root: str) -> FoldedTable:
+    """The fingerprints known so far, with the earliest record time of each."""
+    merge = lambda rows: rows.groupBy("fingerprint").agg(F.min("first_ts").alias("first_ts"))
+    return FoldedTable(spark, root, "fingerprint int, first_ts timestamp", merge)
 
 
-def known_traces(spark: SparkSession, target: str) -> DataFrame:
-    """The fingerprints known so far, with the earliest record time of each."""
-    return read_batches(spark, target, FIRST_TIME_SCHEMA).groupBy("fingerprint").agg(F.min("first_ts").alias("first_ts"))
+def record_first_times(records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Add the fingerprints of a record stream to :func:`first_time_table`."""
+    first = lambda batch: record_entries(batch, dedupe=False).groupBy("fingerprint").agg(F.min("ts").alias("first_ts"))
+    return add_stream(records, first_time_table(records.sparkSession, target), first, checkpoint, trigger)
 
 
 def record_window_counts(
