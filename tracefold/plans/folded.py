@@ -84,8 +84,8 @@ class FoldedTable:
             runs = [run for run in runs if run[1] != level] + [(batch_id, level + 1)]
             unused += full
             level += 1
-        held = self.spark.createDataFrame(runs, "batch int, level int")
-        held.coalesce(1).write.mode("overwrite").json(f"{self.root}/_versions/{batch_id}")
+        held = F.array(*(F.struct(F.lit(batch).alias("batch"), F.lit(level).alias("level")) for batch, level in runs))
+        self.spark.range(1).select(F.inline(held)).coalesce(1).write.mode("overwrite").json(f"{self.root}/_versions/{batch_id}")
         self._drop([self._folder(run) for run in unused])
         return True
 

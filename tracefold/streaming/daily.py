@@ -71,13 +71,15 @@ def report_days(lines: DataFrame, target: str, checkpoint: str, trigger: dict |
     def run(batch: DataFrame, batch_id: int) -> None:
         version = counted.version()
         if batch_id > version:
-            before = daily_errors(counted.read())
-            entries = dated_entries(batch)
+            landed = f"{target}/landed/{batch_id}"
+            dated_entries(batch).write.mode("overwrite").parquet(landed)
+            entries = spark.read.parquet(landed)
             bodies.add(bodies.merge(entries.select("fingerprint", "body", "seq")), batch_id)
-            # The pages come before the batch counts as done. If they fail, the batch is repeated as a whole.
             rows = entries.select("day", "fingerprint", "seq", "text").distinct()
-            after = daily_errors(counted.read().unionByName(rows).distinct())
-            changed = after.exceptAll(before).select("day").distinct()
+            held = counted.read()
+            after = daily_errors(held.unionByName(rows).distinct())
+            changed = after.exceptAll(daily_errors(held)).select("day").distinct()
+            # The pages come before the batch counts as done. If they fail, the batch is repeated as a whole.
             write_pages(after.join(changed, "day"), bodies.read(), f"{target}/pages")
             counted.add(rows, batch_id, version)
 
