@@ -33,6 +33,25 @@ def best_pattern(values: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     return float(best[capacity]), pattern
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination.
+
+    A few hundred rows at most. This runs in the process that started Spark,
+    where a threaded BLAS can wait forever for threads lost in a fork, so there
+    are no matrix products here.
+    """
+    size = len(matrix)
+    both = np.hstack([matrix, np.eye(size)])
+    for k in range(size):
+        pivot = k + int(np.abs(both[k:, k]).argmax())
+        both[[k, pivot]] = both[[pivot, k]]
+        both[k] /= both[k, k]
+        others = both[:, k].copy()
+        others[k] = 0
+        both -= others[:, None] * both[k]
+    return both[:, size:]
+
+
 def solve_program(demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Patterns (rows) and how often each is used, as fractions, so that all pieces are placed in fewest bins.
 
@@ -53,17 +72,17 @@ def solve_program(demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
         left[out] = 0
         left[left < 1e-6] = 0
         patterns[np.searchsorted(sizes, out)] = pattern
-    inverse = np.linalg.inv(patterns[:, sizes].T.astype(float))
-    used = inverse @ demand[sizes]
+    inverse = _inverse(patterns[:, sizes].T.astype(float))
+    used = (inverse * demand[sizes]).sum(axis=1)
     values = np.full(capacity + 1, -np.inf)
-    fewest = demand @ np.arange(capacity + 1) / capacity  # no plan has fewer bins than full ones would be
+    fewest = (demand * np.arange(capacity + 1)).sum() / capacity  # no plan has fewer bins than full ones would be
     for _ in range(50 * count):
         values[sizes] = inverse.sum(axis=0)
         value, pattern = best_pattern(values, capacity)
         fewest = max(fewest, used.sum() / value)  # prices over the best value are a bound, too
         if used.sum() <= (1 + TOLERANCE) * fewest:
             break
-        column = inverse @ pattern[sizes]
+        column = (inverse * pattern[sizes]).sum(axis=1)
         falls = column > 1e-9
         ratios = np.where(falls, np.maximum(used, 0) / np.where(falls, column, 1), np.inf)
         out = int(ratios.argmin())
@@ -71,7 +90,7 @@ def solve_program(demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
         used[out] = ratios[out]
         inverse[out] /= column[out]
         others = np.arange(count) != out
-        inverse[others] -= np.outer(column[others], inverse[out])
+        inverse[others] -= column[others, None] * inverse[out]
         patterns[out] = pattern
     return patterns, np.maximum(used, 0)
 
