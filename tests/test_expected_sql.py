@@ -79,6 +79,7 @@ CASES = {
     "quarantine_summary": (jobs.quarantine_summary, sql.QUARANTINE_PER_FILE_AND_REASON),
     "last_day_timeline": (upkeep.last_day_timeline, sql.LAST_DAY_OF_LANDED_FILES),
     "daily_error_report": (upkeep.daily_error_report, sql.ERRORS_PER_DAY),
+    "expire_table_store": (upkeep.expire_table_store, sql.UNEXPIRED_ENTRIES),
     "continuous_kv_reduction": (upkeep.continuous_kv_reduction, sql.SNAPSHOT_REPLACED_BY_BROKER_RECORDS),
     "error_incidents": (upkeep.error_incidents, sql.INCIDENTS_OF_ERRORS),
     "rolling_store": (upkeep.rolling_store, sql.STORE_OF_SEVEN_DAYS),

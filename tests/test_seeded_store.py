@@ -43,3 +43,23 @@ def test_later_snapshot_replaces_an_earlier_one(spark, scratch):
     for value in ("first", "second"):
         store.load_snapshot(spark.createDataFrame([("hashes:1", value)], "key string, value string"))
     assert dict(store.kv().collect()) == {"hashes:1": "second"}
+
+
+def test_expired_keys_leave_the_store_and_later_folds(spark, scratch):
+    store = ParquetStore(spark, f"{scratch}/store")
+    line = "[2025-06-{:02d} 01:00:00,000] ERROR {}\n"
+    rows = [(1, line.format(1, "old")), (2, line.format(2, "both")), (3, line.format(9, "both")), (4, "[no date] ERROR odd\n")]
+    frame = lambda rows: spark.createDataFrame(rows, "seq bigint, message string")
+    store.load_snapshot(spark.createDataFrame([("log:[2025-05-01 01:00:00,000", "5"), ("hashes:5", "loaded"), ("hashes:6", "never used")], "key string, value string"))
+    store.write_messages(frame(rows), 0)
+    before = dict(store.kv().collect())
+    store.expire(dt.date(2025, 6, 5))
+    left = {key: value for key, value in before.items() if "2025-05-01" not in key and "06-01" not in key and "06-02" not in key and "old" not in value and value != "loaded"}
+    assert dict(store.kv().collect()) == left and len(left) == 5
+    store.compact()
+    assert dict(store.kv().collect()) == left
+    folded = spark.read.parquet(f"{scratch}/store/base/v=0")
+    assert folded.count() == 4  # the old rows are not copied
+    store.expire(dt.date(2025, 6, 5))
+    store.write_messages(frame([(5, rows[0][1])]), 1)  # the old error comes back
+    assert dict(store.kv().collect()) == left | {key: value for key, value in before.items() if "06-01" in key or "old" in value}

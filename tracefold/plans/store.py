@@ -12,6 +12,7 @@ Layout under ``root``::
     _base/v=<k>/                              marker of run k: which batches and older runs it holds
     loaded/v=<k>/collection=<c>/              entries of the k-th snapshot that was loaded from elsewhere
     _loaded/v=<k>/                            marker written after them
+    expired/v=<k>/, _expired/v=<k>/           keys that the k-th expiry removed, and its marker
 
 The occurrence table and the dictionary table are the ``log`` and ``hashes``
 partitions of one write. A batch is one pass over its messages: each message
@@ -39,6 +40,10 @@ has finished. Readers resolve each key to the row with the highest
 into batches. A store belongs to one checkpoint, because a new checkpoint
 numbers its batches from 0 again; opening it with another one is refused.
 
+Expired keys are listed with the position of their latest message. Readers leave out
+what is not newer, and folds no longer copy it, so a key can come back with a new
+message.
+
 Loaded snapshots are not batches: they take no batch numbers and have no arrival
 position. A key keeps its loaded value until a message brings another one,
 whatever stream the messages come from.
@@ -70,6 +75,8 @@ BASE_MARKERS = "_base"
 RUNS_PER_LEVEL = 4
 LOADED = "loaded"
 LOADED_MARKERS = "_loaded"
+EXPIRED = "expired"
+EXPIRED_MARKERS = "_expired"
 LOG, HASHES, QUARANTINE = "log", "hashes", "quarantine"
 
 
@@ -268,10 +275,40 @@ class ParquetStore:
 
     def _snapshots(self) -> list[str]:
         """Folders of the snapshots that were loaded completely, oldest first."""
+        return self._numbered(LOADED, LOADED_MARKERS)
+
+    def _numbered(self, name: str, markers: str) -> list[str]:
         number = 0
-        while has_files(self.spark, f"{self._table(LOADED_MARKERS)}/v={number}"):
+        while has_files(self.spark, f"{self._table(markers)}/v={number}"):
             number += 1
-        return [f"{self._table(LOADED)}/v={k}" for k in range(number)]
+        return [f"{self._table(name)}/v={k}" for k in range(number)]
+
+    # -- expiry --------------------------------------------------------------
+    def expire(self, before: dt.date) -> None:
+        """Remove the occurrences dated before a day, and the bodies that no other occurrence uses.
+
+        Occurrences whose date does not parse stay, and so do bodies that no
+        occurrence used. Run it while no batch is written.
+        """
+        runs, number = self._runs(), len(self._numbered(EXPIRED, EXPIRED_MARKERS))
+        old = F.coalesce(_day_of(F.col("date_key")) < F.lit(before), F.lit(False))
+        occurrences = self.occurrences(runs).withColumn("old", old)
+        unused = occurrences.groupBy("fingerprint").agg(F.bool_and("old").alias("unused")).where("unused").select(F.col("fingerprint").alias("of"))
+        bodies = self.dictionary(runs).join(unused, F.col("fingerprint") == F.col("of"))
+        gone = occurrences.where("old").select(F.lit(LOG).alias("collection"), F.col("date_key").alias("key"), "last_seq")
+        gone = gone.unionByName(bodies.select(F.lit(HASHES).alias("collection"), F.col("fingerprint").cast("string").alias("key"), "last_seq"))
+        gone.write.mode("overwrite").parquet(f"{self._table(EXPIRED)}/v={number}")
+        self._mark(f"{self._table(EXPIRED_MARKERS)}/v={number}")
+
+    def _unexpired(self, rows: DataFrame | None, collection: str) -> DataFrame | None:
+        folders = self._numbered(EXPIRED, EXPIRED_MARKERS)
+        if rows is None or not folders:
+            return rows
+        for folder in folders:  # the type of the positions can differ between them
+            gone = self.spark.read.parquet(folder).where(F.col("collection") == collection).select(F.col("key").alias("gone"), "last_seq")
+            older = F.col("seq").isNull() | (F.col("seq") <= F.col("last_seq").cast(rows.schema["seq"].dataType))
+            rows = rows.join(gone, (F.col("key") == F.col("gone")) & older, "left_anti")
+        return rows
 
     def _loaded_rows(self, collection: str, like: DataFrame | None) -> DataFrame | None:
         """Loaded entries as rows that come before all others; ``like`` has the columns they are put together with."""
@@ -371,7 +408,8 @@ class ParquetStore:
         parts = [self._loaded_rows(collection, folded if batches is None else batches), folded, batches]
         if day is not None:
             parts = [rows if rows is None else rows.filter(_day_of(F.col("key")) == F.lit(day)) for rows in parts]
-        return functools.reduce(DataFrame.unionByName, [rows for rows in parts if rows is not None]) if any(rows is not None for rows in parts) else None
+        parts = [rows for rows in parts if rows is not None]
+        return self._unexpired(functools.reduce(DataFrame.unionByName, parts), collection) if parts else None
 
     def occurrences(self, runs: list[Run] | None = None, day: dt.date | None = None) -> DataFrame:
         """``(date_key, fingerprint, last_seq)`` resolved over all committed batches, or only those whose date parses to ``day``."""
@@ -493,6 +531,7 @@ class ParquetStore:
         folded = None
         for collection in (LOG, HASHES):
             for rows in (self._batches(collection, generation=version), self._run_rows(merged, collection)):
+                rows = self._unexpired(rows, collection)
                 if rows is not None:
                     folded = rows if folded is None else folded.unionByName(rows)
         latest = folded.groupBy("collection", "key").agg(F.max_by(F.struct("fingerprint", "body", "reason", "seq", "batch_id"), order).alias("row"))

@@ -363,3 +363,10 @@ counts AS (SELECT day, fingerprint, count(*) AS entries FROM dated WHERE day IS
 SELECT c.day, c.fingerprint, c.entries, coalesce(p.entries, 0) AS previous,
   NOT EXISTS (SELECT 1 FROM counts e WHERE e.fingerprint = c.fingerprint AND e.day < c.day) AS is_new
 FROM counts c LEFT JOIN counts p ON p.fingerprint = c.fingerprint AND p.day = c.day - 1"""
+
+# A snapshot's entries without occurrences before 9 June 2025 and the bodies that only they used.
+UNEXPIRED_ENTRIES = f"""WITH listed AS (SELECT DISTINCT key, value, CASE WHEN key LIKE 'log:%' THEN value WHEN key LIKE 'hashes:%' THEN substr(key, 8) END AS number FROM kv_dump WHERE value IS NOT NULL),
+loaded AS (SELECT key, value FROM listed WHERE CAST(TRY_CAST(number AS INTEGER) AS VARCHAR) = number),
+occ AS (SELECT key, value, coalesce({parse_lenient_12h(_KEY_DATE)} < TIMESTAMP '2025-06-09', false) AS old FROM loaded WHERE key LIKE 'log:%'),
+unused AS (SELECT 'hashes:' || value AS key FROM occ GROUP BY value HAVING bool_and(old))
+SELECT key, value FROM loaded WHERE key NOT IN (SELECT key FROM occ WHERE old) AND key NOT IN (SELECT key FROM unused)"""

@@ -186,3 +186,11 @@ def daily_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = sessions.run_folder(spark, "daily")
     _land_in_turns(jobs.table(spark, tables_dir, "log_files"), f"{folder}/landing", functools.partial(daily.report_days, target=folder, checkpoint=f"{folder}/checkpoint"))
     return daily.daily_errors(daily.message_table(spark, folder).read())
+
+
+def expire_table_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove old occurrences, and bodies that only they used, from a table store that was seeded with a snapshot."""
+    store = ParquetStore(spark, sessions.run_folder(spark, "expire-tables") + "/store")
+    store.load_snapshot(jobs.table(spark, tables_dir, "kv_dump"))
+    store.expire(KEEP_FROM.date())
+    return store.kv()
