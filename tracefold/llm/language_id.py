@@ -1,8 +1,8 @@
 """Tell the language of a text with bit-sliced Bloom filters of n-grams.
 
-One table of 64-bit words holds the filters of up to 64 languages: bit ``l`` of
-a word belongs to language ``l``. An n-gram has two words; the bits set in both
-are the languages that use it. A text goes to the language that uses most of its
+A table of 64-bit words holds the filters of 64 languages: bit ``l`` of a word
+belongs to language ``l``. There are as many tables as the languages need. An
+n-gram has two words in each; the bits set in both are the languages that use it. A text goes to the language that uses most of its
 n-grams, after the share expected from false positives is taken off.
 
 A language uses an n-gram that makes up at least ``MIN_SHARE`` of its n-grams
@@ -23,7 +23,7 @@ from tracefold.llm.ngram_counts import UNKNOWN, count_ngrams, languages
 from tracefold.llm.textbytes import chunks, per_text, scramble, starts_of
 
 SIZE = 4  # bytes in an n-gram
-WORDS = 1 << 20  # words of the filter table, 8 MB
+WORDS = 1 << 20  # words of a filter table, 8 MB
 MIN_SHARE = 1e-5
 MIN_RATIO = 0.2  # least share, against the language that uses the n-gram most
 
@@ -56,7 +56,7 @@ def _places(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], np.ndarray]:
-    """The languages and the filter table, from documents whose language is known.
+    """The languages and the filter tables, from documents whose language is known.
 
     At most ``1 / MIN_SHARE`` n-grams a language come to the driver.
     """
@@ -71,17 +71,18 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tu
     most = np.zeros(len(kinds))
     np.maximum.at(most, at, share)
     used = share >= MIN_RATIO * most[at]
-    table = np.zeros(WORDS, np.uint64)
+    group, bit = np.divmod(slot[used].astype(np.int64), 64)
+    filters = np.zeros((-(-len(known) // 64), WORDS), np.uint64)
     for place in _places(ngram[used]):
-        np.bitwise_or.at(table, place, np.uint64(1) << slot[used].astype(np.uint64))
-    return known, table
+        np.bitwise_or.at(filters, (group, place), np.uint64(1) << bit.astype(np.uint64))
+    return known, filters
 
 
 def _has_letter(text: str | None) -> bool:
     return any(c.isalpha() for c in text or "")
 
 
-def predict(docs: DataFrame, known: list[str], table: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def predict(docs: DataFrame, known: list[str], filters: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: the id, ``lang_pred`` and ``score``, the share (0 to 1) of the text's n-grams behind it.
 
     A text without letters, a null text, or any text if no language was
@@ -90,18 +91,18 @@ def predict(docs: DataFrame, known: list[str], table: np.ndarray, id_col: str =
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.arange(len(known), dtype=np.uint64)
-        filled = np.array([np.count_nonzero(table & (np.uint64(1) << bit)) / WORDS for bit in bits])
+        places = [(k // 64, np.uint64(k % 64)) for k in range(len(known))]
+        filled = np.array([np.count_nonzero(filters[group] & (np.uint64(1) << bit)) / WORDS for group, bit in places])
         by_chance = filled**2
         for batch in batches:
             for row, end, data, offsets in chunks(batch.column(1)):
                 codes = letter_ngrams(data, offsets)
                 first, second = _places(codes)
-                users = np.where(codes >= 0, table[first] & table[second], np.uint64(0))
+                users = [np.where(codes >= 0, table[first] & table[second], np.uint64(0)) for table in filters]
                 total = per_text(codes >= 0, offsets)
                 shares = np.zeros((max(len(known), 1), end - row))
-                for k, bit in enumerate(bits):
-                    hits = per_text((users >> bit) & np.uint64(1), offsets)
+                for k, (group, bit) in enumerate(places):
+                    hits = per_text((users[group] >> bit) & np.uint64(1), offsets)
                     shares[k] = (hits / np.maximum(total, 1) - by_chance[k]) / (1 - by_chance[k])
                 best = shares.argmax(axis=0)
                 texts = batch.column(1)[row:end]

@@ -12,16 +12,13 @@ from pyspark.sql import functions as F
 
 from tracefold.llm.textbytes import chunks
 
-MAX_LANGUAGES = 64  # languages told apart; rarer ones share one number
 UNKNOWN = "und"
 HELD = 4_000_000  # n-grams a task holds before it sums them
 
 
 def languages(docs: DataFrame, lang_col: str = "lang") -> list[str]:
-    """The languages with most documents, at most ``MAX_LANGUAGES``, in alphabetical order."""
-    counted = docs.groupBy(F.coalesce(F.col(lang_col), F.lit(UNKNOWN)).alias("name")).count()
-    top = counted.orderBy(F.desc("count"), "name").limit(MAX_LANGUAGES).collect()
-    return sorted(row["name"] for row in top)
+    """All languages of the documents, in alphabetical order."""
+    return sorted(row["name"] for row in docs.select(F.coalesce(F.col(lang_col), F.lit(UNKNOWN)).alias("name")).distinct().collect())
 
 
 def language_numbers(column: pa.Array, known: list[str]) -> np.ndarray:
