@@ -1,11 +1,16 @@
 """Find documents that hold benchmark items, also in edited form.
 
-Items are cut into runs of three words. Documents that hold any run of an item
-give the passage around it. If the passage holds enough of the item's words to
-reach the least score, both are aligned word by word (Smith-Waterman). The score
-is what share of a perfect match the best alignment reaches.
-
-Every run counts, also a common one: an edited copy may have no other left.
+Items are cut into runs of three words, and it is counted how many documents hold
+each. An item's seeds are its ``SEEDS`` rarest runs among those that occur at all.
+Counts with as many digits are equally rare, so that all parts of an item have seeds.
+Documents that hold a seed give the passage around it. If the passage holds
+enough of the item's words to reach the least score, both are aligned word by
+word (Smith-Waterman). The score is what share of a perfect match the best
+alignment reaches.
+
+An edited copy keeps some of the item's runs, and these occur in few documents,
+so they are among the seeds. Runs that the edits broke occur nowhere and take no
+place.
 
 Words are letters and digits only, with A to Z in lower case. Tasks get a bit
 table of fixed size that tells which runs may matter; joins settle the rest.
@@ -17,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracefold.llm import tables
@@ -25,6 +30,7 @@ from tracefold.llm.textbytes import SpanHasher, chunks, window_hashes, word_span
 
 RUN = 3  # words in a row that lead from a document to an item
 BITS = 24  # the bit table has 2**BITS bits, 2 MB
+SEEDS = 16  # runs of an item that lead to it
 MATCH, MISMATCH, GAP = 2, -1, -1
 CELLS = 4_000_000  # cells of alignment tables held at once
 
@@ -75,6 +81,27 @@ def _short(words: np.ndarray) -> np.ndarray:
     return np.maximum(words >> np.uint64(33), 2).astype(np.int32)
 
 
+def run_counts(docs: DataFrame, bits: np.ndarray, text_col: str) -> DataFrame:
+    """``run`` and ``n``: how many documents hold each run in the bit table."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, runs, counts = SpanHasher(fold_case=True), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for batch in batches:
+            for _, _, data, offsets in chunks(batch.column(0)):
+                _, first, found, at = _runs(data, offsets, hasher)
+                hit = _in_table(found, bits)
+                found, text = found[hit], np.searchsorted(first, at[hit], "right")
+                order = np.lexsort((found, text))
+                new = np.ones(len(order), bool)
+                new[1:] = (np.diff(found[order]) != 0) | (np.diff(text[order]) != 0)
+                found = found[order[new]]
+                runs, place = np.unique(np.concatenate([runs, found]), return_inverse=True)
+                counts = np.bincount(place, np.concatenate([counts, np.ones(len(found), np.int64)]), len(runs)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(counts)], ["run", "n"])
+
+    return docs.select(text_col).mapInArrow(count, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
+
+
 def passages(docs: DataFrame, bits: np.ndarray, reach: int, id_col: str, text_col: str) -> DataFrame:
     """``id``, ``first_word``, ``words`` and ``runs``: each passage of up to ``reach`` words on either side of runs in the bit table."""
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -143,9 +170,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5
     items = tables.keep(item_words(benchmark, item_id_col, item_text_col), "benchmark-items")
     longest = items.where(F.size("runs") > 0).agg(F.max(F.size("words"))).first()[0]
     runs = items.select("item", F.explode("runs").alias("run")).distinct()
-    found = passages(docs, _bit_table(runs.select("run")), longest or 0, id_col, text_col)
+    counted = runs.join(run_counts(docs, _bit_table(runs.select("run")), text_col), "run")
+    rarest = Window.partitionBy("item").orderBy(F.length(F.col("n").cast("string")), "run")  # "run" is a hash, so ties are broken at random
+    seeds = tables.keep(counted.withColumn("place", F.row_number().over(rarest)).where(F.col("place") <= SEEDS).select("item", "run"), "benchmark-seeds")
+    found = passages(docs, _bit_table(seeds.select("run")), longest or 0, id_col, text_col)
     found = tables.keep(found, "benchmark-passages")
-    pairs = found.withColumn("run", F.explode("runs")).join(runs, "run").select("id", "first_word", "words", "item").distinct()
+    pairs = found.withColumn("run", F.explode("runs")).join(seeds, "run").select("id", "first_word", "words", "item").distinct()
     pairs = pairs.join(items.select("item", F.col("words").alias("item_words")), "item")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
