@@ -12,7 +12,7 @@ at either end and with A to Z in lower case. Empty keys are never dropped.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracefold.llm import tables
-from tracefold.llm.textbytes import SpanHasher, chunks, line_spans, stripped
+from tracefold.llm.textbytes import SpanHasher, chunks, line_spans, per_text, stripped
 
 FANOUT = 3
+SENT_KEYS = 1 << 21  # repeated lines that are sent to every task, 16 MB; if there are more, texts are joined with theirs
 RUN_SCHEMA = "key bigint, docs bigint"
 
 
@@ -112,57 +113,60 @@ def lines_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     return named.mapInArrow(split, "doc bigint, key bigint")
 
 
-def _without(texts: pa.Array, dropped: pa.Array) -> pa.Array:
-    """Each text without the lines whose keys are listed for it, and how many lines it had and lost."""
+def _without(texts: pa.Array, known: np.ndarray | None, listed: pa.Array | None) -> pa.Array:
+    """Each text without its repeated lines, and how many lines it had and lost.
+
+    The keys of these lines are ``known`` for all texts, in order, or ``listed`` for each.
+    """
     hasher = SpanHasher(fold_case=True)
     kept, n_lines, n_dropped = [], [], []
     for row, end, data, offsets in chunks(texts):
         keys, first = line_keys(data, offsets, hasher)
         n_lines.append(np.diff(first))
+        if known is not None:
+            gone = known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys if len(known) else np.zeros(len(keys), bool)
+        else:
+            lists = [listed[k].values for k in range(row, end)]
+            gone = np.concatenate([np.isin(keys[a:b], np.asarray(x) if x is not None else []) for x, a, b in zip(lists, first[:-1], first[1:])])
+        lost = per_text(gone, first)
+        n_dropped.append(lost)
         for k in range(row, end):
-            text, gone = texts[k].as_py(), dropped[k].values
-            if gone is None or text is None:
-                kept.append(text)
-                n_dropped.append(0)
-                continue
-            stay = ~np.isin(keys[first[k - row] : first[k - row + 1]], np.asarray(gone))
-            kept.append("\n".join(line for line, s in zip(text.split("\n"), stay) if s))
-            n_dropped.append(int((~stay).sum()))
-    counts = np.concatenate(n_lines) if n_lines else np.zeros(0, np.int64)
-    return pa.StructArray.from_arrays(
-        [pa.array(kept, pa.string()), pa.array(counts, pa.int64()), pa.array(n_dropped, pa.int64())], ["text", "n_lines", "n_dropped"]
-    )
-
-
-def drop_repeated_lines(docs: DataFrame, least_docs: int, least_left: float = 0.0, copies: Callable[[DataFrame], DataFrame] | None = None,
-                        batches: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+            text = texts[k].as_py()
+            if lost[k - row] and text is not None:
+                text = "\n".join(line for line, g in zip(text.split("\n"), gone[first[k - row] : first[k - row + 1]]) if not g)
+            kept.append(text)
+    join = lambda parts: pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64), pa.int64())
+    return pa.StructArray.from_arrays([pa.array(kept, pa.string()), join(n_lines), join(n_dropped)], ["text", "n_lines", "n_dropped"])
+
+
+def drop_repeated_lines(docs: DataFrame, least_docs: int, groups: DataFrame | None = None, batches: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc`` (the input row, its text without the repeated lines), ``n_lines`` (before) and ``n_dropped``.
 
     A line goes from every document if at least ``least_docs`` rows hold it.
-    But copies of a document repeat all its lines. So the texts of which less
-    than the share ``least_left`` would stay go to ``copies`` (``doc``, ``text``),
-    and those whose ``doc`` it returns are left whole.
-    A null text stays null and counts as one empty line; a text that loses all
-    its lines becomes empty. ``doc`` is a struct of the input's columns, so
-    their names cannot clash.
+    Copies of a document repeat all its lines. With ``groups`` (``doc``, the
+    64-bit hash of id and text, and ``group``), a line counts once for each
+    group of copies. A null text stays null and counts as one empty line; a
+    text that loses all its lines becomes empty. ``doc`` is a struct of the
+    input's columns, so their names cannot clash.
     """
     spark = docs.sparkSession
-    lines = tables.keep(lines_of(docs, id_col, text_col).withColumn("batch", F.pmod("doc", F.lit(batches))), "document-lines")
+    lines = lines_of(docs, id_col, text_col)
+    if groups is not None:
+        lines = lines.join(groups, "doc").select(F.xxhash64("group").alias("doc"), "key").distinct()
+    lines = tables.keep(lines.withColumn("batch", F.pmod("doc", F.lit(batches))), "document-lines")
     runs = LineRuns(spark, tables.new_folder(spark, "line-runs"), least_docs)
     for batch in range(batches):
         runs.add(lines.where(F.col("batch") == batch).select("key", F.lit(1).cast("bigint").alias("docs")))
     # Kept as a table, the repeated keys have no partitioning of their own, so
     # Spark shuffles both sides of the join and can split a line that many hold.
     repeated = tables.keep(runs.repeated(), "repeated-lines")
-    dropped = lines.join(repeated, "key").groupBy("doc").agg(F.collect_set("key").alias("dropped"))
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(id_col, text_col).alias("doc"))
-
-    changed = F.arrow_udf(_without, "text string, n_lines bigint, n_dropped bigint")
-    text = F.col("row").getField(text_col)
-    if copies:
-        dropped = tables.keep(dropped, "dropped-lines")
-        short = rows.join(dropped, "doc").withColumn("new", changed(text, "dropped")).where(F.length("new.text") < least_left * F.length(text))
-        whole = copies(tables.keep(short.select("doc", text.alias("text")), "mostly-repeated-texts"))
-        dropped = dropped.join(whole, "doc", "left_anti")
-    joined = rows.join(dropped, "doc", "left").withColumn("new", changed(text, "dropped"))
-    return joined.select(F.col("row").withField(f"`{text_col}`", F.col("new.text")).alias("doc"), "new.n_lines", "new.n_dropped")
+    text, result = F.col("row").getField(text_col), "text string, n_lines bigint, n_dropped bigint"
+    if repeated.count() <= SENT_KEYS:
+        known = np.sort(repeated.toPandas()["key"].to_numpy(np.int64))
+        changed = rows.withColumn("new", F.arrow_udf(lambda texts: _without(texts, known, None), result)(text))
+    else:
+        held = lines if groups is None else lines_of(docs, id_col, text_col)
+        dropped = held.join(repeated, "key").groupBy("doc").agg(F.collect_set("key").alias("dropped"))
+        changed = rows.join(dropped, "doc", "left").withColumn("new", F.arrow_udf(lambda texts, listed: _without(texts, None, listed), result)(text, "dropped"))
+    return changed.select(F.col("row").withField(f"`{text_col}`", F.col("new.text")).alias("doc"), "new.n_lines", "new.n_dropped")
