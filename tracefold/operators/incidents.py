@@ -5,24 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracefold.operators.messages import RECORD_ID
+
 PAUSE_MINUTES = 30  # a longer pause ends an incident
 SCHEMA = "fingerprint int, begin struct<ts: timestamp, offset: bigint, topic: string, partition: int>, ended timestamp, entries bigint, message string"
 
 
 def incidents(entries: DataFrame) -> DataFrame:
-    """Parts of incidents from record entries with ``date_key`` and ``body``; :func:`joined` puts them together.
+    """Parts of incidents from record entries with ``date_key`` and ``body``, which may hold copies; :func:`joined` puts them together.
 
     Entries of one stretch of ``PAUSE_MINUTES`` belong together whatever lies
-    around them. So they are counted before any row moves, and a hot error is a
-    few rows a stretch.
+    around them. So they are counted first, and a hot error is a few rows a
+    stretch. Only then the first message of each part is fetched, so that no
+    text is sorted that is not kept.
     """
     stretch = F.window("ts", f"{PAUSE_MINUTES} minutes").alias("stretch")
-    place = F.struct("ts", "offset", "topic", "partition")
-    parts = entries.groupBy("fingerprint", stretch).agg(
-        F.min(place).alias("begin"), F.max("ts").alias("ended"), F.count("*").alias("entries"),
-        F.min_by(F.concat("date_key", F.lit("]"), "body"), place).alias("message"),
+    once = entries.select("fingerprint", "ts", *RECORD_ID).dropDuplicates(list(RECORD_ID))
+    parts = once.groupBy("fingerprint", stretch).agg(
+        F.min(F.struct("ts", "offset", "topic", "partition")).alias("begin"), F.max("ts").alias("ended"), F.count("*").alias("entries")
     )
-    return parts.drop("stretch")
+    messages = entries.select(*RECORD_ID, F.concat("date_key", F.lit("]"), "body").alias("message"))
+    return _with_messages(parts, messages).dropDuplicates(list(RECORD_ID)).select("fingerprint", "begin", "ended", "entries", "message")
+
+
+def _with_messages(parts: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add the message of the record that each part begins with. The parts are looked up, so the messages are not sorted."""
+    return messages.join(parts.hint("shuffle_hash"), [F.col(f"begin.{name}") == F.col(name) for name in RECORD_ID])
 
 
 def joined(parts: DataFrame) -> DataFrame:
@@ -30,11 +38,11 @@ def joined(parts: DataFrame) -> DataFrame:
     order = Window.partitionBy("fingerprint").orderBy("begin")
     before = F.max("ended").over(order.rowsBetween(Window.unboundedPreceding, -1))
     starts = F.coalesce(F.col("begin.ts") > before + F.make_dt_interval(mins=F.lit(PAUSE_MINUTES)), F.lit(True))
-    numbered = parts.withColumn("starts", starts.cast("int")).withColumn("number", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    whole = numbered.groupBy("fingerprint", "number").agg(
-        F.min("begin").alias("begin"), F.max("ended").alias("ended"), F.sum("entries").alias("entries"), F.min_by("message", "begin").alias("message")
-    )
-    return whole.drop("number")
+    numbered = parts.drop("message").withColumn("starts", starts.cast("int"))
+    numbered = numbered.withColumn("number", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    whole = numbered.groupBy("fingerprint", "number").agg(F.min("begin").alias("begin"), F.max("ended").alias("ended"), F.sum("entries").alias("entries"))
+    messages = parts.select(*(F.col(f"begin.{name}").alias(name) for name in RECORD_ID), "message")
+    return _with_messages(whole, messages).select("fingerprint", "begin", "ended", "entries", "message")
 
 
 def apart(new: DataFrame, known: DataFrame) -> DataFrame:
