@@ -63,6 +63,28 @@ def test_no_record_is_lost_between_storing_and_sending(spark, scratch):
     assert sent == [("1", "a"), ("2", "b")]
 
 
+def test_records_of_one_partition_are_looked_up_by_many_tasks(spark):
+    records = spark.range(40).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.shiftleft("id", offsets.BLOCK_BITS).alias("offset"))
+    seen = spark.createDataFrame([("t", 0, 0, 3 << offsets.BLOCK_BITS)], offsets.SCHEMA)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = offsets.unseen(records, seen, once=False).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(found) == 36 and len({row["task"] for row in found}) > 1
+
+
+def test_incidents_count_copies_once(spark):
+    time = dt.datetime(2025, 6, 2)
+    entries = spark.createDataFrame([(1, time, 5, "t", 0, "[d", " a")] * 3 + [(1, time, 6, "t", 0, "[d", " b")],
+                                    "fingerprint int, ts timestamp, offset bigint, topic string, partition int, date_key string, body string")
+    assert [(row["entries"], row["message"]) for row in incidents.joined(incidents.incidents(entries)).collect()] == [(2, "[d] a")]
+
+
 def test_incidents_join_whatever_comes_between(spark):
     minute = lambda k: dt.datetime(2025, 6, 2) + dt.timedelta(minutes=k)
     rows = [(1, minute(k), k, "t", 0, "[d", f" {k}") for k in (0, 30, 60, 91, 121, 200)]

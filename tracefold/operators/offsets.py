@@ -31,8 +31,14 @@ def merged(parts: DataFrame) -> DataFrame:
     return numbered.groupBy("topic", "partition", "number").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("number")
 
 
-def unseen(records: DataFrame, seen: DataFrame) -> DataFrame:
-    """Records outside all intervals of ``seen``, each once."""
-    known = seen.select(F.col("topic").alias("t"), F.col("partition").alias("p"), "first", "last")
-    inside = (F.col("topic") == F.col("t")) & (F.col("partition") == F.col("p")) & F.col("offset").between(F.col("first"), F.col("last"))
-    return records.join(known, inside, "left_anti").dropDuplicates(["topic", "partition", "offset"])
+def unseen(records: DataFrame, seen: DataFrame, once: bool = True) -> DataFrame:
+    """Records outside all intervals of ``seen``, each once; without ``once``, copies among ``records`` stay.
+
+    Intervals are looked up by block, so that the records of a busy partition
+    never have to meet in one task.
+    """
+    blocks = F.sequence(F.shiftright("first", BLOCK_BITS), F.shiftright("last", BLOCK_BITS))
+    known = seen.select(F.col("topic").alias("t"), F.col("partition").alias("p"), "first", "last", F.explode(blocks).alias("block"))
+    same = (F.col("topic") == F.col("t")) & (F.col("partition") == F.col("p")) & (F.shiftright("offset", BLOCK_BITS) == F.col("block"))
+    new = records.join(known, same & F.col("offset").between(F.col("first"), F.col("last")), "left_anti")
+    return new.dropDuplicates(["topic", "partition", "offset"]) if once else new

@@ -100,12 +100,16 @@ class FoldedTable:
     def add_records(self, records: DataFrame, batch_id: int, reduce: Callable[[DataFrame], DataFrame]) -> bool:
         """Add ``reduce`` of the broker records that no earlier batch held; False if the table already holds the batch.
 
-        The offsets counted so far are kept as intervals, a few for each
+        ``reduce`` may get copies of a record. Where they matter it drops them
+        itself, once the rows are cut to what it needs. The offsets counted so far are kept as intervals, a few for each
         partition of a topic, however many records there were.
         """
         version = self.version()
         if batch_id <= version:
             return False
-        seen = self.spark.createDataFrame([], offsets.SCHEMA) if version < 0 else self.spark.read.schema(offsets.SCHEMA).parquet(f"{self.root}/seen/{version}")
-        offsets.merged(seen.unionByName(offsets.intervals(records))).write.mode("overwrite").parquet(f"{self.root}/seen/{batch_id}")
-        return self.add(reduce(offsets.unseen(records, seen)), batch_id, version)
+        held, new = offsets.intervals(records), records
+        if version >= 0:
+            seen = self.spark.read.schema(offsets.SCHEMA).parquet(f"{self.root}/seen/{version}")
+            held, new = seen.unionByName(held), offsets.unseen(records, seen, once=False)
+        offsets.merged(held).write.mode("overwrite").parquet(f"{self.root}/seen/{batch_id}")
+        return self.add(reduce(new), batch_id, version)

@@ -31,7 +31,7 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 def add_stream(records: DataFrame, table: FoldedTable, reduce: Callable[[DataFrame], DataFrame], checkpoint: str, trigger: dict | None = None,
                topics: Sequence[str] = LOG_TOPICS) -> StreamingQuery:
-    """Start a stream that adds ``reduce`` of every batch's new records to ``table``."""
+    """Start a stream that adds ``reduce`` of every batch's new records, which may hold copies, to ``table``."""
     picked = records.where(F.col("topic").isin(list(topics)))
     writer = picked.writeStream.foreachBatch(lambda batch, batch_id: table.add_records(batch, batch_id, reduce) and None)
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or EVERY_10_SECONDS)).start()
@@ -44,7 +44,7 @@ def message_table(spark: SparkSession, root: str) -> FoldedTable:
 
 def record_messages(records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Add the messages of a record stream to :func:`message_table`."""
-    return add_stream(records, message_table(records.sparkSession, target), lambda batch: decode_topics(batch, dedupe=False), checkpoint, trigger)
+    return add_stream(records, message_table(records.sparkSession, target), decode_topics, checkpoint, trigger)
 
 
 def count_table(spark: SparkSession, root: str) -> FoldedTable:
@@ -58,7 +58,7 @@ def record_counts(records: DataFrame, target: str, checkpoint: str, trigger: dic
 
     def count(batch: DataFrame) -> DataFrame:
         slot = F.window("ts", WINDOW_SLIDE).getField("start").alias("slot")
-        return record_entries(batch, dedupe=False).groupBy(slot, "fingerprint").agg(F.count("*").alias("n"))
+        return record_entries(batch).groupBy(slot, "fingerprint").agg(F.count("*").alias("n"))
 
     return add_stream(records, count_table(records.sparkSession, target), count, checkpoint, trigger)
 
@@ -76,6 +76,7 @@ def sketch_table(spark: SparkSession, root: str) -> FoldedTable:
 
 def record_sketches(records: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Add the fingerprints of a record stream to :func:`sketch_table`."""
+    # Copies of a record change neither sketches nor, below, first times.
     sketch = lambda batch: window_fingerprint_sketches(record_entries(batch, dedupe=False))
     return add_stream(records, sketch_table(records.sparkSession, target), sketch, checkpoint, trigger)
 
