@@ -87,3 +87,11 @@ def test_new_variants_per_day(spark):
     df = spark.createDataFrame(rows, "seq bigint, ts timestamp, body string, fingerprint int")
     got = sorted(tuple(r) for r in detect.new_variants_per_day(df).collect())
     assert got == [(dt.date(2025, 6, 2), 1, 1, 0), (dt.date(2025, 6, 3), 2, 1, 1)]
+
+
+def test_a_date_is_read_once(spark):
+    rows = spark.createDataFrame([("[2025-06-03 02:00:00,000", dt.datetime(2025, 6, 3, 15))], "date_key string, ts timestamp")
+    timed = rows.select(detect.event_time(F.col("date_key"), F.col("ts")).alias("event_time"))
+    assert timed.first()["event_time"] == dt.datetime(2025, 6, 3, 14)
+    plan = timed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") == 2  # the date and, for its two readings, the hour

@@ -20,6 +20,8 @@ session time zone, so sessions that format or parse must run in UTC (see
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,14 +51,22 @@ def format_24h(ts: Column) -> Column:
     return F.date_format(ts, PATTERN_24H)
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once a row, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def parse_lenient_12h(text: Column) -> Column:
     """Timestamp read leniently from a 12-hour date text; null when it does not parse.
 
     One anchored regex extracts the leading date (empty when the text does
     not start with one) and one split yields its seven digit groups.
     """
-    leading = F.regexp_extract(text, _LENIENT_FIELDS, 0)
-    parts = F.split(leading, r"[^0-9]+")
+    return evaluated_once(F.split(F.regexp_extract(text, _LENIENT_FIELDS, 0), r"[^0-9]+"), _time_of_fields)
+
+
+def _time_of_fields(parts: Column) -> Column:
+    """Timestamp of seven digit groups; null for any other number of them."""
 
     def field(i: int) -> Column:
         return F.get(parts, i).cast("bigint")
@@ -73,7 +83,7 @@ def parse_lenient_12h(text: Column) -> Column:
         + field(5) * _MICROS_PER_SECOND
         + field(6) * _MICROS_PER_MILLI
     )
-    return F.when(leading != "", F.timestamp_micros(micros))
+    return F.when(F.size(parts) == 7, F.timestamp_micros(micros))
 
 
 def parse_strict_24h(text: Column) -> Column:

@@ -448,9 +448,10 @@ def _dated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_time_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged error at the time it happened; its arrival tells morning from afternoon."""
-    entries = _broker_entries(table(spark, tables_dir, "log_records"), keep=("date_key",))
-    timed = entries.withColumn("event_time", detect.event_time(F.col("date_key"), F.col("ts"))).where("event_time IS NOT NULL")
-    return timed.select("event_time", "fingerprint", "topic", "partition", "offset").orderBy("event_time")
+    entries = _broker_entries(table(spark, tables_dir, "log_records"), keep=("date_key",), dedupe=False)
+    # Dates are read before the shuffle, since sorting runs what follows it twice.
+    timed = entries.select(detect.event_time(F.col("date_key"), F.col("ts")).alias("event_time"), "fingerprint", *messages.RECORD_ID)
+    return timed.dropDuplicates(list(messages.RECORD_ID)).where("event_time IS NOT NULL").orderBy("event_time")
 
 
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

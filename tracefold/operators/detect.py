@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracefold.functions.dates import parse_lenient_12h
+from tracefold.functions.dates import evaluated_once, parse_lenient_12h
 
 # --- heavy hitters ---------------------------------------------------------
 
@@ -39,7 +39,7 @@ def message_time(date_key):
 def _two_readings(date_key):
     """Whether the hour of a date text stands for morning and afternoon: 1 to 12."""
     hour = F.try_to_number(F.regexp_extract(date_key, r"^\[?\d+-\d+-\d+ (\d{1,6})", 1), F.lit("999999"))
-    return F.coalesce(hour.between(1, 12), F.lit(False))
+    return F.coalesce(evaluated_once(hour, lambda number: number.between(1, 12)), F.lit(False))
 
 
 def event_time(date_key, ts):
@@ -49,8 +49,8 @@ def event_time(date_key, ts):
     not start with ``[`` and a date.
     """
     morning = F.when(date_key.startswith("["), message_time(date_key))
-    afternoon = morning + F.expr("INTERVAL 12 HOURS")
-    return F.when(_two_readings(date_key) & (afternoon <= ts), afternoon).otherwise(morning)
+    half_day = F.expr("INTERVAL 12 HOURS")
+    return evaluated_once(morning, lambda time: F.when((time + half_day <= ts) & _two_readings(date_key), time + half_day).otherwise(time))
 
 
 def _delay_seconds(clock_skew_seconds: int):
