@@ -38,10 +38,8 @@ def decode_topics(records: DataFrame, topics: Sequence[str] = LOG_TOPICS, dedupe
 
     Redelivered records are identical rows, so keeping any copy is exact.
     """
-    picked = records.filter(F.col("topic").isin(list(topics)))
-    if dedupe:
-        picked = picked.dropDuplicates(list(RECORD_ID))
-    return to_messages(picked)
+    decoded = to_messages(records.filter(F.col("topic").isin(list(topics))))
+    return decoded.dropDuplicates(list(RECORD_ID)) if dedupe else decoded
 
 
 def record_entries(
