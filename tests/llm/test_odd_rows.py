@@ -101,5 +101,5 @@ def test_urls(docs):
 
 
 def test_secrets(docs):
-    described = secret_scan.describe(secret_scan.find_candidates(docs))
+    described = secret_scan.describe(secret_scan.find_candidates(docs), docs)
     assert described.count() == 0

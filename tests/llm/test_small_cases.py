@@ -188,13 +188,21 @@ def test_assigned_values_are_candidates(spark):
     assert found == ["abc!d.e", "hunter", "three short words", "x@1", "0123456789abcdef"]
 
 
+def test_dictionary_words_come_from_whole_texts(spark):
+    # The texts are made up for the test; no word of the candidate stands near one.
+    rows = [(k, "a garden behind the house " + "- " * 100, "src") for k in range(5)] + [(9, "see /garden-house-2024 now", "src")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    described = secret_scan.describe(secret_scan.find_candidates(docs), docs)
+    assert [(row["candidate"], row["covered"]) for row in described.collect()] == [("/garden-house-2024", 11 / 18)]
+
+
 def test_secrets_are_told_from_other_strings(spark):
     # The keys and numbers are made up for the test.
     rng = random.Random(4)
     key = lambda: "".join(rng.choices("0123456789abcdef", k=32))
     rows = [(k, f"some words token {key()} and more text" if k % 2 else f"order number {rng.randrange(10**15, 10**16)} was sent today", "src") for k in range(300)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
-    described = secret_scan.describe(secret_scan.find_candidates(docs))
+    described = secret_scan.describe(secret_scan.find_candidates(docs), docs)
     labelled = described.withColumn("label", F.col("id") % 2)
     scored = secret_scan.classify(described.where("id >= 200"), secret_scan.train(labelled.where("id < 200")))
     assert scored.count() == 100 and scored.where("is_secret <> (id % 2 = 1)").count() == 0

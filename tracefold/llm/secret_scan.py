@@ -27,7 +27,7 @@ QUOTED = f"(?<=[\"'])(?<={CREDENTIAL}[\"'])[^\"'\\n]+"
 BARE = f"(?<=[=:]\\s{{0,2}})(?<={CREDENTIAL})[^\\s\"']*[^\\s\"'.,;)\\]}}>]"
 CANDIDATE = f"{QUOTED}|{BARE}|{KEY_LIKE}"
 NEAR = 60  # characters kept on either side
-DICTIONARY_TEXTS = 5  # texts near whose candidates a word must occur to count as a dictionary word
+DICTIONARY_TEXTS = 5  # texts in which a word must occur to count as a dictionary word
 MAX_LABELLED = 50_000  # findings the forest learns from: those with the smallest hashes
 NUMBERS = ["length", "changes", "digits", "capitals", "covered"]
 WORDS = ["path", "word_before", "mark_before", "word_after"]
@@ -53,8 +53,8 @@ def _count(pattern: str) -> Column:
     return F.regexp_count("candidate", F.lit(pattern))
 
 
-def describe(findings: DataFrame) -> DataFrame:
-    """Add the features of ``NUMBERS`` and ``WORDS``."""
+def describe(findings: DataFrame, docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add the features of ``NUMBERS`` and ``WORDS``; the dictionary is made of the whole texts of ``docs``."""
     kinds = ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]")
     changes = _count("|".join(f"{kind}(?!{kind}|$)" for kind in kinds))
     rows = findings.withColumns({
@@ -66,9 +66,8 @@ def describe(findings: DataFrame) -> DataFrame:
         "mark_before": F.regexp_extract("before", r"(\S?\s?[^\p{L}\s]?)$", 1),
         "word_after": F.lower(F.regexp_extract("after", r"^\P{L}*(\p{L}+)", 1)),
     })
-    near = F.concat_ws(" ", "before", "after")
-    nearby = findings.select("id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower(near), F.lit("[a-z]{3,}"), 0))).alias("word"))
-    dictionary = nearby.groupBy("word", "id").count().groupBy("word").count().where(F.col("count") >= DICTIONARY_TEXTS).select("word")
+    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text_col), F.lit("[a-z]{3,}"), 0))).alias("word"))
+    dictionary = words.groupBy("word").count().where(F.col("count") >= DICTIONARY_TEXTS).select("word")
     parts = findings.select("candidate").distinct().withColumn("word", F.explode(F.regexp_extract_all(F.lower("candidate"), F.lit("[a-z]{3,}"), 0)))
     covered = parts.join(dictionary, "word", "left_semi").groupBy("candidate").agg(F.sum(F.length("word")).alias("letters"))
     rows = rows.join(tables.keep(covered, "covered-candidates"), "candidate", "left")
