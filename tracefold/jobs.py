@@ -480,6 +480,7 @@ def error_spike_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- streaming statistics -----------------------------------------------------
 
 def _streamed_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sessions.prepare_narrow_rows(spark)
     return stream_windows.counted_windows(spark, _drained(spark, tables_dir, "record-counts", stream_windows.record_counts))
 
 

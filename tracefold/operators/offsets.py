@@ -14,21 +14,32 @@ SCHEMA = "topic string, partition int, first bigint, last bigint"
 BLOCK_BITS = 16  # offsets are put together in blocks first, so that a busy partition is sorted by many tasks
 
 
+def held_words(records: DataFrame) -> DataFrame:
+    """Which offsets came, 64 to a row: bit ``k`` of ``bits`` stands for offset ``64 * word + k``.
+
+    Tasks sum up their own records first, so neither a shuffle nor a sort gets a row for each record.
+    """
+    bit = F.expr("shiftleft(1L, CAST(offset & 63 AS INT))")
+    return records.groupBy("topic", "partition", F.shiftright("offset", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+
+
 def intervals(records: DataFrame) -> DataFrame:
     """Runs of offsets without a gap (``SCHEMA``), cut at the ends of blocks."""
-    block = Window.partitionBy("topic", "partition", F.shiftright("offset", BLOCK_BITS)).orderBy("offset")
-    placed = records.select("topic", "partition", "offset").distinct().withColumn("run", F.col("offset") - F.row_number().over(block))
-    runs = placed.groupBy("topic", "partition", F.shiftright("offset", BLOCK_BITS).alias("block"), "run")
-    return runs.agg(F.min("offset").alias("first"), F.max("offset").alias("last")).select("topic", "partition", "first", "last")
+    places = "transform(filter(sequence(0, 63), k -> shiftright({0}, k) & 1 = 1), k -> 64 * word + k)"
+    begins, ends = places.format("(bits & ~shiftleft(bits, 1))"), places.format("(bits & ~shiftrightunsigned(bits, 1))")
+    runs = held_words(records).selectExpr("topic", "partition", f"inline(arrays_zip({begins}, {ends})) AS (first, last)")
+    return merged(runs.withColumn("block", F.shiftright("first", BLOCK_BITS)), "block")
 
 
-def merged(parts: DataFrame) -> DataFrame:
-    """Intervals that touch or overlap as one."""
-    before = Window.partitionBy("topic", "partition").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
-    upto = Window.partitionBy("topic", "partition").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, 0)
+def merged(parts: DataFrame, *within: str) -> DataFrame:
+    """Intervals that touch or overlap as one; with ``within``, only those equal in these columns."""
+    keys = ["topic", "partition", *within]
+    before = Window.partitionBy(*keys).orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*keys).orderBy("first", "last").rowsBetween(Window.unboundedPreceding, 0)
     begins = parts.withColumn("begins", F.coalesce(F.col("first") > F.max("last").over(before) + 1, F.lit(True)).cast("int"))
     numbered = begins.withColumn("number", F.sum("begins").over(upto))
-    return numbered.groupBy("topic", "partition", "number").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("number")
+    joined = numbered.groupBy(*keys, "number").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return joined.select("topic", "partition", "first", "last")
 
 
 def unseen(records: DataFrame, seen: DataFrame, once: bool = True) -> DataFrame:

@@ -64,7 +64,11 @@ class FoldedTable:
 
     def read(self) -> DataFrame:
         """The whole table."""
-        return self.merge(self._read(self._runs(self.version())))
+        return self.merge(self.parts())
+
+    def parts(self) -> DataFrame:
+        """The rows of all runs as they lie, for readers that sum them up anyway."""
+        return self._read(self._runs(self.version()))
 
     def _write(self, rows: DataFrame, run: tuple[int, int]) -> None:
         rows.write.mode("overwrite").parquet(self._folder(run))

@@ -63,6 +63,22 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+NARROW_ROW_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "6m",
+    "spark.sql.files.maxPartitionBytes": "8m",
+}
+
+
+def prepare_narrow_rows(spark: SparkSession) -> SparkSession:
+    """Give each task a small part of a file or shuffle, for jobs that group very many narrow rows.
+
+    Such rows shrink to a few bytes each there, and take fifty times that in a task's memory.
+    """
+    for key, value in NARROW_ROW_SETTINGS.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

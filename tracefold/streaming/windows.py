@@ -65,7 +65,7 @@ def record_counts(records: DataFrame, target: str, checkpoint: str, trigger: dic
 
 def counted_windows(spark: SparkSession, target: str) -> DataFrame:
     """Entries per fingerprint and sliding window, over all batches of :func:`record_counts`."""
-    return window_counts(count_table(spark, target).read(), ts="slot", counted=F.sum("n"))
+    return window_counts(count_table(spark, target).parts(), ts="slot", counted=F.sum("n"))
 
 
 def sketch_table(spark: SparkSession, root: str) -> FoldedTable:
