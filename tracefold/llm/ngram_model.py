@@ -3,8 +3,9 @@
 Texts are read as symbols of 64 classes (small letters, capitals, digits, kinds
 of punctuation, classes of non-ASCII bytes), four at a time. A language thus has
 at most 64**4 different n-grams however much text was counted, which bounds the
-size of its model. Counts are made by Spark over whole texts; the model keeps,
-for each order, one sorted array of n-gram codes and one of log probabilities.
+size of its model. It tells how a language spells its words; ``word_model`` tells
+which words follow each other. Counts are made by Spark over whole texts; the model
+keeps, for each order, one sorted array of n-gram codes and one of log probabilities.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == wanted
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
+def discounts(counts: np.ndarray) -> np.ndarray:
     """What is taken from n-grams counted once, twice, and three times or more.
 
     The closed form needs n-grams counted once to four times; a small or
@@ -94,7 +95,7 @@ def fit(ngrams: np.ndarray, counts: np.ndarray) -> list[Level]:
         tables.insert(0, sum_by_key(suffix(longer, order), np.ones(len(longer), np.int64)))
     levels: list[Level] = []
     for order, (keys, seen) in enumerate(tables, 1):
-        discount = _discounts(seen)[np.minimum(seen, 3)]
+        discount = discounts(seen)[np.minimum(seen, 3)]
         contexts, total = sum_by_key(keys >> BITS, seen)
         _, freed = sum_by_key(keys >> BITS, discount)
         weight = freed / np.maximum(total, 1)

@@ -1,9 +1,11 @@
 """Reject documents by simple counts and by how predictable their text is.
 
-First come rules on counts (too few words, too much repetition). Then a
-character n-gram model of the document's language, counted over all texts,
-gives its perplexity. Each language has a band around its median log
-perplexity; text above it is unlike the language, text below it is monotonous.
+First come rules on counts (too few words, too much repetition). Then two
+n-gram models of the document's language, counted over all texts, judge it: one
+of characters its spelling, one of word pairs the order of its words. Each
+language has a band around its median; text above it is unlike the language,
+such as other alphabets, random strings and words in no order, and text whose
+spelling is below it is monotonous.
 
 The columns of a result are those named in each docstring; other columns of the
 input, whatever their names, take no part. A null text is an empty text. A null
@@ -16,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracefold.llm import ngram_model
+from tracefold.llm import ngram_model, word_model
 from tracefold.llm.ngram_counts import count_ngrams, language_numbers
 from tracefold.llm.textbytes import SpanHasher, chunks, line_spans, per_text, scramble, window_hashes, word_spans
 
@@ -27,7 +30,7 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW = 8  # words in a window that counts as repeated
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-FIELDS = {**{name: "bigint" for name in MEASURES}, "log_perplexity": "double"}
+FIELDS = {**{name: "bigint" for name in MEASURES}, "log_spelling": "double"}
 
 
 def _repeats(keys: np.ndarray) -> np.ndarray:
@@ -93,14 +96,18 @@ def fit_models(docs: DataFrame, known: list[str], text_col: str = "text", lang_c
 
 def measure(docs: DataFrame, models: dict[int, list[ngram_model.Level]], known: list[str], id_col: str = "doc_id",
             text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """One row per input row: the id, the language (``lang``), the counts of ``MEASURES`` and ``log_perplexity``.
+    """One row per input row: the id, the language's number (``slot``), the counts of ``MEASURES``, ``log_spelling`` and ``log_perplexity``.
 
-    The last is the mean negative log probability of the text's bytes under
-    its language's model, null for an empty text.
+    ``log_spelling`` is the mean negative log probability of the text's bytes
+    under its language's character model, null for an empty text.
+    ``log_perplexity`` is that of the characters of its words, each with the gap
+    after it, under the word pairs of all other texts; null without words.
     """
+    layout = word_model.plan(docs, known, text_col, lang_col)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = SpanHasher()
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, block = SpanHasher(), TaskContext.get().partitionId() << 32
+        rows, pairs, texts, held = [], [], 0, 0
         for batch in batches:
             slots = language_numbers(batch.column(2), known)
             for row, end, data, offsets in chunks(batch.column(1)):
@@ -112,14 +119,27 @@ def measure(docs: DataFrame, models: dict[int, list[ngram_model.Level]], known:
                         log_p[mine] = ngram_model.log_probability(models[int(slot)], codes[mine].astype(np.int64))
                 size = np.diff(offsets)
                 mean = -per_text(log_p, offsets) / np.maximum(size, 1)
-                yield pa.RecordBatch.from_arrays(
+                rows.append(pa.RecordBatch.from_arrays(
                     [batch.column(0)[row:end], pa.array(slots[row:end].astype(np.int32)), *(pa.array(columns[name].astype(np.int64)) for name in MEASURES), pa.array(mean, mask=size == 0)],
                     ["id", "slot", *FIELDS],
-                )
+                ))
+                starts, ends, text, before, words = word_model.word_pairs(data, offsets, slots[row:end], hasher)
+                spelled = np.concatenate([[0], np.cumsum(-log_p)])
+                spelling = spelled[np.minimum(ends + 1, offsets[text + 1])] - spelled[starts]
+                pairs.append((word_model.pair_keys(before, words, layout), (text + texts).astype(np.uint32), spelling.astype(np.float32)))
+                texts, held = texts + end - row, held + len(words)
+                if held > word_model.BLOCK_WORDS:
+                    yield word_model.block_rows(block, pa.Table.from_batches(rows), *map(np.concatenate, zip(*pairs)), layout.shards)
+                    rows, pairs, texts, held, block = [], [], 0, 0, block + 1
+        if rows:
+            yield word_model.block_rows(block, pa.Table.from_batches(rows), *map(np.concatenate, zip(*pairs)), layout.shards)
 
     id_type = docs.schema[id_col].dataType.simpleString()
     fields = ", ".join(f"{name} {kind}" for name, kind in FIELDS.items())
-    return docs.select(id_col, text_col, lang_col).mapInArrow(score, f"id {id_type}, slot int, {fields}").withColumnRenamed("id", id_col)
+    blocks = docs.select(id_col, text_col, lang_col).mapInArrow(describe, word_model.BLOCK)
+    measured = word_model.add_costs(blocks, layout, f"id {id_type}, slot int, {fields}, cost double", "cost")
+    per_character = F.expr("CASE WHEN n_words > 0 THEN cost / (word_chars + n_words) END")
+    return measured.withColumn("log_perplexity", per_character).drop("cost").withColumnRenamed("id", id_col)
 
 
 def base_failed(min_words: int = 20, max_repeated_percent: int = 30):
@@ -127,20 +147,24 @@ def base_failed(min_words: int = 20, max_repeated_percent: int = 30):
     return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
 
 
-def judge(measured: DataFrame, below: float = 0.15, above: float = 1.0) -> DataFrame:
+def judge(measured: DataFrame, below: float = 0.15, above: float = 1.0, unordered: float = 0.12) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to the rows of ``measure``.
 
-    A language's band reaches from ``below`` under to ``above`` over the median
-    log perplexity (per byte) of its documents that pass the count rules. The
-    band is wide above the median, so that documents that mix languages stay.
+    The limits are distances from the medians of a language's documents that
+    pass the count rules. ``log_spelling`` may be ``below`` under to ``above``
+    over its median. ``log_perplexity`` may be ``unordered`` over its median, and
+    anything under it, as copies of other documents are.
     """
     judged = measured.withColumn("base_failed", base_failed())
     medians = judged.where(~F.col("base_failed")).groupBy("slot").agg(
-        F.percentile_approx("log_perplexity", 0.5, 1000).alias("median")
+        F.percentile_approx("log_spelling", 0.5, 1000).alias("spelling"), F.percentile_approx("log_perplexity", 0.5, 1000).alias("perplexity")
     )
-    middle = {row["slot"]: row["median"] for row in medians.collect()}  # one row a language
+    middle = medians.collect()  # one row a language
     if not middle:
         return judged.withColumn("kept", F.lit(False))
-    bands = F.create_map(*(F.lit(x) for pair in middle.items() for x in pair))
-    distance = F.col("log_perplexity") - bands[F.col("slot")]
-    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(distance.between(-below, above), F.lit(False)))
+
+    def distance(measure: str, median: str) -> Column:
+        return F.col(measure) - F.create_map(*(F.lit(x) for row in middle for x in (row["slot"], row[median])))[F.col("slot")]
+
+    usual = distance("log_spelling", "spelling").between(-below, above) & (distance("log_perplexity", "perplexity") <= unordered)
+    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(False)))
