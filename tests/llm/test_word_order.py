@@ -56,7 +56,8 @@ def test_pair_costs_match_plain_python():
     keys = np.array([a << word_model.SECOND_BITS | b for a, b, _, _ in pairs], np.uint64)
     texts, n = (np.array([pair[k] for pair in pairs], np.int64) for k in (2, 3))
     layout = word_model.Layout(1, np.zeros(0, np.uint64), np.zeros(0, np.int64))
-    found = word_model.pair_costs(keys, texts, n, np.full(4, 3.0), layout)
+    counted = word_model.count_pairs(((keys[k : k + 1], n[k : k + 1]) for k in range(4)), layout)
+    found = word_model.pair_costs(counted, keys, texts, n, np.full(4, 3.0))
     taken = [0, 0.5, 0.75, 0.9]
     spelled, freed = np.exp(-3.0), (taken[3] + taken[1]) / 4
     expected = [(1 - taken[1]) / 2 + freed * spelled, (2 - taken[2]) / 2 + freed * spelled, freed * spelled, spelled]

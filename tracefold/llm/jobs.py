@@ -20,7 +20,7 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = ngram_counts.languages(docs)
     models = quality_rules.fit_models(docs, known)
     measured = tables.keep(quality_rules.measure(docs, models, known), "text-measures")
-    return quality_rules.judge(measured).drop("slot")
+    return quality_rules.judge(measured).drop("slot", "log_spelling")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -139,21 +139,41 @@ def pack_pairs(keys: np.ndarray, texts: np.ndarray, spelling: np.ndarray) -> Ite
         yield int(shard[a]), int(b - a), _pack([gaps, texts[a:b], n[a:b], costs[a:b]])
 
 
+def _unpack_pairs(packed: bytes, rows: int) -> tuple[np.ndarray, ...]:
+    """Keys without the shard, in order, with text, count and spelling cost."""
+    gaps, texts, n, spelling = _unpack(packed, rows, PAIRS)
+    return np.cumsum(gaps, dtype=np.uint64), texts.astype(np.int64), n.astype(np.int64), spelling * STEP
+
+
 def _groups(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal values starts, and the number of each value's run."""
     new = np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(ordered)]
     return np.flatnonzero(new), np.cumsum(new) - 1
 
 
-def pair_costs(keys: np.ndarray, texts: np.ndarray, n: np.ndarray, spelling: np.ndarray, layout: Layout) -> np.ndarray:
-    """Negative log probability of each pair's second word after the first, for all pairs of a shard, sorted by key.
-
-    A text's own pairs are left out of the counts that judge it, so that a text
-    cannot vouch for itself.
-    """
-    starts, pair = _groups(keys)
-    seen = np.add.reduceat(n, starts)
-    firsts = (keys[starts] >> np.uint64(SECOND_BITS)).astype(np.int64)
+@dataclass
+class Shard:
+    """The different pairs of a shard (sorted) with their counts, and for the first word of each its count and what the discounts free."""
+
+    keys: np.ndarray
+    seen: np.ndarray
+    discount: np.ndarray
+    total: np.ndarray
+    weight: np.ndarray
+
+
+def count_pairs(parts: Iterator[tuple[np.ndarray, np.ndarray]], layout: Layout) -> Shard:
+    """Sum the pairs and counts of all blocks; no more than the different pairs and some blocks are held at once."""
+    keys, counts, held, known = [], [], 0, 0
+    for key, n in parts:
+        keys.append(key)
+        counts.append(n)
+        held += len(n)
+        if held > known + SHARD_WORDS:
+            summed = sum_by_key(np.concatenate(keys), np.concatenate(counts))
+            keys, counts, held, known = [summed[0]], [summed[1]], len(summed[0]), len(summed[0])
+    pairs, seen = sum_by_key(np.concatenate(keys), np.concatenate(counts))
+    firsts = (pairs >> np.uint64(SECOND_BITS)).astype(np.int64)
     heads, word = _groups(firsts)
     total = np.add.reduceat(seen, heads)
     discount = discounts(seen)
@@ -161,15 +181,24 @@ def pair_costs(keys: np.ndarray, texts: np.ndarray, n: np.ndarray, spelling: np.
     common = firsts[heads] >= COMMON_FIRST
     total[common] = layout.counts[firsts[heads][common] - COMMON_FIRST]
     freed[common] *= layout.shards  # a shard has an even share of the different pairs
+    return Shard(pairs, seen, discount, total[word], np.minimum(freed / total, 1)[word])
+
+
+def pair_costs(shard: Shard, keys: np.ndarray, texts: np.ndarray, n: np.ndarray, spelling: np.ndarray) -> np.ndarray:
+    """Negative log probability of each pair's second word after the first, for the pairs of a block.
 
-    word = word[pair]
-    own_order = np.argsort(word.astype(np.int64) << 32 | texts, kind="stable")
-    runs, run = _groups((word.astype(np.int64) << 32 | texts)[own_order])
+    A text's own pairs are left out of the counts that judge it, so that a text
+    cannot vouch for itself. After a common word, this means its pairs in this shard.
+    """
+    at = np.searchsorted(shard.keys, keys)
+    of_text = (keys >> np.uint64(SECOND_BITS)).astype(np.int64) << 32 | texts
+    order = np.argsort(of_text, kind="stable")
+    runs, run = _groups(of_text[order])
     own = np.empty(len(n), np.int64)
-    own[own_order] = np.add.reduceat(n[own_order], runs)[run]
-    others, after = seen[pair] - n, total[word] - own
-    weight = np.where(after > 0, np.minimum(freed / total, 1)[word], 1)
-    p = (others - discount[np.minimum(others, 3)]) / np.maximum(after, 1)
+    own[order] = np.add.reduceat(n[order], runs)[run]
+    others, after = shard.seen[at] - n, shard.total[at] - own
+    weight = np.where(after > 0, shard.weight[at], 1)
+    p = (others - shard.discount[np.minimum(others, 3)]) / np.maximum(after, 1)
     return -np.log(np.minimum(p + weight * np.exp(-spelling), 1))
 
 
@@ -197,20 +226,16 @@ def add_costs(blocks: DataFrame, layout: Layout, schema: str, cost: str) -> Data
         if not table.num_rows:
             return through
         shard, block, size, pairs = (np.asarray(table[name]).astype(np.int64) for name in ("shard", "block", "texts", "pairs"))
-        blocks, first, of_block = np.unique(block, return_index=True, return_inverse=True)
+        _, first, of_block = np.unique(block, return_index=True, return_inverse=True)
         base = np.concatenate([[0], np.cumsum(size[first])])
         sums = np.zeros(base[-1])
         for one in np.unique(shard):
-            rows = np.flatnonzero(shard == one)
-            parts = [_unpack(table["packed"][int(k)].as_py(), int(pairs[k]), PAIRS) for k in rows]
-            keys = np.concatenate([np.cumsum(part[0], dtype=np.uint64) for part in parts])
-            texts = np.concatenate([part[1] + base[of_block[k]] for part, k in zip(parts, rows)])
-            n = np.concatenate([part[2] for part in parts]).astype(np.int64)
-            spelling = np.concatenate([part[3] for part in parts]) * STEP
-            del parts
-            order = np.argsort(keys, kind="stable")
-            texts, n = texts[order], n[order]
-            sums += np.bincount(texts, pair_costs(keys[order], texts, n, spelling[order], layout) * n, len(sums))
+            packed = [(base[of_block[k]], table["packed"][int(k)].as_py(), int(pairs[k])) for k in np.flatnonzero(shard == one)]
+            counted = count_pairs((_unpack_pairs(data, rows)[::2] for _, data, rows in packed), layout)
+            for at, data, rows in packed:
+                keys, texts, n, spelling = _unpack_pairs(data, rows)
+                costs = np.bincount(texts, pair_costs(counted, keys, texts, n, spelling) * n)
+                sums[at : at + len(costs)] += costs
         steps = np.rint(sums / SUM_STEP).astype(np.uint32)
         back = [_pack([steps[a:b]]) for a, b in zip(base[:-1], base[1:])]
         same = table.take(first).drop_columns("packed")
