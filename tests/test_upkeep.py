@@ -95,6 +95,26 @@ def test_incidents_join_whatever_comes_between(spark):
     assert late.count() == 4 and incidents.apart(late, incidents.joined(incidents.incidents(entries))).count() == 0
 
 
+def test_a_stretch_that_begins_without_a_position_is_left_out(spark):
+    time = dt.datetime(2025, 6, 2)
+    rows = [(1, time, None, "t", 0, "[d", " a"), (1, time, 4, "t", 0, "[d", " b"), (1, time + dt.timedelta(minutes=31), 5, "t", 0, "[d", " c"),
+            (2, time, 6, "t", None, "[d", " d"), (3, None, 7, "t", 0, "[d", " e")]
+    entries = spark.createDataFrame(rows, "fingerprint int, ts timestamp, offset bigint, topic string, partition int, date_key string, body string")
+    assert [(row["entries"], row["message"]) for row in incidents.incidents(entries).collect()] == [(1, "[d] c")]
+
+
+def test_incidents_are_joined_in_one_pass(spark, scratch):
+    begin = F.struct(F.timestamp_seconds(F.col("id") * 1000).alias("ts"), F.col("id").alias("offset"), F.lit("t").alias("topic"), F.lit(0).alias("partition"))
+    parts = spark.range(100).select((F.col("id") % 2).cast("int").alias("fingerprint"), begin.alias("begin"), F.timestamp_seconds(F.col("id") * 1000 + F.col("id") % 5 * 100).alias("ended"),
+                                    F.lit(2).cast("bigint").alias("entries"), F.col("id").cast("string").alias("message"))
+    parts.write.parquet(f"{scratch}/parts")
+    known = incidents.joined(spark.read.schema(incidents.SCHEMA).parquet(f"{scratch}/parts"))
+    assert known.agg(F.sum("entries")).first()[0] == 200 and known.where("message <> begin.offset").count() == 0
+    assert _rows_scanned(known) == 100
+    times = known.select("fingerprint", "begin.ts", "ended")
+    assert "message" not in times._jdf.queryExecution().executedPlan().toString()  # what needs no text reads none
+
+
 BODIES = ["", "one line", "one line\n", "head 1\n\tat a(A:1)\n", "head 2\n\tat a(A:1)\n", "head 2\n\tat a(A:2)\n", "head 3\n\tat a(A:2)\n", "head 3\n\tat a(A:22)\n\n", "é\r\n\tat a(A:1)\n", "\n", "a\n"]
 
 

@@ -12,37 +12,44 @@ SCHEMA = "fingerprint int, begin struct<ts: timestamp, offset: bigint, topic: st
 
 
 def incidents(entries: DataFrame) -> DataFrame:
-    """Parts of incidents from record entries with ``date_key`` and ``body``, which may hold copies; :func:`joined` puts them together.
+    """Incidents of record entries with ``date_key`` and ``body``, which may hold copies.
 
     Entries of one stretch of ``PAUSE_MINUTES`` belong together whatever lies
     around them. So they are counted first, and a hot error is a few rows a
-    stretch. Only then the first message of each part is fetched, so that no
-    text is sorted that is not kept.
+    stretch. Only when the incidents are known is the first message of each
+    fetched, so that no text is sorted that is not kept. A record without a
+    partition or an offset cannot be fetched, and the stretch it begins is left out.
     """
     stretch = F.window("ts", f"{PAUSE_MINUTES} minutes").alias("stretch")
     once = entries.select("fingerprint", "ts", *RECORD_ID).dropDuplicates(list(RECORD_ID))
     parts = once.groupBy("fingerprint", stretch).agg(
         F.min(F.struct("ts", "offset", "topic", "partition")).alias("begin"), F.max("ts").alias("ended"), F.count("*").alias("entries")
     )
+    whole = joined(parts.where("begin.topic IS NOT NULL AND begin.partition IS NOT NULL AND begin.offset IS NOT NULL"))
     messages = entries.select(*RECORD_ID, F.concat("date_key", F.lit("]"), "body").alias("message"))
-    return _with_messages(parts, messages).dropDuplicates(list(RECORD_ID)).select("fingerprint", "begin", "ended", "entries", "message")
-
-
-def _with_messages(parts: DataFrame, messages: DataFrame) -> DataFrame:
-    """Add the message of the record that each part begins with. The parts are looked up, so the messages are not sorted."""
-    return messages.join(parts.hint("shuffle_hash"), [F.col(f"begin.{name}") == F.col(name) for name in RECORD_ID])
+    # The incidents are looked up, so the messages are not sorted.
+    found = messages.join(whole.hint("shuffle_hash"), [F.col(f"begin.{name}") == F.col(name) for name in RECORD_ID])
+    return found.dropDuplicates(list(RECORD_ID)).select("fingerprint", "begin", "ended", "entries", "message")
 
 
 def joined(parts: DataFrame) -> DataFrame:
-    """Parts with no longer pause between them than ``PAUSE_MINUTES`` as one incident."""
+    """Parts with no longer pause between them than ``PAUSE_MINUTES`` as one incident, with the other columns of its first part.
+
+    What came before a part that starts an incident ends the incident before it.
+    """
     order = Window.partitionBy("fingerprint").orderBy("begin")
-    before = F.max("ended").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.coalesce(F.col("begin.ts") > before + F.make_dt_interval(mins=F.lit(PAUSE_MINUTES)), F.lit(True))
-    numbered = parts.drop("message").withColumn("starts", starts.cast("int"))
-    numbered = numbered.withColumn("number", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    whole = numbered.groupBy("fingerprint", "number").agg(F.min("begin").alias("begin"), F.max("ended").alias("ended"), F.sum("entries").alias("entries"))
-    messages = parts.select(*(F.col(f"begin.{name}").alias(name) for name in RECORD_ID), "message")
-    return _with_messages(whole, messages).select("fingerprint", "begin", "ended", "entries", "message")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {
+        "ended_before": F.max("ended").over(before), "entries_before": F.coalesce(F.sum("entries").over(before), F.lit(0)),
+        "last_ended": F.max("ended").over(whole), "all_entries": F.sum("entries").over(whole),
+    }
+    pause = F.make_dt_interval(mins=F.lit(PAUSE_MINUTES))
+    starts = parts.withColumns(sums).where(F.col("ended_before").isNull() | (F.col("begin.ts") > F.col("ended_before") + pause))
+    return starts.withColumns({
+        "ended": F.coalesce(F.lead("ended_before").over(order), "last_ended"),
+        "entries": F.coalesce(F.lead("entries_before").over(order), "all_entries") - F.col("entries_before"),
+    }).drop(*sums)
 
 
 def apart(new: DataFrame, known: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ class FoldedTable:
 
     def _read(self, runs: list[tuple[int, int]]) -> DataFrame:
         if not runs:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], self.schema).limit(0)  # joins with what is known to be empty are left out
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, runs))
 
     def read(self) -> DataFrame:
@@ -74,13 +74,18 @@ class FoldedTable:
         rows.write.mode("overwrite").parquet(self._folder(run))
         self.own.add(self._folder(run))
 
-    def add(self, rows: DataFrame, batch_id: int, version: int | None = None) -> bool:
-        """Add a batch; False if the table already holds it."""
+    def add(self, rows: DataFrame, batch_id: int, version: int | None = None, stored: Callable[[DataFrame], None] | None = None) -> bool:
+        """Add a batch; False if the table already holds it.
+
+        ``stored`` gets the batch's rows as they were written, before the table counts them as its own.
+        """
         version = self.version() if version is None else version
         if batch_id <= version:
             return False
         runs, unused = self._runs(version), []
         self._write(rows, (batch_id, 0))
+        if stored is not None:
+            stored(self._read([(batch_id, 0)]))
         runs.append((batch_id, 0))
         level = 0
         while len(full := [run for run in runs if run[1] == level]) >= RUNS_PER_LEVEL:
@@ -101,12 +106,13 @@ class FoldedTable:
                 path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
                 self.own.remove(folder)
 
-    def add_records(self, records: DataFrame, batch_id: int, reduce: Callable[[DataFrame], DataFrame]) -> bool:
+    def add_records(self, records: DataFrame, batch_id: int, reduce: Callable[[DataFrame], DataFrame],
+                    stored: Callable[[DataFrame], None] | None = None) -> bool:
         """Add ``reduce`` of the broker records that no earlier batch held; False if the table already holds the batch.
 
         ``reduce`` may get copies of a record. Where they matter it drops them
         itself, once the rows are cut to what it needs. The offsets counted so far are kept as intervals, a few for each
-        partition of a topic, however many records there were.
+        partition of a topic, however many records there were. ``stored`` is that of :meth:`add`.
         """
         version = self.version()
         if batch_id <= version:
@@ -116,4 +122,4 @@ class FoldedTable:
             seen = self.spark.read.schema(offsets.SCHEMA).parquet(f"{self.root}/seen/{version}")
             held, new = seen.unionByName(held), offsets.unseen(records, seen, once=False)
         offsets.merged(held).write.mode("overwrite").parquet(f"{self.root}/seen/{batch_id}")
-        return self.add(reduce(new), batch_id, version)
+        return self.add(reduce(new), batch_id, version, stored)

@@ -63,14 +63,13 @@ def record_incidents(records: DataFrame, target: str, checkpoint: str, send: Sen
 
     def run(batch: DataFrame, batch_id: int) -> None:
         def reduce(new: DataFrame) -> DataFrame:
-            parts = f"{target}/parts/{batch_id}"
-            incidents.incidents(record_entries(new, topics, keep=("date_key", "body"), dedupe=False)).write.mode("overwrite").parquet(parts)
-            found = spark.read.schema(incidents.SCHEMA).parquet(parts)
-            started = incidents.apart(incidents.joined(found), table.read())
+            return incidents.incidents(record_entries(new, topics, keep=("date_key", "body"), dedupe=False))
+
+        def notify(found: DataFrame) -> None:
+            started = incidents.apart(found, table.read())
             outbox.put(started.select(F.col("fingerprint").cast("string").alias("key"), F.col("message").alias("value")), batch_id)
-            return found
 
-        table.add_records(batch, batch_id, reduce)
+        table.add_records(batch, batch_id, reduce, notify)
         outbox.flush(batch_id)
 
     outbox.flush(table.version())
