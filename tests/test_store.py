@@ -157,3 +157,16 @@ def test_a_fold_leaves_older_runs_alone_until_a_level_is_full(spark, scratch):
         assert len(store._runs()) == (1, 2, 3, 1, 2)[n]  # the fourth fold merges the three before it
     want = reduce.reduce_to_kv(messages.entries_of(golden_frame(spark), "drop"))
     assert sorted(store.kv().collect()) == sorted(want.collect())
+
+
+def test_a_compacted_store_is_read_without_a_shuffle(spark, scratch):
+    store = ParquetStore(spark, f"{scratch}/store")
+    store.write_batch(_entries(spark, [(1, "[a] x"), (2, "[a] y"), (3, "[b] x")]), 0)
+    store.write_batch(_entries(spark, [(4, "[b] y"), (5, "[c] y"), (5, "[c] y")]), 1)
+    before = sorted(store.kv().collect())
+    store.compact()
+    assert sorted(store.kv().collect()) == before and len(before) == 5
+    assert "Exchange" not in store.kv()._jdf.queryExecution().executedPlan().toString()
+    store.write_batch(_entries(spark, [(6, "[a] x")]), 2)  # now a key can have two rows
+    found = dict(store.kv().collect())
+    assert len(found) == 5 and found[f"hashes:{found['log:[a']}"] == " x"

@@ -396,11 +396,11 @@ class ParquetStore:
         rows = rows.filter(F.col("collection") == collection)
         return (rows if day is None else rows.filter(F.col("day") == F.lit(day))).drop("v", "day")
 
-    def _rows(self, collection: str, runs: list[Run] | None = None, day: dt.date | None = None) -> DataFrame | None:
-        """The runs in use and the committed batches written since.
+    def _rows(self, collection: str, runs: list[Run] | None = None, day: dt.date | None = None) -> tuple[DataFrame | None, bool]:
+        """The runs in use and the committed batches written since, and whether a key can have several rows.
 
-        ``runs`` are the runs already looked up for this read, if any, so that
-        one read looks them up once.
+        Within a single run each key has one row. ``runs`` are the runs already
+        looked up for this read, if any, so that one read looks them up once.
         """
         runs = self._runs() if runs is None else runs
         batches = self._batches(collection, after=runs[0].upto_batch if runs else None, generation=_next_generation(runs))
@@ -409,13 +409,18 @@ class ParquetStore:
         if day is not None:
             parts = [rows if rows is None else rows.filter(_day_of(F.col("key")) == F.lit(day)) for rows in parts]
         parts = [rows for rows in parts if rows is not None]
-        return self._unexpired(functools.reduce(DataFrame.unionByName, parts), collection) if parts else None
+        if not parts:
+            return None, False
+        several = len(runs) != 1 or len(parts) > 1
+        return self._unexpired(functools.reduce(DataFrame.unionByName, parts), collection), several
 
     def occurrences(self, runs: list[Run] | None = None, day: dt.date | None = None) -> DataFrame:
         """``(date_key, fingerprint, last_seq)`` resolved over all committed batches, or only those whose date parses to ``day``."""
-        rows = self._rows(LOG, runs, day)
+        rows, several = self._rows(LOG, runs, day)
         if rows is None:
             return self.spark.createDataFrame([], "date_key string, fingerprint int, last_seq bigint")
+        if not several:
+            return rows.select(F.col("key").alias("date_key"), "fingerprint", F.col("seq").alias("last_seq"))
         # fingerprints are INT for the Java hash and BIGINT for xxhash64
         order = F.struct("seq", "batch_id")
         return rows.groupBy(F.col("key").alias("date_key")).agg(
@@ -424,10 +429,10 @@ class ParquetStore:
 
     def dictionary(self, runs: list[Run] | None = None) -> DataFrame:
         """``(fingerprint, body, last_seq)`` resolved over all committed batches."""
-        rows = self._rows(HASHES, runs)
+        rows, several = self._rows(HASHES, runs)
         if rows is None:
             return self.spark.createDataFrame([], "fingerprint int, body string, last_seq bigint")
-        return _latest_bodies(rows)
+        return _latest_bodies(rows) if several else rows.select("fingerprint", "body", F.col("seq").alias("last_seq"))
 
     def kv(self) -> DataFrame:
         """The store as prefixed ``(key, value)`` rows."""
@@ -455,7 +460,7 @@ class ParquetStore:
         """
         same = lambda name, wanted: functools.reduce(Column.__or__, (F.col(name) == value for value in wanted), F.lit(False))
         runs = self._runs()
-        dictionary = self._rows(HASHES, runs)
+        dictionary, _ = self._rows(HASHES, runs)
         bodies = self.dictionary(runs) if dictionary is None else _latest_bodies(dictionary.where(same("key", map(str, fingerprints))))
         return to_kv(self.occurrences(runs).where(same("date_key", date_keys)), bodies)
 
