@@ -103,16 +103,18 @@ def test_a_stretch_that_begins_without_a_position_is_left_out(spark):
     assert [(row["entries"], row["message"]) for row in incidents.incidents(entries).collect()] == [(1, "[d] c")]
 
 
-def test_incidents_are_joined_in_one_pass(spark, scratch):
+def test_incidents_are_told_apart_without_their_texts(spark, scratch):
     begin = F.struct(F.timestamp_seconds(F.col("id") * 1000).alias("ts"), F.col("id").alias("offset"), F.lit("t").alias("topic"), F.lit(0).alias("partition"))
     parts = spark.range(100).select((F.col("id") % 2).cast("int").alias("fingerprint"), begin.alias("begin"), F.timestamp_seconds(F.col("id") * 1000 + F.col("id") % 5 * 100).alias("ended"),
                                     F.lit(2).cast("bigint").alias("entries"), F.col("id").cast("string").alias("message"))
-    parts.write.parquet(f"{scratch}/parts")
-    known = incidents.joined(spark.read.schema(incidents.SCHEMA).parquet(f"{scratch}/parts"))
-    assert known.agg(F.sum("entries")).first()[0] == 200 and known.where("message <> begin.offset").count() == 0
-    assert _rows_scanned(known) == 100
-    times = known.select("fingerprint", "begin.ts", "ended")
-    assert "message" not in times._jdf.queryExecution().executedPlan().toString()  # what needs no text reads none
+    table = FoldedTable(spark, f"{scratch}/table", incidents.SCHEMA, incidents.joined)
+    stored = []
+    table.add(parts, 0, stored=lambda rows: stored.append((rows.count(), table.version())))
+    assert stored == [(100, -1)]  # before the table counts them
+    whole, times = table.read(), table.read("fingerprint", "begin", "ended", "entries")
+    assert whole.agg(F.sum("entries")).first()[0] == 200 and whole.where("message <> begin.offset").count() == 0
+    assert _rows(whole.drop("message")) == _rows(times) and _rows_scanned(times) == 100
+    assert "Join" not in times._jdf.queryExecution().executedPlan().toString()
 
 
 BODIES = ["", "one line", "one line\n", "head 1\n\tat a(A:1)\n", "head 2\n\tat a(A:1)\n", "head 2\n\tat a(A:2)\n", "head 3\n\tat a(A:2)\n", "head 3\n\tat a(A:22)\n\n", "é\r\n\tat a(A:1)\n", "\n", "a\n"]

@@ -27,13 +27,16 @@ def incidents(entries: DataFrame) -> DataFrame:
     )
     whole = joined(parts.where("begin.topic IS NOT NULL AND begin.partition IS NOT NULL AND begin.offset IS NOT NULL"))
     messages = entries.select(*RECORD_ID, F.concat("date_key", F.lit("]"), "body").alias("message"))
-    # The incidents are looked up, so the messages are not sorted.
-    found = messages.join(whole.hint("shuffle_hash"), [F.col(f"begin.{name}") == F.col(name) for name in RECORD_ID])
-    return found.dropDuplicates(list(RECORD_ID)).select("fingerprint", "begin", "ended", "entries", "message")
+    return _with_messages(whole, messages).dropDuplicates(list(RECORD_ID)).select("fingerprint", "begin", "ended", "entries", "message")
+
+
+def _with_messages(whole: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add the message of the record that each incident begins with. The incidents are looked up, so the messages are not sorted."""
+    return messages.join(whole.hint("shuffle_hash"), [F.col(f"begin.{name}") == F.col(name) for name in RECORD_ID])
 
 
 def joined(parts: DataFrame) -> DataFrame:
-    """Parts with no longer pause between them than ``PAUSE_MINUTES`` as one incident, with the other columns of its first part.
+    """Parts with no longer pause between them than ``PAUSE_MINUTES`` as one incident, with the message of its first part if parts have one.
 
     What came before a part that starts an incident ends the incident before it.
     """
@@ -45,11 +48,15 @@ def joined(parts: DataFrame) -> DataFrame:
         "last_ended": F.max("ended").over(whole), "all_entries": F.sum("entries").over(whole),
     }
     pause = F.make_dt_interval(mins=F.lit(PAUSE_MINUTES))
-    starts = parts.withColumns(sums).where(F.col("ended_before").isNull() | (F.col("begin.ts") > F.col("ended_before") + pause))
-    return starts.withColumns({
+    starts = parts.select("fingerprint", "begin", "ended", "entries").withColumns(sums).where(F.col("ended_before").isNull() | (F.col("begin.ts") > F.col("ended_before") + pause))
+    found = starts.withColumns({
         "ended": F.coalesce(F.lead("ended_before").over(order), "last_ended"),
         "entries": F.coalesce(F.lead("entries_before").over(order), "all_entries") - F.col("entries_before"),
     }).drop(*sums)
+    if "message" not in parts.columns:
+        return found
+    messages = parts.select(*(F.col(f"begin.{name}").alias(name) for name in RECORD_ID), "message")
+    return _with_messages(found, messages).select("fingerprint", "begin", "ended", "entries", "message")
 
 
 def apart(new: DataFrame, known: DataFrame) -> DataFrame:

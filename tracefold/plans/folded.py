@@ -62,9 +62,9 @@ class FoldedTable:
             return self.spark.createDataFrame([], self.schema).limit(0)  # joins with what is known to be empty are left out
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, runs))
 
-    def read(self) -> DataFrame:
-        """The whole table."""
-        return self.merge(self.parts())
+    def read(self, *columns: str) -> DataFrame:
+        """The whole table; with ``columns``, only these, which have to be enough to merge by."""
+        return self.merge(self.parts().select(*columns or "*"))
 
     def parts(self) -> DataFrame:
         """The rows of all runs as they lie, for readers that sum them up anyway."""

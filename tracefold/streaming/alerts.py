@@ -66,7 +66,7 @@ def record_incidents(records: DataFrame, target: str, checkpoint: str, send: Sen
             return incidents.incidents(record_entries(new, topics, keep=("date_key", "body"), dedupe=False))
 
         def notify(found: DataFrame) -> None:
-            started = incidents.apart(found, table.read())
+            started = incidents.apart(found, table.read("fingerprint", "begin", "ended", "entries"))
             outbox.put(started.select(F.col("fingerprint").cast("string").alias("key"), F.col("message").alias("value")), batch_id)
 
         table.add_records(batch, batch_id, reduce, notify)
